@@ -1,0 +1,77 @@
+"""The linear baseline: least squares with an intercept, solved by MLlib in one pass over the taxis."""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from faremill.models.base import feature_array
+from faremill.models.evaluation import PREDICTION
+from faremill.sources.tables import Commit, Table
+
+_VECTOR = "_features"
+
+
+@dataclass(frozen=True)
+class LeastSquares:
+    """Ordinary least squares.
+
+    Each pair of revenue shares adds up to 1, so the features are collinear. A vanishing ``ridge`` on the
+    standardized features lets the normal equations be solved directly without changing the predictions.
+    """
+
+    ridge: float = 1e-10
+
+    def fit(self, taxis: DataFrame, features: Sequence[str], label: str) -> "LinearModel":
+        """Fit the label from the named features."""
+        spread = taxis.agg(F.stddev_pop(label)).first()[0]
+        if spread is None:
+            return LinearModel(self, features, None)
+        # MLlib divides the penalty by the label's standard deviation.
+        solver = LinearRegression(featuresCol=_VECTOR, labelCol=label, solver="normal", regParam=self.ridge * spread)
+        return LinearModel(self, features, solver.fit(taxis.select(_vector(features), label)))
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A fitted linear function of named features."""
+
+    settings: LeastSquares
+    features: Sequence[str]
+    fitted: LinearRegressionModel | None
+
+    def transform(self, taxis: DataFrame) -> DataFrame:
+        """Replace the feature columns with ``prediction``. Negative predictions are kept."""
+        others = [name for name in taxis.columns if name not in self.features]
+        if self.fitted is None:
+            return taxis.select(*others, F.lit(0.0).alias(PREDICTION)).where(F.lit(False))
+        return self.fitted.transform(taxis.select(*others, _vector(self.features))).drop(_VECTOR)
+
+    def write(self, table: Table, commit: Commit) -> None:
+        """Write the model in MLlib's own format."""
+        commit.notes.update(
+            kind=LeastSquares.__name__,
+            settings=asdict(self.settings),
+            features=list(self.features),
+            fitted=self.fitted is not None,
+        )
+        if self.fitted is not None:
+            self.fitted.save(_model_path(table, commit))
+
+    @classmethod
+    def read(cls, table: Table) -> "LinearModel":
+        """Load the model that was saved last."""
+        commit = table.latest()
+        fitted = LinearRegressionModel.load(_model_path(table, commit)) if commit.notes["fitted"] else None
+        return cls(LeastSquares(**commit.notes["settings"]), commit.notes["features"], fitted)
+
+
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(feature_array(features)).alias(_VECTOR)
+
+
+def _model_path(table: Table, commit: Commit) -> str:
+    return f"{table.path_of(commit)}/model"
