@@ -1,10 +1,18 @@
-"""US federal holidays and the division of a day into daytime and night."""
+"""US federal holidays and the division of a day into daytime and night.
+
+Whether a date is a holiday follows from its month, day and weekday. Those three form a small key that is
+tested against a set, so flagging trips needs neither a join nor a range of years.
+"""
 
 from calendar import FRIDAY, MONDAY, THURSDAY
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faremill.functions.logic import any_of, first_match
+
 # Federal holidays on a fixed date: (month, day).
 FIXED_HOLIDAYS = {
     "new_year": (1, 1),
@@ -23,6 +31,7 @@ FLOATING_HOLIDAYS = {
 }
 # First year of observance, for holidays that have one.
 OBSERVED_SINCE = {"mlk": 1986}
+HOLIDAYS = (*FIXED_HOLIDAYS, *FLOATING_HOLIDAYS)
 
 
 def is_weekday(day: Column) -> Column:
@@ -30,29 +39,20 @@ def is_weekday(day: Column) -> Column:
     return F.weekday(day) <= int(FRIDAY)
 
 
-def federal_holiday(day: Column) -> Column:
-    """Return the name of the federal holiday observed on a date, or null.
+def is_federal_holiday(day: Column, names: Sequence[str] = HOLIDAYS) -> Column:
+    """Return whether one of the named federal holidays is observed on a date.
 
     A fixed date on a Saturday is observed on the Friday before, one on a Sunday on the Monday after.
     """
-    weekday, today = F.weekday(day), _month_and_day(day)
-    stands_in_for = (
-        F.when(weekday == int(FRIDAY), _month_and_day(F.date_add(day, 1)))
-        .when(weekday == int(MONDAY), _month_and_day(F.date_sub(day, 1)))
-        .otherwise(today)
-    )
-    fixed = [
-        F.when(F.lit(month * 100 + day_of_month).isin(today, stands_in_for), name)
-        for name, (month, day_of_month) in FIXED_HOLIDAYS.items()
-    ]
-    floating = []
-    for name, (month, its_weekday, earliest) in FLOATING_HOLIDAYS.items():
-        first = month * 100 + earliest
-        observed = (weekday == int(its_weekday)) & today.between(first, first + 6)
-        if name in OBSERVED_SINCE:
-            observed &= F.year(day) >= OBSERVED_SINCE[name]
-        floating.append(F.when(observed, name))
-    return F.when(is_weekday(day), F.coalesce(*fixed, *floating))
+    key = _key(F.month(day), F.dayofmonth(day), F.weekday(day))
+    always = key.isin([known for name in names if name not in OBSERVED_SINCE for known in _observed_keys(name)])
+    recent = (name for name in names if name in OBSERVED_SINCE)
+    return always | any_of(key.isin(_observed_keys(name)) & (F.year(day) >= OBSERVED_SINCE[name]) for name in recent)
+
+
+def federal_holiday(day: Column) -> Column:
+    """Return the name of the federal holiday observed on a date, or null."""
+    return first_match({name: is_federal_holiday(day, [name]) for name in HOLIDAYS})
 
 
 def is_daytime(moment: Column, night_end: int = 6, night_start: int = 19) -> Column:
@@ -62,5 +62,15 @@ def is_daytime(moment: Column, night_end: int = 6, night_start: int = 19) -> Col
     return (since_midnight > dawn) & (since_midnight < dusk)
 
 
-def _month_and_day(day: Column) -> Column:
-    return F.month(day) * 100 + F.dayofmonth(day)
+def _key(month, day, weekday):
+    return month * 1000 + day * 10 + weekday
+
+
+def _observed_keys(name: str) -> list[int]:
+    if name in FLOATING_HOLIDAYS:
+        month, weekday, earliest = FLOATING_HOLIDAYS[name]
+        return [_key(month, day, weekday) for day in range(earliest, earliest + 7)]
+    nominal, one_day = date(2001, *FIXED_HOLIDAYS[name]), timedelta(days=1)
+    on_the_day = [(nominal, weekday) for weekday in range(MONDAY, FRIDAY + 1)]
+    observed = [(nominal - one_day, FRIDAY), *on_the_day, (nominal + one_day, MONDAY)]
+    return [_key(day.month, day.day, weekday) for day, weekday in observed]

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.functions.calendar import federal_holiday, is_daytime, is_weekday
+from faremill.functions.calendar import federal_holiday, is_daytime, is_federal_holiday, is_weekday
 from faremill.operators.joins import broadcast_if_small
 from faremill.schema import START, TOTAL
 from faremill.session import materialize
@@ -16,7 +16,7 @@ HOLIDAY = "on_holiday"
 def mark_federal_holidays(trips: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """Add ``on_holiday`` for trips that start on an observed federal holiday, optionally within two dates."""
     day = F.to_date(START)
-    observed = federal_holiday(day).isNotNull()
+    observed = is_federal_holiday(day)
     if first is not None:
         observed &= day >= first
     if last is not None:
