@@ -8,7 +8,7 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 # Month/day/year on a 12-hour clock, such as 03/07/2015 08:15:00 PM or 3/7/2015 8:15:00 PM.
-_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} (?:0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M\z"
+_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ((?:0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9]) [AP]M\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -38,7 +38,6 @@ def parse_dollars(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Return an export's wall-clock time, never shifted by a time zone; null if no such time exists."""
-    parts = F.split(F.translate(F.when(text.rlike(_TIME), text), "/:", "  "), " ")
-    month, day, year, hour, minute, second = (F.get(parts, index).try_cast("int") for index in range(6))
-    hour_of_day = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
-    return F.try_make_timestamp_ntz(year, month, day, hour_of_day, minute, second)
+    in_iso_order = F.regexp_replace(text, rf"(?s){_TIME}|.+", "$3-$1-$2 $4")
+    correction = F.when(text.endswith("PM"), 12).otherwise(0) - F.when(text.contains(" 12:"), 12).otherwise(0)
+    return in_iso_order.try_cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * correction

@@ -69,7 +69,7 @@ class GridSearch:
     def cross_validate(self, taxis: DataFrame, features: Sequence[str], label: str) -> DataFrame:
         """Return each candidate's settings, fold scores and rank. All fits share the same few jobs."""
         examples = taxis.select(TAXI, feature_array(features).alias("features"), F.col(label).alias("label"))
-        folded = _folded(examples, self.folds)
+        folded = assign_folds(materialize(examples), self.folds)
         other_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(self.folds - 1)), F.col(FOLD)))
         fitted = Ensembles.grow(folded.withColumn(DATASET, other_folds), self.candidates())
         held_out = fitted.predict(folded.withColumnRenamed(FOLD, DATASET)).join(folded.drop("features"), TAXI)
@@ -141,7 +141,7 @@ def cross_validate(
     ``side`` 'train' scores each fit on its own taxis and 'validation' on the fold left out. ``rmse_below``
     and ``rmse_above`` are the distances from ``rmse`` to the best and the worst fold.
     """
-    folded = _folded(taxis.select(TAXI, label, *features), folds)
+    folded = assign_folds(taxis, folds)
 
     def predict_without(fold: int) -> DataFrame:
         held_out = F.col(FOLD) == fold
@@ -165,12 +165,6 @@ def cross_validate(
     )
 
 
-def _folded(taxis: DataFrame, folds: int) -> DataFrame:
-    """Return the taxis with their folds, or none of them if some fold would be empty."""
-    folded = materialize(assign_folds(taxis, folds))
-    return folded.where(F.lit(folded.count() >= folds))
-
-
 def _in_fold_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(FOLD, column)))[column]
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.geo import great_circle_miles
+from faremill.functions.logic import all_of
 from faremill.functions.periods import hours_between
 from faremill.operators.panel import PANEL_KEY, with_period
 from faremill.schema import END, PICKUP, START, TAXI
@@ -45,10 +46,12 @@ def working_areas(trips: DataFrame, frequency: str = "month") -> DataFrame:
     latitude, longitude = map(F.col, PICKUP)
     visits = F.col("_visits")
     points = (
-        with_period(trips.where(latitude.isNotNull() & longitude.isNotNull()), frequency)
+        with_period(trips, frequency)
+        # Testing the join keys here keeps both sides of the join on one scan and one shuffle.
+        .where(all_of(F.col(name).isNotNull() for name in (*PANEL_KEY, *PICKUP)))
         .groupBy(*PANEL_KEY, *PICKUP)
         .agg(F.count("*").alias("_visits"))
-        .withColumn("_salt", F.pmod(F.xxhash64(*PICKUP), F.lit(AREA_SALTS)))
+        .withColumn("_salt", F.xxhash64(*PICKUP).bitwiseAND(AREA_SALTS - 1))
     )
     period = Window.partitionBy(*PANEL_KEY)
     centre = {"centre_latitude": latitude, "centre_longitude": longitude}

@@ -141,14 +141,14 @@ def fill_idle_periods(panel: DataFrame, periods: range) -> DataFrame:
 
 
 def resample_revenue(trips: DataFrame, frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
-    """Return each taxi's trips and revenue at several frequencies at once.
+    """Return each taxi's trips and revenue at several frequencies, all rolled up from its hours.
 
     ``period_no`` counts calendar periods, empty ones too, from the one that holds the earliest start.
     """
     origins = trips.agg(*(period_index(F.min(START), frequency) for frequency in frequencies)).first()
     periods = []
     for frequency, origin in zip(frequencies, origins):
-        index = period_index(START, frequency)
+        index = period_index("_hour_start", frequency)
         periods.append(
             F.struct(
                 F.lit(frequency).alias("frequency"),
@@ -157,11 +157,11 @@ def resample_revenue(trips: DataFrame, frequencies: Sequence[str] = FREQUENCIES)
             )
         )
     return (
-        trips.where(F.col(START).isNotNull())
-        .select(TAXI, TOTAL, F.inline(F.array(*periods)))
+        period_revenue(trips, "hour")
+        .withColumn("_hour_start", period_start(F.col(PERIOD), "hour"))
+        .select(TAXI, "trip_count", "total_sum", F.inline(F.array(*periods)))
         .groupBy("frequency", TAXI, "period_start", "period_no")
-        .agg(*revenue_aggregates())
-        .withColumnRenamed("total_sum", "revenue")
+        .agg(F.sum("trip_count").alias("trip_count"), F.sum("total_sum").alias("revenue"))
     )
 
 

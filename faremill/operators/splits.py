@@ -1,13 +1,14 @@
 """Labelled tables for modelling, and their repeatable division into train, test and folds."""
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faremill.functions.logic import flag
 from faremill.operators.joins import mark_taxis
 from faremill.operators.matrix import LABEL
-from faremill.operators.ranking import with_position
 from faremill.schema import TAXI
 
 SPLIT = "split"
@@ -48,18 +49,49 @@ def assign_split(taxis: DataFrame, test_share: float = 0.2, seed: int = 999) ->
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    # In doubles, 10 * 0.3 would round up to 4.
-    in_test = F.col("position") < F.col("group_size") * F.lit(Decimal(str(test_share)))
-    return _from_shuffled_position(taxis, seed, SPLIT, F.when(in_test, TEST).otherwise(TRAIN))
+    order = _ShuffledOrder(taxis, seed)
+    # In doubles, 25 * 0.28 would round up to 8.
+    in_test = order.among_first(math.ceil(order.size * Decimal(str(test_share))))
+    return taxis.withColumn(SPLIT, F.when(in_test, TEST).otherwise(TRAIN))
 
 
 def assign_folds(taxis: DataFrame, folds: int, seed: int = 0) -> DataFrame:
-    """Add ``fold``, from 0, to a table with a row per taxi. Sizes differ by at most one, larger first."""
+    """Add ``fold``, from 0, to a table with a row per taxi. Sizes differ by at most one, larger first.
+
+    Returns no rows if there are too few taxis to fill every fold.
+    """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    return _from_shuffled_position(taxis, seed, FOLD, (F.col("position") % folds).cast("int"))
+    order = _ShuffledOrder(taxis, seed)
+    size, larger = divmod(order.size, folds)
+    later_starts = (fold * size + min(fold, larger) for fold in range(1, folds))
+    fold = sum(flag(~order.among_first(start)) for start in later_starts)
+    return taxis.withColumn(FOLD, fold).where(F.lit(size > 0))
+
 
+class _ShuffledOrder:
+    """The order of taxis by a seeded hash, which maps distinct ids to distinct, evenly spread numbers.
+
+    A histogram of the hashes' leading bits locates any position in that order. Cutting there is then a
+    plain comparison, and the table itself is never sorted or shuffled.
+    """
 
-def _from_shuffled_position(taxis: DataFrame, seed: int, name: str, value: Column) -> DataFrame:
-    shuffled = with_position(taxis, [F.xxhash64(F.lit(seed), TAXI), TAXI])
-    return shuffled.withColumn(name, value).drop("position", "group_size")
+    _TRAILING_BITS = 48
+
+    def __init__(self, taxis: DataFrame, seed: int):
+        self._taxis = taxis
+        self._hash = F.xxhash64(F.lit(seed), F.col(TAXI).cast("long"))
+        self._bucket = F.shiftright(self._hash, self._TRAILING_BITS)
+        self._histogram = sorted(taxis.groupBy(self._bucket).count().collect())
+        self.size = sum(count for _, count in self._histogram)
+
+    def among_first(self, taxis: int) -> Column:
+        """Return a condition that exactly the first so many taxis meet."""
+        for bucket, count in self._histogram:
+            if taxis == 0:
+                return self._bucket < bucket
+            if taxis < count:
+                hashes = self._taxis.where(self._bucket == bucket).select(self._hash.alias("hash"))
+                return self._hash < hashes.orderBy("hash").offset(taxis).first()[0]
+            taxis -= count
+        return F.lit(True)

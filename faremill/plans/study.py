@@ -30,7 +30,7 @@ from faremill.operators.matrix import LABEL, build_matrix, feature_names, period
 from faremill.operators.splits import SPLIT, TEST, TRAIN, assign_split, attach_labels, attrition
 from faremill.plans.ingest import ExportLoader
 from faremill.schema import TAXI
-from faremill.session import concurrently, materialize
+from faremill.session import concurrently
 from faremill.sources.tables import Table, Workspace
 from faremill.sources.trip_store import TripStore, slice_trips
 
@@ -86,6 +86,11 @@ class Study:
         self.trips, self.workspace, self.settings = trips, workspace, settings
         self.first_year, self.second_year = settings.years
         self._version = version
+        self._split_tables = {
+            (side, part): workspace.table(f"{side}_{part}")
+            for side in (TRAIN, TEST)
+            for part in ("features", "labels")
+        }
         self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
@@ -183,21 +188,21 @@ class Study:
     def _side(self, side: str) -> DataFrame:
         with self._lock(SPLIT):
             self._save_split()
-        features, labels = (self.workspace.table(f"{side}_{part}").read() for part in ("features", "labels"))
-        return features.join(labels, TAXI)
+        return self._split_tables[side, "features"].read().join(self._split_tables[side, "labels"].read(), TAXI)
 
     def _save_split(self) -> None:
-        parts = {"features": FEATURES, "labels": (LABEL,)}
-        tables = {(side, part): self.workspace.table(f"{side}_{part}") for side in (TRAIN, TEST) for part in parts}
-        missing = [key for key, table in tables.items() if self._edition() not in table.labels()]
+        """Save whichever of the four modelling tables are missing. The split is the same every time."""
+        edition = self._edition()
+        missing = [key for key, table in self._split_tables.items() if edition not in table.labels()]
         if not missing:
             return
         features, labels = self.features_and_labels()
-        assigned = materialize(assign_split(attach_labels(features, labels), self.settings.test_share, self.settings.seed))
+        assigned = assign_split(attach_labels(features, labels), self.settings.test_share, self.settings.seed)
 
         def save(side: str, part: str) -> None:
-            rows = assigned.where(F.col(SPLIT) == side).selectExpr(TAXI, *parts[part])
-            tables[side, part].replace(rows, [self._edition()])
+            rows = assigned.where(F.col(SPLIT) == side)
+            columns = rows.select(TAXI, LABEL) if part == "labels" else rows.drop(LABEL, SPLIT)
+            self._split_tables[side, part].replace(columns, [edition])
 
         def report() -> None:
             lost = attrition(features, labels).first()

@@ -164,7 +164,7 @@ def _check(lines: DataFrame, codes: DataFrame) -> DataFrame:
     reason = first_match(
         {
             "blank": F.col(TEXT) == "",
-            "header": ~F.col("_header_valid"),
+            "header": ~F.col("_header_valid").eqNullSafe(True),
             "fields": ~F.array_size("_fields").eqNullSafe(F.col("_width")),
             "time": unreadable(START, END),
             "number": unreadable(*_PARSERS),
