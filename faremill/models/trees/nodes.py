@@ -6,7 +6,7 @@ what lets Spark spread the counting over a cluster.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
 
 import numpy as np
 
@@ -41,8 +41,10 @@ SPLIT = np.dtype(
     ]
 )
 
-_FEATURE_DRAWS = 4096
-_CELLS_PER_STEP = 2**16
+_CELLS_IN_CACHE = 2**15
+_ROUNDING = 1e-12
+# Entry [bin, split] is 1 if the bin lies on the left of the split.
+_GOES_LEFT = np.triu(np.ones((BINS, BINS)))
 
 
 @dataclass(frozen=True)
@@ -68,14 +70,10 @@ class Limits:
 
     def draw_features(self, nodes: np.ndarray) -> np.ndarray:
         """Return each node's features. They follow from its place in its tree, not from where it is grown."""
-        if self.drawn >= self.features:
+        if self.drawn == self.features:
             return np.broadcast_to(np.arange(self.features), (len(nodes), self.features))
-        return self._draws[(uniform(self.seed, nodes["tree"], nodes["path"]) * _FEATURE_DRAWS).astype(int)]
-
-    @cached_property
-    def _draws(self) -> np.ndarray:
-        in_order = np.tile(np.arange(self.features), (_FEATURE_DRAWS, 1))
-        return np.random.default_rng(self.seed).permuted(in_order, axis=1)[:, : self.drawn].copy()
+        orders = _shuffled_orders(self.features)
+        return orders[(uniform(self.seed, nodes["tree"], nodes["path"]) * len(orders)).astype(int), : self.drawn]
 
 
 @dataclass(frozen=True)
@@ -143,48 +141,43 @@ def tree_predictions(nodes: np.ndarray, roots: np.ndarray, bins: np.ndarray) ->
 def histograms(
     nodes: np.ndarray, open_ids: np.ndarray, limits: Limits, samples: Samples, bins: np.ndarray
 ) -> np.ndarray:
-    """Sum the samples at the open nodes by drawn feature, node and bin.
+    """Sum the samples at the open nodes by node, drawn feature and bin.
 
     The layers are the weighted targets, the counts and, if there are any, the weights.
     """
-    drawn = limits.draw_features(nodes[open_ids]).T
-    place = np.searchsorted(open_ids, samples.node)
-    layers = [samples.target, None]
+    layers = [samples.target, np.ones(len(samples.row))]
     if samples.weight is not None:
-        layers = [samples.target * samples.weight, None, samples.weight]
-    sums = np.empty((len(layers), len(drawn), len(open_ids) * BINS))
-    step = max(1, _CELLS_PER_STEP // max(1, len(place)))
-    for first in range(0, len(drawn), step):
-        features = drawn[first : first + step]
-        cells = bins[samples.row, features[:, place]] + place * BINS
-        cells += np.arange(len(features))[:, None] * sums.shape[2]
-        for layer, values in zip(sums[:, first : first + step], layers):
-            repeated = None if values is None else np.tile(values, len(features))
-            layer[:] = np.bincount(cells.ravel(), repeated, layer.size).reshape(layer.shape)
-    return sums.reshape(len(layers), len(drawn), len(open_ids), BINS)
+        layers = [samples.target * samples.weight, layers[1], samples.weight]
+    drawn = limits.draw_features(nodes[open_ids])
+    places = np.searchsorted(open_ids, samples.node)
+    sums = np.zeros((len(layers), drawn.size * BINS))
+    step = max(1, _CELLS_IN_CACHE // limits.drawn)
+    for first in range(0, len(places), step):
+        row, place = samples.row[first : first + step], places[first : first + step]
+        own = bins[row] if limits.drawn == limits.features else bins.take(drawn[place] + row[:, None] * limits.features)
+        cells = own + np.arange(limits.drawn) * BINS
+        cells += place[:, None] * (limits.drawn * BINS)
+        for layer, values in zip(sums, layers):
+            np.add.at(layer, cells.ravel(), values[first : first + step].repeat(limits.drawn))
+    return sums.reshape(len(layers), *drawn.shape, BINS)
 
 
 def best_splits(sums: np.ndarray, open_nodes: np.ndarray, limits: Limits) -> np.ndarray:
     """Return for each open node the split that removes the most squared error; its gain is 0 if none does."""
-    running = np.cumsum(sums, axis=-1)
-    whole = running[:, 0, :, -1:]
-    mean = _mean(whole)
-    count, weight = running[1], running[-1]
-    balance = weight * (whole[-1] - weight)
-    allowed = (count >= limits.min_leaf) & (count <= whole[1] - limits.min_leaf) & (balance > 0)
-    gains = np.square(running[0] - weight * mean) * whole[-1] / np.where(allowed, balance, np.inf)
-    # In single precision, equally good splits tie in whatever order their sums were taken.
-    best = gains.transpose(1, 0, 2).astype(np.float32, order="C").reshape(len(open_nodes), -1).argmax(axis=1)
+    step = max(1, _CELLS_IN_CACHE // sums[:, 0].size)
+    parts = (sums[:, first : first + step] for first in range(0, len(open_nodes), step))
+    gains = np.concatenate([_gains(part, limits.min_leaf) for part in parts]).reshape(len(open_nodes), -1)
+    # The first of equally good splits wins, in whatever order their sums were taken.
+    best = (gains >= gains.max(axis=1, keepdims=True) * (1 - _ROUNDING)).argmax(axis=1)
 
     splits, place = np.zeros(len(open_nodes), SPLIT), np.arange(len(open_nodes))
     slot, splits["bin"] = np.divmod(best, BINS)
     splits["feature"] = limits.draw_features(open_nodes)[place, slot]
-    gain = gains[slot, place, splits["bin"]]
-    rounding_noise = np.square(1e-12 * mean[:, 0]) * whole[-1, :, 0]
-    splits["gain"] = np.where(gain > rounding_noise, gain, 0.0)
-    goes_left = np.arange(BINS) <= splits["bin"][:, None]
-    sides = np.stack([(sums[:, slot, place] * side).sum(axis=-1) for side in (goes_left, ~goes_left, 1)], -1)
-    splits["taxis"], splits["value"] = sides[1], _mean(sides)
+    chosen, goes_left = sums[:, place, slot], _GOES_LEFT.T[splits["bin"]]
+    sides = np.stack([np.vecdot(chosen, goes_left), np.vecdot(chosen, 1 - goes_left), chosen.sum(axis=-1)], -1)
+    splits["taxis"], splits["value"] = sides[1], sides[0] / np.where(sides[-1] > 0, sides[-1], 1.0)
+    sides_differ = ~np.isclose(splits["value"][:, 0], splits["value"][:, 1], _ROUNDING, 0)
+    splits["gain"] = gains[place, best] * sides_differ
     return splits
 
 
@@ -215,5 +208,15 @@ def grow(
     return nodes
 
 
-def _mean(layers: np.ndarray) -> np.ndarray:
-    return layers[0] / np.where(layers[-1] > 0, layers[-1], 1.0)
+def _gains(sums: np.ndarray, min_leaf: int) -> np.ndarray:
+    """Return the squared error that splitting after each bin removes; 0 where a side would be too small."""
+    left, right = ((sums.reshape(-1, BINS) @ side).reshape(sums.shape) for side in (_GOES_LEFT, 1 - _GOES_LEFT))
+    scale = left[-1] * right[-1] * (left[-1] + right[-1])
+    allowed = (np.minimum(left[1], right[1]) >= min_leaf) & (scale > 0)
+    contrast = np.square(left[0] * right[-1] - right[0] * left[-1])
+    return np.divide(contrast, scale, out=np.zeros_like(scale), where=allowed)
+
+
+@cache
+def _shuffled_orders(features: int) -> np.ndarray:
+    return np.random.default_rng(0).permuted(np.tile(np.arange(features), (4096, 1)), axis=1)

@@ -135,13 +135,13 @@ class TaxisOnCluster:
                 more = histograms(nodes, open_ids, limits, samples, block.bins)
                 sums = more if sums is None else sums + more
             for first in range(0, 0 if sums is None else len(open_ids), width):
-                yield {"first": [first], "sums": [sums[:, :, first : first + width].tobytes()]}
+                yield {"first": [first], "sums": [sums[:, first : first + width].tobytes()]}
 
         def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = key[0].as_py()
             own = open_nodes[first : first + width]
             sums = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
-            splits = best_splits(sums.reshape(-1, limits.drawn, len(own), BINS), own, limits)
+            splits = best_splits(sums.reshape(-1, len(own), limits.drawn, BINS), own, limits)
             yield pa.record_batch({"first": [first], "splits": [splits.tobytes()]})
 
         partial_sums = self._scan(count, "first long, sums binary")

@@ -89,21 +89,12 @@ def test_gradient_boosting_adds_shrunken_residual_trees_to_the_mean(predict):
     assert predict(GradientBoosting(6, 0.3, 2, 5, 1.0)) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(
-    ("loss", "rate", "shape"),
-    [
-        ("linear", 0.5, lambda r: r),
-        ("square", 0.5, lambda r: r * r),
-        ("exponential", 0.5, lambda r: 1 - np.exp(-r)),
-        ("linear", 6.0, lambda r: r),
-    ],
-    ids=["linear", "square", "exponential", "fast learner"],
-)
-def test_adaboost_is_the_weighted_median_of_reweighted_trees(predict, loss, rate, shape):
+def textbook_adaboost(labels, trees, rate, shape):
+    """Return the predictions of AdaBoost.R2 over exhaustive trees, and the number of trees that it kept."""
     weights, opinions, votes = np.ones(300), [], []
-    for _ in range(12):
-        opinion = exhaustive_tree(X, Y, weights, 3)
-        losses = shape(np.abs(opinion - Y) / np.abs(opinion - Y).max())
+    for _ in range(trees):
+        opinion = exhaustive_tree(X, labels, weights, 3)
+        losses = shape(np.abs(opinion - labels) / np.abs(opinion - labels).max())
         mean_loss = np.average(losses, weights=weights)
         if mean_loss >= 0.5:
             break
@@ -111,8 +102,26 @@ def test_adaboost_is_the_weighted_median_of_reweighted_trees(predict, loss, rate
         weights = weights * beta ** ((1 - losses) * rate)
         opinions.append(opinion)
         votes.append(rate * np.log(1 / beta))
-    expected = np.quantile(opinions, 0.5, axis=0, weights=votes, method="inverted_cdf")
-    assert predict(AdaBoost(12, rate, loss)) == pytest.approx(expected)
+    return np.quantile(opinions, 0.5, axis=0, weights=votes, method="inverted_cdf"), len(votes)
+
+
+@pytest.mark.parametrize(
+    ("loss", "shape"), [("linear", np.abs), ("square", lambda r: r * r), ("exponential", lambda r: 1 - np.exp(-r))]
+)
+def test_adaboost_is_the_weighted_median_of_reweighted_trees(predict, loss, shape):
+    assert predict(AdaBoost(12, 0.5, loss)) == pytest.approx(textbook_adaboost(Y, 12, 0.5, shape)[0])
+
+
+def test_adaboost_stays_exact_while_weights_span_thirty_orders_of_magnitude(predict):
+    """From the eleventh tree on, different splits gain the same to twelve digits, so either is right."""
+    assert predict(AdaBoost(10, 6.0, "linear")) == pytest.approx(textbook_adaboost(Y, 10, 6.0, np.abs)[0])
+
+
+def test_adaboost_stops_once_the_mean_loss_reaches_one_half(predict):
+    noise = np.random.default_rng(0).random(300)
+    expected, kept = textbook_adaboost(noise, 40, 1.0, np.abs)
+    assert 1 < kept < 40
+    assert predict(AdaBoost(40, 1.0, "linear"), labels=noise) == pytest.approx(expected)
 
 
 def test_adaboost_keeps_a_first_tree_that_is_perfect_or_hopeless(predict):
