@@ -28,10 +28,6 @@ class SearchResult:
     candidates: DataFrame
     best: TreeModel | None
 
-    def leaders(self, rank: int) -> DataFrame:
-        """Return the candidates ranked up to ``rank``, ties included, best first."""
-        return self.candidates.where(F.col("score_rank") <= rank).orderBy("score_rank")
-
 
 @dataclass(frozen=True)
 class GridSearch:
@@ -47,6 +43,10 @@ class GridSearch:
         """Return the settings to try."""
         return [replace(self.base, **dict(zip(self.grid, values))) for values in product(*self.grid.values())]
 
+    def leaders(self, scores: DataFrame) -> DataFrame:
+        """Return the scored candidates ranked up to ``reported_ranks``, ties included, best first."""
+        return scores.where(F.col("score_rank") <= self.reported_ranks).orderBy("score_rank")
+
     def run(self, train: DataFrame, test: DataFrame, features: Sequence[str], label: str) -> SearchResult:
         """Cross-validate all candidates on the train taxis, refit the best and score it on the test taxis.
 

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.models.autoregression import backtest_windows, forecast_chosen_lag, with_abs_error
-from faremill.models.evaluation import ACTUAL, PREDICTION, error_ratio, with_step_error
+from faremill.models.evaluation import ACTUAL, PREDICTION, error_ratio, scorecard, with_step_error
 from faremill.models.trees import RandomForest, TreeRegressor
 from faremill.models.trees.binning import DATASET
 from faremill.models.trees.ensembles import Ensembles
-from faremill.operators.matrix import LABEL, SERIES_COLUMNS, concat_series, label_series, matrix_to_series, rolling_windows
+from faremill.operators.joins import with_cohorts
+from faremill.operators.matrix import (
+    LABEL,
+    SERIES_COLUMNS,
+    concat_series,
+    label_series,
+    matrix_to_series,
+    rolling_windows,
+)
 from faremill.operators.splits import SPLIT, TEST, TRAIN
 from faremill.plans.study import Study
 from faremill.schema import TAXI
@@ -44,6 +52,12 @@ def autoregressive_backtest(study: Study) -> DataFrame:
     return with_abs_error(forecast_chosen_lag(revenue_windows(study)))
 
 
+def errors_by_cohort(forecasts: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Return each step's mean absolute error and error ratio, for all taxis and without the excluded ones."""
+    scores = scorecard(with_cohorts(forecasts, excluded), ["cohort", "step"], "forecast")
+    return scores.select("cohort", "step", "taxis", "mae", "actual_mean", F.col("ratio2").alias("error_ratio"))
+
+
 def holdout_backtest(study: Study, regressor: TreeRegressor = MONTHLY_FOREST) -> DataFrame:
     """Refit a model for each step on the train taxis, and forecast all taxis of that step.
 

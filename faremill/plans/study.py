@@ -179,7 +179,7 @@ class Study:
             result = search.run(self.train(), self.test(), FEATURES, LABEL)
             if result.best is not None:
                 save_model(result.best, self.workspace.table(f"{name}_model"), [self._edition(result.best.settings)])
-            for leader in result.leaders(search.reported_ranks).collect():
+            for leader in search.leaders(result.candidates).collect():
                 log.info("%s candidate: %s", name, leader.asDict())
             table.replace(result.candidates, labels)
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.logic import sum_or_zero
+from faremill.operators import filters
 from faremill.operators.cleaning import (
     BOTH_FLAGS,
     KEPT,
     STEPS,
     VERDICT,
+    CleaningRules,
     check_trips,
     cleaning_survivors,
     reaches,
@@ -19,13 +21,13 @@ from faremill.operators.cleaning import (
 )
 from faremill.operators.fares import FARE_FLAG, flag_fares, price_trips
 from faremill.operators.fences import FENCE_FLAG, approximate_fences, fence_report, learn_fences
-from faremill.operators.filters import COPIES, audit_drops, drop_report, drop_zero_or_missing, is_zero_or_missing
+from faremill.operators.filters import COPIES
 from faremill.operators.panel import PANEL_KEY, with_month_start, with_period
 from faremill.operators.profiling import histograms
 from faremill.operators.rule_lists import rule_hit_rates, rule_set_effects
 from faremill.plans.study import YEAR
 from faremill.queries.inputs import FIRST_YEAR, YEARS, for_every, new_study, read_study_years, read_table, read_trips
-from faremill.schema import MILES, TOTAL
+from faremill.schema import MILES, SECONDS, TOTAL
 from faremill.sources.trip_store import slice_trips
 
 log = logging.getLogger(__name__)
@@ -40,7 +42,7 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many trips each cleaning step removes in each year."""
     counts = _screened(spark, data_dir).groupBy(YEAR).agg(cleaning_survivors())
-    return drop_report(for_every(counts, trip_year=YEARS), STEPS)
+    return filters.drop_report(for_every(counts, trip_year=YEARS), STEPS)
 
 
 def clean_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +86,33 @@ def trip_histograms(spark: SparkSession, data_dir: str, year: int = FIRST_YEAR)
 def drop_zero_values(spark: SparkSession, data_dir: str, column: str = MILES) -> DataFrame:
     """Remove the trips whose value in a column is zero or missing, and log how many they are."""
     trips = read_trips(spark, data_dir)
-    log.info("dropping zeros: %s", audit_drops(trips, {column: is_zero_or_missing(column)}).first().asDict())
-    return drop_zero_or_missing(trips, column)
+    audit = filters.audit_drops(trips, {column: filters.is_zero_or_missing(column)})
+    log.info("dropping zeros: %s", audit.first().asDict())
+    return filters.drop_zero_or_missing(trips, column)
+
+
+def drop_repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every copy of each trip that is stored more than once, whatever its date."""
+    return filters.drop_repeated(read_trips(spark, data_dir))
+
+
+def drop_impossible_trips(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Apply only the cleaning limits and the checks for a duration and a total, which need no shuffle."""
+    return (
+        read_trips(spark, data_dir)
+        .transform(filters.drop_at_most, TOTAL, rules.low_total)
+        .transform(filters.drop_at_least, MILES, rules.long_miles)
+        .transform(filters.drop_at_least, "extras", rules.high_extras)
+        .transform(filters.drop_missing, SECONDS)
+        .transform(filters.drop_missing, TOTAL)
+    )
+
+
+def drop_consensus_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from the uncleaned trips just those that the fare rules and the duration fences both flag."""
+    trips = read_trips(spark, data_dir)
+    flagged = flag_fares(learn_fences(trips).flag(trips))
+    return filters.drop_all_flagged(flagged, [FENCE_FLAG, FARE_FLAG]).select(*trips.columns)
 
 
 def fare_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,8 +123,17 @@ TRIP_HISTOGRAMS = histograms_of(_MILES_AND_EXTRAS, "metric, stage", "row_count")
 
 DROP_ZERO_VALUES = f"SELECT {TRIP} FROM trips WHERE trip_miles <> 0"
 
+DROP_REPEATED_TRIPS = f"SELECT {TRIP} FROM trips QUALIFY count(*) OVER (PARTITION BY {TRIP}) = 1"
+
+DROP_IMPOSSIBLE_TRIPS = f"""
+SELECT {TRIP} FROM trips
+WHERE trip_total > 0.1 AND coalesce(trip_miles, 0) < 1000 AND coalesce(extras, 0) < 100 AND trip_seconds IS NOT NULL"""
+
 FARE_RULE_FLAGS = fare_flags_of("trips")
 
+DROP_CONSENSUS_OUTLIERS = f"""
+SELECT {TRIP} FROM ({fence_flags_of(f"({FARE_RULE_FLAGS})", "trips")}) WHERE model_outliers + iqr_outlier < 2"""
+
 FARE_RULE_HIT_RATES = f"""
 SELECT rule_id, rule_set, count(taxi_id) AS hits, hits / (SELECT nullif(count(*), 0) FROM trips) AS hit_share
 FROM fare_rules LEFT JOIN ({FARE_RULE_FLAGS}) ON {_RULE_HITS}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faremill.models.autoregression import WINDOW, forecast_lag1, forecast_recursively, with_abs_error
 from faremill.models.evaluation import ACTUAL, scorecard, worst_forecasts
-from faremill.operators.joins import with_cohorts
+from faremill.operators.joins import keep_taxis
 from faremill.operators.matrix import label_series
 from faremill.plans import backtests
 from faremill.queries.inputs import new_study, read_table
@@ -35,9 +35,14 @@ def ar_blowup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the autoregressive backtest per month, with and without the excluded taxis."""
     forecasts = backtests.autoregressive_backtest(new_study(spark, data_dir))
-    by_cohort = with_cohorts(forecasts, read_table(spark, data_dir, "taxi_exclusions"))
-    scores = scorecard(by_cohort, ["cohort", "step"], "forecast")
-    return scores.select("cohort", "step", "taxis", "mae", "actual_mean", F.col("ratio2").alias("error_ratio"))
+    return backtests.errors_by_cohort(forecasts, read_table(spark, data_dir, "taxi_exclusions"))
+
+
+def holdout_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the autoregressive backtest on the test taxis alone, with and without the excluded ones."""
+    study = new_study(spark, data_dir)
+    forecasts = keep_taxis(backtests.autoregressive_backtest(study), study.test())
+    return backtests.errors_by_cohort(forecasts, read_table(spark, data_dir, "taxi_exclusions"))
 
 
 def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,11 @@ def gradient_boosting_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned(spark, data_dir, "gradient_boosting")
 
 
+def top_tree_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the regression trees that rank among the five best of their search, ties included."""
+    return SEARCHES["decision_tree"].leaders(decision_tree_search(spark, data_dir))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved tree models, refit them, and score all five regressors on one card."""
     scores = materialize(compare_models(new_study(spark, data_dir)))
@@ -126,6 +131,12 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_model(new_study(spark, data_dir), "random_forest").importances()
 
 
+def boosting_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all features by their importance in the gradient-boosted trees."""
+    ranked = saved_model(new_study(spark, data_dir), "gradient_boosting").importances()
+    return ranked.select("feature", "feature_rank", "importance")
+
+
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 15 most important features of each of the four tree models."""
     return leading_features(saved_tree_models(new_study(spark, data_dir)), count=15)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from faremill.functions.logic import look_up
 from faremill.functions.periods import period_first_day, periods_of_year
 from faremill.operators.joins import with_cohorts
-from faremill.operators.matrix import LABEL, SERIES_COLUMNS, fleet_trend, matrix_to_series, series_means
+from faremill.operators.matrix import LABEL, SERIES_COLUMNS, fleet_trend, matrix_to_series, period_labels, series_means
 from faremill.operators.panel import FAMILIES, PERIOD, SHARE_FAMILIES, feature_panel, fill_idle_periods
 from faremill.operators.profiling import box_stats, histograms, line_aggregates
 from faremill.operators.splits import SPLIT, attach_labels, attrition
@@ -33,6 +33,11 @@ def revenue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select(TAXI, YEAR, *labels.drop(TAXI, YEAR).columns)
 
 
+def quarterly_revenue_labels(spark: SparkSession, data_dir: str, year: int = SECOND_YEAR) -> DataFrame:
+    """Build each taxi's revenue in a year and in each of its quarters."""
+    return period_labels(new_study(spark, data_dir).cleaned(year), periods_of_year(year, "quarter"), "quarter")
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save each taxi's 168 monthly features in both years; return them as one array per family."""
     study = new_study(spark, data_dir)

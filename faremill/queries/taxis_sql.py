@@ -34,6 +34,11 @@ SELECT taxi_id, trip_year, sum(trip_total) AS y_total,
     {_each("sum(if(month(trip_start_timestamp) = {0}, trip_total, 0)) AS y_{0}", range(1, 13))}
 FROM ({CLEAN_TRIPS}) GROUP BY ALL"""
 
+QUARTERLY_REVENUE_LABELS = f"""
+SELECT taxi_id, sum(trip_total) AS y_total,
+    {_each("sum(if(quarter(trip_start_timestamp) = {0}, trip_total, 0)) AS y_{0}", range(1, 5))}
+FROM ({CLEAN_TRIPS}) WHERE trip_year = 2016 GROUP BY ALL"""
+
 FEATURE_MATRIX = f"SELECT taxi_id, trip_year, {_SERIES} FROM ({_MONTHS}) GROUP BY ALL"
 
 WEEKLY_FEATURE_PANEL = f"""

@@ -105,6 +105,8 @@ def test_importances_rank_every_feature(result_of):
     leading = result_of(models.top_features).sort_values("feature_rank")
     assert leading.model.value_counts().to_dict() == dict.fromkeys(SEARCHES, 15)
     assert list(leading.feature[leading.model == "random_forest"]) == list(ranked.feature[:15])
+    boosted = result_of(models.boosting_feature_importance).sort_values("feature_rank")
+    assert list(leading.feature[leading.model == "gradient_boosting"]) == list(boosted.feature[:15])
 
 
 def test_the_saved_forest_forecasts_every_active_taxi_as_before_saving(spark, result_of, split, data_dir):
@@ -131,6 +133,13 @@ def test_a_search_saves_its_best_candidate(name, result_of, monkeypatch, shared_
     assert saved == replace(search.base, **{setting: best[setting] for setting in search.grid})
 
 
+def test_the_leading_trees_include_ties(result_of):
+    leaders = result_of(models.top_tree_candidates)
+    candidates = result_of(models.decision_tree_search)
+    assert len(candidates) == 45
+    assert len(leaders) == (candidates.mean_score.rank(method="min", ascending=False) <= 5).sum()
+
+
 def test_the_autoregressive_backtest_equals_exact_arithmetic(result_of, exact_forecasts):
     found = result_of(forecasts.rolling_ar_backtest).sort_values(["taxi_id", "step"])
     assert np.allclose(found[exact_forecasts.columns], exact_forecasts, rtol=1e-6, atol=1e-6)
@@ -167,6 +176,8 @@ def test_both_backtests_are_compared_on_the_test_taxis(result_of, exact_forecast
     tested = exact_forecasts[exact_forecasts.taxi_id.map(split.split) == "test"]
     assert np.allclose(compared.forest_error, forest_errors)
     assert np.allclose(compared.ar_error, _error_ratios(tested))
+    holdout = result_of(forecasts.holdout_forecast_errors).sort_values("step")
+    assert np.allclose(holdout.error_ratio[holdout.cohort == "all"], _error_ratios(tested))
 
 
 def test_a_forward_backtest_never_sees_the_future(spark, result_of, data_dir):

@@ -118,7 +118,8 @@ def test_adaboost_stays_exact_while_weights_span_thirty_orders_of_magnitude(pred
 
 
 def test_adaboost_stops_once_the_mean_loss_reaches_one_half(predict):
-    noise = np.random.default_rng(0).random(300)
+    random = np.random.default_rng(0)
+    noise = random.integers(0, 2, 300) + random.normal(0, 0.2, 300)
     expected, kept = textbook_adaboost(noise, 40, 1.0, np.abs)
     assert 1 < kept < 40
     assert predict(AdaBoost(40, 1.0, "linear"), labels=noise) == pytest.approx(expected)

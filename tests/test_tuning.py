@@ -1,5 +1,7 @@
 """The linear model, cross-validation, grid search and the error measures."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -62,7 +64,7 @@ def test_a_search_equals_separate_fits_and_shares_ranks_on_ties(spark, sample):
     assert list(table.test_mae.notna()) == list(table.test_rank_corr.notna()) == [False, False, True, False]
     assert np.allclose(table.mean_score, np.mean(list(table.fold_scores), axis=1))
     assert np.allclose(table.std_score, np.std(list(table.fold_scores), axis=1))
-    assert result.leaders(1).count() == 2
+    assert replace(search, reported_ranks=1).leaders(result.candidates).count() == 2
 
     folded = assign_folds(train, 2)
     alone = search.candidates()[0].fit(folded.where("fold = 0"), names, "y").transform(folded.where("fold = 1")).toPandas()
