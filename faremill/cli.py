@@ -39,7 +39,8 @@ def load(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep loading CSV exports as they arrive."""
-    watch_exports(spark, Inbox(options.exports, options.interval), options.dictionary, options.workspace).awaitTermination()
+    inbox = Inbox(options.exports, options.interval)
+    watch_exports(spark, inbox, options.dictionary, options.workspace).awaitTermination()
 
 
 def clean(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -83,7 +83,8 @@ class GradientBoosting(Boosting):
     def boost(cls, chains: Sequence[Self], limits: Limits, taxis: Taxis) -> Iterator[np.ndarray]:
         """The state is each taxi's prediction so far. Tree 0 has no split, and so predicts the mean."""
         roots = np.arange(len(chains))
-        rates = np.array([chain.learning_rate for chain in chains])
+        the_mean = replace(limits, max_depth=0), np.ones(len(chains))
+        a_correction = limits, np.array([chain.learning_rate for chain in chains])
 
         def residuals(block: Block) -> Samples:
             return Samples(*start_at(roots, len(block)), _for_each(roots, block.labels - block.state))
@@ -91,10 +92,9 @@ class GradientBoosting(Boosting):
         def improved(nodes: np.ndarray, block: Block) -> np.ndarray:
             return block.state + nodes["vote"][roots, None] * tree_predictions(nodes, roots, block.bins)
 
-        for tree in range(chains[0].n_trees + 1):
-            nodes = taxis.grow(new_roots(tree, roots), roots, limits if tree else replace(limits, max_depth=0), residuals)
-            if tree:
-                nodes["vote"] = rates[nodes["chain"]]
+        for tree, (its_limits, votes) in enumerate([the_mean, *[a_correction] * chains[0].n_trees]):
+            nodes = taxis.grow(new_roots(tree, roots), roots, its_limits, residuals)
+            nodes["vote"] = votes[nodes["chain"]]
             taxis.update(partial(improved, nodes))
             yield nodes
 
@@ -201,7 +201,8 @@ class BoostedFit(Fit):
         roots = nodes[nodes["path"] == 1]
         parts = np.array_split(block.bins, -(-len(block) // _TAXIS_PER_VOTE))
         for candidate, member in self.members.items():
-            own = roots[(roots["chain"] == self.chains.index(self._chain_of(member))) & (roots["tree"] <= member.n_trees)]
+            chain = self.chains.index(self._chain_of(member))
+            own = roots[(roots["chain"] == chain) & (roots["tree"] <= member.n_trees)]
             predictions = [member.combine(tree_predictions(nodes, own["id"], bins), own["vote"]) for bins in parts]
             yield candidate, np.concatenate(predictions), np.ones(len(block), int)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.series import array_mean
@@ -83,14 +83,13 @@ class GridSearch:
             .withColumn("mean_score", array_mean("fold_scores"))
             .withColumn("score_rank", F.rank().over(Window.orderBy(F.desc("mean_score"))))
         )
-        settings = literal_table(
-            taxis.sparkSession,
-            ((number, *values) for number, values in enumerate(product(*self.grid.values()))),
-            ", ".join([f"{CANDIDATE} int", *(f"{name} {_SQL_TYPES[type(getattr(self.base, name))]}" for name in self.grid)]),
-        )
-        return settings.join(per_candidate, CANDIDATE).select(
-            *settings.columns, "fold_scores", "mean_score", "std_score", "score_rank"
-        )
+        scores = per_candidate.select(CANDIDATE, "fold_scores", "mean_score", "std_score", "score_rank")
+        return self._settings_table(taxis.sparkSession).join(scores, CANDIDATE)
+
+    def _settings_table(self, spark: SparkSession) -> DataFrame:
+        columns = (f"{name} {_SQL_TYPES[type(getattr(self.base, name))]}" for name in self.grid)
+        rows = ((number, *values) for number, values in enumerate(product(*self.grid.values())))
+        return literal_table(spark, rows, f"{CANDIDATE} int, {', '.join(columns)}")
 
 
 DECISION_TREE_SEARCH = GridSearch(

@@ -63,12 +63,12 @@ def screen_trips(trips: DataFrame, rules: CleaningRules = CleaningRules(), by: S
     checked = check_trips(trips, rules, by)
     # Masking the totals, rather than filtering the rows, leaves both branches reading the same shuffle.
     plausible = checked.withColumn(TOTAL, F.when(F.col(VERDICT) == KEPT, F.col(TOTAL)))
-    return _judge_outliers(checked, learn_fences(plausible, by, rules.spread, superset=trips), rules)
+    return _screen_outliers(checked, learn_fences(plausible, by, rules.spread, superset=trips), rules)
 
 
 def screen_arrivals(trips: DataFrame, fences: Fences, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Judge trips one by one against fences learned earlier, ignoring repeats. Also works on a stream."""
-    return _judge_outliers(trips.withColumn(VERDICT, rules.check_values()), fences, rules)
+    """Screen trips one by one against fences learned earlier, ignoring repeats. Also works on a stream."""
+    return _screen_outliers(trips.withColumn(VERDICT, rules.check_values()), fences, rules)
 
 
 def reaches(step: str) -> Column:
@@ -91,7 +91,7 @@ def cleaning_survivors() -> Column:
     return survivor_counts(F.col(VERDICT), STEPS, F.col(COPIES))
 
 
-def _judge_outliers(checked: DataFrame, fences: Fences, rules: CleaningRules) -> DataFrame:
+def _screen_outliers(checked: DataFrame, fences: Fences, rules: CleaningRules) -> DataFrame:
     flagged = flag_fares(fences.flag(checked), rules.fare_rules, rules.tariff)
     rejected = (F.col(VERDICT) == KEPT) & all_flagged([FENCE_FLAG, FARE_FLAG])
     others = [name for name in flagged.columns if name not in (BUCKET, FENCE_FLAG, VERDICT)]

@@ -1,7 +1,7 @@
 """Fences around the usual totals of trips with a similar duration.
 
 Totals are skewed, so the fences are set around the quartiles of their logarithms. Trips are compared in
-logarithms too: turning a fence back into dollars rounds it, and could flag a bucket of equal totals.
+logarithms too: a fence turned back into dollars is slightly off, and could flag a bucket of equal totals.
 """
 
 from collections.abc import Sequence

@@ -50,7 +50,7 @@ def assign_split(taxis: DataFrame, test_share: float = 0.2, seed: int = 999) ->
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
     order = _ShuffledOrder(taxis, seed)
-    # In doubles, 25 * 0.28 would round up to 8.
+    # In doubles, 25 * 0.28 is just above 7.
     in_test = order.among_first(math.ceil(order.size * Decimal(str(test_share))))
     return taxis.withColumn(SPLIT, F.when(in_test, TEST).otherwise(TRAIN))
 

@@ -82,7 +82,8 @@ def forward_backtest(windows: DataFrame, regressor: TreeRegressor = MONTHLY_FORE
 
 def compare_backtests(study: Study) -> DataFrame:
     """Return each step's error ratio of the autoregression and of the forest, on the same test taxis."""
-    forest, windows = concurrently(study.workspace.spark, [partial(holdout_backtest, study), partial(revenue_windows, study)])
+    jobs = [partial(holdout_backtest, study), partial(revenue_windows, study)]
+    forest, windows = concurrently(study.workspace.spark, jobs)
     tested = forest.where(F.col(SPLIT) == TEST).select(TAXI, "step", F.col("forecast").alias("_forest"))
     actual = F.col(ACTUAL)
     return (

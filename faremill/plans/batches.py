@@ -4,7 +4,7 @@ A batch is all rows with one ``batch_date``. Each write is labelled with its bat
 again, or resumed after a stop, passes over what it has applied already.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -19,15 +19,15 @@ from faremill.plans.study import YEAR, clean_year
 from faremill.schema import BATCH_DATE, TAXI, TRIP_COLUMNS
 from faremill.session import concurrently
 from faremill.sources.tables import COMMIT, KeyedTable, Table
-from faremill.sources.trip_store import TripStore, slice_trips
+from faremill.sources.trip_store import TripStore
 
 
 def append_batches(store: TripStore, batches: DataFrame) -> None:
     """Append every row of the batches that the store does not have yet, in one commit."""
     applied = store.trips.labels()
-    days = [day for day, _ in _in_order(batches) if _label(day) not in applied]
-    if days:
-        store.append(batches.where(F.col(BATCH_DATE).isin(days)), map(_label, days))
+    new = {label: day for label, day in _days_by_label(batches).items() if label not in applied}
+    if new:
+        store.append(batches.where(F.col(BATCH_DATE).isin(*new.values())), new)
 
 
 def merge_batches(store: TripStore, batches: DataFrame) -> DataFrame:
@@ -36,13 +36,14 @@ def merge_batches(store: TripStore, batches: DataFrame) -> DataFrame:
     Appending a re-sent trip would make it a repeat, and cleaning would then remove both copies. Only the
     months in which a batch has trips are read, and no stored file is rewritten.
     """
-    applied, days = store.trips.labels(), []
-    for day, batch in _in_order(batches):
-        days.append(day)
-        if _label(day) not in applied:
-            store.append(_not_among(batch, store.months_of(batch)), [_label(day)])
-
-    inserted_by = {commit.number: day for commit in store.trips.commits() for day in days if [_label(day)] == commit.labels}
+    applied, days = store.trips.labels(), _days_by_label(batches)
+    for label, day in days.items():
+        if label not in applied:
+            batch = _batch_of(batches, day)
+            store.append(_not_among(batch, store.months_of(batch)), [label])
+
+    commits = store.trips.commits()
+    inserted_by = {commit.number: days[label] for commit in commits for label in commit.labels if label in days}
     inserted = store.trips.read_with_commits().where(F.col(COMMIT).isin(list(inserted_by)))
     return inserted.select(*TRIP_COLUMNS, look_up(inserted_by, F.col(COMMIT)).cast("date").alias(BATCH_DATE))
 
@@ -58,8 +59,8 @@ def refresh_cleaned_years(
     def refresh(year: int, table: Table) -> DataFrame:
         old = table.read()
         clean_year(store.scan(), year, table, rules)
-        sides = [rows.select(*TRIP_COLUMNS, F.lit(sign).alias("_sign")) for rows, sign in ((old, -1), (table.read(), 1))]
-        changed = DataFrame.union(*sides).groupBy(*TRIP_COLUMNS).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
+        signed = old.withColumn("_sign", F.lit(-1)).union(table.read().withColumn("_sign", F.lit(1)))
+        changed = signed.groupBy(*TRIP_COLUMNS).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
         kind = F.when(F.col("_sign") > 0, "added").otherwise("removed")
         return changed.select(*TRIP_COLUMNS, F.lit(year).alias(YEAR), kind.alias("change_kind"))
 
@@ -79,23 +80,24 @@ def maintain_monthly_stats(store: TripStore, table: Table, batches: DataFrame) -
 
     if not table.commits():
         stats.upsert(entries(store.read(), None), store.trips.labels())
-    for day, batch in _in_order(batches):
-        if _label(day) not in store.trips.labels():
-            store.append(batch, [_label(day)])
-        if _label(day) not in stats.labels():
+    for label, day in _days_by_label(batches).items():
+        batch = _batch_of(batches, day)
+        if label not in store.trips.labels():
+            store.append(batch, [label])
+        if label not in stats.labels():
             touched = broadcast_if_small(with_period(batch).select(*PANEL_KEY).distinct())
             affected = with_period(store.months_of(batch)).join(touched, list(PANEL_KEY), "left_semi")
-            stats.upsert(entries(affected, day), [_label(day)])
+            stats.upsert(entries(affected, day), [label])
     return stats.read()
 
 
-def _in_order(batches: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    for (day,) in sorted(batches.select(BATCH_DATE).distinct().collect()):
-        yield day, batches.where(F.col(BATCH_DATE) == day).select(*TRIP_COLUMNS)
+def _days_by_label(batches: DataFrame) -> dict[str, date]:
+    """Return the batches' dates in order, under the labels that their writes carry."""
+    return {f"batch/{day}": day for (day,) in sorted(batches.select(BATCH_DATE).distinct().collect())}
 
 
-def _label(day: date) -> str:
-    return f"batch/{day.isoformat()}"
+def _batch_of(batches: DataFrame, day: date) -> DataFrame:
+    return batches.where(F.col(BATCH_DATE) == day).select(*TRIP_COLUMNS)
 
 
 def _not_among(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -75,7 +75,11 @@ def outlier_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_histograms(spark: SparkSession, data_dir: str, year: int = FIRST_YEAR) -> DataFrame:
     """Compare the distributions of miles and extras before and after their cleaning limits."""
     views = [
-        F.struct(F.lit(metric).alias("metric"), F.lit(stage).alias("stage"), F.when(present(step), F.col(metric)).alias("value"))
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.lit(stage).alias("stage"),
+            F.when(present(step), F.col(metric)).alias("value"),
+        )
         for metric, step in ((MILES, "long_miles"), ("extras", "high_extras"))
         for stage, present in (("before", reaches), ("after", survives))
     ]

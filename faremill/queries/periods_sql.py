@@ -66,7 +66,8 @@ def breaks_of(trips: str, unit: str = "month") -> str:
     SELECT taxi_id, {unit}_start, count(*) AS active_hours, coalesce(max(gap), 360) AS max_break_hrs,
         coalesce(sum(gap) // nullif(count(gap), 0), 360)::BIGINT AS avg_break_hrs
     FROM (
-        SELECT *, date_diff('hour', lag(active) OVER (PARTITION BY taxi_id, {unit}_start ORDER BY active), active) AS gap
+        SELECT *,
+            date_diff('hour', lag(active) OVER (PARTITION BY taxi_id, {unit}_start ORDER BY active), active) AS gap
         FROM (
             SELECT DISTINCT taxi_id, {unit}_start, date_trunc('hour', trip_start_timestamp) AS active
             FROM {_dated(trips, unit)})

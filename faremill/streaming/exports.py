@@ -17,7 +17,7 @@ def watch_exports(spark: SparkSession, inbox: Inbox, dictionary_path: str, store
     """
     loader = ExportLoader(spark, inbox.path, dictionary_path, store_path)
     loader.store.create()
-    arrivals = inbox.reader(spark).format("binaryFile").schema(_FILE_SCHEMA).load(loader.folder.pattern_of("") + "*.csv")
+    arrivals = inbox.reader(spark).load(loader.folder.pattern_of("") + "*.csv", "binaryFile", _FILE_SCHEMA)
 
     def load(files: DataFrame, _: str) -> None:
         loader.load(path.removeprefix(loader.folder.path_of("")) for (path,) in files.collect())

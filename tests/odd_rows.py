@@ -58,6 +58,8 @@ BATCHES = [
 ]
 
 _GOOD = export_line("odd-cab")
+_COMPANIES = ('"A, ""B"" \\"', '"open', 'in"side', '"a"b', '""""', " x ")
+_FARES = ("-$9.25", "$-9$", "$", '"$1,200.00"', "1e3", ".5", "5.", "NaN")
 _FILES = {
     "odd lines [1].csv": [
         HEADER,
@@ -69,7 +71,7 @@ _FILES = {
         _GOOD + ",",
         _GOOD.rpartition(",")[0],
         *(export_line(raw_id) for raw_id in ("twice-coded", '"odd-cab"', "ODD-CAB", " odd-cab", "", '""', '"a,""b"')),
-        *(export_line("odd-cab", company=text) for text in ('"A, ""B"" \\"', '"open', 'in"side', '"a"b', '""""', " x ")),
+        *(export_line("odd-cab", company=text) for text in _COMPANIES),
         *(
             export_line("odd-cab", **{START: text})
             for text in (
@@ -84,7 +86,7 @@ _FILES = {
                 "2015-01-01T08:15:00",
             )
         ),
-        *(export_line("odd-cab", fare=text) for text in ("-$9.25", "$-9$", "$", '"$1,200.00"', "1e3", ".5", "5.", "NaN")),
+        *(export_line("odd-cab", fare=text) for text in _FARES),
         export_line("odd-cab", trip_miles="$2"),
     ],
     "_underscore.csv": [HEADER, _GOOD],

@@ -33,6 +33,7 @@ def test_next_years_forecasts_follow_this_years_revenue(study):
 
 def test_the_monthly_forest_ranks_taxis_at_least_half_as_well_as_last_months_revenue(study):
     windows = feature_windows(study)
-    forecasts = forward_backtest(windows).join(windows.selectExpr(TAXI, "step", "total_sum[11] AS latest"), [TAXI, "step"])
+    latest = windows.selectExpr(TAXI, "step", "total_sum[11] AS latest")
+    forecasts = forward_backtest(windows).join(latest, [TAXI, "step"])
     for _, step in forecasts.toPandas().groupby("step"):
         assert _rank_correlation(step, "forecast", ACTUAL) >= _rank_correlation(step, "latest", ACTUAL) / 2

@@ -58,11 +58,11 @@ def test_chosen_lags_equal_the_exact_fit(spark):
     with_idle_months = amounts * (random.random((150, 12)) < random.random((150, 1)))
     odd = [[0] * 12, [10.1] * 12, range(10, 130, 10), [0] * 11 + [50], [5, 9] * 6, [0.1] * 11 + [7]]
     windows = [*with_idle_months.tolist(), *odd]
-    fitted = rows(forecast_chosen_lag(_windows(spark, windows)), "taxi_id", "lag_order", "params", "raw_forecast", "forecast")
-    for window, (_, order, params, raw, forecast) in zip(windows, fitted, strict=True):
-        exact_order, exact_params, exact_raw = exact_fit(window)
-        assert order == exact_order
-        assert [*params, raw, forecast] == pytest.approx([*exact_params, exact_raw, max(exact_raw, 0)], rel=1e-6, abs=1e-6)
+    fits = forecast_chosen_lag(_windows(spark, windows)).orderBy("taxi_id").collect()
+    for window, fit in zip(windows, fits, strict=True):
+        order, params, raw = exact_fit(window)
+        expected = pytest.approx([*params, raw, max(raw, 0)], rel=1e-6, abs=1e-6)
+        assert (fit.lag_order, [*fit.params, fit.raw_forecast, fit.forecast]) == (order, expected)
 
 
 def test_coefficients_run_from_the_nearest_month_back(spark):
@@ -83,7 +83,8 @@ def test_lag1_forecasts_follow_the_line_and_stop_at_zero(spark):
 
 def test_recursive_forecasts_feed_back_the_floored_value(spark):
     forecasts = forecast_recursively(_windows(spark, [range(135, 20, -10)]), steps=4)
-    assert np.allclose(rows(forecasts, "step", "forecast", "forecast_to_date"), [(1, 15, 15), (2, 5, 20), (3, 0, 20), (4, 0, 20)])
+    expected = [(1, 15, 15), (2, 5, 20), (3, 0, 20), (4, 0, 20)]
+    assert np.allclose(rows(forecasts, "step", "forecast", "forecast_to_date"), expected)
 
 
 def test_later_months_never_change_a_forecast(spark):

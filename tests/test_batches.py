@@ -24,8 +24,8 @@ def store_of(spark, workspace):
 def test_merging_inserts_each_new_trip_once_despite_a_stop(spark, store_of, stop_before_commit):
     store = store_of([trip(1), trip(1), trip(2, None), trip(3, "2016-06-01")])
     stored_files = set(store.read().inputFiles())
-    offered = [(SECOND, trip(4)), (FIRST, trip(4)), (FIRST, trip(4)), (FIRST, trip(1)), (SECOND, trip(2, None)), (SECOND, trip(5, None))]
-    batches = trip_frame(spark, [row | {BATCH_DATE: day} for day, row in offered])
+    offered = {SECOND: [trip(4), trip(2, None), trip(5, None)], FIRST: [trip(4), trip(4), trip(1)]}
+    batches = trip_frame(spark, [row | {BATCH_DATE: day} for day, batch in offered.items() for row in batch])
     stop_before_commit("trips", nth=2)
     with pytest.raises(InterruptedError):
         merge_batches(store, batches)

@@ -7,7 +7,7 @@ from faremill.operators.cleaning import STEPS, VERDICT, CleaningRules, screen_tr
 from faremill.operators.fares import FARE_FLAG, FareRule, Tariff, flag_fares, price_trips
 from faremill.plans.study import clean_year
 from faremill.queries import cleaning, cleaning_sql
-from faremill.schema import MILES, TAXI
+from faremill.schema import DROPOFF, MILES, PICKUP, TAXI
 from faremill.session import literal_table
 from tests.builders import rows, trip, trip_frame, values
 from tests.compare import assert_same_rows, run_sql
@@ -43,13 +43,13 @@ def test_audit_counts_each_row_at_its_first_step(spark):
 
 
 def test_the_tariff_prices_the_longer_distance(spark):
-    one_degree = dict.fromkeys(["pickup_centroid_latitude", "pickup_centroid_longitude", "dropoff_centroid_longitude"], 0.0)
+    one_degree = dict(zip((*PICKUP, *DROPOFF), (0.0, 0.0, 1.0, 0.0)))
     trips = trip_frame(
         spark,
         [
             trip(1),
             trip(2, trip_miles=None, trip_seconds=0.0),
-            trip(3, trip_seconds=0.0, dropoff_centroid_latitude=1.0, **one_degree),
+            trip(3, trip_seconds=0.0, **one_degree),
             trip(4, trip_seconds=None),
         ],
     )

@@ -44,8 +44,13 @@ def test_each_file_is_read_by_its_own_header(exports, new_loader):
 
 def test_rejects_keep_their_line_numbers_when_a_file_is_split(exports, new_loader, settings):
     settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"})
-    broken = {2: ("fields", "cut,line"), 77: ("number", export_line(fare="ten")), 200: ("unknown_taxi", export_line("cab-z"))}
-    lines = [broken[number][1] if number in broken else "" if number % 50 == 1 else export_line() for number in range(2, 201)]
+    broken = {
+        2: ("fields", "cut,line"),
+        77: ("number", export_line(fare="ten")),
+        200: ("unknown_taxi", export_line("cab-z")),
+    }
+    unusual = {51: "", 101: "", 151: ""} | {number: text for number, (_, text) in broken.items()}
+    lines = [unusual.get(number, export_line()) for number in range(2, 201)]
     for name in ("a.csv", "b.csv"):
         write_lines(exports / name, HEADER, *lines)
     loader = new_loader()
@@ -56,7 +61,7 @@ def test_rejects_keep_their_line_numbers_when_a_file_is_split(exports, new_loade
     assert loader.store.read().count() == 2 * (199 - 3 - 3)
 
 
-def test_a_stopped_load_resumes_without_losing_or_repeating_a_file(exports, new_loader, stop_before_commit, monkeypatch):
+def test_a_stopped_load_neither_loses_nor_repeats_a_file(exports, new_loader, stop_before_commit, monkeypatch):
     monkeypatch.setattr(ingest, "FILES_PER_COMMIT", 2)
     for number in range(4):
         write_lines(exports / f"{number}.csv", HEADER, export_line(tips=str(number)), "cut,line")
@@ -98,7 +103,8 @@ def test_unknown_taxis_get_codes_once(spark, tmp_path, exports, new_loader):
     extended, again = str(tmp_path / "extended"), str(tmp_path / "again")
     assert rows(new_loader().extend_dictionary(extended)) == [("CAB-A", 2**40 + 1, 2), ('a,"b\\', 2**40 + 2, 1)]
     assert ExportLoader(spark, str(exports), extended, str(tmp_path / "store")).extend_dictionary(again).isEmpty()
-    assert values(dictionary.read_dictionary(spark, again), "raw_id") == ["cab-a", "cab-b", None, "cab-b", "CAB-A", 'a,"b\\']
+    saved = dictionary.read_dictionary(spark, again)
+    assert values(saved, "raw_id") == ["cab-a", "cab-b", None, "cab-b", "CAB-A", 'a,"b\\']
 
 
 def test_a_large_dictionary_is_a_folder_of_documents(spark, tmp_path, monkeypatch):

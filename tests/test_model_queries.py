@@ -2,13 +2,13 @@
 
 import math
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from faremill.models.store import load_model
-from faremill.operators.matrix import SERIES_COLUMNS
 from faremill.plans.backtests import forward_backtest
 from faremill.plans.comparison import REGRESSORS, SEARCHES
 from faremill.plans.study import FEATURES
@@ -92,7 +92,7 @@ def test_leavers_are_learned_as_earning_nothing(result_of, split):
 
 def test_the_comparison_scores_five_models_alike(result_of, split):
     card = result_of(models.model_comparison)
-    assert sorted(zip(card.model, card.split)) == sorted((name, side) for name in REGRESSORS for side in ("train", "test"))
+    assert sorted(zip(card.model, card.split)) == sorted(product(REGRESSORS, ("train", "test")))
     assert list(card.taxis) == list(card.split.map(split.split.value_counts()))
     assert np.allclose(card.mae, card.ratio2 * card.split.map(split.groupby("split").y_total.mean()))
 

@@ -27,7 +27,8 @@ def _taxis(spark, count):
 
 def test_positions_run_through_each_group_without_gaps(spark):
     records = [(None if number % 3 else "hot", (number * 37) % 1000) for number in range(1000)]
-    placed = rows(with_position(literal_table(spark, records, "g string, x int"), ["x"], by=["g"]), "g", "x", "position", "group_size")
+    table = literal_table(spark, records, "g string, x int")
+    placed = rows(with_position(table, ["x"], by=["g"]), "g", "x", "position", "group_size")
     for group, size in ((None, 666), ("hot", 334)):
         assert [row[2:] for row in placed if row[0] == group] == [(position, size) for position in range(size)]
 

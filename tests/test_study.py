@@ -32,10 +32,12 @@ def test_the_whole_chain_resumes_without_redoing_finished_stages(spark, tmp_path
     assert {"trips", "features_2015", "labels_2016", "train_labels"} <= finished.keys()
     assert "test_labels" not in finished
 
-    cli.main(["predict", workspace.path, "--exports", exports, "--dictionary", codes, "--output", str(tmp_path / "out")])
+    output = str(tmp_path / "output")
+    cli.main(["predict", workspace.path, "--exports", exports, "--dictionary", codes, "--output", output])
     assert finished.items() < _commit_numbers(workspace).items()
-    predictions = spark.read.parquet(str(tmp_path / "out"))
-    assert rows(predictions, TAXI, "revenue_2015", "actual") == [(taxi, 10 + taxi, 20 + 2 * taxi) for taxi in range(1, 7)]
+    predictions = spark.read.parquet(output)
+    revenues = rows(predictions, TAXI, "revenue_2015", "actual")
+    assert revenues == [(taxi, 10 + taxi, 20 + 2 * taxi) for taxi in range(1, 7)]
     assert sorted(values(predictions, "split")) == ["test"] * 2 + ["train"] * 4
     assert np.allclose(values(predictions, "residual"), 0, atol=1e-3)
     assert workspace.table("train_features").read().columns == [TAXI, *FEATURES]

@@ -47,7 +47,7 @@ def test_a_keyed_table_shows_the_newest_entry_before_and_after_compaction(spark,
 
 
 def test_slices_end_at_midnight(spark, workspace):
-    starts = ("2014-12-31 23:59:59", "2015-01-01 00:00", "2015-12-31 00:00", "2015-12-31 00:15", "2016-01-01 00:00", None)
+    starts = ("2014-12-31 23:59:59", "2015-01-01", "2015-12-31", "2015-12-31 00:15", "2016-01-01", None)
     store = TripStore(spark, workspace.path)
     store.create()
     assert store.read().isEmpty()

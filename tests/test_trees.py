@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from faremill.models.base import feature_array
 from faremill.models.store import load_model, save_model
-from faremill.models.trees import AdaBoost, DecisionTree, GradientBoosting, RandomForest, boosting, ensembles, forest, taxis
+from faremill.models.trees import (
+    AdaBoost,
+    DecisionTree,
+    GradientBoosting,
+    RandomForest,
+    boosting,
+    ensembles,
+    forest,
+    taxis,
+)
 from faremill.models.trees.ensembles import Ensembles
 from tests.builders import rows, taxi_frame, values
 
@@ -64,7 +73,8 @@ def exhaustive_tree(features, labels, weights, depth, min_leaf=1, min_split=2):
     if depth and lefts and len(labels) >= min_split:
         best = min(lefts, key=lambda left: squared_error(left) + squared_error(~left))
         for side in (best, ~best):
-            predictions[side] = exhaustive_tree(features[side], labels[side], weights[side], depth - 1, min_leaf, min_split)
+            rows_of_side = features[side], labels[side], weights[side]
+            predictions[side] = exhaustive_tree(*rows_of_side, depth - 1, min_leaf, min_split)
     return predictions
 
 
@@ -161,11 +171,11 @@ def test_a_large_group_of_equal_taxis_ends_as_a_leaf_of_the_crown(predict, tiny_
 )
 def test_candidates_that_share_trees_predict_as_if_fitted_alone(spark, predict, candidates):
     frame, names = taxi_frame(spark, X, Y)
-    examples = frame.select("taxi_id", F.lit(0).alias("dataset"), feature_array(names).alias("features"), F.col("y").alias("label"))
+    examples = frame.withColumns({"dataset": F.lit(0), "features": feature_array(names), "label": F.col("y")})
     together = Ensembles.grow(examples, candidates)
     assert len(together.fits) == 1
-    predictions = np.reshape([row[2] for row in rows(together.predict(examples), "candidate", "taxi_id", "prediction")], (3, -1))
-    for candidate, shared in zip(candidates[:2], predictions):
+    predictions = np.reshape(rows(together.predict(examples), "candidate", "taxi_id", "prediction"), (3, -1, 3))
+    for candidate, shared in zip(candidates[:2], predictions[..., 2]):
         assert shared == pytest.approx(predict(candidate))
 
 
@@ -186,7 +196,8 @@ def test_a_planted_signal_is_found_on_held_out_taxis(spark, regressor):
 
 def test_importances_list_every_trees_shares(spark):
     frame, names = taxi_frame(spark, X, Y)
-    ranked = RandomForest(n_trees=20, max_features=1).fit(frame, names, "y").importances().orderBy("feature_rank").toPandas()
+    model = RandomForest(n_trees=20, max_features=1).fit(frame, names, "y")
+    ranked = model.importances().orderBy("feature_rank").toPandas()
     shares = np.stack(ranked.tree_importances)
     # Trees that drew the constant feature at their root have no split.
     assert set(shares.sum(axis=0).round(9)) == {0.0, 1.0}

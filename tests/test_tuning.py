@@ -67,7 +67,8 @@ def test_a_search_equals_separate_fits_and_shares_ranks_on_ties(spark, sample):
     assert replace(search, reported_ranks=1).leaders(result.candidates).count() == 2
 
     folded = assign_folds(train, 2)
-    alone = search.candidates()[0].fit(folded.where("fold = 0"), names, "y").transform(folded.where("fold = 1")).toPandas()
+    first_candidate = search.candidates()[0].fit(folded.where("fold = 0"), names, "y")
+    alone = first_candidate.transform(folded.where("fold = 1")).toPandas()
     assert table.fold_scores[0][1] == pytest.approx(-(alone.prediction - alone.y).abs().mean())
     tested = result.best.transform(test).toPandas()
     assert table.test_mae[2] == pytest.approx((tested.prediction - tested.y).abs().mean())
@@ -88,7 +89,7 @@ def test_the_preset_grids_include_the_untuned_settings():
 
 
 def test_the_scorecard_skips_zero_actuals_in_its_ratios(spark):
-    records = [("a", 100.0, 120.0), ("a", 200.0, 180.0), ("a", 300.0, 320.0), ("b", 0.0, 5.0), ("b", 10.0, 5.0), ("c", 0.0, 1.0)]
+    records = [("a", 100, 120), ("a", 200, 180), ("a", 300, 320), ("b", 0, 5), ("b", 10, 5), ("c", 0, 1)]
     predictions = literal_table(spark, records, "g string, actual double, prediction double")
     assert values(with_residual(predictions.where("g = 'a'")), "residual", "actual") == [20, -20, 20]
     assert rows(scorecard(predictions, ["g"])) == [
