@@ -11,16 +11,18 @@ fitted on each of them. Growing has two phases:
 The nodes stay in a table. To predict, taxis are routed to their shards again and meet the nodes there.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,8 +35,10 @@ from faremill.schema import TAXI
 from faremill.session import concurrently, materialize
 
 CANDIDATE = "candidate"
+TAXIS_PER_PARTITION = 100_000
 TAXIS_PER_SCORING_TASK = 50_000
 TASKS_PER_CORE = 6
+MAX_SHARDS_PER_TASK = 50
 
 
 class Fit(ABC):
@@ -91,7 +95,8 @@ class Ensembles:
             return cls(Binning({}), [], spark.createDataFrame(node_rows(0, Fit.crown)))
         binning = Binning.learn(examples, sizes)
         fits = type(candidates[0]).plan(candidates, sizes, features=len(binning.edges[min(sizes)]))
-        rows = materialize(binning.apply(examples.repartition(_cores(examples), DATASET, TAXI)))
+        partitions = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // TAXIS_PER_PARTITION)
+        rows = materialize(binning.apply(examples.repartition(partitions, DATASET, TAXI)))
 
         def begin(number: int, fit: Fit) -> DataFrame | None:
             nodes = fit.begin(TaxisOnCluster(rows.where(F.col(DATASET) == fit.dataset)))
@@ -119,14 +124,14 @@ class Ensembles:
                     parts.append(pa.table(columns, schema=_OPINIONS))
             return pa.concat_tables(parts)
 
-        examples = examples.select(DATASET, TAXI, "features").repartition(_cores(examples), DATASET, TAXI)
-        rows = materialize(self.binning.apply(examples))
+        rows = materialize(self.binning.apply(examples.select(DATASET, TAXI, "features")))
         routed, nodes = _route(rows, fits, growing=False), self.nodes
-        if rows.count() > TAXIS_PER_SCORING_TASK:
+        slices = math.ceil(rows.count() / TAXIS_PER_SCORING_TASK)
+        if slices > 1:
             routed, nodes = _slice_busy_shards(routed, nodes)
         return (
-            _by_shard(routed, fits)
-            .cogroup(_by_shard(nodes, fits))
+            _by_shard(routed, fits, slices)
+            .cogroup(_by_shard(nodes, fits, slices))
             .applyInArrow(score, from_arrow_schema(_OPINIONS))
             .groupBy(DATASET, TAXI, CANDIDATE)
             .agg(F.try_divide(F.sum("total"), F.sum("opinions")).alias(PREDICTION))
@@ -181,21 +186,16 @@ def _slice_busy_shards(routed: DataFrame, nodes: DataFrame) -> tuple[DataFrame,
     )
 
 
-def _by_shard(rows: DataFrame, fits: Sequence[Fit]):
-    """Group rows by shard, dealing the shards out evenly.
+def _by_shard(rows: DataFrame, fits: Sequence[Fit], slices: int = 1) -> GroupedData:
+    """Group rows by shard, and by slice if a shard can have several, dealing the groups out evenly.
 
     Shards take much time for their size, so adaptive execution must not merge them into a few tasks.
     """
-    first_shards = np.cumsum([0, *(fit.shards() for fit in fits)]).tolist()
-    key, number = ["fit", "shard"], F.lit(first_shards)[F.col("fit")] + F.col("shard")
-    tasks = TASKS_PER_CORE * _cores(rows)
-    if "slice" in rows.columns:
-        key, number = [*key, "slice"], number + F.col("slice")
-    else:
-        tasks = min(tasks, max(1, first_shards[-1]))
+    *first_shards, shards = accumulate((fit.shards() for fit in fits), initial=0)
+    key, number = ["fit", "shard"], F.lit(first_shards).cast("array<int>")[F.col("fit")] + F.col("shard")
+    if slices > 1:
+        key, number = [*key, "slice"], number + F.col("slice") * len(fits)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(shards, TASKS_PER_CORE * cores), shards // MAX_SHARDS_PER_TASK, len(fits) * slices, 1)
     dealt = rows.withColumn("_task", (number % tasks).cast("int")).repartitionById(tasks, "_task")
     return dealt.groupBy("_task", *key)
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism

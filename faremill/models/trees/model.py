@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faremill.models.base import feature_array
@@ -61,6 +61,7 @@ class TreeModel:
             F.stddev_pop("share").alias("importance_std"),
             F.sort_array(F.collect_list(F.struct("tree", "share")))["share"].alias("tree_importances"),
         )
+        # One row per feature is left, so a single task can scale and rank them.
         return per_feature.withColumn("importance", _share_of("importance", Window.partitionBy())).select(
             "feature",
             F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).alias("feature_rank"),
@@ -102,5 +103,5 @@ def _examples(taxis: DataFrame, features: Sequence[str]) -> DataFrame:
     return taxis.withColumns({DATASET: F.lit(0), "features": feature_array(features)})
 
 
-def _share_of(column: str, window):
+def _share_of(column: str, window: WindowSpec) -> Column:
     return F.coalesce(F.try_divide(column, F.sum(column).over(window)), F.lit(0.0))

@@ -81,6 +81,7 @@ class GridSearch:
             .groupBy(CANDIDATE)
             .agg(_in_fold_order("score").alias("fold_scores"), F.stddev_pop("score").alias("std_score"))
             .withColumn("mean_score", array_mean("fold_scores"))
+            # One row per candidate is left, so a single task can rank them.
             .withColumn("score_rank", F.rank().over(Window.orderBy(F.desc("mean_score"))))
         )
         scores = per_candidate.select(CANDIDATE, "fold_scores", "mean_score", "std_score", "score_rank")

@@ -5,7 +5,7 @@ aggregate with partial results and a bounded state, so one shuffle builds all fo
 with a large share of the trips is reduced before it reaches a single task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,13 +86,13 @@ def period_shares(trips: DataFrame, frequency: str = "month") -> DataFrame:
     return flagged.groupBy(*PANEL_KEY).agg(*share_aggregates("daytime", "workday"))
 
 
-def period_breaks(trips: DataFrame, frequency: str = "month") -> DataFrame:
+def period_breaks(trips: DataFrame, frequency: str = "month", lone_hour_break: int = LONE_HOUR_BREAK) -> DataFrame:
     """Return each active period's ``active_hours`` and the longest and mean gap between them.
 
     A clock hour is active if a trip starts in it. Gaps are whole hours and never cross periods; the mean is
     rounded down. Also works on a stream.
     """
-    return _measure_breaks(with_period(trips, frequency).groupBy(*PANEL_KEY).agg(_active_hours()))
+    return _measure_breaks(with_period(trips, frequency).groupBy(*PANEL_KEY).agg(_active_hours()), lone_hour_break)
 
 
 def feature_panel(trips: DataFrame, frequency: str = "month") -> DataFrame:
@@ -120,15 +120,15 @@ def approximate_period_quartiles(
     )
 
 
-def fill_idle_periods(panel: DataFrame, periods: range) -> DataFrame:
-    """Give each taxi that is active in ``periods`` a row for every one of them, with idle values if new."""
+def fill_idle_periods(panel: DataFrame, periods: range, fill: Callable[[str], float] = idle_value) -> DataFrame:
+    """Give each taxi that is active in ``periods`` a row for every one of them, filled by column name if new."""
     in_order = Window.partitionBy(TAXI).orderBy(PERIOD)
     own = F.col(PERIOD)
     # Each row supplies the periods up to the next row's, and the first row also those before its own.
     first = F.when(F.row_number().over(in_order) == 1, periods.start).otherwise(own)
     last = F.lead(own, default=periods.stop).over(in_order) - 1
     features = [
-        F.when(F.col("_filled") == own, F.col(name)).otherwise(idle_value(name)).alias(name)
+        F.when(F.col("_filled") == own, F.col(name)).otherwise(fill(name)).alias(name)
         for name in panel.columns
         if name not in PANEL_KEY
     ]
@@ -181,7 +181,7 @@ def _active_hours() -> Column:
     return F.sort_array(F.collect_set(period_index(START, "hour"))).alias("_hours")
 
 
-def _measure_breaks(panel: DataFrame) -> DataFrame:
+def _measure_breaks(panel: DataFrame, lone_hour_break: int = LONE_HOUR_BREAK) -> DataFrame:
     hours = F.col("_hours")
     gaps = F.array_size(hours) - 1
     longest = F.array_max(F.zip_with(hours, F.slice(hours, 2, gaps), lambda hour, following: following - hour))
@@ -189,7 +189,7 @@ def _measure_breaks(panel: DataFrame) -> DataFrame:
     return panel.withColumns(
         {
             "active_hours": F.array_size(hours).cast("long"),
-            "max_break_hrs": F.when(gaps > 0, longest).otherwise(LONE_HOUR_BREAK),
-            "avg_break_hrs": F.when(gaps > 0, mean).otherwise(LONE_HOUR_BREAK),
+            "max_break_hrs": F.when(gaps > 0, longest).otherwise(lone_hour_break),
+            "avg_break_hrs": F.when(gaps > 0, mean).otherwise(lone_hour_break),
         }
     ).drop("_hours")

@@ -50,7 +50,8 @@ def monthly_volume(trips: DataFrame) -> DataFrame:
 def preview_trips(trips: DataFrame, then_by: Sequence[str], ranges: Sequence[range]) -> DataFrame:
     """Return ranges of ``row_no``, from 0, of the trips ordered by start and ``then_by``, nulls last.
 
-    Daily counts first show how many days the ranges reach into, so that only those days are sorted.
+    Daily counts first show how many days the ranges reach into, so that only those days are sorted. The
+    two unpartitioned windows see one row per day, and the rows up to the end of the deepest range.
     """
     depth = max(wanted.stop for wanted in ranges)
     day = F.to_date(START)

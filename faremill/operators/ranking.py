@@ -25,6 +25,7 @@ def with_position(
     # Range bounds come from a sample, so they must be fixed before two branches rely on them.
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_piece", piece))
 
+    # This window sees one row per range, however large the group is.
     group = Window.partitionBy(*(f"_piece.{name}" for name in by))
     offsets = (
         ranged.groupBy("_piece")

@@ -63,6 +63,6 @@ def _measure_each(
 
 def _conditions_by(rules: DataFrame, key: str) -> Mapping[object, Column]:
     grouped = {}
-    for rule in rules.toLocalIterator():
+    for rule in rules.collect():
         grouped.setdefault(rule[key], []).append(FareRule(rule.metric, rule.min_value, rule.max_total))
     return {name: any_of(rule.hits() for rule in dict.fromkeys(group)) for name, group in grouped.items()}

@@ -22,7 +22,7 @@ from faremill.operators.matrix import (
 from faremill.operators.splits import SPLIT, TEST, TRAIN
 from faremill.plans.study import Study
 from faremill.schema import TAXI
-from faremill.session import concurrently, materialize
+from faremill.session import concurrently, materialize, spread
 
 REVENUES = "monthly_revenue"
 MONTHLY_FOREST = RandomForest(n_trees=10)
@@ -49,7 +49,7 @@ def feature_windows(study: Study) -> DataFrame:
 
 def autoregressive_backtest(study: Study) -> DataFrame:
     """Forecast every window by the autoregression whose lag suits it best."""
-    return with_abs_error(forecast_chosen_lag(revenue_windows(study)))
+    return with_abs_error(forecast_chosen_lag(spread(revenue_windows(study), TAXI)))
 
 
 def errors_by_cohort(forecasts: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat their plans for every year and batch. Cached code stays compiled by the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a join on a hot key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Late trips always count, so streaming state never expires and must be able to outgrow the heap.
@@ -59,6 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores, for work that takes far longer than their size would suggest to Spark."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, key)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Return settings or other short lists as a table whose exact size the optimizer knows."""
     struct = StructType.fromDDL(schema)

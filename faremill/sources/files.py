@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.session import scratch_path
@@ -50,7 +51,10 @@ class Folder:
         path = self._to_path(self.path)
         if not self._system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(path))
+        # Joined in the JVM, because a call per entry would slow down every commit of a long-lived table.
+        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(path))
+        listing = _java(self.spark, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def files(self) -> list[File]:
         """Return the files in this folder and its subfolders, by name."""
@@ -75,9 +79,9 @@ class Folder:
 
     def first_line(self, name: str) -> str:
         """Return the first line of a text file of any size, without reading the rest."""
-        line = getattr(self.spark._jvm, "org.apache.hadoop.io.Text")()
+        line = _java(self.spark, "org.apache.hadoop.io.Text")()
         with closing(self._system.open(self._to_path(self.path_of(name)))) as stream:
-            reader = getattr(self.spark._jvm, "org.apache.hadoop.util.LineReader")(stream)
+            reader = _java(self.spark, "org.apache.hadoop.util.LineReader")(stream)
             reader.readLine(line, MAX_LINE_BYTES, MAX_LINE_BYTES)
         return line.toString().removeprefix("\N{BYTE ORDER MARK}")
 
@@ -103,6 +107,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(to_path(own_path), True)
 
 
-def _file_system(spark: SparkSession, path: str):
-    to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple[JavaClass, JavaObject]:
+    to_path = _java(spark, "org.apache.hadoop.fs.Path")
     return to_path, to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -19,6 +19,7 @@ from faremill.sources.files import Folder
 
 COMMIT = "commit"
 WITHDRAWN = "withdrawn"
+MAX_VERSIONS = 100
 
 
 @dataclass
@@ -130,6 +131,7 @@ class KeyedTable:
 
     An upsert writes only the entries that changed, and readers take each key's newest version. Late trips
     touch a few entries in nearly every month, so rewriting whole months would rewrite the whole table.
+    Once the versions pile up, an upsert folds them into one.
     """
 
     def __init__(self, versions: Table, key: Sequence[str]):
@@ -147,6 +149,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, labels: Iterable[str] = ()) -> None:
         """Insert or update one entry per row. Where an optional column ``withdrawn`` is true, remove it."""
         self.versions.append(_with_withdrawn(rows), labels)
+        if len(self.versions.commits()) > MAX_VERSIONS:
+            self.compact()
 
     def read(self) -> DataFrame:
         """Return the current entries."""

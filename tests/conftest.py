@@ -22,8 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving exposes any result that depends on the session's zone.
-            "spark.sql.session.timeZone": "America/Chicago",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.session.timeZone": "America/New_York",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }

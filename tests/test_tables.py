@@ -5,6 +5,7 @@ import pytest
 from faremill import session
 from faremill.schema import TAXI, TRIP_COLUMNS
 from faremill.session import literal_table
+from faremill.sources import tables
 from faremill.sources.files import Folder, staged
 from faremill.sources.tables import KeyedTable, Workspace
 from faremill.sources.trip_store import TripStore, slice_trips
@@ -46,6 +47,14 @@ def test_a_keyed_table_shows_the_newest_entry_before_and_after_compaction(spark,
     assert (len(table.versions.commits()), table.labels()) == (1, {"one", "two"})
 
 
+def test_piled_up_versions_are_folded_by_the_next_upsert(spark, workspace, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_VERSIONS", 2)
+    table = KeyedTable(workspace.table("entries"), ["key"])
+    for version in "123":
+        table.upsert(literal_table(spark, [("a", version)], "key string, version string"), [version])
+    assert (rows(table.read()), len(table.versions.commits()), table.labels()) == ([("a", "3")], 1, set("123"))
+
+
 def test_slices_end_at_midnight(spark, workspace):
     starts = ("2014-12-31 23:59:59", "2015-01-01", "2015-12-31", "2015-12-31 00:15", "2016-01-01", None)
     store = TripStore(spark, workspace.path)
