@@ -53,7 +53,7 @@ class Folder:
             return []
         # Joined in the JVM, because a call per entry would slow down every commit of a long-lived table.
         paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(path))
-        listing = _java(self.spark, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        listing = _java(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def files(self) -> list[File]:
