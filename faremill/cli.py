@@ -45,8 +45,10 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean one year of the trip store and save it as a named table."""
-    output = Workspace(spark, options.workspace).table(options.name)
-    clean_year(TripStore(spark, options.workspace).scan(), options.year, output)
+    source, output = TripStore(spark, options.workspace), Workspace(spark, options.workspace).table(options.name)
+    if output.folder.path in (source.trips.folder.path, source.quarantine.folder.path):
+        raise SystemExit(f"{options.name!r} is a table of the trip store; choose another name")
+    clean_year(source.scan(), options.year, output)
 
 
 def predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

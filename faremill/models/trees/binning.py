@@ -1,23 +1,20 @@
 """Reduction of every feature to a few ordered bins, so that a taxi takes one byte per feature."""
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faremill.functions.logic import look_up
 from faremill.models.trees.nodes import BINS
-from faremill.schema import TAXI
 from faremill.shipping import ship_package
 
 DATASET = "dataset"
-# About this many taxis place the bin edges of a dataset. The trees are then fitted on all its taxis.
-TAXIS_FOR_EDGES = 20_000
-# Revenues have long tails, so the edges lie closer together towards both ends of the distribution.
-_EDGE_QUANTILES = (1 - np.cos(np.pi * np.arange(1, BINS) / BINS)) / 2
+# Values that agree in this many leading bits are counted as one, which bounds the distinct values of a feature.
+SIGNIFICANT_BITS = 9
 
 
 @dataclass(frozen=True)
@@ -27,17 +24,34 @@ class Binning:
     edges: Mapping[int, list[list[float]]]
 
     @classmethod
-    def learn(cls, examples: DataFrame, sizes: Mapping[int, int]) -> "Binning":
-        """Place each dataset's edges from its own ``features`` alone; ``sizes`` counts its taxis."""
-        ship_package(examples.sparkSession)
-        strides = {dataset: -(-size // TAXIS_FOR_EDGES) for dataset, size in sizes.items()}
-        edges = (
-            examples.where(F.xxhash64(TAXI) % look_up(strides, F.col(DATASET)) == 0)
-            .select(DATASET, "features")
-            .groupBy(DATASET)
-            .applyInArrow(_place_edges, f"{DATASET} int, edges array<array<double>>")
+    def learn(cls, examples: DataFrame) -> "Binning":
+        """Place each dataset's edges from all of its own ``features``, and the same for any partitioning.
+
+        A feature with few values gets an edge between every two. The others are cut at quantiles that lie
+        closer together towards both ends, because revenues have long tails.
+        """
+        counts = (
+            examples.select(DATASET, F.posexplode("features").alias("feature", "value"))
+            .groupBy(DATASET, "feature", _leading_bits(F.col("value")).alias("value"))
+            .count()
+        )
+        whole = Window.partitionBy(DATASET, "feature")
+        ascending = whole.orderBy("value")
+        quantile = (F.sum("count").over(ascending) - F.col("count") / 2) / F.sum("count").over(whole)
+        by_quantile = F.floor(F.acos(1 - 2 * quantile) / math.pi * BINS)
+        own_bin = F.when(F.count("*").over(whole) <= BINS, F.row_number().over(ascending)).otherwise(by_quantile)
+        edge = (F.max("value") + F.lead(F.min("value")).over(whole.orderBy("bin"))) / 2
+        per_feature = (
+            counts.withColumn("bin", own_bin)
+            .groupBy(DATASET, "feature", "bin")
+            .agg(edge.alias("edge"))
+            .groupBy(DATASET, "feature")
+            .agg(F.sort_array(F.collect_list("edge")))
         )
-        return cls(dict(edges.collect()))
+        edges = {}
+        for dataset, _, of_feature in sorted(per_feature.collect()):
+            edges.setdefault(dataset, []).append(of_feature)
+        return cls(edges)
 
     def apply(self, examples: DataFrame) -> DataFrame:
         """Replace ``features`` by the bytes ``bins``. Rows of unknown datasets are left out."""
@@ -57,15 +71,9 @@ class Binning:
         return examples.where(F.col(DATASET).isin(list(edges))).mapInArrow(encode, schema)
 
 
-def _place_edges(examples: pa.Table) -> pa.Table:
-    edges = []
-    for feature in _matrix(examples["features"].combine_chunks()).T:
-        values, counts = np.unique(feature, return_counts=True)
-        below = np.arange(len(values) - 1)
-        if len(values) > BINS:
-            below = np.unique(np.searchsorted(np.cumsum(counts[:-2]), _EDGE_QUANTILES * len(feature)))
-        edges.append(((values[below] + values[below + 1]) / 2).tolist())
-    return pa.table({DATASET: examples[DATASET][:1], "edges": pa.array([edges], pa.list_(pa.list_(pa.float64())))})
+def _leading_bits(value: Column) -> Column:
+    unit = F.pow(2, F.floor(F.log2(F.abs(value))) + 1 - SIGNIFICANT_BITS)
+    return F.when(value != 0, F.rint(value / unit) * unit).otherwise(0.0)
 
 
 def _matrix(arrays: pa.ListArray) -> np.ndarray:

@@ -93,7 +93,7 @@ class Ensembles:
         sizes = dict(examples.groupBy(DATASET).count().collect())
         if not sizes:
             return cls(Binning({}), [], spark.createDataFrame(node_rows(0, Fit.crown)))
-        binning = Binning.learn(examples, sizes)
+        binning = Binning.learn(examples)
         fits = type(candidates[0]).plan(candidates, sizes, features=len(binning.edges[min(sizes)]))
         partitions = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // TAXIS_PER_PARTITION)
         rows = materialize(binning.apply(examples.repartition(partitions, DATASET, TAXI)))

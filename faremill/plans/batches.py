@@ -34,7 +34,8 @@ def merge_batches(store: TripStore, batches: DataFrame) -> DataFrame:
     """Insert, batch by batch, only the trips that the store lacks. Return them with their ``batch_date``.
 
     Appending a re-sent trip would make it a repeat, and cleaning would then remove both copies. Only the
-    months in which a batch has trips are read, and no stored file is rewritten.
+    months in which a batch has trips are read, and no stored file is rewritten. Trips that an earlier run
+    inserted are listed as well, until the store is compacted.
     """
     applied, days = store.trips.labels(), _days_by_label(batches)
     for label, day in days.items():
@@ -42,8 +43,8 @@ def merge_batches(store: TripStore, batches: DataFrame) -> DataFrame:
             batch = _batch_of(batches, day)
             store.append(_not_among(batch, store.months_of(batch)), [label])
 
-    commits = store.trips.commits()
-    inserted_by = {commit.number: days[label] for commit in commits for label in commit.labels if label in days}
+    merges = [commit for commit in store.trips.commits() if len(commit.labels) == 1 and not commit.replaces]
+    inserted_by = {commit.number: days[commit.labels[0]] for commit in merges if commit.labels[0] in days}
     inserted = store.trips.read_with_commits().where(F.col(COMMIT).isin(list(inserted_by)))
     return inserted.select(*TRIP_COLUMNS, look_up(inserted_by, F.col(COMMIT)).cast("date").alias(BATCH_DATE))
 

@@ -69,5 +69,7 @@ def test_the_command_line_loads_cleans_and_analyzes(spark, tmp_path, workspace,
     assert "loaded" in capsys.readouterr().out
     cli.main(["clean", workspace.path, "2015", "tidy"])
     assert rows(workspace.table("tidy").read(), TAXI, TOTAL) == [(5, 16.75)]
+    with pytest.raises(SystemExit, match="trip store"):
+        cli.main(["clean", workspace.path, "2015", "trips"])
     cli.main(["analyze", "federal_holidays", data_dir])
     assert "thanksgiving" in capsys.readouterr().out

@@ -20,7 +20,9 @@ from faremill.models.trees import (
     forest,
     taxis,
 )
+from faremill.models.trees.binning import Binning
 from faremill.models.trees.ensembles import Ensembles
+from faremill.models.trees.nodes import BINS
 from tests.builders import rows, taxi_frame, values
 
 # Features with few distinct values lose nothing by binning, so exhaustive search must find the same trees.
@@ -78,6 +80,19 @@ def exhaustive_tree(features, labels, weights, depth, min_leaf=1, min_split=2):
     return predictions
 
 
+def test_bin_edges_resolve_tails_and_heavy_values_for_any_partitioning(spark):
+    skewed = np.random.default_rng(1).lognormal(0, 2, 5000)
+    features = np.column_stack([skewed, -np.minimum(skewed, 1), np.arange(5000) % 3, np.zeros(5000)])
+    frame, names = taxi_frame(spark, features, skewed)
+    examples = frame.withColumns({"dataset": F.lit(0), "features": feature_array(names)})
+    binning = Binning.learn(examples)
+    long_tail, half_at_minimum, three_values, constant = binning.edges[0]
+    assert len(long_tail) == BINS - 1 and 0 < np.mean(skewed > long_tail[-1]) < 0.005
+    assert -1 < half_at_minimum[0] < -0.99
+    assert (three_values, constant) == ([0.5, 1.5], [])
+    assert Binning.learn(examples.repartition(7)) == binning
+
+
 def test_a_tree_equals_exhaustive_search_and_mllib(spark, predict):
     found = predict(DecisionTree(max_depth=5, min_leaf=4))
     assert found == pytest.approx(exhaustive_tree(X, Y, np.ones(300), 5, min_leaf=4))
