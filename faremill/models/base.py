@@ -19,7 +19,7 @@ class Model(Protocol):
         """Replace the feature columns, which are matched by name, with ``prediction``."""
 
     def write(self, table: Table, commit: Commit) -> None:
-        """Write the model, its settings and its feature names in an open transaction."""
+        """Write what was learned in an open transaction."""
 
 
 class Regressor(Protocol):

@@ -45,10 +45,10 @@ def with_residual(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("residual", F.col(PREDICTION) - F.col(ACTUAL))
 
 
-def scorecard(predictions: DataFrame, by: Sequence[str], column: str = PREDICTION) -> DataFrame:
-    """Return each group's size, its zero actuals and their mean, and all four error measures."""
+def scorecard(predictions: DataFrame, by: Sequence[str], column: str = PREDICTION, **own: Metric) -> DataFrame:
+    """Return each group's size, zero actuals, mean actual and four error measures, and any of the caller's."""
     predicted, actual = F.col(column), F.col(ACTUAL)
-    measures = {"mse": mse, "mae": mae, "ratio": mean_relative_error, "ratio2": error_ratio}
+    measures = {"mse": mse, "mae": mae, "ratio": mean_relative_error, "ratio2": error_ratio, **own}
     return predictions.groupBy(*by).agg(
         F.count("*").alias("taxis"),
         F.count_if(actual == 0).alias("zero_actuals"),

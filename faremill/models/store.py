@@ -1,24 +1,30 @@
 """Saving fitted models in a workspace, and loading them again."""
 
 from collections.abc import Iterable
+from dataclasses import asdict
 
 from faremill.models.base import Model
-from faremill.models.linear import LeastSquares, LinearModel
-from faremill.models.trees import AdaBoost, DecisionTree, GradientBoosting, RandomForest, TreeModel
+from faremill.models.mllib import LeastSquares, MLlibModel, MLlibRegressor
+from faremill.models.trees import AdaBoost, DecisionTree, GradientBoosting, RandomForest, TreeModel, TreeRegressor
 from faremill.sources.tables import Table
 
-_TREE_KINDS = {kind.__name__: kind for kind in (AdaBoost, DecisionTree, GradientBoosting, RandomForest)}
+_KINDS = {
+    kind.__name__: kind
+    for kind in (LeastSquares, MLlibRegressor, AdaBoost, DecisionTree, GradientBoosting, RandomForest)
+}
 
 
 def save_model(model: Model, table: Table, labels: Iterable[str] = ()) -> None:
     """Save a model with its settings and feature names, in place of any saved there before."""
     with table.transaction(labels, replaces=True) as commit:
+        settings = model.settings
+        commit.notes.update(kind=type(settings).__name__, settings=asdict(settings), features=list(model.features))
         model.write(table, commit)
 
 
 def load_model(table: Table) -> Model:
     """Load the model that was saved last. Its ``settings`` can be fitted again."""
     notes = table.latest().notes
-    if notes["kind"] == LeastSquares.__name__:
-        return LinearModel.read(table)
-    return TreeModel.read(table, _TREE_KINDS[notes["kind"]](**notes["settings"]))
+    settings = _KINDS[notes["kind"]](**notes["settings"])
+    model = TreeModel if isinstance(settings, TreeRegressor) else MLlibModel
+    return model.read(table, settings, notes["features"])

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +16,8 @@ from faremill.models.trees.nodes import NO_SPLIT
 from faremill.schema import TAXI
 from faremill.sources.tables import Commit, Table
 
+_ONLY_DATASET = 0
+
 
 class TreeRegressor(ABC):
     """Base of the settings of all tree models, which are frozen dataclasses."""
@@ -71,25 +73,20 @@ class TreeModel:
         )
 
     def write(self, table: Table, commit: Commit) -> None:
-        """Write the nodes as the table's rows, and the settings, features and bin edges as its notes."""
-        commit.notes.update(
-            kind=type(self.settings).__name__,
-            settings=asdict(self.settings),
-            features=list(self.features),
-            edges=self.ensembles.binning.edges.get(0),
-        )
+        """Write the nodes as the table's rows, and the bin edges in its notes."""
+        commit.notes["edges"] = self.ensembles.binning.edges.get(_ONLY_DATASET)
         table.write(commit, self._all_nodes())
 
     @classmethod
-    def read(cls, table: Table, settings: TreeRegressor) -> "TreeModel":
+    def read(cls, table: Table, settings: TreeRegressor, features: Sequence[str]) -> "TreeModel":
         """Load the model that was saved last. Only the crown is collected."""
         notes, nodes = table.latest().notes, table.read()
-        edges = {} if notes["edges"] is None else {0: notes["edges"]}
-        fits = type(settings).plan([settings], dict.fromkeys(edges, 0), len(notes["features"]))
+        edges = {} if notes["edges"] is None else {_ONLY_DATASET: notes["edges"]}
+        fits = type(settings).plan([settings], dict.fromkeys(edges, 0), len(features))
         for fit in fits:
             fit.crown = node_array(nodes.where("in_crown").toArrow())
         below_crown = nodes.where(~F.col("in_crown")).drop("in_crown")
-        return cls(settings, notes["features"], Ensembles(Binning(edges), fits, below_crown))
+        return cls(settings, features, Ensembles(Binning(edges), fits, below_crown))
 
     def _all_nodes(self) -> DataFrame:
         nodes = self.ensembles.nodes.withColumn("in_crown", F.lit(False))
@@ -100,7 +97,7 @@ class TreeModel:
 
 
 def _examples(taxis: DataFrame, features: Sequence[str]) -> DataFrame:
-    return taxis.withColumns({DATASET: F.lit(0), "features": feature_array(features)})
+    return taxis.withColumns({DATASET: F.lit(_ONLY_DATASET), "features": feature_array(features)})
 
 
 def _share_of(column: str, window: WindowSpec) -> Column:

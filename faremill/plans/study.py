@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from faremill.functions.periods import periods_of_year
 from faremill.models.base import Model, Regressor
 from faremill.models.evaluation import ACTUAL, PREDICTION, with_residual
-from faremill.models.linear import LeastSquares
+from faremill.models.mllib import LeastSquares
 from faremill.models.store import load_model, save_model
 from faremill.models.tuning import GridSearch
 from faremill.operators.cleaning import STEPS, CleaningRules, cleaning_survivors, kept_trips, screen_trips

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.models.evaluation import ACTUAL, PREDICTION, with_actual_rank, with_residual
-from faremill.models.linear import LeastSquares
+from faremill.models.mllib import LeastSquares
 from faremill.models.tuning import cross_validate
 from faremill.operators.joins import mark_taxis
 from faremill.operators.matrix import LABEL

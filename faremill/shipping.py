@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Iterator
 from importlib import resources
@@ -9,10 +10,9 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
-from faremill.session import scratch_path
+from faremill.session import shared_folder
 from faremill.sources.files import Folder
 
-_ARCHIVE = "faremill-tasks.zip"
 _shipped_to: set[str] = set()
 _lock = threading.Lock()
 
@@ -27,9 +27,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _sources(resources.files(__package__), __package__):
                 archive.writestr(name, source)
-        folder = Folder(spark, scratch_path(spark, "code"))
-        folder.write_bytes(_ARCHIVE, content.getvalue())
-        context.addPyFile(folder.uri_of(_ARCHIVE))
+        folder, file_name = Folder(spark, shared_folder(spark)), f"{__package__}-{uuid.uuid4().hex}.zip"
+        folder.write_bytes(file_name, content.getvalue())
+        context.addPyFile(folder.uri_of(file_name))
         _shipped_to.add(context.applicationId)
 
 

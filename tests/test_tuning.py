@@ -4,9 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from faremill.models.evaluation import mae, rank_correlation, scorecard, with_residual
-from faremill.models.linear import LeastSquares
+from faremill.models.mllib import LeastSquares, MLlibRegressor
 from faremill.models.store import load_model, save_model
 from faremill.models.trees import RandomForest
 from faremill.models.tuning import GridSearch, cross_validate
@@ -40,6 +41,15 @@ def test_least_squares_copes_with_collinear_constant_and_dominant_values(spark,
     assert found == pytest.approx(least_squares(features, labels, slice(None)), abs=0.1)
 
 
+def test_any_mllib_estimator_can_be_fitted_and_saved(spark, workspace, sample):
+    frame, names = taxi_frame(spark, *sample)
+    regressor = MLlibRegressor("GeneralizedLinearRegression", {"family": "gaussian"})
+    save_model(regressor.fit(frame, names, "y"), workspace.table("model"))
+    loaded = load_model(workspace.table("model"))
+    assert loaded.settings == regressor
+    assert values(loaded.transform(frame), "prediction") == pytest.approx(least_squares(*sample, slice(None)))
+
+
 def test_cross_validation_scores_each_fold_on_both_sides(spark, sample):
     frame, names = taxi_frame(spark, *sample)
     folds = np.array(values(assign_folds(frame, 3), "fold"))
@@ -97,6 +107,8 @@ def test_the_scorecard_skips_zero_actuals_in_its_ratios(spark):
         ("b", 2, 1, 5, 25, 5, 0.5, 1),
         ("c", 1, 1, 0, 1, 1, None, None),
     ]
+    own = scorecard(predictions, ["g"], worst=lambda predicted, actual: F.max(predicted - actual))
+    assert values(own, "worst", "g") == [20, 5, 1]
 
 
 def test_rank_correlation_is_zero_without_an_order(spark):
