@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremill.models.evaluation import PREDICTION
 from faremill.models.trees.binning import DATASET, Binning
-from faremill.models.trees.nodes import NODE
+from faremill.models.trees.nodes import NO_NODES, NODE
 from faremill.models.trees.taxis import Block, TaxisOnCluster
 from faremill.operators.joins import broadcast_if_small
 from faremill.schema import TAXI
@@ -40,13 +40,18 @@ TAXIS_PER_SCORING_TASK = 50_000
 TASKS_PER_CORE = 6
 MAX_SHARDS_PER_TASK = 50
 
+_ROWS_PER_BATCH = 50_000
+_OPINIONS = pa.schema(
+    {DATASET: pa.int32(), TAXI: pa.int64(), CANDIDATE: pa.int32(), "total": pa.float64(), "opinions": pa.int64()}
+)
+
 
 class Fit(ABC):
     """The trees grown on one dataset for one or more candidates that can share them."""
 
     dataset: int
     # The top levels, which every task needs in order to route taxis to shards.
-    crown: np.ndarray = np.zeros(0, NODE)
+    crown: np.ndarray = NO_NODES
 
     @abstractmethod
     def begin(self, taxis: TaxisOnCluster) -> np.ndarray | None:
@@ -91,8 +96,9 @@ class Ensembles:
         spark = examples.sparkSession
         examples = materialize(examples.select(DATASET, TAXI, "features", F.col("label").cast("double")))
         sizes = dict(examples.groupBy(DATASET).count().collect())
+        no_nodes = spark.createDataFrame(node_rows(0, NO_NODES))
         if not sizes:
-            return cls(Binning({}), [], spark.createDataFrame(node_rows(0, Fit.crown)))
+            return cls(Binning({}), [], no_nodes)
         binning = Binning.learn(examples)
         fits = type(candidates[0]).plan(candidates, sizes, features=len(binning.edges[min(sizes)]))
         partitions = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // TAXIS_PER_PARTITION)
@@ -107,7 +113,7 @@ class Ensembles:
             return node_rows(number, fits[number].finish(shard, Block.of(taxis.sort_by(TAXI))))
 
         begun = concurrently(spark, (partial(begin, *numbered) for numbered in enumerate(fits)))
-        finished = _by_shard(_route(rows, fits, growing=True), fits).applyInArrow(finish, NODE_SCHEMA)
+        finished = _by_shard(_route(rows, fits, growing=True), fits).applyInArrow(finish, no_nodes.schema)
         nodes = reduce(DataFrame.union, (part for part in begun if part is not None), materialize(finished))
         return cls(binning, fits, nodes)
 
@@ -151,25 +157,20 @@ def node_array(rows: pa.Table) -> np.ndarray:
     return nodes[np.argsort(nodes["id"])]
 
 
-NODE_SCHEMA = from_arrow_schema(node_rows(0, Fit.crown).schema)
-_OPINIONS = pa.schema(
-    {DATASET: pa.int32(), TAXI: pa.int64(), CANDIDATE: pa.int32(), "total": pa.float64(), "opinions": pa.int64()}
-)
-
-
 def _route(rows: DataFrame, fits: Sequence[Fit], growing: bool) -> DataFrame:
     """Repeat each row for every ``fit`` and ``shard`` that needs it."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for dataset in pc.unique(batch[DATASET]).to_pylist():
-                own = batch.filter(pc.equal(batch[DATASET], dataset))
-                block = Block.of(own)
-                for number, fit in enumerate(fits):
-                    if fit.dataset == dataset:
-                        row, shard = fit.route(block, growing)
-                        sent = own.take(row).append_column("fit", np.full(len(row), number, np.int32))
-                        yield sent.append_column("shard", shard.astype(np.int32))
+            for number, fit in enumerate(fits):
+                own = batch.filter(pc.equal(batch[DATASET], fit.dataset))
+                if not len(own):
+                    continue
+                own = own.append_column("fit", np.full(len(own), number, np.int32))
+                row, shard = fit.route(Block.of(own), growing)
+                for first in range(0, len(row), _ROWS_PER_BATCH):
+                    part = slice(first, first + _ROWS_PER_BATCH)
+                    yield own.take(row[part]).append_column("shard", shard[part].astype(np.int32))
 
     return rows.mapInArrow(send, rows.withColumns({"fit": F.lit(0), "shard": F.lit(0)}).schema)
 

@@ -30,6 +30,7 @@ NODE = np.dtype(
         ("vote", np.float64),  # The tree's weight in its ensemble.
     ]
 )
+NO_NODES = np.zeros(0, NODE)
 # The best split of a node. ``taxis`` and ``value`` describe its left side, its right side and the whole.
 SPLIT = np.dtype(
     [

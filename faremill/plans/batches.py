@@ -15,7 +15,7 @@ from faremill.functions.logic import all_of, look_up
 from faremill.operators.cleaning import CleaningRules
 from faremill.operators.joins import broadcast_if_small
 from faremill.operators.panel import PANEL_KEY, period_stats, with_month_start, with_period
-from faremill.plans.study import YEAR, clean_year
+from faremill.plans.study import YEAR, clean_year, edition
 from faremill.schema import BATCH_DATE, TAXI, TRIP_COLUMNS
 from faremill.session import concurrently
 from faremill.sources.tables import COMMIT, KeyedTable, Table
@@ -54,16 +54,20 @@ def refresh_cleaned_years(
 ) -> DataFrame:
     """Clean saved years again from the store, and return the trips that this 'added' or 'removed'.
 
-    A year is cleaned as a whole, because late trips move its fences and so can change older verdicts.
+    A year is cleaned as a whole, because late trips move its fences and so can change older verdicts. A
+    year without new trips since its last refresh is neither cleaned nor read.
     """
+    versions = store.year_versions()
 
     def refresh(year: int, table: Table) -> DataFrame:
-        old = table.read()
-        clean_year(store.scan(), year, table, rules)
+        old, current = table.read(), edition(year, versions.get(year), rules)
+        stale = current not in table.labels()
+        if stale:
+            clean_year(store.scan(), year, table, rules, [current])
         signed = old.withColumn("_sign", F.lit(-1)).union(table.read().withColumn("_sign", F.lit(1)))
-        changed = signed.groupBy(*TRIP_COLUMNS).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
+        balance = signed.where(F.lit(stale)).groupBy(*TRIP_COLUMNS).agg(F.sum("_sign").alias("_sign"))
         kind = F.when(F.col("_sign") > 0, "added").otherwise("removed")
-        return changed.select(*TRIP_COLUMNS, F.lit(year).alias(YEAR), kind.alias("change_kind"))
+        return balance.where("_sign <> 0").select(*TRIP_COLUMNS, F.lit(year).alias(YEAR), kind.alias("change_kind"))
 
     return reduce(DataFrame.union, concurrently(store.spark, (partial(refresh, *entry) for entry in cleaned.items())))
 

@@ -12,7 +12,7 @@ that was stopped resumes where it was.
 import hashlib
 import logging
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -55,6 +55,11 @@ class StudySettings:
         return self.first_year, self.first_year + 1
 
 
+def edition(*inputs: object) -> str:
+    """Return the label of a result that was built from these inputs. It changes whenever one of them does."""
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()
+
+
 def clean_year(
     trips: DataFrame, year: int, output: Table, rules: CleaningRules = CleaningRules(), labels: Iterable[str] = ()
 ) -> dict[str, tuple[int, int]]:
@@ -76,16 +81,21 @@ def clean_year(
 class Study:
     """The stages of one study.
 
-    A saved stage is reused only if it was built with the same settings and the same ``version`` of the
-    trips; ``of_store`` takes that version from the store.
+    A saved stage is reused while its own inputs stay the same: the settings that it depends on, and the
+    ``versions`` of its years' trips, which ``of_store`` takes from the store. New trips of one year
+    therefore leave the other year's stages alone, and a new seed leaves all yearly stages alone.
     """
 
     def __init__(
-        self, trips: DataFrame, workspace: Workspace, settings: StudySettings = StudySettings(), version: str = ""
+        self,
+        trips: DataFrame,
+        workspace: Workspace,
+        settings: StudySettings = StudySettings(),
+        versions: Mapping[int, str] | None = None,
     ):
         self.trips, self.workspace, self.settings = trips, workspace, settings
         self.first_year, self.second_year = settings.years
-        self._version = version
+        self._versions = versions or {}
         self._split_tables = {
             (side, part): workspace.table(f"{side}_{part}")
             for side in (TRAIN, TEST)
@@ -96,13 +106,13 @@ class Study:
     @classmethod
     def of_store(cls, store: TripStore, workspace: Workspace, settings: StudySettings = StudySettings()) -> "Study":
         """Return the study of a store's trips as they are now."""
-        version = f"{store.trips.folder.path}@{store.trips.latest().number}"
-        return cls(store.scan(), workspace, settings, version)
+        versions = store.year_versions()
+        return cls(store.scan(), workspace, settings, versions)
 
     def cleaned(self, year: int) -> DataFrame:
         """Return a year's cleaned trips."""
         build = partial(clean_year, self.trips, year, rules=self.settings.cleaning)
-        return self._stage(f"clean_trips_{year}", build).read()
+        return self._stage(f"clean_trips_{year}", self._year_edition(year), build).read()
 
     def features(self, year: int) -> DataFrame:
         """Return a year's matrix of 168 monthly features per taxi."""
@@ -115,7 +125,7 @@ class Study:
                 if matrix.columns != [TAXI, *FEATURES] or counted.get.get("incomplete"):
                     raise ValueError(f"the features of {year} are incomplete")
 
-        return self._stage(f"features_{year}", build).read()
+        return self._stage(f"features_{year}", self._year_edition(year), build).read()
 
     def labels(self, year: int) -> DataFrame:
         """Return each taxi's cleaned revenue in a year and in each of its months."""
@@ -123,7 +133,7 @@ class Study:
         def build(table: Table, labels: list[str]) -> None:
             table.replace(period_labels(self.cleaned(year), periods_of_year(year, "month")), labels)
 
-        return self._stage(f"labels_{year}", build).read()
+        return self._stage(f"labels_{year}", self._year_edition(year), build).read()
 
     def per_year(self, stage: Callable[[int], DataFrame]) -> list[DataFrame]:
         """Return a yearly stage for the first and the second year, building them side by side."""
@@ -157,7 +167,7 @@ class Study:
         def build(table: Table, labels: list[str]) -> None:
             save_model(regressor.fit(self.train(), FEATURES, LABEL), table, labels)
 
-        return load_model(self._stage(f"{name}_model", build, regressor))
+        return load_model(self._stage(f"{name}_model", self._split_edition(regressor), build))
 
     def score(self, model: Model) -> DataFrame:
         """Return a model's prediction and residual for every train and test taxi."""
@@ -170,7 +180,7 @@ class Study:
         def build(table: Table, labels: list[str]) -> None:
             table.replace(self.score(self.model(name, regressor)), labels)
 
-        return self._stage(f"{name}_predictions", build, regressor).read()
+        return self._stage(f"{name}_predictions", self._split_edition(regressor), build).read()
 
     def tune(self, name: str, search: GridSearch) -> DataFrame:
         """Run a grid search, save the refitted best model under ``name`` and return all candidates' scores."""
@@ -178,12 +188,14 @@ class Study:
         def build(table: Table, labels: list[str]) -> None:
             result = search.run(self.train(), self.test(), FEATURES, LABEL)
             if result.best is not None:
-                save_model(result.best, self.workspace.table(f"{name}_model"), [self._edition(result.best.settings)])
+                fitted_on_split = self._split_edition(result.best.settings)
+                save_model(result.best, self.workspace.table(f"{name}_model"), [fitted_on_split])
             for leader in search.leaders(result.candidates).collect():
                 log.info("%s candidate: %s", name, leader.asDict())
             table.replace(result.candidates, labels)
 
-        return self._stage(f"{name}_search", build, (search.candidates(), search.folds, search.metric.__name__)).read()
+        searched = self._split_edition(search.candidates(), search.folds, search.metric.__name__)
+        return self._stage(f"{name}_search", searched, build).read()
 
     def _side(self, side: str) -> DataFrame:
         with self._lock(SPLIT):
@@ -192,8 +204,8 @@ class Study:
 
     def _save_split(self) -> None:
         """Save whichever of the four modelling tables are missing. The split is the same every time."""
-        edition = self._edition()
-        missing = [key for key, table in self._split_tables.items() if edition not in table.labels()]
+        current = self._split_edition()
+        missing = [key for key, table in self._split_tables.items() if current not in table.labels()]
         if not missing:
             return
         features, labels = self.features_and_labels()
@@ -202,7 +214,7 @@ class Study:
         def save(side: str, part: str) -> None:
             rows = assigned.where(F.col(SPLIT) == side)
             columns = rows.select(TAXI, LABEL) if part == "labels" else rows.drop(LABEL, SPLIT)
-            self._split_tables[side, part].replace(columns, [edition])
+            self._split_tables[side, part].replace(columns, [current])
 
         def report() -> None:
             lost = attrition(features, labels).first()
@@ -210,16 +222,19 @@ class Study:
 
         concurrently(self.workspace.spark, [report, *(partial(save, *key) for key in missing)])
 
-    def _stage(self, name: str, build: Callable[..., object], settings: object = None) -> Table:
-        """Return a stage's table, first calling ``build(table, labels=...)`` unless it is up to date."""
-        table, edition = self.workspace.table(name), self._edition(settings)
+    def _stage(self, name: str, current: str, build: Callable[..., object]) -> Table:
+        """Return a stage's table, first calling ``build(table, labels=...)`` unless its edition is current."""
+        table = self.workspace.table(name)
         with self._lock(name):
-            if edition not in table.labels():
-                build(table, labels=[edition])
+            if current not in table.labels():
+                build(table, labels=[current])
         return table
 
-    def _edition(self, stage_settings: object = None) -> str:
-        return hashlib.sha256(repr((self._version, self.settings, stage_settings)).encode()).hexdigest()
+    def _year_edition(self, year: int) -> str:
+        return edition(year, self._versions.get(year), self.settings.cleaning)
+
+    def _split_edition(self, *more: object) -> str:
+        return edition(*map(self._year_edition, self.settings.years), self.settings, *more)
 
     def _lock(self, name: str) -> threading.Lock:
         return self._locks.setdefault(name, threading.Lock())

@@ -30,6 +30,7 @@ class Commit:
     replaces: bool
     labels: list[str]
     schema: dict | None = None
+    partitions: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
 
@@ -99,7 +100,7 @@ class Table:
     @contextmanager
     def transaction(self, labels: Iterable[str] = (), replaces: bool = False) -> Iterator[Commit]:
         """Reserve a commit, and enter it in the log only if the block ends without an error."""
-        taken = [int(name.partition("=")[2]) for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
+        taken = map(int, _folder_values(self.folder, COMMIT))
         commit = Commit(max(taken, default=0) + 1, replaces, sorted(labels))
         self.folder.make_folder(f"{COMMIT}={commit.number}")
         yield commit
@@ -108,12 +109,13 @@ class Table:
     def write(self, commit: Commit, rows: DataFrame) -> None:
         """Write the rows of an open transaction."""
         commit.schema = rows.schema.toNullable().jsonValue()
+        path = self.path_of(commit)
         if self.partition_by is None:
-            writer = rows.write
+            rows.write.parquet(path, "append")
         else:
             # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.mode("append").parquet(self.path_of(commit))
+            rows.hint("rebalance", self.partition_by).write.parquet(path, "append", self.partition_by)
+            commit.partitions = _folder_values(Folder(self.spark, path), self.partition_by)
 
     def path_of(self, commit: Commit) -> str:
         """Return the folder that holds a commit's files."""
@@ -177,5 +179,9 @@ class Workspace(Folder):
         return [name for name in self.names() if self.table(name).commits()]
 
 
+def _folder_values(folder: Folder, column: str) -> list[str]:
+    return [name.removeprefix(f"{column}=") for name in folder.names() if name.startswith(f"{column}=")]
+
+
 def _with_withdrawn(rows: DataFrame) -> DataFrame:
     return rows if WITHDRAWN in rows.columns else rows.withColumn(WITHDRAWN, F.lit(False))

@@ -38,6 +38,14 @@ class TripStore:
         """Return all trips with their partition column, which lets ``slice_trips`` skip whole months."""
         return self.trips.read()
 
+    def year_versions(self) -> dict[int, str]:
+        """Return for each year a text that changes whenever trips of that year are written."""
+        return {
+            int(month) // 100: self.trips.path_of(commit)
+            for commit in self.trips.commits()
+            for month in commit.partitions
+        }
+
     def months_of(self, trips: DataFrame) -> DataFrame:
         """Return the stored trips of just those months in which one of ``trips`` starts."""
         months = [month for (month,) in trips.select(start_month()).distinct().collect()]

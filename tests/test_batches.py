@@ -63,3 +63,5 @@ def test_late_trips_can_move_fences_and_cancel_stored_trips(spark, workspace, st
     changes = rows(refresh_cleaned_years(store, {2015: table}), TAXI, "change_kind")
     assert changes == [(1, "removed"), *((taxi, "added") for taxi in (8, 20, 21, 22))]
     assert values(table.read(), TAXI) == [*range(2, 9), 20, 21, 22]
+    assert refresh_cleaned_years(store, {2015: table}).isEmpty()
+    assert table.latest().number == 2

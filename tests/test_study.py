@@ -54,6 +54,15 @@ def test_a_stage_is_rebuilt_when_the_store_or_the_settings_change(spark, workspa
     assert values(Study.of_store(store, workspace, stricter).cleaned(2015), TAXI) == [1]
 
 
+def test_a_year_is_not_rebuilt_for_other_years_trips_or_a_new_seed(spark, workspace):
+    store = TripStore(spark, workspace.path)
+    store.append(trip_frame(spark, [trip(1)]))
+    Study.of_store(store, workspace).cleaned(2015)
+    store.append(trip_frame(spark, [trip(2, "2016-01-01"), trip(3, None)]))
+    Study.of_store(store, workspace, StudySettings(seed=1)).cleaned(2015)
+    assert _commit_numbers(workspace) == {"trips": 2, "clean_trips_2015": 1}
+
+
 def test_features_with_a_null_are_not_saved(spark, workspace, monkeypatch):
     build_matrix = study_module.build_matrix
     monkeypatch.setattr(study_module, "build_matrix", lambda *given: build_matrix(*given).replace(720, None))
