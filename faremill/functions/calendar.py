@@ -62,7 +62,7 @@ def is_daytime(moment: Column, night_end: int = 6, night_start: int = 19) -> Col
     return (since_midnight > dawn) & (since_midnight < dusk)
 
 
-def _key(month, day, weekday):
+def _key[T: (int, Column)](month: T, day: T, weekday: T) -> T:
     return month * 1000 + day * 10 + weekday
 
 

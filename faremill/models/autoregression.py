@@ -111,6 +111,8 @@ def _fit_chosen_lags(windows: np.ndarray, max_lag: int) -> pa.StructArray:
     count, length = windows.shape
     # All orders are compared on the same targets: those that even the longest lag can predict.
     targets = length - max_lag
+    if not 0 < max_lag < targets - 1:
+        raise ValueError(f"windows of {length} values cannot compare lags up to {max_lag}")
     criteria = []
     for order in range(1, max_lag + 1):
         _, squared_errors = _regress_on_lags(windows[:, max_lag - order :], order)

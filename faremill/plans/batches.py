@@ -23,7 +23,7 @@ from faremill.sources.trip_store import TripStore
 
 
 def append_batches(store: TripStore, batches: DataFrame) -> None:
-    """Append every row of the batches that the store does not have yet, in one commit."""
+    """Append all batches that have not been applied yet in one commit, re-sent trips included."""
     applied = store.trips.labels()
     new = {label: day for label, day in _days_by_label(batches).items() if label not in applied}
     if new:

@@ -35,6 +35,8 @@ class ExportLoader:
     def __init__(self, spark: SparkSession, export_folder: str, dictionary_path: str, store_path: str):
         self.spark = spark
         self.folder = Folder(spark, export_folder)
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no export folder at {self.folder.path}")
         self.codes = read_dictionary(spark, dictionary_path)
         self.store = TripStore(spark, store_path)
 
@@ -44,9 +46,8 @@ class ExportLoader:
         ``names`` restricts the load to some of the files, and ``max_files`` leaves the rest for later runs.
         """
         self.store.create()
-        wanted = None if names is None else set(names)
-        files = [file for file in self._new_files() if is_export(file.name)]
-        files = [file for file in files if wanted is None or file.name in wanted][:max_files]
+        new = self._export_names() - self.store.trips.labels()
+        files = _readable(self.folder.files_named(new if names is None else new.intersection(names)))[:max_files]
         for batch in batched(files, FILES_PER_COMMIT):
             with staged(self._check(batch)) as checked:
                 self._quarantine(exports.number_lines(checked), batch)
@@ -62,7 +63,9 @@ class ExportLoader:
         """
         self.store.create()
         reports = [literal_table(self.spark, [], _REPORT)]
-        for batch in batched(self._new_files(), FILES_PER_COMMIT):
+        done = self.store.trips.labels()
+        new = _readable([file for file in self.folder.files() if file.name not in done])
+        for batch in batched(new, FILES_PER_COMMIT):
             with staged(self._check(batch)) as checked:
                 numbered = exports.number_lines(checked)
                 report = materialize(exports.file_report(numbered))
@@ -78,7 +81,7 @@ class ExportLoader:
 
         Saves the old and new entries at ``new_path``, and returns the new ones with their ``lost_lines``.
         """
-        files = [file for file in self._visible_files() if is_export(file.name)]
+        files = _readable(self.folder.files_named(self._export_names()))
         none = literal_table(self.spark, [], f"{RAW_ID} string, lost_lines long")
         found = (exports.unknown_taxis(self._check(batch)) for batch in batched(files, FILES_PER_COMMIT))
         unknown = reduce(DataFrame.union, found, none).groupBy(RAW_ID).agg(F.sum("lost_lines").alias("lost_lines"))
@@ -86,16 +89,8 @@ class ExportLoader:
         write_dictionary(self.codes.unionByName(added.drop("lost_lines")), new_path)
         return added
 
-    def _visible_files(self) -> list[File]:
-        files = self.folder.files()
-        for file in files:
-            if file.hidden and is_export(file.name):
-                log.warning("rename %s to load it: Spark does not read names that begin like this", file.name)
-        return [file for file in files if not file.hidden]
-
-    def _new_files(self) -> list[File]:
-        loaded = self.store.trips.labels()
-        return [file for file in self._visible_files() if file.name not in loaded]
+    def _export_names(self) -> set[str]:
+        return set(filter(is_export, self.folder.names()))
 
     def _check(self, files: Sequence[File]) -> DataFrame:
         return exports.check_files(self.folder, [file.name for file in files], self.codes)
@@ -112,3 +107,10 @@ class ExportLoader:
     def _report_without_lines(self, files: Sequence[File]) -> DataFrame:
         rows = [(file.name, "bad_header" if is_export(file.name) else "skipped", 0, 0, None, 0, 0) for file in files]
         return literal_table(self.spark, rows, _REPORT)
+
+
+def _readable(files: Sequence[File]) -> list[File]:
+    for file in files:
+        if file.hidden and is_export(file.name):
+            log.warning("rename %s to load it: Spark does not read names that begin like this", file.name)
+    return [file for file in files if not file.hidden]

@@ -1,7 +1,7 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -46,13 +46,17 @@ class Folder:
         """Return the full path of an entry as Spark reports it in ``_metadata.file_path``."""
         return self._to_path(self.path_of(name)).toUri().toString()
 
+    def exists(self) -> bool:
+        """Return whether the folder has been created."""
+        return self._system.exists(self._to_path(self.path))
+
     def names(self) -> list[str]:
         """Return the names of the files and folders directly inside; none if the folder is missing."""
-        path = self._to_path(self.path)
-        if not self._system.exists(path):
+        if not self.exists():
             return []
+        statuses = self._system.listStatus(self._to_path(self.path))
         # Joined in the JVM, because a call per entry would slow down every commit of a long-lived table.
-        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(path))
+        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = _java(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
@@ -68,6 +72,11 @@ class Folder:
                     found.append(File(name, status.getModificationTime()))
         return sorted(found)
 
+    def files_named(self, names: Iterable[str]) -> list[File]:
+        """Return those of the named entries that are files, without listing any others."""
+        statuses = {name: self._system.getFileStatus(self._to_path(self.path_of(name))) for name in sorted(names)}
+        return [File(name, status.getModificationTime()) for name, status in statuses.items() if status.isFile()]
+
     def make_folder(self, name: str) -> None:
         """Create a subfolder, and this folder if need be."""
         self._system.mkdirs(self._to_path(self.path_of(name)))

@@ -42,6 +42,11 @@ def test_each_file_is_read_by_its_own_header(exports, new_loader):
     assert loader.store.quarantine.read().isEmpty()
 
 
+def test_a_missing_export_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="export folder"):
+        ExportLoader(spark, str(tmp_path / "mistyped"), str(tmp_path / "codes.json"), str(tmp_path / "store"))
+
+
 def test_rejects_keep_their_line_numbers_when_a_file_is_split(exports, new_loader, settings):
     settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"})
     broken = {
