@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from faremill.functions.logic import flag, sum_or_zero
 from faremill.schema import TAXI
@@ -19,7 +19,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger table is joined by a shuffle, in which adaptive execution splits hot keys. Measuring runs the
     table's plan, so materialize a costly one first.
     """
-    size = table.agg(sum_or_zero(sum(map(_bytes_of, table.schema), F.lit(16)))).first()[0]
+    size = table.agg(sum_or_zero(_bytes_of(F.struct("*"), table.schema))).first()[0]
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
@@ -63,9 +63,13 @@ def merge_blocks(blocks: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     return merged.select(*key, *features, sum(flag(F.col(mark)) for mark in marks).alias("blocks_present"))
 
 
-def _bytes_of(column: StructField) -> Column:
-    if isinstance(column.dataType, StringType):
-        return 16 + F.coalesce(F.octet_length(column.name), F.lit(0))
-    if isinstance(column.dataType, ArrayType):
-        return 24 + 8 * F.coalesce(F.array_size(column.name), F.lit(0))
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        header = F.lit(24).cast("long")
+        total = F.aggregate(value, header, lambda so_far, element: so_far + _bytes_of(element, kind.elementType))
+        return F.coalesce(total, header)
     return F.lit(8)
