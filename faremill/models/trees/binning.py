@@ -6,15 +6,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faremill.models.trees.nodes import BINS
-from faremill.shipping import ship_package
+from faremill.models.trees.taxis import Block
+from faremill.operators.ranking import with_position
+from faremill.schema import TAXI
 
 DATASET = "dataset"
-# Values that agree in this many leading bits are counted as one, which bounds the distinct values of a feature.
-SIGNIFICANT_BITS = 9
+BINS = 32
 
 
 @dataclass(frozen=True)
@@ -24,28 +24,26 @@ class Binning:
     edges: Mapping[int, list[list[float]]]
 
     @classmethod
-    def learn(cls, examples: DataFrame) -> "Binning":
-        """Place each dataset's edges from all of its own ``features``, and the same for any partitioning.
+    def learn(cls, examples: DataFrame, bins: int = BINS) -> "Binning":
+        """Place each dataset's edges from the exact ranks of all its ``features``, the same for any partitioning.
 
-        A feature with few values gets an edge between every two. The others are cut at quantiles that lie
-        closer together towards both ends, because revenues have long tails.
+        A feature with no more values than ``bins`` gets an edge between every two. The others are cut at quantiles
+        that lie closer together towards both ends, because revenues have long tails.
         """
-        counts = (
-            examples.select(DATASET, F.posexplode("features").alias("feature", "value"))
-            .groupBy(DATASET, "feature", _leading_bits(F.col("value")).alias("value"))
-            .count()
-        )
-        whole = Window.partitionBy(DATASET, "feature")
-        ascending = whole.orderBy("value")
-        quantile = (F.sum("count").over(ascending) - F.col("count") / 2) / F.sum("count").over(whole)
-        by_quantile = F.floor(F.acos(1 - 2 * quantile) / math.pi * BINS)
-        own_bin = F.when(F.count("*").over(whole) <= BINS, F.row_number().over(ascending)).otherwise(by_quantile)
-        edge = (F.max("value") + F.lead(F.min("value")).over(whole.orderBy("bin"))) / 2
+        key = [DATASET, "feature"]
+        values = examples.select(DATASET, F.posexplode("features").alias("feature", "value"))
+        ranked = with_position(values.groupBy(*key, "value").count(), ["value"], key, weight="count")
+        # One row per dataset and feature.
+        few = F.broadcast(ranked.groupBy(key).agg((F.count("*") <= bins).alias("few")))
+        quantile = (F.col("position") + F.col("count") / 2) / F.col("group_size")
+        own_bin = F.when(F.col("few"), F.col("position")).otherwise(F.floor(F.acos(1 - 2 * quantile) / math.pi * bins))
+        edge = (F.max("value") + F.lead(F.min("value")).over(Window.partitionBy(key).orderBy("bin"))) / 2
         per_feature = (
-            counts.withColumn("bin", own_bin)
-            .groupBy(DATASET, "feature", "bin")
+            ranked.join(few, key)
+            .withColumn("bin", own_bin)
+            .groupBy(*key, "bin")
             .agg(edge.alias("edge"))
-            .groupBy(DATASET, "feature")
+            .groupBy(key)
             .agg(F.sort_array(F.collect_list("edge")))
         )
         edges = {}
@@ -53,27 +51,14 @@ class Binning:
             edges.setdefault(dataset, []).append(of_feature)
         return cls(edges)
 
-    def apply(self, examples: DataFrame) -> DataFrame:
-        """Replace ``features`` by the bytes ``bins``. Rows of unknown datasets are left out."""
-        ship_package(examples.sparkSession)
-        edges = self.edges
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values, datasets = _matrix(batch["features"]), batch[DATASET].to_numpy()
-                bins = np.empty(values.shape, np.uint8)
-                for dataset in np.unique(datasets):
-                    rows = np.flatnonzero(datasets == dataset)
-                    bins[rows] = np.transpose(list(map(np.searchsorted, edges[dataset], values[rows].T)))
-                yield batch.drop_columns("features").append_column("bins", pa.array(map(bytes, bins)))
-
-        schema = examples.drop("features").withColumn("bins", F.lit(None).cast("binary")).schema
-        return examples.where(F.col(DATASET).isin(list(edges))).mapInArrow(encode, schema)
-
-
-def _leading_bits(value: Column) -> Column:
-    unit = F.pow(2, F.floor(F.log2(F.abs(value))) + 1 - SIGNIFICANT_BITS)
-    return F.when(value != 0, F.rint(value / unit) * unit).otherwise(0.0)
+    def blocks(self, examples: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
+        """Yield the binned examples of each known dataset in a batch."""
+        values, datasets = _matrix(examples["features"]), examples[DATASET].to_numpy()
+        labels = examples["label"].to_numpy() if "label" in examples.column_names else np.zeros(len(examples))
+        for dataset in self.edges.keys() & set(datasets.tolist()):
+            rows = np.flatnonzero(datasets == dataset)
+            bins = np.column_stack(list(map(np.searchsorted, self.edges[dataset], values[rows].T))).astype(np.uint8)
+            yield dataset, Block(examples[TAXI].to_numpy()[rows], bins, labels[rows])
 
 
 def _matrix(arrays: pa.ListArray) -> np.ndarray:

@@ -1,25 +1,34 @@
 """Gradient boosting and AdaBoost.R2.
 
 A *chain* is one sequence of trees. Candidates that differ only in ``n_trees`` use prefixes of the same
-chain, and chains with the same tree limits are grown side by side, sharing every pass over the taxis.
+chain, and all chains are grown side by side, sharing every pass over the taxis.
 """
 
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
+from pyspark.sql import Column
 
-from faremill.models.trees.ensembles import Fit
+from faremill.models.trees.ensembles import Fit, Steps
 from faremill.models.trees.model import TreeRegressor
-from faremill.models.trees.nodes import Limits, Samples, new_roots, start_at, tree_predictions
-from faremill.models.trees.taxis import Block, TaxisInTask, TaxisOnCluster
+from faremill.models.trees.nodes import (
+    NO_SPLIT,
+    Growth,
+    Limits,
+    Samples,
+    descend,
+    new_roots,
+    start_at,
+    tree_predictions,
+)
+from faremill.models.trees.passes import Ledger
+from faremill.models.trees.taxis import BestSplits, Block, Totals
 
-# Up to this many taxis, a Spark job per tree level costs more than the level itself, so the cluster is used
-# across fits, one per task. Larger training sets stay partitioned and are boosted across the cluster.
-TAXIS_IN_TASK = 200_000
 _TAXIS_PER_VOTE = 2_000
 
 # AdaBoost's loss for an absolute error that is the given fraction of the largest one.
@@ -29,25 +38,24 @@ LOSSES = {
     "exponential": lambda fraction: 1 - np.exp(-fraction),
 }
 
-Taxis = TaxisInTask | TaxisOnCluster
+# Takes the nodes of a stage, which adds a tree to every chain.
+type Keep = Callable[[np.ndarray], None]
 
 
 class Boosting(TreeRegressor):
     """Base of the settings of boosted models."""
 
     n_trees: int
+    overlap = False
 
     @classmethod
     def plan(cls, candidates: Sequence[Self], sizes: Mapping[int, int], features: int) -> list[Fit]:
-        """Plan one fit per dataset and set of tree limits."""
+        """Plan one fit per dataset and shape of tree."""
         families = {}
         for number, candidate in enumerate(candidates):
-            families.setdefault(candidate.limits(features), {})[number] = candidate
-        return [
-            BoostedFit(dataset, size, members, limits)
-            for limits, members in families.items()
-            for dataset, size in sorted(sizes.items())
-        ]
+            shape = replace(candidate.limits(features), min_leaf=(1,)), candidate.overlap
+            families.setdefault(shape, {})[number] = candidate
+        return [BoostedFit(dataset, members, features) for members in families.values() for dataset in sizes]
 
     @abstractmethod
     def limits(self, features: int) -> Limits:
@@ -55,8 +63,8 @@ class Boosting(TreeRegressor):
 
     @classmethod
     @abstractmethod
-    def boost(cls, chains: Sequence[Self], limits: Limits, taxis: Taxis) -> Iterator[np.ndarray]:
-        """Yield the nodes of each stage, which adds a tree to every one of these equally long chains."""
+    def boost(cls, chains: Sequence[Self], limits: Limits, ledger: Ledger, keep: Keep) -> Steps:
+        """Grow equally long chains."""
 
     @staticmethod
     @abstractmethod
@@ -66,7 +74,12 @@ class Boosting(TreeRegressor):
 
 @dataclass(frozen=True)
 class GradientBoosting(Boosting):
-    """The mean label plus ``learning_rate`` times each of ``n_trees`` trees fitted to the remaining error."""
+    """The mean label plus ``learning_rate`` times each of ``n_trees`` trees fitted to the remaining error.
+
+    That takes ``n_trees * max_depth`` passes over the taxis. With ``overlap``, every pass begins a tree while the
+    earlier ones are still growing, which takes ``n_trees + max_depth``. A tree's upper splits are then chosen before
+    the last few trees count. Its lowest splits and all its leaf values come from the error that truly remains.
+    """
 
     n_trees: int = 100
     learning_rate: float = 0.05
@@ -74,29 +87,46 @@ class GradientBoosting(Boosting):
     min_leaf: int = 9
     feature_fraction: float = 0.3
     seed: int = 0
+    overlap: bool = False
 
     def limits(self, features: int) -> Limits:
         drawn = min(features, max(1, int(self.feature_fraction * features)))
-        return Limits(features, drawn, self.max_depth, self.min_leaf, seed=self.seed)
+        return Limits(features, self.bins, drawn, self.max_depth, (self.min_leaf,), seed=self.seed)
+
+    def tree_weight(self, vote: Column, gain: Column) -> Column:
+        return gain
 
     @classmethod
-    def boost(cls, chains: Sequence[Self], limits: Limits, taxis: Taxis) -> Iterator[np.ndarray]:
+    def boost(cls, chains: Sequence[Self], limits: Limits, ledger: Ledger, keep: Keep) -> Steps:
         """The state is each taxi's prediction so far. Tree 0 has no split, and so predicts the mean."""
-        roots = np.arange(len(chains))
-        the_mean = replace(limits, max_depth=0), np.ones(len(chains))
-        a_correction = limits, np.array([chain.learning_rate for chain in chains])
-
-        def residuals(block: Block) -> Samples:
-            return Samples(*start_at(roots, len(block)), _for_each(roots, block.labels - block.state))
-
-        def improved(nodes: np.ndarray, block: Block) -> np.ndarray:
-            return block.state + nodes["vote"][roots, None] * tree_predictions(nodes, roots, block.bins)
-
-        for tree, (its_limits, votes) in enumerate([the_mean, *[a_correction] * chains[0].n_trees]):
-            nodes = taxis.grow(new_roots(tree, roots), roots, its_limits, residuals)
-            nodes["vote"] = votes[nodes["chain"]]
-            taxis.update(partial(improved, nodes))
-            yield nodes
+        roots, depth = np.arange(len(chains)), max(limits.max_depth, 1)
+        residuals = partial(_residuals, roots)
+
+        def add(nodes: np.ndarray, votes: Sequence[float]) -> None:
+            nodes["vote"] = np.take(votes, nodes["chain"])
+            ledger.updates.append(partial(_improved, nodes, roots))
+            keep(nodes)
+
+        mean = Growth(new_roots(0, roots), replace(limits, max_depth=0, drawn=1))
+        mean.split(*(yield [BestSplits(mean, residuals)]))
+        add(mean.nodes, np.ones(len(chains)))
+
+        stride, growing = 1 if chains[0].overlap else depth, deque()
+        starts = range(0, chains[0].n_trees * stride, stride)
+        for step in range(starts.stop - stride + depth):
+            if step in starts:
+                growing.append(Growth(new_roots(step // stride + 1, roots), limits))
+            questions = [BestSplits(growth, residuals) for growth in growing]
+            if ending := step - depth + 1 in starts:
+                questions.append(Totals(partial(_leaf_sums, growing[0].nodes, roots), len(growing[0].nodes)))
+            answers = yield questions
+            for growth, splits in zip(growing, answers):
+                growth.split(splits)
+            if ending:
+                nodes, sums = growing.popleft().nodes, answers[-1]
+                earlier_leaves = np.flatnonzero(nodes["feature"][: len(sums)] == NO_SPLIT)
+                nodes["value"][earlier_leaves] = sums[earlier_leaves] / nodes["taxis"][earlier_leaves]
+                add(nodes, [chain.learning_rate for chain in chains])
 
     @staticmethod
     def combine(opinions: np.ndarray, votes: np.ndarray) -> np.ndarray:
@@ -109,6 +139,7 @@ class AdaBoost(Boosting):
 
     This is AdaBoost.R2 (Drucker, "Improving Regressors using Boosting Techniques", 1997), with weighted
     trees in place of resampling. It stops early on a perfect fit, or once the mean loss reaches one half.
+    A tree takes ``max_depth`` passes over the taxis, and two more for its largest error and its mean loss.
     """
 
     n_trees: int = 30
@@ -121,15 +152,31 @@ class AdaBoost(Boosting):
             raise ValueError(f"loss must be one of {tuple(LOSSES)}, not {self.loss!r}")
 
     def limits(self, features: int) -> Limits:
-        return Limits(features, features, self.max_depth)
+        return Limits(features, self.bins, features, self.max_depth)
 
     @classmethod
-    def boost(cls, chains: Sequence[Self], limits: Limits, taxis: Taxis) -> Iterator[np.ndarray]:
+    def boost(cls, chains: Sequence[Self], limits: Limits, ledger: Ledger, keep: Keep) -> Steps:
         """The state is the logarithm of each taxi's weight. A stopped chain's later trees get no vote."""
-        running = np.ones(len(chains), bool)
+        roots, running = np.arange(len(chains)), np.ones(len(chains), bool)
+        rates = np.array([chain.learning_rate for chain in chains])
         for tree in range(1, chains[0].n_trees + 1):
-            nodes, running = cls._stage(tree, chains, running, limits, taxis)
-            yield nodes
+            growth = Growth(new_roots(tree, roots), limits)
+            while len(growth.open_ids):
+                growth.split(*(yield [BestSplits(growth, partial(_weighted_labels, roots))]))
+            nodes = growth.nodes
+            (worst,) = yield [Totals(partial(_largest_errors, nodes, roots), len(roots), np.maximum)]
+            losses = partial(_losses, nodes, [chain.loss for chain in chains], worst)
+            (sums,) = yield [Totals(partial(_weights_and_losses, losses), 2 * len(roots))]
+            weight, lost = np.split(sums, 2)
+            mean_loss = lost / weight
+            goes_on = running & (mean_loss > 0) & (mean_loss < 0.5)
+            votes = rates * np.log(1 / np.where(goes_on, mean_loss, 0.5) - 1)
+            # The tree that stops a chain is discarded, unless it is perfect or the only one.
+            kept_last = running & ~goes_on & ((mean_loss == 0) | (tree == 1))
+            nodes["vote"] = np.where(kept_last, 1.0, votes)[nodes["chain"]]
+            ledger.updates.append(partial(_reweighted, losses, weight, votes))
+            keep(nodes)
+            running = goes_on
             if not running.any():
                 break
 
@@ -140,62 +187,29 @@ class AdaBoost(Boosting):
         taxis = np.arange(opinions.shape[1])
         return opinions[ascending[middle, taxis], taxis]
 
-    @staticmethod
-    def _stage(
-        tree: int, chains: Sequence["AdaBoost"], running: np.ndarray, limits: Limits, taxis: Taxis
-    ) -> tuple[np.ndarray, np.ndarray]:
-        roots = np.arange(len(chains))
-
-        def weighted_labels(block: Block) -> Samples:
-            weights = np.exp(block.state) * np.ones(len(block))
-            return Samples(*start_at(roots, len(block)), _for_each(roots, block.labels), _for_each(roots, weights))
-
-        nodes = taxis.grow(new_roots(tree, roots), roots, limits, weighted_labels)
-
-        def errors(block: Block) -> np.ndarray:
-            predictions = tree_predictions(nodes, roots, block.bins)
-            return np.abs(predictions - block.labels) * ~np.isclose(predictions, block.labels, 1e-12, 0)
-
-        worst = taxis.max(errors)
-
-        def losses(block: Block) -> np.ndarray:
-            fractions = errors(block) / np.where(worst > 0, worst, 1.0)[:, None]
-            return np.stack([LOSSES[chain.loss](line) for chain, line in zip(chains, fractions)])
-
-        def weights_and_losses(block: Block) -> np.ndarray:
-            weights = np.exp(block.state) * np.ones((len(roots), len(block)))
-            return np.concatenate([weights, weights * losses(block)])
-
-        weight, lost = np.split(taxis.sum(weights_and_losses), 2)
-        mean_loss = lost / weight
-        goes_on = running & (mean_loss > 0) & (mean_loss < 0.5)
-        rates = np.array([chain.learning_rate for chain in chains])
-        votes = rates * np.log(1 / np.where(goes_on, mean_loss, 0.5) - 1)
-        # The tree that stops a chain is discarded, unless it is perfect or the only one.
-        kept_last = running & ~goes_on & ((mean_loss == 0) | (tree == 1))
-        nodes["vote"] = np.where(kept_last, 1.0, votes)[nodes["chain"]]
-        taxis.update(lambda block: block.state - (np.log(weight) + votes * (1 - losses(block).T)).T)
-        return nodes, goes_on
-
 
 class BoostedFit(Fit):
     """Chains grown side by side. Their size follows from the settings alone, so they form a single shard."""
 
-    def __init__(self, dataset: int, size: int, members: Mapping[int, Boosting], limits: Limits):
-        self.dataset, self.members, self.limits = dataset, members, limits
-        self.in_task = size <= TAXIS_IN_TASK
+    def __init__(self, dataset: int, members: Mapping[int, Boosting], features: int):
+        super().__init__(dataset)
+        self.members = members
         self.length = max(member.n_trees for member in members.values())
         self.chains = list(dict.fromkeys(map(self._chain_of, members.values())))
+        each = [chain.limits(features) for chain in self.chains]
+        self.limits = replace(each[0], min_leaf=tuple(limits.min_leaf[0] for limits in each))
 
-    def begin(self, taxis: TaxisOnCluster) -> np.ndarray | None:
-        return None if self.in_task else self._boost(taxis)
+    def steps(self, ledger: Ledger, finished: list[np.ndarray]) -> Steps:
+        kept = 0
 
-    def route(self, block: Block, growing: bool) -> tuple[np.ndarray, np.ndarray]:
-        row = np.arange(len(block) if self.in_task or not growing else 0)
-        return row, np.zeros_like(row)
+        def keep(stage: np.ndarray) -> None:
+            nonlocal kept
+            finished.append(nodes := stage.copy())
+            nodes["id"] += kept
+            nodes["left"] += kept
+            kept += len(nodes)
 
-    def finish(self, shard: int, block: Block) -> np.ndarray:
-        return self._boost(TaxisInTask(block))
+        return type(self.chains[0]).boost(self.chains, self.limits, ledger, keep)
 
     def predict(self, shard: int, nodes: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         roots = nodes[nodes["path"] == 1]
@@ -209,15 +223,51 @@ class BoostedFit(Fit):
     def _chain_of(self, member: Boosting) -> Boosting:
         return replace(member, n_trees=self.length)
 
-    def _boost(self, taxis: Taxis) -> np.ndarray:
-        stages = list(type(self.chains[0]).boost(self.chains, self.limits, taxis))
-        nodes = np.concatenate(stages)
-        shift = np.arange(len(nodes), dtype=np.int32) - nodes["id"]
-        nodes["id"] += shift
-        nodes["left"] += shift
-        return nodes
+
+def _for_each(roots: np.ndarray, block: Block, values: np.ndarray) -> np.ndarray:
+    """Lay out values, given once, per taxi or per chain and taxi, in the order of ``start_at``."""
+    return np.broadcast_to(values, (len(roots), len(block))).ravel()
+
+
+def _residuals(roots: np.ndarray, block: Block) -> Samples:
+    return Samples(*start_at(roots, len(block)), _for_each(roots, block, block.labels - block.state))
+
+
+def _leaf_sums(nodes: np.ndarray, roots: np.ndarray, block: Block) -> np.ndarray:
+    samples = _residuals(roots, block)
+    return np.bincount(descend(nodes, block.bins, samples.row, samples.node), samples.target, len(nodes))
+
+
+def _improved(nodes: np.ndarray, roots: np.ndarray, block: Block) -> np.ndarray:
+    return block.state + nodes["vote"][roots, None] * tree_predictions(nodes, roots, block.bins)
+
+
+def _weighted_labels(roots: np.ndarray, block: Block) -> Samples:
+    labels, weights = (_for_each(roots, block, values) for values in (block.labels, np.exp(block.state)))
+    return Samples(*start_at(roots, len(block)), labels, weights)
+
+
+def _errors(nodes: np.ndarray, roots: np.ndarray, block: Block) -> np.ndarray:
+    predictions = tree_predictions(nodes, roots, block.bins)
+    return np.abs(predictions - block.labels) * ~np.isclose(predictions, block.labels, 1e-12, 0)
+
+
+def _largest_errors(nodes: np.ndarray, roots: np.ndarray, block: Block) -> np.ndarray:
+    return _errors(nodes, roots, block).max(axis=1)
+
+
+def _losses(nodes: np.ndarray, kinds: Sequence[str], worst: np.ndarray, block: Block) -> np.ndarray:
+    fractions = _errors(nodes, np.arange(len(kinds)), block) / np.where(worst > 0, worst, 1.0)[:, None]
+    return np.stack([LOSSES[kind](line) for kind, line in zip(kinds, fractions)])
+
+
+def _weights_and_losses(losses: Callable[[Block], np.ndarray], block: Block) -> np.ndarray:
+    lost = losses(block)
+    weights = np.broadcast_to(np.exp(block.state), lost.shape)
+    return np.concatenate([weights, weights * lost]).sum(axis=1)
 
 
-def _for_each(roots: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Lay out per-taxi values, given once or per chain, in the order of ``start_at``."""
-    return np.broadcast_to(values, (len(roots), values.shape[-1])).ravel()
+def _reweighted(
+    losses: Callable[[Block], np.ndarray], weight: np.ndarray, votes: np.ndarray, block: Block
+) -> np.ndarray:
+    return block.state - (np.log(weight) + votes * (1 - losses(block).T)).T

@@ -2,81 +2,102 @@
 
 Examples are rows of ``dataset``, ``taxi_id``, a ``features`` array and a ``label``. Datasets are independent
 training sets, such as the folds of a search or the steps of a backtest, and every candidate setting is
-fitted on each of them. Growing has two phases:
+fitted on each of them. Growing takes the same two steps at every size:
 
-1. Whatever involves more taxis than a task should hold is grown across the cluster, from histograms.
-2. The rest falls into *shards* of bounded size. Taxis are shuffled to the shards that need them, and each
-   shard is finished by one task.
+1. All fits advance together by a tree level per pass, from histograms that are summed across the partitions.
+   This completes boosted models and shallow forests, and gives deep forests their *crowns*.
+2. What lies below a crown falls into *shards*, each a bounded fraction of its training set. Taxis are shuffled to
+   the shards that need them, and each shard is finished by one task.
 
 The nodes stay in a table. To predict, taxis are routed to their shards again and meet the nodes there.
 """
 
 import math
+import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Generator, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import accumulate
+from functools import reduce
 from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremill.models.evaluation import PREDICTION
 from faremill.models.trees.binning import DATASET, Binning
 from faremill.models.trees.nodes import NO_NODES, NODE
-from faremill.models.trees.taxis import Block, TaxisOnCluster
+from faremill.models.trees.passes import Ledger, Passes, in_batches, unpacked
+from faremill.models.trees.taxis import Block, Question
 from faremill.operators.joins import broadcast_if_small
 from faremill.schema import TAXI
-from faremill.session import concurrently, materialize
+from faremill.session import materialize
+from faremill.shipping import ship_package
 
 CANDIDATE = "candidate"
-TAXIS_PER_PARTITION = 100_000
+CROWN = -1
+# The most nodes, of 60 bytes each, that are held for writing or sent to all tasks at a time.
+MAX_NODES_AT_ONCE = 1_000_000
 TAXIS_PER_SCORING_TASK = 50_000
-TASKS_PER_CORE = 6
+TASKS_PER_CORE = 2
 MAX_SHARDS_PER_TASK = 50
 
-_ROWS_PER_BATCH = 50_000
+_NODES_PER_ROW = 10_000
+_NODES = pa.schema(
+    {"fit": pa.int32(), "shard": pa.int32()} | {name: pa.list_(pa.from_numpy_dtype(NODE[name])) for name in NODE.names}
+)
+_ROUTED = pa.schema({"fit": pa.int32(), "shard": pa.int32(), "taxis": pa.int64(), "content": pa.binary()})
 _OPINIONS = pa.schema(
     {DATASET: pa.int32(), TAXI: pa.int64(), CANDIDATE: pa.int32(), "total": pa.float64(), "opinions": pa.int64()}
 )
 
+# Yields the questions for each pass, and is sent their answers.
+type Steps = Generator[Sequence[Question], Sequence[np.ndarray], None]
+
 
 class Fit(ABC):
     """The trees grown on one dataset for one or more candidates that can share them."""
 
-    dataset: int
-    # The top levels, which every task needs in order to route taxis to shards.
-    crown: np.ndarray = NO_NODES
+    def __init__(self, dataset: int):
+        self.dataset = dataset
+        # The top levels, which every task needs in order to route taxis to shards.
+        self.crown = NO_NODES
 
     @abstractmethod
-    def begin(self, taxis: TaxisOnCluster) -> np.ndarray | None:
-        """Grow what is too large for a task. Return any finished nodes that are not part of the crown."""
-
-    @abstractmethod
-    def route(self, block: Block, growing: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Return pairs of a row and a shard that needs it, for growing or for predicting."""
-
-    @abstractmethod
-    def finish(self, shard: int, block: Block) -> np.ndarray:
-        """Grow a shard from its taxis and return its nodes."""
+    def steps(self, ledger: Ledger, finished: list[np.ndarray]) -> Steps:
+        """Grow from histograms. Nodes that are not part of the crown are added to ``finished``, as shard 0."""
 
     @abstractmethod
     def predict(self, shard: int, nodes: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield per candidate the sum and the number of the shard's opinions on each taxi."""
 
+    def max_crown_nodes(self) -> int:
+        """Return a bound on the size of the crown."""
+        return 0
+
     def shards(self) -> int:
         """Return the number of shards."""
-        return int(self.crown["shard"].max(initial=0)) + 1
+        return 1
+
+    def route(self, block: Block, growing: bool) -> Iterator[tuple[int, Block]]:
+        """Yield each shard that needs some of the taxis, for growing or for predicting, with those taxis."""
+        if not growing:
+            yield 0, block
+
+    def finish(self, shard: int, block: Block) -> np.ndarray:
+        """Grow a shard from its taxis and return its nodes."""
+        return NO_NODES
 
 
 class Candidate(Protocol):
     """The settings of a kind of tree ensemble."""
 
+    bins: int
+
     @classmethod
     def plan(cls, candidates: Sequence[Self], sizes: Mapping[int, int], features: int) -> list[Fit]:
         """Return the fits that cover all candidates on datasets of these sizes."""
@@ -84,119 +105,171 @@ class Candidate(Protocol):
 
 @dataclass(frozen=True)
 class Ensembles:
-    """The fitted trees of every candidate on every dataset. ``nodes`` has a row per node below the crowns."""
+    """The fitted trees of every candidate on every dataset.
+
+    A row of ``nodes`` has a ``fit``, a ``shard`` or ``CROWN``, and an array for each field of some of their nodes.
+    """
 
+    candidates: Sequence[Candidate]
+    sizes: Mapping[int, int]
     binning: Binning
-    fits: Sequence[Fit]
     nodes: DataFrame
 
     @classmethod
     def grow(cls, examples: DataFrame, candidates: Sequence[Candidate]) -> "Ensembles":
-        """Fit candidates of one kind on each dataset of the examples."""
+        """Fit candidates of one kind, and with the same ``bins``, on each dataset of the examples."""
         spark = examples.sparkSession
+        (bins,) = {candidate.bins for candidate in candidates}
         examples = materialize(examples.select(DATASET, TAXI, "features", F.col("label").cast("double")))
-        sizes = dict(examples.groupBy(DATASET).count().collect())
-        no_nodes = spark.createDataFrame(node_rows(0, NO_NODES))
+        sizes = dict(sorted(examples.groupBy(DATASET).count().collect()))
         if not sizes:
-            return cls(Binning({}), [], no_nodes)
-        binning = Binning.learn(examples)
-        fits = type(candidates[0]).plan(candidates, sizes, features=len(binning.edges[min(sizes)]))
-        partitions = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // TAXIS_PER_PARTITION)
-        rows = materialize(binning.apply(examples.repartition(partitions, DATASET, TAXI)))
-
-        def begin(number: int, fit: Fit) -> DataFrame | None:
-            nodes = fit.begin(TaxisOnCluster(rows.where(F.col(DATASET) == fit.dataset)))
-            return None if nodes is None else materialize(spark.createDataFrame(node_rows(number, nodes)))
-
-        def finish(taxis: pa.Table) -> pa.Table:
-            number, shard = taxis["fit"][0].as_py(), taxis["shard"][0].as_py()
-            return node_rows(number, fits[number].finish(shard, Block.of(taxis.sort_by(TAXI))))
-
-        begun = concurrently(spark, (partial(begin, *numbered) for numbered in enumerate(fits)))
-        finished = _by_shard(_route(rows, fits, growing=True), fits).applyInArrow(finish, no_nodes.schema)
-        nodes = reduce(DataFrame.union, (part for part in begun if part is not None), materialize(finished))
-        return cls(binning, fits, nodes)
+            return cls(candidates, sizes, Binning({}), spark.createDataFrame(_NODES.empty_table()))
+        ship_package(spark)
+        binning = Binning.learn(examples, bins)
+        passes = Passes(examples, binning, sizes)
+        parts = [part for fits in _waves(_plan(candidates, sizes, binning)) for part in _grow_wave(passes, fits)]
+        return cls(candidates, sizes, binning, reduce(DataFrame.union, parts))
+
+    @property
+    def fits(self) -> list[Fit]:
+        """The fits, without their crowns."""
+        return _plan(self.candidates, self.sizes, self.binning)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Return each example's ``prediction`` by every ``candidate`` fitted on its dataset."""
-        fits = self.fits
-
-        def score(taxis: pa.Table, nodes: pa.Table) -> pa.Table:
-            parts = [_OPINIONS.empty_table()]
-            if len(taxis):
-                fit, shard = fits[taxis["fit"][0].as_py()], taxis["shard"][0].as_py()
-                for candidate, total, opinions in fit.predict(shard, node_array(nodes), Block.of(taxis)):
-                    columns = [taxis[DATASET], taxis[TAXI], np.full(len(taxis), candidate), total, opinions]
-                    parts.append(pa.table(columns, schema=_OPINIONS))
-            return pa.concat_tables(parts)
-
-        rows = materialize(self.binning.apply(examples.select(DATASET, TAXI, "features")))
-        routed, nodes = _route(rows, fits, growing=False), self.nodes
-        slices = math.ceil(rows.count() / TAXIS_PER_SCORING_TASK)
-        if slices > 1:
-            routed, nodes = _slice_busy_shards(routed, nodes)
+        spark = examples.sparkSession
+        ship_package(spark)
+        opinions = (self._opinions(examples.select(DATASET, TAXI, "features"), fits) for fits in _waves(self.fits))
         return (
-            _by_shard(routed, fits, slices)
-            .cogroup(_by_shard(nodes, fits, slices))
-            .applyInArrow(score, from_arrow_schema(_OPINIONS))
+            reduce(DataFrame.union, opinions, spark.createDataFrame(_OPINIONS.empty_table()))
             .groupBy(DATASET, TAXI, CANDIDATE)
             .agg(F.try_divide(F.sum("total"), F.sum("opinions")).alias(PREDICTION))
         )
 
+    def _opinions(self, examples: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
+        nodes, binning = self.nodes.where(F.col("fit").between(min(fits), max(fits))), self.binning
+        crowns = nodes.where(F.col("shard") == CROWN).toArrow()
+        for number, fit in fits.items():
+            fit.crown = _node_array(crowns.filter(pc.equal(crowns["fit"], number)))
 
-def node_rows(fit: int, nodes: np.ndarray) -> pa.Table:
-    """Return a fit's nodes as rows of the node table."""
-    return pa.table({"fit": np.full(len(nodes), fit, np.int32), **{name: nodes[name] for name in NODE.names}})
-
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _route((part for batch in batches for part in binning.blocks(batch)), fits, growing=False)
 
-def node_array(rows: pa.Table) -> np.ndarray:
-    """Return rows of the node table as records, in the order of their ids."""
-    nodes = np.empty(len(rows), NODE)
+        def score(taxis: pa.Table, nodes: pa.Table) -> pa.Table:
+            parts = [_OPINIONS.empty_table()]
+            if len(taxis):
+                fit, block = fits[taxis["fit"][0].as_py()], Block.joined(list(unpacked([taxis])))
+                for candidate, total, opinions in fit.predict(taxis["shard"][0].as_py(), _node_array(nodes), block):
+                    keys = [np.full(len(block), fit.dataset), block.ids, np.full(len(block), candidate)]
+                    parts.append(pa.table([*keys, total, opinions], schema=_OPINIONS))
+            return pa.concat_tables(parts).combine_chunks()
+
+        routed = materialize(examples.mapInArrow(route, from_arrow_schema(_ROUTED)))
+        routed, nodes, groups = _slice_busy_shards(routed, nodes)
+        grouped = _by_shard(routed, groups, "slice").cogroup(_by_shard(nodes, groups, "slice"))
+        return grouped.applyInArrow(score, from_arrow_schema(_OPINIONS))
+
+
+def _plan(candidates: Sequence[Candidate], sizes: Mapping[int, int], binning: Binning) -> list[Fit]:
+    return type(candidates[0]).plan(candidates, sizes, features=len(binning.edges[min(sizes)])) if sizes else []
+
+
+def _waves(fits: list[Fit]) -> Iterator[dict[int, Fit]]:
+    """Yield the fits by number, in groups whose crowns are sure to be small enough to send to every task."""
+    wave, nodes = {}, 0
+    for number in range(len(fits)):
+        # Taken off the list, so that a wave's crowns are freed with it.
+        fit = fits.pop(0)
+        if wave and nodes + fit.max_crown_nodes() > MAX_NODES_AT_ONCE:
+            yield wave
+            wave, nodes = {}, 0
+        wave[number], nodes = fit, nodes + fit.max_crown_nodes()
+    if wave:
+        yield wave
+
+
+def _grow_wave(passes: Passes, fits: Mapping[int, Fit]) -> Iterator[DataFrame]:
+    """Advance the fits in step until all have ended, finish their shards, and yield tables of their nodes."""
+    spark = passes.blocks.sparkSession
+    ledgers = {number: Ledger(fit.dataset) for number, fit in fits.items()}
+    finished = {number: [] for number in fits}
+    running = {number: fit.steps(ledgers[number], finished[number]) for number, fit in fits.items()}
+    answers = dict.fromkeys(fits)
+    while answers:
+        questions = {}
+        for number, answer in answers.items():
+            with suppress(StopIteration):
+                questions[number] = running[number].send(answer)
+        held = sum(len(nodes) for stages in finished.values() for nodes in stages)
+        if held > (MAX_NODES_AT_ONCE // 2 if questions else 0):
+            yield _written(spark, {number: np.concatenate([NO_NODES, *own]) for number, own in finished.items()}, 0)
+            for stages in finished.values():
+                stages.clear()
+        answers = questions and passes.answer(questions, ledgers)
+    if any(len(fit.crown) for fit in fits.values()):
+        yield _written(spark, {number: fit.crown for number, fit in fits.items()}, CROWN)
+        yield _finish_shards(passes.blocks, fits)
+
+
+def _finish_shards(blocks: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _route(((dataset, block) for dataset, block, _ in unpacked(batches)), fits, growing=True)
+
+    def finish(taxis: pa.Table) -> pa.Table:
+        number, shard = taxis["fit"][0].as_py(), taxis["shard"][0].as_py()
+        return _node_rows(number, shard, fits[number].finish(shard, Block.joined(list(unpacked([taxis])))))
+
+    routed = blocks.mapInArrow(route, from_arrow_schema(_ROUTED))
+    shards = _by_shard(routed, sum(fit.shards() for fit in fits.values()))
+    return materialize(shards.applyInArrow(finish, from_arrow_schema(_NODES)))
+
+
+def _written(spark: SparkSession, nodes: Mapping[int, np.ndarray], shard: int) -> DataFrame:
+    rows = pa.concat_tables(_node_rows(number, shard, own) for number, own in nodes.items())
+    return materialize(spark.createDataFrame(rows.combine_chunks()))
+
+
+def _node_rows(fit: int, shard: int, nodes: np.ndarray) -> pa.Table:
+    offsets = [*range(0, len(nodes), _NODES_PER_ROW), len(nodes)]
+    fields = [pa.ListArray.from_arrays(offsets, nodes[name].copy()) for name in NODE.names]
+    return pa.table([*(np.full(len(offsets) - 1, key) for key in (fit, shard)), *fields], schema=_NODES)
+
+
+def _node_array(rows: pa.Table) -> np.ndarray:
+    ids = pc.list_flatten(rows["id"]).to_numpy()
+    nodes = np.empty(len(ids), NODE)
     for name in NODE.names:
-        nodes[name] = rows[name].to_numpy()
-    return nodes[np.argsort(nodes["id"])]
-
+        nodes[name][ids] = pc.list_flatten(rows[name]).to_numpy()
+    return nodes
 
-def _route(rows: DataFrame, fits: Sequence[Fit], growing: bool) -> DataFrame:
-    """Repeat each row for every ``fit`` and ``shard`` that needs it."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, fit in enumerate(fits):
-                own = batch.filter(pc.equal(batch[DATASET], fit.dataset))
-                if not len(own):
-                    continue
-                own = own.append_column("fit", np.full(len(own), number, np.int32))
-                row, shard = fit.route(Block.of(own), growing)
-                for first in range(0, len(row), _ROWS_PER_BATCH):
-                    part = slice(first, first + _ROWS_PER_BATCH)
-                    yield own.take(row[part]).append_column("shard", shard[part].astype(np.int32))
-
-    return rows.mapInArrow(send, rows.withColumns({"fit": F.lit(0), "shard": F.lit(0)}).schema)
+def _route(blocks: Iterable[tuple[int, Block]], fits: Mapping[int, Fit], growing: bool) -> Iterator[pa.RecordBatch]:
+    rows = (
+        (number, shard, len(taxis), pickle.dumps(taxis))
+        for dataset, block in blocks
+        for number, fit in fits.items()
+        if fit.dataset == dataset
+        for shard, taxis in fit.route(block, growing)
+    )
+    return in_batches(rows, _ROUTED)
 
 
-def _slice_busy_shards(routed: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Salt the taxis of shards that get too many for one task, and repeat those shards' nodes to match."""
+def _slice_busy_shards(routed: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Salt the taxis of shards that get too many for one task, repeat their nodes to match, and count the slices."""
     key = ["fit", "shard"]
-    loads = routed.groupBy(*key).agg(F.ceil(F.count("*") / TAXIS_PER_SCORING_TASK).alias("_slices"))
-    loads = broadcast_if_small(materialize(loads))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    loads = materialize(routed.groupBy(key).agg(F.ceil(F.sum("taxis") / TAXIS_PER_SCORING_TASK).alias("slices")))
+    lookup = broadcast_if_small(loads)
     return (
-        routed.join(loads, key).withColumn("slice", F.pmod(F.xxhash64(TAXI), "_slices")).drop("_slices"),
-        nodes.join(loads, key).withColumn("slice", every_slice).drop("_slices"),
+        routed.join(lookup, key).withColumn("slice", F.pmod(F.xxhash64("content"), "slices")).drop("slices"),
+        nodes.join(lookup, key).withColumn("slice", F.expr("explode(sequence(0, slices - 1))")).drop("slices"),
+        loads.agg(F.sum("slices")).first()[0] or 0,
     )
 
 
-def _by_shard(rows: DataFrame, fits: Sequence[Fit], slices: int = 1) -> GroupedData:
-    """Group rows by shard, and by slice if a shard can have several, dealing the groups out evenly.
-
-    Shards take much time for their size, so adaptive execution must not merge them into a few tasks.
-    """
-    *first_shards, shards = accumulate((fit.shards() for fit in fits), initial=0)
-    key, number = ["fit", "shard"], F.lit(first_shards).cast("array<int>")[F.col("fit")] + F.col("shard")
-    if slices > 1:
-        key, number = [*key, "slice"], number + F.col("slice") * len(fits)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(shards, TASKS_PER_CORE * cores), shards // MAX_SHARDS_PER_TASK, len(fits) * slices, 1)
-    dealt = rows.withColumn("_task", (number % tasks).cast("int")).repartitionById(tasks, "_task")
-    return dealt.groupBy("_task", *key)
+def _by_shard(rows: DataFrame, groups: int, *more_keys: str) -> GroupedData:
+    """Group rows by shard. Shards take much time for their size, so Spark must not merge them into a few tasks."""
+    key, cores = ["fit", "shard", *more_keys], rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(TASKS_PER_CORE * min(cores, groups), groups // MAX_SHARDS_PER_TASK, 2)
+    # Consecutive shards, which cover one crown between them, go to different tasks.
+    task = F.pmod(F.hash("fit", *more_keys).cast("long") + F.col("shard"), tasks).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *key)

@@ -3,20 +3,37 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from faremill.models.trees.ensembles import Fit
+from faremill.models.trees import ensembles
+from faremill.models.trees.ensembles import Fit, Steps
 from faremill.models.trees.model import TreeRegressor
-from faremill.models.trees.nodes import MAX_DEPTH, NO_SPLIT, Limits, Samples, descend, new_roots, start_at, uniform
-from faremill.models.trees.taxis import Block, TaxisInTask, TaxisOnCluster
-
-# A node with at most this many taxis is a branch: one task grows everything below it.
-BRANCH_TAXIS = 32_768
-# Crowns go to every task. Branches are made larger where there would otherwise be more than this many.
-MAX_BRANCHES = 250_000
+from faremill.models.trees.nodes import (
+    MAX_DEPTH,
+    NO_SPLIT,
+    Growth,
+    Limits,
+    Samples,
+    best_splits,
+    descend,
+    histograms,
+    new_roots,
+    start_at,
+    uniform,
+)
+from faremill.models.trees.passes import MIN_BLOCKS, Ledger
+from faremill.models.trees.taxis import BestSplits, Block
+
+# A shard holds at most this many taxis, and never more than a block's share of its training set.
+SHARD_TAXIS = 65_536
+# Trees up to this depth are grown from histograms alone, so that no taxi is shuffled for them.
+SHALLOW_DEPTH = 5
 # Bootstrapping draws each taxi a Poisson(1) number of times, which needs no coordination between tasks.
 _DRAW_THRESHOLDS = np.cumsum([1 / (math.e * math.factorial(draws)) for draws in range(12)])
 
@@ -26,6 +43,10 @@ class RandomForest(TreeRegressor):
     """The mean of trees whose every split chooses among ``max_features`` randomly drawn features.
 
     A split needs ``min_split`` taxis and leaves at least ``min_leaf`` on each side.
+
+    The taxis are shuffled once for each distinct top of a deep tree. So the trees take turns at ``crowns`` tops, and
+    each grows its own splits below (Gieseke and Igel, "Training big random forests with little resources", 2018).
+    With as many crowns as trees, and up to ``SHALLOW_DEPTH``, the trees share nothing.
     """
 
     n_trees: int = 300
@@ -35,25 +56,33 @@ class RandomForest(TreeRegressor):
     min_leaf: int = 3
     bootstrap: bool = False
     seed: int = 0
+    crowns: int = 30
 
     @classmethod
     def plan(cls, candidates: Sequence[Self], sizes: Mapping[int, int], features: int) -> list[Fit]:
-        """Candidates that differ only in ``max_depth`` and ``min_split`` are prunings of the same trees."""
+        """Candidates with the same crowns that differ in ``max_depth`` and ``min_split`` prune the same trees."""
         families = {}
         for number, candidate in enumerate(candidates):
-            families.setdefault(replace(candidate, max_depth=0, min_split=0), {})[number] = candidate
-        samples = sum(sizes.values()) * sum(family.n_trees for family in families)
-        branch_taxis = max(BRANCH_TAXIS, samples // MAX_BRANCHES)
+            family = replace(candidate, max_depth=0, min_split=0, crowns=candidate.distinct_crowns())
+            families.setdefault(family, {})[number] = candidate
         return [
-            ForestFit(dataset, size, members, features, branch_taxis)
-            for members in families.values()
-            for dataset, size in sorted(sizes.items())
+            fit
+            for family, members in families.items()
+            for dataset, size in sizes.items()
+            for fit in ForestFit(dataset, size, members, features, range(family.crowns)).in_bounded_parts()
         ]
 
+    def distinct_crowns(self) -> int:
+        """Return the number of crowns. A tree's crown is its number modulo that."""
+        return self.n_trees if self.max_depth <= SHALLOW_DEPTH else min(self.crowns, self.n_trees)
+
+    def trees_under(self, crown: Column) -> Column:
+        return F.sequence(crown, F.lit(self.n_trees - 1), F.lit(self.distinct_crowns()))
+
     def limits(self, features: int) -> Limits:
         """Return the limits on each tree."""
         drawn = min(self.max_features, features)
-        return Limits(features, drawn, self.max_depth, self.min_leaf, self.min_split, self.seed)
+        return Limits(features, self.bins, drawn, self.max_depth, (self.min_leaf,), self.min_split, self.seed)
 
 
 @dataclass(frozen=True)
@@ -66,72 +95,143 @@ class DecisionTree(TreeRegressor):
     @classmethod
     def plan(cls, candidates: Sequence[Self], sizes: Mapping[int, int], features: int) -> list[Fit]:
         """Plan each candidate as a forest of one tree."""
-        forests = [RandomForest(1, tree.max_depth, features, 2, tree.min_leaf) for tree in candidates]
+        forests = [RandomForest(1, tree.max_depth, features, 2, tree.min_leaf, bins=tree.bins) for tree in candidates]
         return RandomForest.plan(forests, sizes, features)
 
 
 class ForestFit(Fit):
-    """A forest whose crown ends in branches; a shard is a run of branches with a bounded total of taxis."""
-
-    def __init__(self, dataset: int, size: int, members: Mapping[int, RandomForest], features: int, branch_taxis: int):
-        self.dataset, self.size, self.branch_taxis = dataset, size, branch_taxis
-        self.prunings = {number: member.limits(features) for number, member in members.items()}
-        self.forest = replace(
-            next(iter(members.values())),
-            max_depth=max(member.max_depth for member in members.values()),
-            min_split=min(member.min_split for member in members.values()),
-        )
+    """Some crowns of a forest. Their tips are leaves or *branches*, and a shard is a run of tips."""
+
+    def __init__(
+        self, dataset: int, size: int, members: Mapping[int, RandomForest], features: int, crowns: Sequence[int]
+    ):
+        super().__init__(dataset)
+        self.size, self.members, self.crowns = size, members, np.array(crowns)
+        deepest = max(members.values(), key=lambda member: member.max_depth)
+        self.forest = replace(deepest, min_split=min(member.min_split for member in members.values()))
         self.limits = self.forest.limits(features)
-
-    def begin(self, taxis: TaxisOnCluster) -> None:
-        trees = np.arange(self.forest.n_trees)
-        crown = new_roots(trees)
-        crown["taxis"] = self.size
-        if self.size > self.branch_taxis:
-            crown = taxis.grow(crown, trees, self.limits, partial(self._draw, trees), self.branch_taxis)
-        self.crown = crown
-
-        tips = np.flatnonzero(crown["feature"] == NO_SPLIT)
-        tips = tips[np.argsort(crown["tree"][tips], kind="stable")]
-        work = np.where(self._is_branch()[tips], crown["taxis"][tips], 0)
-        crown["shard"] = -1
-        crown["shard"][tips] = (np.cumsum(work) - work) // self.branch_taxis
-
-    def route(self, block: Block, growing: bool) -> tuple[np.ndarray, np.ndarray]:
-        starts = start_at(np.arange(self.forest.n_trees), len(block))
-        tips = descend(self.crown, block.bins, *starts).reshape(-1, len(block))
-        shards = np.where(self._is_branch() | (not growing), self.crown["shard"], -1)[tips]
-        # Shards rise with the tree number, so a taxi enters a shard where its running maximum rises.
-        tree, row = np.nonzero(np.diff(np.maximum.accumulate(shards), axis=0, prepend=-1))
-        return row, shards[tree, row]
+        # A crown counts only the taxis that its bootstrap drew, but a shard gets the others too.
+        counted = 1 - _DRAW_THRESHOLDS[0] * self.forest.bootstrap
+        is_deep = self.forest.max_depth > SHALLOW_DEPTH
+        self.shard_taxis = int(min(SHARD_TAXIS, size // MIN_BLOCKS) * counted) * is_deep
+
+    def in_bounded_parts(self) -> list["ForestFit"]:
+        """Divide the crowns among fits that can each be sent to every task."""
+        at_once = ensembles.MAX_NODES_AT_ONCE * len(self.crowns) // self.max_crown_nodes()
+        if not at_once:
+            raise ValueError(f"the top of one tree on {self.size} taxis may be too large; lower max_depth")
+        parts = batched(self.crowns, at_once)
+        return [ForestFit(self.dataset, self.size, self.members, self.limits.features, part) for part in parts]
+
+    def max_crown_nodes(self) -> int:
+        splits = sum(min(2**depth, self.size // (self.shard_taxis + 1)) for depth in range(self.forest.max_depth))
+        return len(self.crowns) * (2 * splits + 1)
+
+    def steps(self, ledger: Ledger, finished: list[np.ndarray]) -> Steps:
+        growth = Growth(new_roots(self.crowns), self.limits, self.shard_taxis)
+        while len(growth.open_ids):
+            (splits,) = yield [BestSplits(growth, partial(_at_roots, self.forest, self.crowns))]
+            growth.split(splits)
+        self.crown = growth.nodes
+
+    def shards(self) -> int:
+        return int(self._shard_of.max()) + 1
+
+    def route(self, block: Block, growing: bool) -> Iterator[tuple[int, Block]]:
+        row, _, tip = self._to_tips(block, np.arange(len(self.crowns)))
+        needed = self._is_branch[tip] | (not growing)
+        shard, row = np.divmod(np.unique(self._shard_of[tip[needed]] * len(block) + row[needed]), len(block))
+        shards, firsts = np.unique(shard, return_index=True)
+        return zip(shards.tolist(), map(block.take, np.split(row, firsts[1:])))
 
     def finish(self, shard: int, block: Block) -> np.ndarray:
-        branches = np.flatnonzero((self.crown["shard"] == shard) & self._is_branch())
-        sampler = partial(self._draw, np.unique(self.crown["tree"][branches]))
-        nodes = TaxisInTask(block).grow(self.crown, branches, self.limits, sampler)
-        return nodes[nodes["shard"] == shard]
+        roots = self._roots(shard)
+        row, _, tip = self._in_shard(shard, block)
+        pair, root = self._under_tips(roots, tip)
+        samples = _drawn(self.forest, block, row[pair], root, roots["tree"][root])
+        roots["id"] = np.arange(len(roots))
+        growth = Growth(roots, self.limits)
+        while len(open_ids := growth.open_ids):
+            samples = samples.reaching(growth.nodes, open_ids, block.bins)
+            drawn = self.limits.draw_features(growth.nodes[open_ids])
+            sums = histograms(open_ids, drawn, self.limits, samples, block.bins)
+            growth.split(best_splits(sums, drawn, self.limits.min_leaves(growth.nodes[open_ids])))
+        return growth.nodes
 
     def predict(self, shard: int, nodes: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        whole = np.concatenate([self.crown, nodes[nodes["id"] >= len(self.crown)]])
-        whole[nodes["id"]] = nodes
-        trees = np.unique(self.crown["tree"][self.crown["shard"] == shard])
-        # A tree whose bootstrap drew no taxi at all has no opinion.
-        row, root = start_at(trees[whole["taxis"][trees] > 0], len(block))
-        own = self.crown["shard"][descend(self.crown, block.bins, row, root)] == shard
-        row, root = row[own], root[own]
-        opinions = np.bincount(row, minlength=len(block))
-        for candidate, limits in self.prunings.items():
-            values = whole["value"][descend(whole, block.bins, row, root, limits)]
-            yield candidate, np.bincount(row, values, len(block)), opinions
-
+        row, top, tip = self._in_shard(shard, block)
+        pair, root = self._under_tips(self._roots(shard), tip)
+        for candidate, member in self.members.items():
+            limits = member.limits(self.limits.features)
+            end = self.crown[descend(self.crown, block.bins, row, top, limits)]
+            goes_on = self._is_branch[end["id"]] & limits.allow_split(end)
+            # A tree whose bootstrap drew no taxi there has no opinion.
+            in_crown = self._trees_per_crown(end["tree"]) * (~goes_on & (end["taxis"] > 0))
+            below = goes_on[pair] & (nodes["taxis"][root] > 0)
+            leaf = descend(nodes, block.bins, row[pair[below]], root[below], limits)
+            rows, votes = np.concatenate([row, row[pair[below]]]), np.concatenate([in_crown, np.ones(len(leaf))])
+            values = np.concatenate([end["value"], nodes["value"][leaf]])
+            yield candidate, np.bincount(rows, votes * values, len(block)), np.bincount(rows, votes, len(block))
+
+    @cached_property
     def _is_branch(self) -> np.ndarray:
         """Larger tips of the crown are leaves already: they could not be split."""
-        return (self.crown["feature"] == NO_SPLIT) & (self.crown["taxis"] <= self.branch_taxis)
-
-    def _draw(self, trees: np.ndarray, block: Block) -> Samples:
-        row, root = start_at(trees, len(block))
-        if not self.forest.bootstrap:
-            return Samples(row, root, block.labels[row])
-        draws = np.searchsorted(_DRAW_THRESHOLDS, uniform(self.forest.seed, block.ids[row], root))
-        drawn = np.flatnonzero(draws)
-        return Samples(row[drawn], root[drawn], block.labels[row[drawn]], draws[drawn].astype(float))
+        crown = self.crown
+        return (crown["feature"] == NO_SPLIT) & (crown["taxis"] <= self.shard_taxis) & self.limits.allow_split(crown)
+
+    @cached_property
+    def _shard_of(self) -> np.ndarray:
+        tips = np.flatnonzero(self.crown["feature"] == NO_SPLIT)
+        tips = tips[np.argsort(self.crown["tree"][tips], kind="stable")]
+        shards, shard, load = np.full(len(self.crown), -1), 0, 0
+        for tip, taxis in zip(tips, (self.crown["taxis"] * self._is_branch)[tips].tolist()):
+            if load + taxis > self.shard_taxis:
+                shard, load = shard + 1, 0
+            shards[tip], load = shard, load + taxis
+        return shards
+
+    def _trees_per_crown(self, crowns: np.ndarray) -> np.ndarray:
+        return -((crowns - self.forest.n_trees) // self.forest.distinct_crowns())
+
+    def _roots(self, shard: int) -> np.ndarray:
+        """Return the shard's branches, each repeated for all the trees under its crown."""
+        branches = self.crown[(self._shard_of == shard) & self._is_branch]
+        copies = self._trees_per_crown(branches["tree"])
+        roots = np.repeat(branches, copies)
+        roots["tree"] += _count_within(copies) * self.forest.distinct_crowns()
+        return roots
+
+    @staticmethod
+    def _under_tips(roots: np.ndarray, tips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return pairs of a position in ``tips`` and the position of a root that continues that tip."""
+        first, stop = (np.searchsorted(roots["id"], tips, side) for side in ("left", "right"))
+        pair = np.repeat(np.arange(len(tips)), stop - first)
+        return pair, first[pair] + _count_within(stop - first)
+
+    def _to_tips(self, block: Block, tops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        row, top = start_at(tops, len(block))
+        return row, top, descend(self.crown, block.bins, row, top)
+
+    def _in_shard(self, shard: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the row, the crown's root and the tip of every walk that ends in the shard."""
+        tops = np.flatnonzero(np.isin(self.crowns, self.crown["tree"][self._shard_of == shard]))
+        row, top, tip = self._to_tips(block, tops)
+        own = self._shard_of[tip] == shard
+        return row[own], top[own], tip[own]
+
+
+def _count_within(sizes: np.ndarray) -> np.ndarray:
+    """Count from 0 within each of the consecutive groups of these sizes."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _at_roots(forest: RandomForest, trees: np.ndarray, block: Block) -> Samples:
+    row, root = start_at(np.arange(len(trees)), len(block))
+    return _drawn(forest, block, row, root, trees[root])
+
+
+def _drawn(forest: RandomForest, block: Block, row: np.ndarray, node: np.ndarray, tree: np.ndarray) -> Samples:
+    if not forest.bootstrap:
+        return Samples(row, node, block.labels[row])
+    draws = np.searchsorted(_DRAW_THRESHOLDS, uniform(forest.seed, block.ids[row], tree))
+    return Samples(row, node, block.labels[row], draws.astype(float)).where(draws > 0)

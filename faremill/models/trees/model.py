@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from faremill.models.base import feature_array
 from faremill.models.evaluation import PREDICTION
-from faremill.models.trees.binning import DATASET, Binning
-from faremill.models.trees.ensembles import Ensembles, Fit, node_array, node_rows
+from faremill.models.trees.binning import BINS, DATASET, Binning
+from faremill.models.trees.ensembles import CROWN, Ensembles, Fit
 from faremill.models.trees.nodes import NO_SPLIT
 from faremill.schema import TAXI
 from faremill.sources.tables import Commit, Table
@@ -19,8 +19,11 @@ from faremill.sources.tables import Commit, Table
 _ONLY_DATASET = 0
 
 
+@dataclass(frozen=True, kw_only=True)
 class TreeRegressor(ABC):
-    """Base of the settings of all tree models, which are frozen dataclasses."""
+    """Base of the settings of all tree models. Each feature is cut into at most ``bins`` ranges."""
+
+    bins: int = BINS
 
     @classmethod
     @abstractmethod
@@ -32,6 +35,14 @@ class TreeRegressor(ABC):
         examples = _examples(taxis, features).withColumn("label", F.col(label))
         return TreeModel(self, features, Ensembles.grow(examples, [self]))
 
+    def trees_under(self, crown: Column) -> Column:
+        """Return the numbers of the trees that begin with a crown."""
+        return F.array(crown)
+
+    def tree_weight(self, vote: Column, gain: Column) -> Column:
+        """Return what a tree counts towards importances, given its vote and the squared error it removes."""
+        return vote
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -50,16 +61,21 @@ class TreeModel:
         """Return a row per feature, ranked by the squared error that splits on it remove.
 
         ``tree_importances`` lists the feature's share in each tree, and ``importance_std`` is their spread.
-        ``importance`` is their mean, weighted by the trees' votes and scaled to add up to 1.
+        ``importance`` is their mean, scaled to add up to 1. The trees of a forest count alike, those of AdaBoost by
+        their votes, and those of gradient boosting by the error that each removes.
         """
-        nodes = self._all_nodes()
+        fields = F.inline(F.arrays_zip("tree", "vote", "feature", "gain", "path"))
+        trees = F.when(F.col("shard") == CROWN, self.settings.trees_under(F.col("tree"))).otherwise(F.array("tree"))
+        nodes = self.ensembles.nodes.select("shard", fields).withColumn("tree", F.explode(trees))
         used = nodes.where(F.col("feature") != NO_SPLIT).select("tree", "vote", "feature", "gain")
         every_feature = F.explode(F.sequence(F.lit(0), F.lit(len(self.features) - 1)))
         unused = nodes.where(F.col("path") == 1).select("tree", "vote", every_feature, F.lit(0.0))
         gains = used.union(unused).groupBy("tree", "vote", "feature").agg(F.sum("gain").alias("gain"))
-        shares = gains.withColumn("share", _share_of("gain", Window.partitionBy("tree")))
+        tree = Window.partitionBy("tree")
+        weight = self.settings.tree_weight(F.col("vote"), F.sum("gain").over(tree))
+        shares = gains.withColumns({"share": _share_of("gain", tree), "weight": weight})
         per_feature = shares.groupBy(F.lit(list(self.features))[F.col("feature")].alias("feature")).agg(
-            F.sum(F.col("share") * F.col("vote")).alias("importance"),
+            F.sum(F.col("share") * F.col("weight")).alias("importance"),
             F.stddev_pop("share").alias("importance_std"),
             F.sort_array(F.collect_list(F.struct("tree", "share")))["share"].alias("tree_importances"),
         )
@@ -73,27 +89,17 @@ class TreeModel:
         )
 
     def write(self, table: Table, commit: Commit) -> None:
-        """Write the nodes as the table's rows, and the bin edges in its notes."""
+        """Write the nodes as the table's rows, and the bin edges and the number of train taxis in its notes."""
         commit.notes["edges"] = self.ensembles.binning.edges.get(_ONLY_DATASET)
-        table.write(commit, self._all_nodes())
+        commit.notes["taxis"] = self.ensembles.sizes.get(_ONLY_DATASET)
+        table.write(commit, self.ensembles.nodes)
 
     @classmethod
     def read(cls, table: Table, settings: TreeRegressor, features: Sequence[str]) -> "TreeModel":
-        """Load the model that was saved last. Only the crown is collected."""
-        notes, nodes = table.latest().notes, table.read()
-        edges = {} if notes["edges"] is None else {_ONLY_DATASET: notes["edges"]}
-        fits = type(settings).plan([settings], dict.fromkeys(edges, 0), len(features))
-        for fit in fits:
-            fit.crown = node_array(nodes.where("in_crown").toArrow())
-        below_crown = nodes.where(~F.col("in_crown")).drop("in_crown")
-        return cls(settings, features, Ensembles(Binning(edges), fits, below_crown))
-
-    def _all_nodes(self) -> DataFrame:
-        nodes = self.ensembles.nodes.withColumn("in_crown", F.lit(False))
-        for fit in self.ensembles.fits:
-            crown = nodes.sparkSession.createDataFrame(node_rows(0, fit.crown))
-            nodes = nodes.unionByName(crown.withColumn("in_crown", F.lit(True)))
-        return nodes
+        """Load the model that was saved last. Its nodes stay in the table."""
+        notes = table.latest().notes
+        sizes, edges = ({_ONLY_DATASET: notes[name]} if notes["taxis"] else {} for name in ("taxis", "edges"))
+        return cls(settings, features, Ensembles([settings], sizes, Binning(edges), table.read()))
 
 
 def _examples(taxis: DataFrame, features: Sequence[str]) -> DataFrame:

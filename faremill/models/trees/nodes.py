@@ -4,20 +4,18 @@ Many trees share one array of ``NODE`` records. Histograms add up across any div
 what lets Spark spread the counting over a cluster.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 
-BINS = 32
+MAX_BINS = 256
 MAX_DEPTH = 30
 NO_SPLIT = -1
 
 NODE = np.dtype(
     [
         ("id", np.int32),  # Position in the array.
-        ("shard", np.int32),  # The task that grows and applies this part of the model.
         ("chain", np.int32),  # Tells apart boosted models that are grown side by side.
         ("tree", np.int32),
         ("path", np.int64),  # 1 for a root; the children of p are 2p and 2p + 1.
@@ -44,37 +42,49 @@ SPLIT = np.dtype(
 
 _CELLS_IN_CACHE = 2**15
 _ROUNDING = 1e-12
-# Entry [bin, split] is 1 if the bin lies on the left of the split.
-_GOES_LEFT = np.triu(np.ones((BINS, BINS)))
 
 
 @dataclass(frozen=True)
 class Limits:
-    """How far trees may grow, and how many of the ``features`` are ``drawn`` for each split."""
+    """How far trees may grow, and how many of the ``features`` are ``drawn`` for each split.
+
+    ``min_leaf`` has an entry per chain.
+    """
 
     features: int
+    bins: int
     drawn: int
     max_depth: int
-    min_leaf: int = 1
+    min_leaf: tuple[int, ...] = (1,)
     min_split: int = 2
     seed: int = 0
 
     def __post_init__(self):
         if not 0 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must lie between 0 and {MAX_DEPTH}, not {self.max_depth}")
-        if self.min_leaf < 1 or self.drawn < 1:
+        if not 2 <= self.bins <= MAX_BINS:
+            raise ValueError(f"bins must lie between 2 and {MAX_BINS}, not {self.bins}")
+        if min(self.min_leaf) < 1 or self.drawn < 1:
             raise ValueError("a split needs at least one feature, and at least one taxi on each side")
 
+    def min_leaves(self, nodes: np.ndarray) -> np.ndarray:
+        """Return the fewest taxis that a split of each node may leave on a side."""
+        return np.take(self.min_leaf, nodes["chain"])
+
     def allow_split(self, nodes: np.ndarray) -> np.ndarray:
         """Return which nodes are shallow and large enough to be split."""
-        return (nodes["path"] < 2**self.max_depth) & (nodes["taxis"] >= max(self.min_split, 2 * self.min_leaf))
+        large = nodes["taxis"] >= np.maximum(self.min_split, 2 * self.min_leaves(nodes))
+        return large & (nodes["path"] < 2**self.max_depth)
 
     def draw_features(self, nodes: np.ndarray) -> np.ndarray:
-        """Return each node's features. They follow from its place in its tree, not from where it is grown."""
-        if self.drawn == self.features:
-            return np.broadcast_to(np.arange(self.features), (len(nodes), self.features))
-        orders = _shuffled_orders(self.features)
-        return orders[(uniform(self.seed, nodes["tree"], nodes["path"]) * len(orders)).astype(int), : self.drawn]
+        """Return each node's features. They follow from the seed and its place in its tree, wherever it is grown."""
+        order, own = np.tile(np.arange(self.features, dtype=np.int16), (len(nodes), 1)), np.arange(len(nodes))
+        if self.drawn < self.features:
+            slots = np.arange(self.drawn)[:, None]
+            chances = uniform(self.seed, nodes["tree"], nodes["path"], slots)
+            for slot, other in enumerate(slots + (chances * (self.features - slots)).astype(int)):
+                order[own, slot], order[own, other] = order[own, other], order[own, slot]
+        return order[:, : self.drawn].copy()
 
 
 @dataclass(frozen=True)
@@ -89,15 +99,46 @@ class Samples:
     def reaching(self, nodes: np.ndarray, wanted: np.ndarray, bins: np.ndarray) -> "Samples":
         """Move the samples down to their leaves, and keep those that arrive in a wanted one."""
         leaf = descend(nodes, bins, self.row, self.node)
-        keep = np.flatnonzero(np.isin(leaf, wanted, kind="table"))
+        return Samples(self.row, leaf, self.target, self.weight).where(np.isin(leaf, wanted, kind="table"))
+
+    def where(self, condition: np.ndarray) -> "Samples":
+        """Return the samples that meet a condition."""
+        keep = np.flatnonzero(condition)
         weight = None if self.weight is None else self.weight[keep]
-        return Samples(self.row[keep], leaf[keep], self.target[keep], weight)
+        return Samples(self.row[keep], self.node[keep], self.target[keep], weight)
+
+
+class Growth:
+    """Trees that gain a level at a time. A new node is open if it may be split and holds over ``larger_than``."""
+
+    def __init__(self, roots: np.ndarray, limits: Limits, larger_than: int = 0):
+        self.nodes, self.open_ids = roots.copy(), roots["id"].copy()
+        self.limits, self.larger_than = limits, larger_than
+
+    def split(self, splits: np.ndarray) -> None:
+        """Apply the best splits of the open nodes."""
+        nodes, open_ids = self.nodes, self.open_ids
+        if not len(open_ids):
+            return
+        nodes["taxis"][open_ids], nodes["value"][open_ids] = splits["taxis"][:, 2], splits["value"][:, 2]
+        taken = (splits["gain"] > 0) & self.limits.allow_split(nodes[open_ids])
+        parents, splits = open_ids[taken], splits[taken]
+
+        children = np.repeat(nodes[parents], 2)
+        children["id"] = len(nodes) + np.arange(len(children))
+        children["path"] = 2 * children["path"] + np.arange(len(children)) % 2
+        children["taxis"], children["value"] = splits["taxis"][:, :2].ravel(), splits["value"][:, :2].ravel()
+        nodes["left"][parents] = children["id"][::2]
+        for name in ("feature", "bin", "gain"):
+            nodes[name][parents] = splits[name]
+        self.nodes = np.concatenate([nodes, children], dtype=NODE)
+        self.open_ids = children["id"][self.limits.allow_split(children) & (children["taxis"] > self.larger_than)]
 
 
 def uniform(seed: int, *keys: np.ndarray) -> np.ndarray:
     """Hash integer keys to numbers in [0, 1) by multiplying and folding, with the SplitMix64 constants."""
-    state = np.uint64(seed)
-    for key in keys:
+    state = np.uint64(0)
+    for key in (np.array([seed]), *keys):
         state = (state ^ key.astype(np.uint64)) + np.uint64(0x9E3779B97F4A7C15)
         state = (state ^ state >> 30) * np.uint64(0xBF58476D1CE4E5B9)
         state = (state ^ state >> 27) * np.uint64(0x94D049BB133111EB)
@@ -140,84 +181,64 @@ def tree_predictions(nodes: np.ndarray, roots: np.ndarray, bins: np.ndarray) ->
 
 
 def histograms(
-    nodes: np.ndarray, open_ids: np.ndarray, limits: Limits, samples: Samples, bins: np.ndarray
+    open_ids: np.ndarray, drawn: np.ndarray, limits: Limits, samples: Samples, bins: np.ndarray
 ) -> np.ndarray:
     """Sum the samples at the open nodes by node, drawn feature and bin.
 
-    The layers are the weighted targets, the counts and, if there are any, the weights.
+    The layers are the counts, the weighted targets and, if there are any, the weights.
     """
-    layers = [samples.target, np.ones(len(samples.row))]
+    layers = [np.ones(len(samples.row)), samples.target]
     if samples.weight is not None:
-        layers = [samples.target * samples.weight, layers[1], samples.weight]
-    drawn = limits.draw_features(nodes[open_ids])
+        layers = [layers[0], samples.target * samples.weight, samples.weight]
     places = np.searchsorted(open_ids, samples.node)
-    sums = np.zeros((len(layers), drawn.size * BINS))
+    sums = np.zeros((len(layers), drawn.size * limits.bins))
     step = max(1, _CELLS_IN_CACHE // limits.drawn)
     for first in range(0, len(places), step):
         row, place = samples.row[first : first + step], places[first : first + step]
         own = bins[row] if limits.drawn == limits.features else bins.take(drawn[place] + row[:, None] * limits.features)
-        cells = own + np.arange(limits.drawn) * BINS
-        cells += place[:, None] * (limits.drawn * BINS)
+        cells = own + np.arange(limits.drawn) * limits.bins
+        cells += place[:, None] * (limits.drawn * limits.bins)
         for layer, values in zip(sums, layers):
             np.add.at(layer, cells.ravel(), values[first : first + step].repeat(limits.drawn))
-    return sums.reshape(len(layers), *drawn.shape, BINS)
+    return sums.reshape(len(layers), *drawn.shape, limits.bins)
 
 
-def best_splits(sums: np.ndarray, open_nodes: np.ndarray, limits: Limits) -> np.ndarray:
+def best_splits(sums: np.ndarray, drawn: np.ndarray, min_leaves: np.ndarray) -> np.ndarray:
     """Return for each open node the split that removes the most squared error; its gain is 0 if none does."""
     step = max(1, _CELLS_IN_CACHE // sums[:, 0].size)
-    parts = (sums[:, first : first + step] for first in range(0, len(open_nodes), step))
-    gains = np.concatenate([_gains(part, limits.min_leaf) for part in parts]).reshape(len(open_nodes), -1)
+    parts = (slice(first, first + step) for first in range(0, len(drawn), step))
+    gains = np.concatenate([_gains(sums[:, part], min_leaves[part]) for part in parts]).reshape(len(drawn), -1)
     # The first of equally good splits wins, in whatever order their sums were taken.
     best = (gains >= gains.max(axis=1, keepdims=True) * (1 - _ROUNDING)).argmax(axis=1)
 
-    splits, place = np.zeros(len(open_nodes), SPLIT), np.arange(len(open_nodes))
-    slot, splits["bin"] = np.divmod(best, BINS)
-    splits["feature"] = limits.draw_features(open_nodes)[place, slot]
-    chosen, goes_left = sums[:, place, slot], _GOES_LEFT.T[splits["bin"]]
+    splits, place = np.zeros(len(drawn), SPLIT), np.arange(len(drawn))
+    slot, splits["bin"] = np.divmod(best, sums.shape[-1])
+    splits["feature"] = drawn[place, slot]
+    chosen, goes_left = sums[:, place, slot], _sides(sums.shape[-1])[0].T[splits["bin"]]
     sides = np.stack([np.vecdot(chosen, goes_left), np.vecdot(chosen, 1 - goes_left), chosen.sum(axis=-1)], -1)
-    splits["taxis"], splits["value"] = sides[1], sides[0] / np.where(sides[-1] > 0, sides[-1], 1.0)
+    splits["taxis"], splits["value"] = sides[0], sides[1] / np.where(_weights(sides) > 0, _weights(sides), 1.0)
     sides_differ = ~np.isclose(splits["value"][:, 0], splits["value"][:, 1], _ROUNDING, 0)
     splits["gain"] = gains[place, best] * sides_differ
     return splits
 
 
-def grow(
-    nodes: np.ndarray,
-    open_ids: np.ndarray,
-    limits: Limits,
-    find_splits: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    larger_than: int = 0,
-) -> np.ndarray:
-    """Split the open nodes, then their children and so on, while they hold more than ``larger_than`` taxis."""
-    nodes = nodes.copy()
-    while len(open_ids):
-        splits = find_splits(nodes, open_ids)
-        nodes["taxis"][open_ids], nodes["value"][open_ids] = splits["taxis"][:, 2], splits["value"][:, 2]
-        taken = (splits["gain"] > 0) & limits.allow_split(nodes[open_ids])
-        parents, splits = open_ids[taken], splits[taken]
-
-        children = np.repeat(nodes[parents], 2)
-        children["id"] = len(nodes) + np.arange(len(children))
-        children["path"] = 2 * children["path"] + np.arange(len(children)) % 2
-        children["taxis"], children["value"] = splits["taxis"][:, :2].ravel(), splits["value"][:, :2].ravel()
-        nodes["left"][parents] = children["id"][::2]
-        for name in ("feature", "bin", "gain"):
-            nodes[name][parents] = splits[name]
-        nodes = np.concatenate([nodes, children], dtype=NODE)
-        open_ids = children["id"][limits.allow_split(children) & (children["taxis"] > larger_than)]
-    return nodes
-
-
-def _gains(sums: np.ndarray, min_leaf: int) -> np.ndarray:
+def _gains(sums: np.ndarray, min_leaves: np.ndarray) -> np.ndarray:
     """Return the squared error that splitting after each bin removes; 0 where a side would be too small."""
-    left, right = ((sums.reshape(-1, BINS) @ side).reshape(sums.shape) for side in (_GOES_LEFT, 1 - _GOES_LEFT))
-    scale = left[-1] * right[-1] * (left[-1] + right[-1])
-    allowed = (np.minimum(left[1], right[1]) >= min_leaf) & (scale > 0)
-    contrast = np.square(left[0] * right[-1] - right[0] * left[-1])
+    bins = sums.shape[-1]
+    left, right = ((sums.reshape(-1, bins) @ side).reshape(sums.shape) for side in _sides(bins))
+    left_weight, right_weight = _weights(left), _weights(right)
+    scale = left_weight * right_weight * (left_weight + right_weight)
+    allowed = (np.minimum(left[0], right[0]) >= min_leaves[:, None, None]) & (scale > 0)
+    contrast = np.square(left[1] * right_weight - right[1] * left_weight)
     return np.divide(contrast, scale, out=np.zeros_like(scale), where=allowed)
 
 
+def _weights(layers: np.ndarray) -> np.ndarray:
+    return layers[2] if len(layers) > 2 else layers[0]
+
+
 @cache
-def _shuffled_orders(features: int) -> np.ndarray:
-    return np.random.default_rng(0).permuted(np.tile(np.arange(features), (4096, 1)), axis=1)
+def _sides(bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Entry [bin, split] is 1 in the first if the bin lies on the left of the split, and else in the second."""
+    left = np.triu(np.ones((bins, bins)))
+    return left, 1 - left

@@ -1,26 +1,17 @@
-"""The taxis that trees are grown on: either a DataFrame of any size, or the few that one task holds.
+"""Blocks of binned taxis, and what a pass can ask of them.
 
-Both offer the same four operations, so forests and boosting are written once and give the same trees
-wherever they run.
+Every block answers a question in parts. Parts of different blocks merge in any order, and their size does not
+depend on the number of taxis.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from itertools import batched
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from faremill.models.trees.nodes import BINS, SPLIT, Limits, Samples, best_splits, grow, histograms
-from faremill.schema import TAXI
-from faremill.session import materialize
+from faremill.models.trees.nodes import Growth, Samples, best_splits, histograms
 
-# Histogram cells that one pass over the taxis fills, and that one reducer adds up.
-CELLS_PER_PASS = 2**22
-CELLS_PER_REDUCER = 2**15
-UPDATES_PER_CHECKPOINT = 10
+CELLS_PER_PART = 2**17
 
 
 @dataclass(frozen=True)
@@ -29,142 +20,103 @@ class Block:
 
     ids: np.ndarray
     bins: np.ndarray
-    labels: np.ndarray | None = None
+    labels: np.ndarray
     state: np.ndarray | float = 0.0
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch | pa.Table) -> "Block":
-        """Unpack binned rows, of which there must be at least one."""
-        bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(len(rows), -1)
-        block = cls(rows[TAXI].to_numpy(), bins)
-        if "label" in rows.column_names:
-            block = replace(block, labels=rows["label"].to_numpy())
-        if "state" in rows.column_names:
-            block = replace(block, state=rows["state"].flatten().to_numpy().reshape(len(rows), -1).T)
-        return block
+    def joined(cls, blocks: Sequence["Block"]) -> "Block":
+        """Return the taxis of several blocks in the order of their ids."""
+        whole = cls(*map(np.concatenate, zip(*((block.ids, block.bins, block.labels) for block in blocks))))
+        return whole.take(np.argsort(whole.ids))
+
+    def take(self, rows: np.ndarray) -> "Block":
+        """Return some of the taxis, without state."""
+        return Block(self.ids[rows], self.bins[rows], self.labels[rows])
 
     def __len__(self) -> int:
         return len(self.ids)
 
 
-# Puts a block's taxis at the roots of the trees, with their targets and weights.
-Sampler = Callable[[Block], Samples]
-# Gives one or more lines of numbers, with an entry per taxi of the block.
-PerTaxi = Callable[[Block], np.ndarray]
-
-
-class TaxisInTask:
-    """Taxis that are few enough for the memory of the current task."""
-
-    def __init__(self, block: Block):
-        self._block = block
-
-    def grow(self, nodes: np.ndarray, open_ids: np.ndarray, limits: Limits, sampler: Sampler) -> np.ndarray:
-        """Grow the trees from their open nodes to the end."""
-        bins, samples = self._block.bins, sampler(self._block)
-
-        def find_splits(nodes: np.ndarray, open_ids: np.ndarray) -> np.ndarray:
-            nonlocal samples
-            samples = samples.reaching(nodes, open_ids, bins)
-            return best_splits(histograms(nodes, open_ids, limits, samples, bins), nodes[open_ids], limits)
-
-        return grow(nodes, open_ids, limits, find_splits)
-
-    def sum(self, values: PerTaxi) -> np.ndarray:
-        """Return the sum of each line over all taxis."""
-        return values(self._block).sum(axis=1)
+@dataclass(frozen=True)
+class Histograms:
+    """One block's histograms of some nodes. Beside the ``counts``, only the filled cells have ``sums``."""
 
-    def max(self, values: PerTaxi) -> np.ndarray:
-        """Return the greatest entry of each line over all taxis."""
-        return values(self._block).max(axis=1)
+    drawn: np.ndarray
+    min_leaves: np.ndarray
+    counts: np.ndarray
+    sums: np.ndarray
 
-    def update(self, state: PerTaxi) -> None:
-        """Replace the taxis' state."""
-        self._block = replace(self._block, state=state(self._block))
+    def added_to(self, total: np.ndarray | None) -> np.ndarray:
+        """Return the layers of the blocks so far with this one's."""
+        if total is None:
+            total = np.zeros((1 + len(self.sums), self.counts.size))
+        total[0] += self.counts
+        filled = np.flatnonzero(self.counts > 0)
+        for layer, values in zip(total[1:], self.sums):
+            layer[filled] += values
+        return total
 
+    def conclude(self, total: np.ndarray) -> np.ndarray:
+        """Return the nodes' best splits."""
+        return best_splits(total.reshape(len(total), *self.drawn.shape, -1), self.drawn, self.min_leaves)
 
-class TaxisOnCluster:
-    """Taxis in a DataFrame. Only sums leave their partitions, and only the chosen splits are collected."""
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows.select(TAXI, "bins", "label")
-        self._updates: tuple[PerTaxi, ...] = ()
+@dataclass(frozen=True)
+class BestSplits:
+    """Asks for the best split of each open node. ``sampler`` puts a block's taxis at the roots."""
+
+    growth: Growth
+    sampler: Callable[[Block], Samples]
+
+    def cells(self) -> int:
+        """Return the size of one block's answer."""
+        return len(self.growth.open_ids) * self.growth.limits.drawn * self.growth.limits.bins
+
+    def ask(self, block: Block) -> Iterator[Histograms]:
+        """Yield the block's histograms, a few nodes at a time."""
+        nodes, open_ids, limits = self.growth.nodes, self.growth.open_ids, self.growth.limits
+        samples = self.sampler(block).reaching(nodes, open_ids, block.bins)
+        width = max(1, CELLS_PER_PART // (limits.drawn * limits.bins))
+        all_drawn = limits.draw_features(nodes[open_ids])
+        for first in range(0, len(open_ids), width):
+            ids, drawn = open_ids[first : first + width], all_drawn[first : first + width]
+            own = samples.where((ids[0] <= samples.node) & (samples.node <= ids[-1]))
+            layers = histograms(ids, drawn, limits, own, block.bins).reshape(-1, drawn.size * limits.bins)
+            counts = layers[0].astype(np.min_scalar_type(len(block)))
+            yield Histograms(drawn, limits.min_leaves(nodes[ids]), counts, layers[1:].compress(counts > 0, axis=1))
 
-    def grow(
-        self, nodes: np.ndarray, open_ids: np.ndarray, limits: Limits, sampler: Sampler, larger_than: int = 0
-    ) -> np.ndarray:
-        """Grow all trees together, a level per job, until no open node holds more than ``larger_than``."""
-        nodes_per_pass = max(1, CELLS_PER_PASS // (limits.drawn * BINS))
 
-        def find_splits(nodes: np.ndarray, open_ids: np.ndarray) -> np.ndarray:
-            passes = map(np.array, batched(open_ids, nodes_per_pass))
-            return np.concatenate([self._find_splits(nodes, ids, limits, sampler) for ids in passes])
+@dataclass(frozen=True)
+class Subtotals:
+    """One block's answer to ``Totals``."""
 
-        return grow(nodes, open_ids, limits, find_splits, larger_than)
+    values: np.ndarray
+    merge: np.ufunc
 
-    def sum(self, values: PerTaxi) -> np.ndarray:
-        """Return the sum of each line over all taxis."""
-        return self._reduce(values, np.sum, F.sum)
+    def added_to(self, total: np.ndarray | None) -> np.ndarray:
+        """Return the values of the blocks so far with this one's."""
+        return self.values if total is None else self.merge(total, self.values)
 
-    def max(self, values: PerTaxi) -> np.ndarray:
-        """Return the greatest entry of each line over all taxis."""
-        return self._reduce(values, np.max, F.max)
+    def conclude(self, total: np.ndarray) -> np.ndarray:
+        """Return the merged values."""
+        return total
 
-    def update(self, state: PerTaxi) -> None:
-        """Replace the taxis' state. Recent updates are replayed in each pass, older ones are checkpointed."""
-        self._updates += (state,)
-        if len(self._updates) < UPDATES_PER_CHECKPOINT:
-            return
 
-        def pack(blocks: Iterator[Block]) -> Iterator[dict]:
-            for block in blocks:
-                bins = list(map(bytes, block.bins))
-                yield {TAXI: block.ids, "bins": bins, "label": block.labels, "state": list(block.state.T)}
+@dataclass(frozen=True)
+class Totals:
+    """Asks for ``size`` numbers that ``values`` takes from each block, merged by their sum or another function."""
 
-        self._rows = materialize(self._scan(pack, f"{TAXI} long, bins binary, label double, state array<double>"))
-        self._updates = ()
+    values: Callable[[Block], np.ndarray]
+    size: int
+    merge: np.ufunc = np.add
 
-    def _find_splits(self, nodes: np.ndarray, open_ids: np.ndarray, limits: Limits, sampler: Sampler) -> np.ndarray:
-        width = max(1, CELLS_PER_REDUCER // (limits.drawn * BINS))
-        open_nodes = nodes[open_ids]
+    def cells(self) -> int:
+        """Return the size of one block's answer."""
+        return self.size
 
-        def count(blocks: Iterator[Block]) -> Iterator[dict]:
-            sums = None
-            for block in blocks:
-                samples = sampler(block).reaching(nodes, open_ids, block.bins)
-                more = histograms(nodes, open_ids, limits, samples, block.bins)
-                sums = more if sums is None else sums + more
-            for first in range(0, 0 if sums is None else len(open_ids), width):
-                yield {"first": [first], "sums": [sums[:, first : first + width].tobytes()]}
+    def ask(self, block: Block) -> Iterator[Subtotals]:
+        """Yield the block's values."""
+        yield Subtotals(self.values(block), self.merge)
 
-        def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first = key[0].as_py()
-            own = open_nodes[first : first + width]
-            sums = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
-            splits = best_splits(sums.reshape(-1, len(own), limits.drawn, BINS), own, limits)
-            yield pa.record_batch({"first": [first], "splits": [splits.tobytes()]})
 
-        partial_sums = self._scan(count, "first long, sums binary")
-        chosen = partial_sums.groupBy("first").applyInArrow(choose, "first long, splits binary")
-        return np.frombuffer(b"".join(splits for _, splits in sorted(chosen.collect())), SPLIT)
-
-    def _reduce(self, values: PerTaxi, in_block: Callable, across: Callable[[str], Column]) -> np.ndarray:
-        def reduce_blocks(blocks: Iterator[Block]) -> Iterator[dict]:
-            for block in blocks:
-                reduced = in_block(values(block), axis=1)
-                yield {"line": np.arange(len(reduced)), "value": reduced}
-
-        lines = self._scan(reduce_blocks, "line long, value double").groupBy("line").agg(across("value"))
-        return np.array([value for _, value in sorted(lines.collect())])
-
-    def _scan(self, work: Callable[[Iterator[Block]], Iterator[dict]], schema: str) -> DataFrame:
-        """Run ``work`` on each partition's blocks, with their state up to date."""
-        updates = self._updates
-
-        def current(batch: pa.RecordBatch) -> Block:
-            block = Block.of(batch)
-            for state in updates:
-                block = replace(block, state=state(block))
-            return block
-
-        return self._rows.mapInArrow(lambda batches: map(pa.record_batch, work(map(current, batches))), schema)
+type Question = BestSplits | Totals

@@ -67,13 +67,19 @@ class GridSearch:
         return SearchResult(scores.withColumns(columns).drop(CANDIDATE), best)
 
     def cross_validate(self, taxis: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-        """Return each candidate's settings, fold scores and rank. All fits share the same few jobs."""
+        """Return each candidate's settings, fold scores and rank. All folds and candidates share each pass."""
         examples = taxis.select(TAXI, feature_array(features).alias("features"), F.col(label).alias("label"))
         folded = assign_folds(materialize(examples), self.folds)
         other_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(self.folds - 1)), F.col(FOLD)))
-        fitted = Ensembles.grow(folded.withColumn(DATASET, other_folds), self.candidates())
-        held_out = fitted.predict(folded.withColumnRenamed(FOLD, DATASET)).join(folded.drop("features"), TAXI)
 
+        def predict_held_out(bins: int) -> DataFrame:
+            alike = {number: candidate for number, candidate in enumerate(self.candidates()) if candidate.bins == bins}
+            fitted = Ensembles.grow(folded.withColumn(DATASET, other_folds), list(alike.values()))
+            predictions = fitted.predict(folded.withColumnRenamed(FOLD, DATASET))
+            return predictions.withColumn(CANDIDATE, F.lit(list(alike))[F.col(CANDIDATE)])
+
+        per_binning = map(predict_held_out, {candidate.bins for candidate in self.candidates()})
+        held_out = reduce(DataFrame.union, per_binning).join(folded.drop("features"), TAXI)
         score = _significant(-self.metric(F.col(PREDICTION), F.col("label")))
         per_candidate = (
             held_out.groupBy(CANDIDATE, FOLD)
@@ -121,7 +127,7 @@ RANDOM_FOREST_SEARCH = GridSearch(
     metric=mae,
 )
 GRADIENT_BOOSTING_SEARCH = GridSearch(
-    GradientBoosting(),
+    GradientBoosting(overlap=True),
     {
         "n_trees": (100, 500),
         "learning_rate": (0.1, 0.05, 0.02, 0.01),

@@ -1,9 +1,11 @@
-"""Tree models, checked against exhaustive search, against MLlib, and across both ways of running them."""
+"""Tree models, checked against exhaustive search, against MLlib, and however finely the work is divided."""
 
+from contextlib import suppress
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
@@ -15,14 +17,14 @@ from faremill.models.trees import (
     DecisionTree,
     GradientBoosting,
     RandomForest,
-    boosting,
     ensembles,
     forest,
-    taxis,
+    passes,
 )
-from faremill.models.trees.binning import Binning
+from faremill.models.trees.binning import BINS, Binning
 from faremill.models.trees.ensembles import Ensembles
-from faremill.models.trees.nodes import BINS
+from faremill.models.trees.nodes import new_roots
+from faremill.models.trees.taxis import Block
 from tests.builders import rows, taxi_frame, values
 
 # Features with few distinct values lose nothing by binning, so exhaustive search must find the same trees.
@@ -50,15 +52,15 @@ def predict(spark):
 
 @pytest.fixture
 def tiny_tasks(monkeypatch):
-    """Returns a switch after which no task may hold more than a fraction of the taxis."""
+    """Returns a switch after which every bound on a task, a collect or a broadcast is reached."""
 
     def shrink():
-        monkeypatch.setattr(forest, "BRANCH_TAXIS", 70)
-        monkeypatch.setattr(boosting, "TAXIS_IN_TASK", 70)
+        monkeypatch.setattr(forest, "SHARD_TAXIS", 70)
         monkeypatch.setattr(ensembles, "TAXIS_PER_SCORING_TASK", 70)
-        monkeypatch.setattr(taxis, "CELLS_PER_PASS", 1000)
-        monkeypatch.setattr(taxis, "CELLS_PER_REDUCER", 200)
-        monkeypatch.setattr(taxis, "UPDATES_PER_CHECKPOINT", 2)
+        monkeypatch.setattr(ensembles, "MAX_NODES_AT_ONCE", 1500)
+        monkeypatch.setattr(passes, "TAXIS_PER_BLOCK", 70)
+        monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 0)
+        monkeypatch.setattr(passes, "UPDATES_PER_CHECKPOINT", 2)
 
     return shrink
 
@@ -157,14 +159,14 @@ def test_adaboost_keeps_a_first_tree_that_is_perfect_or_hopeless(predict):
 
 
 @pytest.mark.parametrize("regressor", ALL_KINDS, ids=lambda regressor: type(regressor).__name__)
-def test_growing_across_the_cluster_gives_the_same_saved_model(spark, workspace, predict, tiny_tasks, regressor):
-    in_tasks = predict(regressor)
+def test_smaller_tasks_give_the_same_saved_model(spark, workspace, predict, tiny_tasks, regressor):
+    as_usual = predict(regressor)
     tiny_tasks()
     frame, names = taxi_frame(spark, X, Y)
     save_model(regressor.fit(frame.repartition(3), names, "y"), workspace.table("model"))
     loaded = load_model(workspace.table("model"))
     assert (loaded.settings, loaded.features) == (regressor, names)
-    assert values(loaded.transform(frame.select(*frame.columns[::-1])), "prediction") == pytest.approx(in_tasks)
+    assert values(loaded.transform(frame.select(*frame.columns[::-1])), "prediction") == pytest.approx(as_usual)
     importances = dict(rows(loaded.importances(), "feature", "importance"))
     assert sum(importances.values()) == pytest.approx(1)
     assert (max(importances, key=importances.get), importances["x4"]) == ("x0", 0)
@@ -231,3 +233,82 @@ def test_impossible_settings_are_refused():
         AdaBoost(loss="huber")
     with pytest.raises(ValueError, match="max_depth"):
         RandomForest(max_depth=31).limits(features=5)
+    with pytest.raises(ValueError, match="bins"):
+        AdaBoost(bins=257).limits(features=5)
+
+
+def test_a_feature_in_a_narrow_range_is_split_as_finely_as_the_bins_allow(predict):
+    latitudes = np.linspace(41.83, 41.93, 200)[:, None]
+    labels = np.arange(200.0)
+    assert len(np.unique(predict(DecisionTree(9, 1), latitudes, labels))) > 25
+    assert predict(DecisionTree(9, 1, bins=256), latitudes, labels) == pytest.approx(labels)
+
+
+def test_every_node_draws_its_own_features_by_the_seed():
+    roots = new_roots(np.arange(6000))
+    first, second = (RandomForest(seed=seed).limits(168).draw_features(roots) for seed in (0, 1))
+    assert len({frozenset(drawn) for drawn in [*first, *second] if len(set(drawn)) == 10}) == 12_000
+    assert np.bincount(first.ravel()) == pytest.approx([60_000 / 168] * 168, rel=0.2)
+
+
+def test_overlapping_trees_keep_the_mean_and_come_close_to_consecutive_ones(spark, predict):
+    consecutive = np.full(300, Y.mean())
+    for _ in range(30):
+        consecutive += 0.1 * exhaustive_tree(X, Y - consecutive, np.ones(300), 4, min_leaf=20)
+    frame, names = taxi_frame(spark, X, Y)
+    model = GradientBoosting(30, 0.1, 4, 20, 1.0, overlap=True).fit(frame, names, "y")
+    found = np.array(values(model.transform(frame), "prediction"))
+    assert found.mean() == pytest.approx(Y.mean())
+    assert np.mean((found - Y) ** 2) < np.mean((consecutive - Y) ** 2) + 0.01 * Y.var()
+    # Late trees fit mostly noise, and must not count as much as the first.
+    assert dict(rows(model.importances(), "feature", "importance"))["x0"] > 0.8
+
+
+def test_trees_under_shared_crowns_differ_and_keep_the_mean(spark):
+    frame, names = taxi_frame(spark, X, Y)
+    model = RandomForest(n_trees=11, max_features=2, crowns=3).fit(frame, names, "y")
+    assert np.mean(values(model.transform(frame), "prediction")) == pytest.approx(Y.mean())
+    shares = np.stack(values(model.importances(), "tree_importances", "feature"))
+    assert shares.sum(axis=0) == pytest.approx(np.ones(11)) and len(np.unique(shares.round(9), axis=1).T) == 11
+
+
+@pytest.mark.parametrize("regressor", [*ALL_KINDS, RandomForest(40, crowns=4)], ids=lambda kind: type(kind).__name__)
+def test_no_task_grows_trees_from_a_whole_training_set(spark, regressor):
+    """The fits are wrapped so that each task reports the taxis it is handed."""
+    handed = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def reported(block):
+        handed.add([block.ids.tolist()])
+        return block
+
+    class Reporting(type(regressor)):
+        @classmethod
+        def plan(cls, candidates, sizes, features):
+            (fit,) = type(regressor).plan([regressor], sizes, features)
+
+            class ReportingFit(type(fit)):
+                def steps(self, ledger, finished):
+                    ledger.updates.append(lambda block: reported(block).state)
+                    return super().steps(ledger, finished)
+
+                def finish(self, shard, block):
+                    return super().finish(shard, reported(block))
+
+            fit.__class__ = ReportingFit
+            return [fit]
+
+    frame, names = taxi_frame(spark, X, Y)
+    Reporting().fit(frame, names, "y")
+    assert {taxi for ids in handed.value for taxi in ids} == set(range(300))
+    assert max(len(ids) for ids in handed.value) < 0.6 * 300
+
+
+def test_taxis_are_shuffled_once_per_crown_at_most():
+    block = Block(np.arange(300), X.astype(np.uint8), Y)
+    (fit,) = RandomForest.plan([RandomForest(n_trees=300, crowns=5)], {0: 300}, features=5)
+    steps, answers = fit.steps(passes.Ledger(0), []), None
+    with suppress(StopIteration):
+        while True:
+            (part,) = steps.send(answers)[0].ask(block)
+            answers = [part.conclude(part.added_to(None))]
+    assert 0 < sum(len(taxis) for _, taxis in fit.route(block, growing=True)) <= 5 * 300

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from faremill.models.evaluation import mae, rank_correlation, scorecard, with_residual
 from faremill.models.mllib import LeastSquares, MLlibRegressor
 from faremill.models.store import load_model, save_model
-from faremill.models.trees import RandomForest
+from faremill.models.trees import GradientBoosting, RandomForest
+from faremill.models.trees.passes import Passes
 from faremill.models.tuning import GridSearch, cross_validate
 from faremill.operators.splits import assign_folds
 from faremill.plans.comparison import SEARCHES
@@ -85,6 +86,20 @@ def test_a_search_equals_separate_fits_and_shares_ranks_on_ties(spark, sample):
     assert table.test_rank_corr[2] == pytest.approx(tested.prediction.rank().corr(tested.y.rank()))
 
 
+def test_all_folds_and_candidates_share_one_pass_per_tree_level(spark, sample, monkeypatch):
+    frame, names = taxi_frame(spark, *sample)
+    grid = {"learning_rate": (0.1, 0.3), "max_depth": (2, 3), "min_leaf": (3, 9), "feature_fraction": (1.0, 0.5)}
+    search = GridSearch(GradientBoosting(n_trees=4), grid)
+    answer, passes = Passes.answer, []
+    monkeypatch.setattr(Passes, "answer", lambda *given: passes.append(1) or answer(*given))
+    scores = search.cross_validate(frame, names, "y").orderBy("candidate").collect()
+    assert (len(scores), len(passes)) == (16, 1 + 4 * 3)
+
+    folded = assign_folds(frame, 3)
+    alone = search.candidates()[-1].fit(folded.where("fold > 0"), names, "y").transform(folded.where("fold = 0"))
+    assert scores[-1].fold_scores[0] == pytest.approx(-alone.agg(F.avg((alone.prediction - alone.y) ** 2)).first()[0])
+
+
 def test_fewer_taxis_than_folds_give_no_scores(spark, sample):
     frame, names = taxi_frame(spark, sample[0][:2], sample[1][:2])
     assert cross_validate(LeastSquares(), frame, names, "y").isEmpty()
