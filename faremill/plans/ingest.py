@@ -1,18 +1,21 @@
 """Loading a folder of raw exports into the trip store, each file exactly once."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faremill.schema import TAXI
 from faremill.session import literal_table, materialize
 from faremill.sources import exports
 from faremill.sources.dictionary import RAW_ID, assign_codes, read_dictionary, write_dictionary
 from faremill.sources.exports import FILE, is_export
-from faremill.sources.files import File, Folder, staged
+from faremill.sources.files import Folder, staged
+from faremill.sources.lines import read_lines
 from faremill.sources.trip_store import TripStore
 
 log = logging.getLogger(__name__)
@@ -33,7 +36,7 @@ class ExportLoader:
     """
 
     def __init__(self, spark: SparkSession, export_folder: str, dictionary_path: str, store_path: str):
-        self.spark = spark
+        self.spark, self.dictionary_path = spark, dictionary_path
         self.folder = Folder(spark, export_folder)
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no export folder at {self.folder.path}")
@@ -46,14 +49,14 @@ class ExportLoader:
         ``names`` restricts the load to some of the files, and ``max_files`` leaves the rest for later runs.
         """
         self.store.create()
-        new = self._export_names() - self.store.trips.labels()
-        files = _readable(self.folder.files_named(new if names is None else new.intersection(names)))[:max_files]
+        new = self.new_exports()
+        files = self.folder.files_named(new if names is None else new.intersection(names))[:max_files]
         for batch in batched(files, FILES_PER_COMMIT):
-            with staged(self._check(batch)) as checked:
-                self._quarantine(exports.number_lines(checked), batch)
-                self.store.append(exports.accepted_trips(checked), [file.name for file in batch])
-            log.info("loaded %d export files, through %s", len(batch), batch[-1].name)
-        return [file.name for file in files]
+            with self._checked(batch) as checked:
+                self.store.quarantine.add(exports.rejected_lines(exports.number_lines(checked)), batch)
+                self.store.append(exports.accepted_trips(checked), batch)
+            log.info("loaded %d export files, through %s", len(batch), batch[-1])
+        return files
 
     def load_strictly(self) -> DataFrame:
         """Store only the new exports that have no malformed line. Return a report on every new file.
@@ -64,13 +67,12 @@ class ExportLoader:
         self.store.create()
         reports = [literal_table(self.spark, [], _REPORT)]
         done = self.store.trips.labels()
-        new = _readable([file for file in self.folder.files() if file.name not in done])
-        for batch in batched(new, FILES_PER_COMMIT):
-            with staged(self._check(batch)) as checked:
+        for batch in batched((name for name in self.folder.files() if name not in done), FILES_PER_COMMIT):
+            with self._checked(batch) as checked:
                 numbered = exports.number_lines(checked)
                 report = materialize(exports.file_report(numbered))
                 loaded = [name for (name,) in report.where("status = 'loaded'").select(FILE).collect()]
-                self._quarantine(numbered, batch)
+                self.store.quarantine.add(exports.rejected_lines(numbered), filter(is_export, batch))
                 if loaded:
                     self.store.append(exports.accepted_trips(checked.where(F.col(FILE).isin(loaded))), loaded)
             reports += [report, self._report_without_lines(batch).join(report, FILE, "left_anti")]
@@ -81,36 +83,48 @@ class ExportLoader:
 
         Saves the old and new entries at ``new_path``, and returns the new ones with their ``lost_lines``.
         """
-        files = _readable(self.folder.files_named(self._export_names()))
-        none = literal_table(self.spark, [], f"{RAW_ID} string, lost_lines long")
-        found = (exports.unknown_taxis(self._check(batch)) for batch in batched(files, FILES_PER_COMMIT))
-        unknown = reduce(DataFrame.union, found, none).groupBy(RAW_ID).agg(F.sum("lost_lines").alias("lost_lines"))
+        found = [literal_table(self.spark, [], f"{RAW_ID} string, lost_lines long")]
+        for batch in batched(self.folder.files_named(filter(is_export, self.folder.names())), FILES_PER_COMMIT):
+            with read_lines(self.folder, batch) as lines:
+                found.append(materialize(exports.unknown_taxis(exports.check_files(lines, self.codes))))
+        unknown = reduce(DataFrame.union, found).groupBy(RAW_ID).agg(F.sum("lost_lines").alias("lost_lines"))
         added = assign_codes(unknown, self.codes)
         write_dictionary(self.codes.unionByName(added.drop("lost_lines")), new_path)
         return added
 
-    def _export_names(self) -> set[str]:
-        return set(filter(is_export, self.folder.names()))
+    def recover(self) -> str:
+        """Give codes to the taxis of the quarantined trips, and store those trips. Return the dictionary to use next.
 
-    def _check(self, files: Sequence[File]) -> DataFrame:
-        return exports.check_files(self.folder, [file.name for file in files], self.codes)
-
-    def _quarantine(self, numbered: DataFrame, files: Sequence[File]) -> None:
-        """Keep each version of a file's rejects once, even if its trips have to be loaded again."""
-        done = self.store.quarantine.labels()
-        versions = {f"{file.name}@{file.modified}": file.name for file in files}
-        fresh = {version: name for version, name in versions.items() if version not in done}
-        if fresh:
-            rejects = exports.rejected_lines(numbered).where(F.col(FILE).isin(list(fresh.values())))
-            self.store.quarantine.append(rejects, fresh)
-
-    def _report_without_lines(self, files: Sequence[File]) -> DataFrame:
-        rows = [(file.name, "bad_header" if is_export(file.name) else "skipped", 0, 0, None, 0, 0) for file in files]
+        The extended dictionary is kept with the store and saved before the trips. So after a stop, or with nothing
+        left to recover, the same codes are used again.
+        """
+        saved = self.store.dictionaries
+        known = read_dictionary(self.spark, self._latest_dictionary())
+        missing = self.codes.subtract(known)
+        codes = known.union(missing)
+        if codes.groupBy(TAXI).count().where("count > 1").count():
+            raise ValueError(f"the dictionary gives away codes that {self._latest_dictionary()} has used already")
+        added = assign_codes(self.store.quarantine.waiting_ids().join(codes, RAW_ID, "left_anti"), codes)
+        if missing.unionByName(added).count():
+            with saved.transaction(replaces=True) as commit:
+                write_dictionary(codes.unionByName(added), f"{saved.path_of(commit)}/codes")
+        self.codes = read_dictionary(self.spark, self._latest_dictionary())
+        self.store.replay(self.codes)
+        return self._latest_dictionary()
+
+    def new_exports(self) -> set[str]:
+        """Return the names of the exports that have not been loaded yet."""
+        return set(filter(is_export, self.folder.names())) - self.store.trips.labels()
+
+    def _latest_dictionary(self) -> str:
+        saved = self.store.dictionaries
+        return f"{saved.path_of(saved.latest())}/codes" if saved.commits() else self.dictionary_path
+
+    @contextmanager
+    def _checked(self, files: Sequence[str]) -> Iterator[DataFrame]:
+        with read_lines(self.folder, files) as lines, staged(exports.check_files(lines, self.codes)) as checked:
+            yield checked
+
+    def _report_without_lines(self, files: Sequence[str]) -> DataFrame:
+        rows = [(name, "bad_header" if is_export(name) else "skipped", 0, 0, None, 0, 0) for name in files]
         return literal_table(self.spark, rows, _REPORT)
-
-
-def _readable(files: Sequence[File]) -> list[File]:
-    for file in files:
-        if file.hidden and is_export(file.name):
-            log.warning("rename %s to load it: Spark does not read names that begin like this", file.name)
-    return [file for file in files if not file.hidden]

@@ -13,7 +13,7 @@ from faremill.plans.study import clean_year
 from faremill.queries.inputs import FIRST_YEAR, YEARS, new_store, new_workspace, read_table, read_trips
 from faremill.schema import MILES, SECONDS, TAXI
 from faremill.session import concurrently
-from faremill.sources.exports import check_lines, rejected_lines
+from faremill.sources.exports import REJECT_COLUMNS, check_lines, rejected_lines
 from faremill.sources.trip_store import slice_trips
 
 
@@ -51,7 +51,7 @@ def export_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the export lines that cannot be stored, each with its reason."""
     checked = check_lines(read_table(spark, data_dir, "export_lines"), read_table(spark, data_dir, "taxi_codes"))
     quarantine = new_workspace(spark).table("quarantine")
-    quarantine.append(rejected_lines(checked))
+    quarantine.append(rejected_lines(checked).select(*REJECT_COLUMNS))
     return quarantine.read()
 
 

@@ -1,6 +1,6 @@
 """Session settings and the shared folder in which jobs keep intermediate results."""
 
-import tempfile
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -19,11 +19,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a join on a hot key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Late trips always count, so streaming state never expires and must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_CONCURRENT_JOBS = 16
 
@@ -38,15 +33,16 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Where it is unset, a folder in the warehouse is used, unless that lies on the local disk of a cluster.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or ""
+            if not (configured or context.master.startswith("local") or re.match(r"(?!file:)\w+:", warehouse)):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="faremill-"))
+            context.setCheckpointDir(configured or f"{warehouse}/_scratch")
     return configured or context.getCheckpointDir()
 
 

@@ -9,8 +9,6 @@ Checked lines have the sixteen trip columns and a ``reason``, which is null for
 - ``unknown_taxi``: the dictionary has no code for the line's raw ID.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +16,9 @@ from faremill.functions.logic import any_of, first_match
 from faremill.functions.parsing import parse_dollars, parse_number, parse_time, split_fields, unquote
 from faremill.operators.joins import broadcast_if_small
 from faremill.schema import AMOUNTS, DROPOFF, END, MILES, PICKUP, SECONDS, START, TAXI, TRIP_COLUMNS
-from faremill.session import literal_table
+from faremill.session import materialize
 from faremill.sources.dictionary import RAW_ID
-from faremill.sources.files import Folder
+from faremill.sources.lines import FILE, TEXT
 
 # Header texts of the sixteen trip columns, in the order of the trip table.
 HEADERS = (
@@ -41,7 +39,8 @@ HEADERS = (
     "Dropoff Centroid Latitude",
     "Dropoff Centroid Longitude",
 )
-FILE, LINE_NO, TEXT, REASON = "file_name", "line_no", "line_text", "reason"
+LINE_NO, REASON, WAITING = "line_no", "reason", "waiting_trip"
+REJECT_COLUMNS = (FILE, LINE_NO, REASON, TEXT)
 MALFORMED = ("fields", "time", "number")
 
 _SUFFIX = ".csv"
@@ -57,23 +56,16 @@ def is_export(name: str) -> bool:
     return name.endswith(_SUFFIX) and "/" not in name
 
 
-def check_files(folder: Folder, names: Sequence[str], codes: DataFrame) -> DataFrame:
-    """Read and check the named files, splitting large ones over many tasks.
+def check_files(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """Check the result of ``read_lines``. The executors find each export's header, however long it is.
 
     A raw ID with several codes gives a row for each. Lines do not know their numbers yet; once the result is
     saved, ``number_lines`` adds them.
     """
-    spark = folder.spark
-    headers = [(folder.uri_of(name), name, folder.first_line(name) if is_export(name) else None) for name in names]
-    layouts = _layouts(literal_table(spark, headers, f"_uri string, {FILE} string, _header string"))
-    lines = spark.read.text([folder.pattern_of(name) for name in names]).select(
-        F.col("_metadata.file_path").alias("_uri"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_serial"),
-        F.col("value").alias(TEXT),
-    )
-    known_file = F.coalesce(FILE, F.raise_error(F.concat(F.lit("read a file that was not listed: "), "_uri")))
-    return _check(lines.join(layouts, "_uri", "left").withColumn(FILE, known_file).drop("_uri"), codes)
+    first_splits = lines.where(_in_export() & (F.col("_split") == 0))
+    layouts = materialize(_layouts(first_splits.groupBy(FILE).agg(F.min_by(TEXT, "_serial").alias("_header"))))
+    # One short row per file.
+    return _check(lines.join(F.broadcast(layouts), FILE, "left"), codes, "_serial")
 
 
 def number_lines(saved: DataFrame) -> DataFrame:
@@ -89,7 +81,7 @@ def check_lines(lines: DataFrame, codes: DataFrame) -> DataFrame:
     """Check exports that are held in a table of ``file_name``, ``line_no`` and ``line_text``."""
     lines = lines.where(_in_export())
     layouts = _layouts(lines.where(F.col(LINE_NO) == 1).select(FILE, F.col(TEXT).alias("_header")))
-    return _check(lines.join(broadcast_if_small(layouts), FILE, "left"), codes)
+    return _check(lines.join(broadcast_if_small(layouts), FILE, "left"), codes, LINE_NO)
 
 
 def accepted_trips(checked: DataFrame) -> DataFrame:
@@ -98,9 +90,13 @@ def accepted_trips(checked: DataFrame) -> DataFrame:
 
 
 def rejected_lines(numbered: DataFrame) -> DataFrame:
-    """Return the exports' data lines that failed a check, unchanged, each with its reason."""
+    """Return the exports' data lines that failed a check, unchanged, each with its reason.
+
+    A line that lacks only a code also has its ``waiting_trip``, as read by its file's header.
+    """
     failed = _in_export() & (F.col(LINE_NO) > 1) & (F.col(REASON) != "blank")
-    return numbered.where(failed).select(FILE, LINE_NO, REASON, TEXT)
+    waiting = F.when(F.col(REASON) == "unknown_taxi", F.struct(RAW_ID, *TRIP_COLUMNS[1:]))
+    return numbered.where(failed).select(*REJECT_COLUMNS, waiting.alias(WAITING))
 
 
 def unknown_taxis(checked: DataFrame) -> DataFrame:
@@ -150,7 +146,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
     )
 
 
-def _check(lines: DataFrame, codes: DataFrame) -> DataFrame:
+def _check(lines: DataFrame, codes: DataFrame, place: str) -> DataFrame:
     columns = [RAW_ID, *TRIP_COLUMNS[1:]]
     texts = {
         f"_text_{name}": unquote(F.get("_fields", F.col("_positions")[index] - 1))
@@ -179,7 +175,10 @@ def _check(lines: DataFrame, codes: DataFrame) -> DataFrame:
         .withColumn(REASON, reason)
         .drop("_fields", "_width", "_positions", *texts)
         .withColumn(RAW_ID, F.when(F.col(REASON).isNull(), F.col(RAW_ID)))
-        .join(broadcast_if_small(codes.select(RAW_ID, TAXI)), RAW_ID, "left")
+        # Should the dictionary be shuffled, lines without an ID are spread out instead of sharing the null key.
+        .withColumn("_salt", F.when(F.col(RAW_ID).isNull(), F.hash(place)).otherwise(0))
+        .join(broadcast_if_small(codes.select(RAW_ID, TAXI, F.lit(0).alias("_salt"))), [RAW_ID, "_salt"], "left")
+        .drop("_salt")
         .withColumn(REASON, F.coalesce(REASON, F.when(F.col(TAXI).isNull(), "unknown_taxi")))
         .withColumn(TEXT, F.when(F.col(REASON).isNotNull(), F.col(TEXT)))
     )

@@ -1,29 +1,19 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import re
+import threading
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.session import scratch_path
 
-MAX_LINE_BYTES = 2**16
-
-
-@dataclass(frozen=True, order=True)
-class File:
-    """A file found in a folder. ``name`` is relative to that folder; ``modified`` is in milliseconds."""
-
-    name: str
-    modified: int
-
-    @property
-    def hidden(self) -> bool:
-        """Whether Spark's readers pass over the file, taking it for metadata or an unfinished copy."""
-        return self.name.rpartition("/")[2].startswith(("_", ".")) or self.name.endswith("._COPYING_")
+# A local rename replaces its target, so threads take turns at testing for it and renaming.
+_rename_lock = threading.Lock()
 
 
 class Folder:
@@ -60,22 +50,20 @@ class Folder:
         listing = _java(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
-    def files(self) -> list[File]:
-        """Return the files in this folder and its subfolders, by name."""
+    def files(self) -> list[str]:
+        """Return the relative paths of the files in this folder and its subfolders, in order."""
         found, pending = [], [self._to_path(self.path)]
         while pending:
             for status in self._system.listStatus(pending.pop()):
                 if status.isDirectory():
                     pending.append(status.getPath())
                 else:
-                    name = status.getPath().toString().removeprefix(self.path_of(""))
-                    found.append(File(name, status.getModificationTime()))
+                    found.append(status.getPath().toString().removeprefix(self.path_of("")))
         return sorted(found)
 
-    def files_named(self, names: Iterable[str]) -> list[File]:
-        """Return those of the named entries that are files, without listing any others."""
-        statuses = {name: self._system.getFileStatus(self._to_path(self.path_of(name))) for name in sorted(names)}
-        return [File(name, status.getModificationTime()) for name, status in statuses.items() if status.isFile()]
+    def files_named(self, names: Iterable[str]) -> list[str]:
+        """Return those of the named entries that are files, in order, without listing any others."""
+        return sorted(name for name in names if self._system.isFile(self._to_path(self.path_of(name))))
 
     def make_folder(self, name: str) -> None:
         """Create a subfolder, and this folder if need be."""
@@ -86,36 +74,44 @@ class Folder:
         with closing(self._system.open(self._to_path(self.path_of(name)))) as stream:
             return bytes(stream.readAllBytes())
 
-    def first_line(self, name: str) -> str:
-        """Return the first line of a text file of any size, without reading the rest."""
-        line = _java(self.spark, "org.apache.hadoop.io.Text")()
-        with closing(self._system.open(self._to_path(self.path_of(name)))) as stream:
-            reader = _java(self.spark, "org.apache.hadoop.util.LineReader")(stream)
-            reader.readLine(line, MAX_LINE_BYTES, MAX_LINE_BYTES)
-        return line.toString().removeprefix("\N{BYTE ORDER MARK}")
-
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a small file, which readers see either whole or not at all."""
-        draft, final = self._to_path(self.path_of(f"{name}.draft")), self._to_path(self.path_of(name))
+        """Create a small file, which readers see either whole or not at all. Raise ``FileExistsError`` if taken."""
+        draft, final = (self._to_path(self.path_of(name + ending)) for ending in (f".{uuid.uuid4().hex}.draft", ""))
         with closing(self._system.create(draft, False)) as stream:
             stream.write(content)
-        if not self._system.rename(draft, final):
-            raise OSError(f"could not create {self.path_of(name)}")
+        with _rename_lock:
+            renamed = not self._system.exists(final) and self._system.rename(draft, final)
+        if not renamed:
+            self._system.delete(draft, False)
+            raise (FileExistsError if self._system.exists(final) else OSError)(f"could not create {self.path_of(name)}")
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Write ``rows`` to a new scratch table, so that several jobs can read them, and drop it afterwards."""
-    spark = rows.sparkSession
-    own_path = scratch_path(spark, "staged")
-    rows.write.parquet(own_path)
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """Give a new folder within the shared one, and drop it afterwards."""
+    own_path = scratch_path(spark, purpose)
     try:
-        yield spark.read.schema(rows.schema).parquet(own_path)
+        yield Folder(spark, own_path)
     finally:
         to_path, system = _file_system(spark, own_path)
         system.delete(to_path(own_path), True)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Write ``rows`` to a new scratch table, so that several jobs can read them, and drop it afterwards."""
+    with scratch_folder(rows.sparkSession, "staged") as folder:
+        rows.write.parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def open_in_task(path: str) -> tuple[FileSystem, str]:
+    """Return the Arrow file system of a ``Folder.path`` and the path within it. Python tasks cannot use Hadoop's."""
+    if path.startswith("file:"):
+        return LocalFileSystem(), path.removeprefix("file:")
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 def _java(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 

@@ -1,15 +1,16 @@
 """Saved Parquet tables whose writes either count in full or not at all.
 
-Every write goes to a new folder, ``commit=<n>``, and counts once ``_log/<n>.json`` exists. A write can carry
+Every write goes to a new folder, ``commit=<n>``, and counts once an entry in ``_log`` names it. A write can carry
 labels, such as the file or batch it came from, from which a restarted job learns what it has already done.
-Nothing is overwritten or deleted, so a DataFrame stays readable while its table moves on. A table takes one
-writer at a time.
+Nothing is overwritten or deleted, so a DataFrame stays readable while its table moves on. Of two writes that
+overlap in time, the one that ends later fails with ``ConcurrentWriteError`` and does not count.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ WITHDRAWN = "withdrawn"
 MAX_VERSIONS = 100
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first. The job can simply be run again."""
+
+
 @dataclass
 class Commit:
     """The log entry of one write. ``notes`` holds small facts about it, such as a model's settings."""
@@ -95,16 +100,26 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite many small commits as one that keeps all their labels."""
-        self.replace(self.read(), self.labels())
+        self.rewrite(self.read)
+
+    def rewrite(self, rows: Callable[[], DataFrame], labels: Iterable[str] = ()) -> None:
+        """Replace the table by rows derived from it, keeping its labels. No other write can come in between."""
+        with self.transaction(replaces=True) as commit:
+            commit.labels = sorted({*self.labels(), *labels})
+            self.write(commit, rows())
 
     @contextmanager
     def transaction(self, labels: Iterable[str] = (), replaces: bool = False) -> Iterator[Commit]:
         """Reserve a commit, and enter it in the log only if the block ends without an error."""
-        taken = map(int, _folder_values(self.folder, COMMIT))
-        commit = Commit(max(taken, default=0) + 1, replaces, sorted(labels))
+        entries = (int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json"))
+        next_entry = f"{max(entries, default=0) + 1:010d}.json"
+        commit = Commit(self._claim_number(), replaces, sorted(labels))
         self.folder.make_folder(f"{COMMIT}={commit.number}")
         yield commit
-        self._log.write_bytes(f"{commit.number:010d}.json", json.dumps(asdict(commit)).encode())
+        try:
+            self._log.write_bytes(next_entry, json.dumps(asdict(commit)).encode())
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"{self.folder.path} was written to meanwhile") from taken
 
     def write(self, commit: Commit, rows: DataFrame) -> None:
         """Write the rows of an open transaction."""
@@ -121,6 +136,14 @@ class Table:
         """Return the folder that holds a commit's files."""
         return self.folder.path_of(f"{COMMIT}={commit.number}")
 
+    def _claim_number(self) -> int:
+        """Take a folder number by creating its file in ``_claims``, which only one writer can do."""
+        claims = Folder(self.spark, self.folder.path_of("_claims"))
+        for number in count(max(map(int, _folder_values(self.folder, COMMIT)), default=0) + 1):
+            with suppress(FileExistsError):
+                claims.write_bytes(str(number), b"")
+                return number
+
     def _required_commits(self) -> list[Commit]:
         commits = self.commits()
         if not commits:
@@ -164,7 +187,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all versions into one commit, after which reading needs no shuffle."""
-        self.versions.replace(_with_withdrawn(self.read()), self.labels())
+        self.versions.rewrite(lambda: _with_withdrawn(self.read()))
 
 
 class Workspace(Folder):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faremill.schema import START, TRIP_COLUMNS, TRIP_SCHEMA
-from faremill.sources.tables import Workspace
+from faremill.sources.quarantine import REPLAY, Quarantine
+from faremill.sources.tables import COMMIT, ConcurrentWriteError, Workspace
 
 START_MONTH = "start_month"
 
@@ -20,20 +21,42 @@ class TripStore:
         location = Workspace(spark, path)
         self.spark = spark
         self.trips = location.table("trips", partition_by=START_MONTH)
-        self.quarantine = location.table("quarantine")
+        self.quarantine = Quarantine(location.table("quarantine"), self.trips)
+        self.dictionaries = location.table("dictionaries")
 
     def create(self) -> None:
         """Make the store readable, as an empty one, if nothing has been written to it yet."""
         self.trips.create(StructType([*TRIP_SCHEMA]).add(START_MONTH, "integer"))
 
     def append(self, trips: DataFrame, labels: Iterable[str] = ()) -> None:
-        """Add trips as they are, repeats included, creating the store if need be."""
-        self.trips.append(trips.select(*TRIP_COLUMNS, start_month().alias(START_MONTH)), labels)
+        """Add trips as they are, repeats included, creating the store if need be. A label is stored only once."""
+        with self.trips.transaction(labels) as commit:
+            if repeated := self.trips.labels().intersection(commit.labels):
+                raise ConcurrentWriteError(f"{min(repeated)} was stored meanwhile")
+            self.trips.write(commit, _with_month(trips))
+
+    def replay(self, codes: DataFrame) -> bool:
+        """Store, exactly once, the quarantined trips whose taxi is among ``codes``. Return whether there were any."""
+        before = self.trips.commits()
+        if (released := self.quarantine.release(codes)) is None:
+            return False
+        label, trips = released
+        with self.trips.transaction([label]) as commit:
+            if self.trips.commits() != before:
+                raise ConcurrentWriteError("trips were stored during the replay")
+            self.trips.write(commit, _with_month(trips))
+        return True
 
     def read(self) -> DataFrame:
         """Return all trips."""
         return self.scan().drop(START_MONTH)
 
+    def read_with_recovered(self) -> DataFrame:
+        """Return all trips, with ``recovered`` true for those that replays have stored since the last compaction."""
+        appends = (commit for commit in self.trips.commits() if not commit.replaces)
+        replays = [commit.number for commit in appends if any(label.startswith(REPLAY) for label in commit.labels)]
+        return self.trips.read_with_commits().select(*TRIP_COLUMNS, F.col(COMMIT).isin(replays).alias("recovered"))
+
     def scan(self) -> DataFrame:
         """Return all trips with their partition column, which lets ``slice_trips`` skip whole months."""
         return self.trips.read()
@@ -92,3 +115,7 @@ def starts_between(first: date | None, last: date | None, whole_last_day: bool =
 
 def _midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
+def _with_month(trips: DataFrame) -> DataFrame:
+    return trips.select(*TRIP_COLUMNS, start_month().alias(START_MONTH))

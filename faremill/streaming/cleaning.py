@@ -37,9 +37,13 @@ class OutlierScreen:
             table.create(screened.schema)
 
         def sort_out(trips: DataFrame, label: str) -> None:
-            for table, belongs in destinations:
-                if label not in table.labels():
-                    table.append(trips.where(belongs), [label])
+            trips.persist()
+            try:
+                for table, belongs in destinations:
+                    if label not in table.labels():
+                        table.append(trips.where(belongs), [label])
+            finally:
+                trips.unpersist()
 
         return inbox.start(screened, self.kept, sort_out)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from faremill.plans.ingest import ExportLoader
+from faremill.sources.lines import is_hidden
 from faremill.streaming.inbox import Inbox
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -14,12 +15,15 @@ def watch_exports(spark: SparkSession, inbox: Inbox, dictionary_path: str, store
 
     The stream carries the arriving files rather than their lines, because a line means nothing without its
     file's header. The store records the loaded names, so batch and streaming loads can take turns on it.
+    Spark announces no names that begin with ``_`` or ``.``, so those are picked up at each start and arrival.
     """
     loader = ExportLoader(spark, inbox.path, dictionary_path, store_path)
-    loader.store.create()
-    arrivals = inbox.reader(spark).load(loader.folder.pattern_of("") + "*.csv", "binaryFile", _FILE_SCHEMA)
+    loader.load(filter(is_hidden, loader.new_exports()))
+    reader = inbox.reader(spark).options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    arrivals = reader.load(loader.folder.pattern_of(""), "binaryFile", _FILE_SCHEMA)
 
     def load(files: DataFrame, _: str) -> None:
-        loader.load(path.removeprefix(loader.folder.path_of("")) for (path,) in files.collect())
+        announced = (path.removeprefix(loader.folder.path_of("")) for (path,) in files.collect())
+        loader.load([*announced, *filter(is_hidden, loader.new_exports())])
 
     return inbox.start(arrivals.select("path"), loader.store.trips, load)

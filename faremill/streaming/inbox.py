@@ -1,6 +1,8 @@
 """What all streaming jobs share: a watched folder, and sinks that apply each micro-batch once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,16 @@ from pyspark.sql.types import StructType
 
 from faremill.sources.tables import KeyedTable, Table
 
+# Late trips always count, so streaming state never expires and must be able to outgrow the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -36,13 +48,14 @@ class Inbox:
         The stream's progress and state are kept with the ``output`` table, so that the two stay together.
         """
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        return (
+        writer = (
             changes.writeStream.outputMode("update")
             .option("checkpointLocation", output.folder.path_of("_stream"))
             .foreachBatch(lambda rows, number: apply(rows, f"micro-batch/{number}"))
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(changes.sparkSession):
+            return writer.start()
 
     def start_upserts(
         self, changes: DataFrame, table: KeyedTable, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -58,3 +71,17 @@ class Inbox:
                 table.upsert(finish(rows), [label])
 
         return self.start(changes, table.versions, apply)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state store settings that the session leaves open. A stream copies them when it starts."""
+    with _settings_lock:
+        open_settings = [name for name in STATE_STORE if spark.conf.get(name, None) is None]
+        for name in open_settings:
+            spark.conf.set(name, STATE_STORE[name])
+        try:
+            yield
+        finally:
+            for name in open_settings:
+                spark.conf.unset(name)

@@ -32,7 +32,7 @@ def test_each_file_is_read_by_its_own_header(exports, new_loader):
 
     write_lines(exports / "plain+1.csv", "\N{BYTE ORDER MARK}" + HEADER, export_line(), end="\r\n")
     write_lines(exports / "other.csv", reversed_and_quoted(HEADER, "Trip ID"), reversed_and_quoted(export_line(), "x"))
-    for stray in ("old/trips.csv", "TRIPS.CSV", "trips.csv.tmp", "_hidden.csv"):
+    for stray in ("old/trips.csv", "TRIPS.CSV", "trips.csv.tmp"):
         write_lines(exports / stray, HEADER, export_line())
     loader = new_loader()
     assert loader.load() == ["other.csv", "plain+1.csv"]
@@ -42,6 +42,52 @@ def test_each_file_is_read_by_its_own_header(exports, new_loader):
     assert loader.store.quarantine.read().isEmpty()
 
 
+def test_long_headers_and_unusual_names_load_and_broken_strays_are_skipped(exports, new_loader, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"})
+    names = [".c.csv", "_b.csv", "long [1].csv", "trips 08:15.csv"]
+    for name in names:
+        write_lines(exports / name, f"{'x' * 70_000},{HEADER}", f"y,{export_line()}")
+    write_lines(exports / "old.csv.gz", "not", "compressed", "at all")
+    loader = new_loader()
+    assert loader.load(max_files=1) == names[:1]
+    report = [(name, "loaded", 1) for name in names[1:]] + [("old.csv.gz", "skipped", 2)]
+    assert rows(loader.load_strictly(), "file_name", "status", "data_lines") == sorted(report)
+    assert loader.store.read().count() == 4
+
+
+@pytest.mark.parametrize("stopped_at", ["dictionaries", "quarantine", "trips"])
+def test_recovery_equals_a_fresh_load_despite_a_stop(
+    spark, tmp_path, exports, new_loader, stop_before_commit, stopped_at
+):
+    write_lines(exports / "a.csv", HEADER, export_line(), *[export_line("new")] * 2, export_line(""), "cut")
+    write_lines(exports / "b.csv", f"Trip ID,{HEADER}", f"7,{export_line('newer', tips='9')}")
+    new_loader().load()
+    stop_before_commit(stopped_at)
+    with pytest.raises(InterruptedError):
+        new_loader().recover()
+    store = new_loader().store
+    assert store.quarantine.read().count() == 5
+    extended, commits = new_loader().recover(), store.trips.commits()
+    assert (new_loader().recover(), store.trips.commits()) == (extended, commits)
+    fresh = ExportLoader(spark, str(exports), extended, str(tmp_path / "fresh"))
+    fresh.load()
+    assert rows(store.read()) == rows(fresh.store.read())
+    assert rows(store.quarantine.read()) == rows(fresh.store.quarantine.read())
+    assert values(store.read_with_recovered(), "recovered") == [False, True, True, True]
+
+
+def test_lines_of_a_file_that_is_not_stored_are_not_replayed(spark, tmp_path, exports, new_loader, stop_before_commit):
+    write_lines(exports / "a.csv", HEADER, export_line("new"))
+    stop_before_commit("trips", nth=2)
+    with pytest.raises(InterruptedError):
+        new_loader().load()
+    loader = ExportLoader(spark, str(exports), new_loader().recover(), str(tmp_path / "store"))
+    assert loader.store.read().count() == 0
+    loader.load()
+    loader.recover()
+    assert (loader.store.read().count(), loader.store.quarantine.read().count()) == (1, 0)
+
+
 def test_a_missing_export_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="export folder"):
         ExportLoader(spark, str(tmp_path / "mistyped"), str(tmp_path / "codes.json"), str(tmp_path / "store"))

@@ -12,7 +12,7 @@ from faremill.schema import BATCH_DATE, TAXI
 from faremill.streaming.cleaning import OutlierScreen, UnrepeatedTrips
 from faremill.streaming.exports import watch_exports
 from faremill.streaming.features import MonthlyBreaks, MonthlyRevenue, NextMonthForecast
-from faremill.streaming.inbox import Inbox
+from faremill.streaming.inbox import STATE_STORE, Inbox
 from tests.builders import HEADER, export_line, rows, trip, trip_frame, trip_table, values, write_codes, write_lines
 
 DELIVERED = {BATCH_DATE: date(2017, 2, 6)}
@@ -58,6 +58,14 @@ def test_a_batch_that_is_replayed_after_its_write_is_applied_once(workspace, del
     assert rows(restarted.table.versions.read(), "trip_count", "total_sum") == [(1, 1.0), (2, 3.0)]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, workspace, tmp_path):
+    pq.write_to_dataset(trip_table([trip()]), tmp_path / "inbox")
+    query = MonthlyRevenue(workspace).start(Inbox(str(tmp_path / "inbox")))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert not any(spark.conf.get(name, None) for name in STATE_STORE)
+
+
 def test_a_late_trip_splits_a_gap(workspace, deliver):
     job = MonthlyBreaks(workspace)
     deliver(job, trip(1, "2015-01-05 08:00"), trip(1, "2015-01-05 20:00"))
@@ -99,8 +107,9 @@ def test_exports_are_loaded_once_by_stream_and_batch_together(spark, tmp_path):
     write_lines(exports / "by batch.csv", HEADER, export_line(tips="1"))
     loader = ExportLoader(spark, str(exports), codes, store)
     loader.load()
-    for name, tips in (("a+b c.csv", "2"), ("folder.csv/inner.csv", "9"), ("a.csv", "3")):
+    for name, tips in (("a+b c:d.csv", "2"), ("folder.csv/inner.csv", "9"), ("a.csv", "3"), ("_a.csv", "4")):
         write_lines(exports / name, HEADER, export_line(tips=tips), export_line("unknown"))
         watch_exports(spark, Inbox(str(exports)), codes, store).awaitTermination()
-    assert values(loader.store.read(), "tips", "tips") == [1, 2, 3]
-    assert rows(loader.store.quarantine.read(), "file_name", "line_no") == [("a+b c.csv", 3), ("a.csv", 3)]
+    assert values(loader.store.read(), "tips", "tips") == [1, 2, 3, 4]
+    rejected = rows(loader.store.quarantine.read(), "file_name", "line_no")
+    assert rejected == [("_a.csv", 3), ("a+b c:d.csv", 3), ("a.csv", 3)]

@@ -7,7 +7,7 @@ from faremill.schema import TAXI, TRIP_COLUMNS
 from faremill.session import literal_table
 from faremill.sources import tables
 from faremill.sources.files import Folder, staged
-from faremill.sources.tables import KeyedTable, Workspace
+from faremill.sources.tables import ConcurrentWriteError, KeyedTable, Workspace
 from faremill.sources.trip_store import TripStore, slice_trips
 from tests.builders import rows, trip, trip_frame, values
 
@@ -36,6 +36,22 @@ def test_a_half_written_commit_does_not_count(spark, workspace, stop_before_comm
     assert (workspace.table_names(), rows(table.read())) == (["numbers"], [(0,)])
 
 
+def test_of_two_overlapping_writers_the_later_fails(spark, workspace):
+    slow, quick = workspace.table("numbers"), workspace.table("numbers")
+    with pytest.raises(ConcurrentWriteError), slow.transaction() as commit:
+        slow.write(commit, spark.range(5))
+        quick.append(spark.range(1))
+    assert rows(slow.read()) == [(0,)]
+    claims = session.concurrently(spark, [workspace.table("other")._claim_number] * 8)
+    assert sorted(claims) == list(range(1, 9))
+
+
+def test_a_file_that_another_writer_has_stored_is_not_stored_again(spark, workspace):
+    TripStore(spark, workspace.path).append(trip_frame(spark, [trip()]), ["a.csv"])
+    with pytest.raises(ConcurrentWriteError, match="a.csv"):
+        TripStore(spark, workspace.path).append(trip_frame(spark, [trip()]), ["a.csv"])
+
+
 def test_a_keyed_table_shows_the_newest_entry_before_and_after_compaction(spark, workspace):
     table = KeyedTable(workspace.table("entries"), ["key"])
     table.upsert(literal_table(spark, [(None, 1), ("a", 1), ("b", 1)], "key string, n int"), ["one"])
@@ -83,3 +99,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("local[2]", "file:/warehouse"), ("yarn", "hdfs:///warehouse")])
+def test_the_shared_folder_defaults_to_a_warehouse_that_all_executors_reach(master, warehouse):
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    spark = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+    assert session.shared_folder(spark) == f"{warehouse}/_scratch"
