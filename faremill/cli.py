@@ -8,7 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faremill.functions.periods import Every
 from faremill.plans.backtests import compare_backtests
+from faremill.plans.batches import refresh_study
 from faremill.plans.comparison import SEARCHES, compare_models, side_by_side
 from faremill.plans.ingest import ExportLoader
 from faremill.plans.study import Study, StudySettings, clean_year, predict_from_exports
@@ -37,6 +39,11 @@ def load(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return None
 
 
+def recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give codes to unknown taxis, store their quarantined trips, and print the dictionary to use from now on."""
+    print(ExportLoader(spark, options.exports, options.dictionary, options.workspace).recover())
+
+
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep loading CSV exports as they arrive."""
     inbox = Inbox(options.exports, options.interval)
@@ -46,7 +53,7 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean one year of the trip store and save it as a named table."""
     source, output = TripStore(spark, options.workspace), Workspace(spark, options.workspace).table(options.name)
-    if output.folder.path in (source.trips.folder.path, source.quarantine.folder.path):
+    if output.folder.path in (own.folder.path for own in (source.trips, source.quarantine.table, source.dictionaries)):
         raise SystemExit(f"{options.name!r} is a table of the trip store; choose another name")
     clean_year(source.scan(), options.year, output)
 
@@ -56,6 +63,11 @@ def predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return predict_from_exports(spark, options.exports, options.dictionary, options.workspace, _settings(options))
 
 
+def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the stages that new trips or settings have outdated, and show new beside old predictions."""
+    return refresh_study(TripStore(spark, options.workspace), Workspace(spark, options.workspace), _settings(options))
+
+
 def tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Tune one tree model by grid search and save the best."""
     return _study(spark, options).tune(options.model, SEARCHES[options.model]).orderBy("score_rank")
@@ -91,7 +103,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _settings(options: argparse.Namespace) -> StudySettings:
-    return StudySettings(first_year=options.first_year, test_share=options.test_share, seed=options.seed)
+    names = ("first_year", "test_share", "seed", "feature_period", "label_period", "label")
+    return StudySettings(**{name: getattr(options, name) for name in names})
+
+
+def _period(text: str) -> Every:
+    count, _, unit = text.rpartition(" ")
+    return Every(int(count or 1), unit.removesuffix("s"))
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> Study:
@@ -107,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--first-year", type=int, default=StudySettings.first_year)
     study.add_argument("--test-share", type=float, default=StudySettings.test_share)
     study.add_argument("--seed", type=int, default=StudySettings.seed)
+    study.add_argument("--feature-period", type=_period, default="month", help="such as 'quarter' or '2 weeks'")
+    study.add_argument("--label-period", type=_period, default="month")
+    study.add_argument("--label", default=StudySettings.label, help="y_total, or y_<n> for one label period")
     output.add_argument("--output", help="new Parquet folder for the result, which is otherwise shown")
 
     parser = argparse.ArgumentParser(prog="faremill", description=__doc__)
@@ -120,11 +141,13 @@ def _parser() -> argparse.ArgumentParser:
     command(load, workspace, exports, output).add_argument(
         "--strict", action="store_true", help="refuse every file that has a malformed line"
     )
+    command(recover, workspace, exports)
     command(watch, workspace, exports).add_argument("--interval", default="1 minute")
     cleaner = command(clean, workspace)
     cleaner.add_argument("year", type=int)
     cleaner.add_argument("name", help="table to save the cleaned trips as")
     command(predict, workspace, exports, study, output)
+    command(refresh, workspace, study, output)
     command(tune, workspace, study, output).add_argument("model", choices=SEARCHES)
     command(compare, workspace, study, output)
     command(backtest, workspace, study, output)

@@ -4,6 +4,7 @@ Everything is derived from date and hour fields. ``date_trunc`` would route a wa
 session's time zone and move the hours that daylight saving skips.
 """
 
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column
@@ -16,8 +17,38 @@ _EPOCH = date(1970, 1, 1)
 _DAYS_FROM_MONDAY_TO_EPOCH = _EPOCH.weekday()
 
 
-def period_index(moment: Column | str, frequency: str) -> Column:
+@dataclass(frozen=True)
+class Every:
+    """Periods of ``count`` calendar units. One of them begins with the unit that holds 1 January of ``year``."""
+
+    count: int
+    unit: str
+    year: int = _EPOCH.year
+
+    def __post_init__(self):
+        _check(self.unit)
+        if self.count < 1:
+            raise ValueError(f"a period needs at least one {self.unit}, not {self.count}")
+
+    @property
+    def first_unit(self) -> int:
+        """The index of the unit with which period 0 begins."""
+        return periods_of_year(self.year, self.unit).start
+
+    def within(self, year: int) -> tuple[range, "Every"]:
+        """Return a year's periods when counted from its beginning, and the frequency that counts them so."""
+        restarted = replace(self, year=year)
+        return periods_of_year(year, restarted), restarted
+
+
+# One of ``FREQUENCIES``, or a multiple of one.
+type Frequency = str | Every
+
+
+def period_index(moment: Column | str, frequency: Frequency) -> Column:
     """Return the index of the period that holds ``moment``. Weeks begin on Monday."""
+    if isinstance(frequency, Every):
+        return F.floor((period_index(moment, frequency.unit) - frequency.first_unit) / frequency.count)
     _check(frequency)
     day = F.to_date(moment)
     if frequency in _MONTHS_IN:
@@ -28,27 +59,32 @@ def period_index(moment: Column | str, frequency: str) -> Column:
     return days if frequency == "day" else days * 24 + F.hour(moment)
 
 
-def period_first_day(index: Column, frequency: str) -> Column:
+def period_first_day(index: Column, frequency: Frequency) -> Column:
     """Return the date on which the period with this index begins."""
-    _check(frequency)
-    if frequency in _MONTHS_IN:
-        months = index * _MONTHS_IN[frequency] - _EPOCH.year * 12
+    index, unit = _first_unit(index, frequency)
+    if unit in _MONTHS_IN:
+        months = index * _MONTHS_IN[unit] - _EPOCH.year * 12
         return F.add_months(F.lit(_EPOCH), months.cast("int"))
-    if frequency == "week":
+    if unit == "week":
         return F.date_from_unix_date(index * 7 - _DAYS_FROM_MONDAY_TO_EPOCH)
-    return F.date_from_unix_date(index if frequency == "day" else F.floor(index / 24))
+    return F.date_from_unix_date(index if unit == "day" else F.floor(index / 24))
 
 
-def period_start(index: Column, frequency: str) -> Column:
+def period_start(index: Column, frequency: Frequency) -> Column:
     """Return the first instant of the period with this index."""
-    midnight = period_first_day(index, frequency).cast("timestamp_ntz")
-    if frequency != "hour":
+    index, unit = _first_unit(index, frequency)
+    midnight = period_first_day(index, unit).cast("timestamp_ntz")
+    if unit != "hour":
         return midnight
     return midnight + F.make_dt_interval(hours=F.pmod(index, F.lit(24)).cast("int"))
 
 
-def periods_of_year(year: int, frequency: str) -> range:
+def periods_of_year(year: int, frequency: Frequency) -> range:
     """Return the indexes of all periods that overlap a calendar year."""
+    if isinstance(frequency, Every):
+        units = periods_of_year(year, frequency.unit)
+        first, last = ((unit - frequency.first_unit) // frequency.count for unit in (units[0], units[-1]))
+        return range(first, last + 1)
     _check(frequency)
     if frequency in _MONTHS_IN:
         per_year = 12 // _MONTHS_IN[frequency]
@@ -65,6 +101,13 @@ def hours_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18, 6)").cast("double") / 3600
 
 
+def _first_unit(index: Column, frequency: Frequency) -> tuple[Column, str]:
+    if isinstance(frequency, Every):
+        return index * frequency.count + frequency.first_unit, frequency.unit
+    _check(frequency)
+    return index, frequency
+
+
 def _check(frequency: str) -> None:
     if frequency not in FREQUENCIES:
         raise ValueError(f"frequency must be one of {FREQUENCIES}, not {frequency!r}")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import asdict
 
-from faremill.models.base import Model
+from faremill.models.base import Model, Regressor
 from faremill.models.mllib import LeastSquares, MLlibModel, MLlibRegressor
 from faremill.models.trees import AdaBoost, DecisionTree, GradientBoosting, RandomForest, TreeModel, TreeRegressor
 from faremill.sources.tables import Table
@@ -22,9 +22,14 @@ def save_model(model: Model, table: Table, labels: Iterable[str] = ()) -> None:
         model.write(table, commit)
 
 
+def saved_settings(table: Table) -> Regressor:
+    """Return the settings of the model that was saved last."""
+    notes = table.latest().notes
+    return _KINDS[notes["kind"]](**notes["settings"])
+
+
 def load_model(table: Table) -> Model:
     """Load the model that was saved last. Its ``settings`` can be fitted again."""
-    notes = table.latest().notes
-    settings = _KINDS[notes["kind"]](**notes["settings"])
+    settings = saved_settings(table)
     model = TreeModel if isinstance(settings, TreeRegressor) else MLlibModel
-    return model.read(table, settings, notes["features"])
+    return model.read(table, settings, table.latest().notes["features"])

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from faremill.functions.geo import great_circle_miles
 from faremill.functions.logic import all_of
-from faremill.functions.periods import hours_between
+from faremill.functions.periods import Frequency, hours_between
 from faremill.operators.panel import PANEL_KEY, with_period
 from faremill.schema import END, PICKUP, START, TAXI
 
+IDLE_FAMILIES = ("max_idle_hrs", "avg_idle_hrs")
+AREA_FAMILIES = ("centre_latitude", "centre_longitude", "radius_miles")
 AREA_SALTS = 256
 # Sketches of 2**14 entries count exactly up to that size, and within about 1% beyond it.
 SKETCH_BITS = 14
 
 
-def idle_times(trips: DataFrame, frequency: str = "month") -> DataFrame:
+def idle_times(trips: DataFrame, frequency: Frequency = "month") -> DataFrame:
     """Return per period the longest and mean wait, in hours, from one trip's end to the next one's start.
 
     Trips without both times, or that end before they start, are left out. Overlapping trips wait 0 hours.
@@ -38,7 +40,7 @@ def idle_times(trips: DataFrame, frequency: str = "month") -> DataFrame:
     )
 
 
-def working_areas(trips: DataFrame, frequency: str = "month") -> DataFrame:
+def working_areas(trips: DataFrame, frequency: Frequency = "month") -> DataFrame:
     """Return per period the centre of a taxi's pickups and their mean great-circle distance from it.
 
     Points are salted, so that the join which brings each its centre is spread out even for a hot taxi.

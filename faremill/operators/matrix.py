@@ -4,12 +4,13 @@ There are two layouts. *Series* have one array per family, with an entry per per
 column per feature, such as ``total_sum_3``; it is what gets saved and what models read by name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.logic import sum_or_zero
+from faremill.functions.periods import Frequency
 from faremill.functions.series import array_mean, array_sum
 from faremill.operators.panel import FAMILIES, PERIOD, feature_panel, idle_value, period_revenue
 from faremill.schema import TAXI, TOTAL
@@ -44,10 +45,15 @@ def feature_names(periods: int = 12) -> list[str]:
     return [feature_name(family, period_no) for family, period_no in _layout(periods)]
 
 
-def panel_to_series(panel: DataFrame, periods: range, families: Sequence[str] = SERIES_COLUMNS) -> DataFrame:
-    """Pivot a panel to series over ``periods``, with idle values where a taxi has no row."""
+def panel_to_series(
+    panel: DataFrame,
+    periods: range,
+    families: Sequence[str] = SERIES_COLUMNS,
+    fill: Callable[[str], float | None] = idle_value,
+) -> DataFrame:
+    """Pivot a panel to series over ``periods``, filled by family name where a taxi has no row."""
     active = F.map_from_entries(F.collect_list(F.struct(PERIOD, F.struct(*families))))
-    idle = F.struct(*(F.lit(idle_value(family)).alias(family) for family in families))
+    idle = F.struct(*(F.lit(fill(family)).alias(family) for family in families))
     every_period = F.sequence(F.lit(periods.start).cast("long"), F.lit(periods.stop - 1))
     return (
         panel.where(F.col(PERIOD).between(periods.start, periods.stop - 1))
@@ -65,19 +71,28 @@ def series_to_matrix(series: DataFrame, periods: int = 12) -> DataFrame:
     return series.selectExpr(*others, *features)
 
 
-def matrix_to_series(matrix: DataFrame, periods: int = 12) -> DataFrame:
+def matrix_to_series(matrix: DataFrame, periods: int = 12, families: Sequence[str] = SERIES_COLUMNS) -> DataFrame:
     """Gather the feature columns into one array per family; other columns come first."""
-    features = set(feature_names(periods))
+    features = {feature_name(family, no) for family in families for no in range(1, periods + 1)}
     arrays = (
         f"array({', '.join(feature_name(family, no) for no in range(1, periods + 1))}) AS {family}"
-        for family in SERIES_COLUMNS
+        for family in families
     )
     return matrix.selectExpr(*(name for name in matrix.columns if name not in features), *arrays)
 
 
-def build_matrix(trips: DataFrame, periods: range, frequency: str = "month") -> DataFrame:
+def build_matrix(
+    trips: DataFrame, periods: range, frequency: Frequency = "month", distinct_totals: int | None = None
+) -> DataFrame:
     """Return each taxi's fourteen features for every one of ``periods``: 168 for the months of a year."""
-    return series_to_matrix(panel_to_series(feature_panel(trips, frequency), periods), len(periods))
+    return series_to_matrix(panel_to_series(feature_panel(trips, frequency, distinct_totals), periods), len(periods))
+
+
+def panel_to_block(panel: DataFrame, periods: range, families: Sequence[str]) -> DataFrame:
+    """Pivot any families of a panel to one column per feature, with nulls where a taxi has no row."""
+    numbers = range(1, len(periods) + 1)
+    features = (f"{family}[{no - 1}] AS {feature_name(family, no)}" for family in families for no in numbers)
+    return panel_to_series(panel, periods, families, fill=lambda _: None).selectExpr(TAXI, *features)
 
 
 def total_labels(trips: DataFrame) -> DataFrame:
@@ -85,7 +100,7 @@ def total_labels(trips: DataFrame) -> DataFrame:
     return trips.groupBy(TAXI).agg(sum_or_zero(TOTAL).alias(LABEL))
 
 
-def period_labels(trips: DataFrame, periods: range, frequency: str = "month") -> DataFrame:
+def period_labels(trips: DataFrame, periods: range, frequency: Frequency = "month") -> DataFrame:
     """Return each taxi's revenue in all of ``periods``, ``y_total``, and in each of them, ``y_1`` onwards."""
     series = panel_to_series(period_revenue(trips, frequency), periods, ["total_sum"])
     each = (F.expr(f"total_sum[{index}] AS y_{index + 1}") for index in range(len(periods)))

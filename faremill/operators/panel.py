@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.logic import sum_or_zero
-from faremill.functions.periods import FREQUENCIES, period_first_day, period_index, period_start
+from faremill.functions.periods import FREQUENCIES, Frequency, period_first_day, period_index, period_start
 from faremill.operators.calendars import flag_calendar
 from faremill.operators.quantiles import QUARTILES, aggregate_with_quantiles
 from faremill.schema import MILES, SECONDS, START, TAXI, TOTAL
@@ -36,7 +36,7 @@ def idle_value(family: str) -> int:
     return IDLE_BREAK if family in BREAK_FAMILIES else 0
 
 
-def with_period(trips: DataFrame, frequency: str = "month") -> DataFrame:
+def with_period(trips: DataFrame, frequency: Frequency = "month") -> DataFrame:
     """Return the trips that have a start, with its ``period``."""
     return trips.where(F.col(START).isNotNull()).withColumn(PERIOD, period_index(START, frequency))
 
@@ -47,7 +47,7 @@ def with_month_start(panel: DataFrame) -> DataFrame:
     return panel.withColumn(PERIOD, first_day).withColumnRenamed(PERIOD, "month_start")
 
 
-def period_span(trips: DataFrame, frequency: str = "month") -> range:
+def period_span(trips: DataFrame, frequency: Frequency = "month") -> range:
     """Return the periods from the earliest start through the latest."""
     first, last = trips.agg(*(period_index(bound(START), frequency) for bound in (F.min, F.max))).first()
     return range(0) if first is None else range(first, last + 1)
@@ -70,23 +70,25 @@ def share_aggregates(*flags: str) -> list[Column]:
     ]
 
 
-def period_revenue(trips: DataFrame, frequency: str = "month") -> DataFrame:
+def period_revenue(trips: DataFrame, frequency: Frequency = "month") -> DataFrame:
     """Return each active period's ``trip_count`` and ``total_sum``. Also works on a stream."""
     return with_period(trips, frequency).groupBy(*PANEL_KEY).agg(*revenue_aggregates())
 
 
-def period_stats(trips: DataFrame, frequency: str = "month") -> DataFrame:
+def period_stats(trips: DataFrame, frequency: Frequency = "month") -> DataFrame:
     """Return each active period's trips, revenue, exact revenue quartiles, mean duration and distance."""
     return _with_stats(with_period(trips, frequency), []).select(*PANEL_KEY, *STAT_FAMILIES)
 
 
-def period_shares(trips: DataFrame, frequency: str = "month") -> DataFrame:
+def period_shares(trips: DataFrame, frequency: Frequency = "month") -> DataFrame:
     """Return how each active period's revenue divides between day and night, and workdays and days off."""
     flagged = with_period(flag_calendar(trips), frequency)
     return flagged.groupBy(*PANEL_KEY).agg(*share_aggregates("daytime", "workday"))
 
 
-def period_breaks(trips: DataFrame, frequency: str = "month", lone_hour_break: int = LONE_HOUR_BREAK) -> DataFrame:
+def period_breaks(
+    trips: DataFrame, frequency: Frequency = "month", lone_hour_break: int = LONE_HOUR_BREAK
+) -> DataFrame:
     """Return each active period's ``active_hours`` and the longest and mean gap between them.
 
     A clock hour is active if a trip starts in it. Gaps are whole hours and never cross periods; the mean is
@@ -95,18 +97,19 @@ def period_breaks(trips: DataFrame, frequency: str = "month", lone_hour_break: i
     return _measure_breaks(with_period(trips, frequency).groupBy(*PANEL_KEY).agg(_active_hours()), lone_hour_break)
 
 
-def feature_panel(trips: DataFrame, frequency: str = "month") -> DataFrame:
+def feature_panel(trips: DataFrame, frequency: Frequency = "month", distinct_totals: int | None = None) -> DataFrame:
     """Return all fourteen feature families for each active period.
 
     For another calendar or other daytime bounds, flag the trips first with ``operators.calendars``.
+    Knowing the number of ``distinct_totals`` can spare the scan that sizes the groups.
     """
     flagged = with_period(flag_calendar(trips), frequency)
-    panel = _with_stats(flagged, [*share_aggregates("daytime", "workday"), _active_hours()])
+    panel = _with_stats(flagged, [*share_aggregates("daytime", "workday"), _active_hours()], distinct_totals)
     return _measure_breaks(panel).select(*PANEL_KEY, *FAMILIES)
 
 
 def approximate_period_quartiles(
-    trips: DataFrame, frequency: str = "month", rank_error: float = 0.001
+    trips: DataFrame, frequency: Frequency = "month", rank_error: float = 0.001
 ) -> DataFrame:
     """Estimate each period's revenue quartiles in a single pass, within a relative rank error."""
     estimates = F.percentile_approx(TOTAL, QUARTILES, round(1 / rank_error))
@@ -165,12 +168,12 @@ def resample_revenue(trips: DataFrame, frequencies: Sequence[str] = FREQUENCIES)
     )
 
 
-def _with_stats(trips: DataFrame, more: Sequence[Column]) -> DataFrame:
+def _with_stats(trips: DataFrame, more: Sequence[Column], distinct_totals: int | None = None) -> DataFrame:
     means = {"total_mean": TOTAL, "seconds_mean": SECONDS, "miles_mean": MILES}
     aggregates = [*revenue_aggregates(), *(F.avg(column).alias(name) for name, column in means.items()), *more]
     quartiles = {family: F.col("quantiles")[index] for index, family in enumerate(QUARTILE_FAMILIES)}
     return (
-        aggregate_with_quantiles(trips, PANEL_KEY, TOTAL, QUARTILES, aggregates)
+        aggregate_with_quantiles(trips, PANEL_KEY, TOTAL, QUARTILES, aggregates, distinct_totals)
         .withColumns(quartiles)
         .fillna(0, [*means, *quartiles])
     )

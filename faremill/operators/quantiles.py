@@ -30,7 +30,7 @@ def exact_quantiles(
     ranking is spared.
     """
     counts = rows.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("_copies"))
-    if distinct_values is not None and distinct_values <= MAX_VALUES_IN_TASK:
+    if _are_few(distinct_values):
         return counts.groupBy(*by).agg(F.percentile(column, fractions, F.col("_copies")).alias("quantiles"))
     ranked = with_position(counts, [column], by, weight="_copies")
     quantiles = F.array(*(_interpolated(column, fraction) for fraction in fractions))
@@ -43,15 +43,16 @@ def aggregate_with_quantiles(
     column: str,
     fractions: Sequence[float],
     aggregates: Sequence[Column],
+    distinct_values: int | None = None,
 ) -> DataFrame:
     """Group by non-null keys and return ``aggregates`` and the array ``quantiles``. Suits many small groups.
 
     Small groups get their quantiles within the one aggregation. The values of crowded groups bypass it.
+    A first scan finds those, unless ``distinct_values``, a known bound as in ``exact_quantiles``, rules them out.
     """
     by = list(by)
     sizes = rows.groupBy(*by).agg((F.count(column) > MAX_VALUES_IN_TASK).alias("_crowded"))
-    crowded = materialize(sizes.where("_crowded"))
-    if crowded.isEmpty():
+    if _are_few(distinct_values) or (crowded := materialize(sizes.where("_crowded"))).isEmpty():
         return rows.groupBy(*by).agg(*aggregates, F.percentile(column, fractions).alias("quantiles"))
 
     marked = rows.join(broadcast_if_small(crowded), by, "left")
@@ -72,6 +73,10 @@ def tukey_fences(first_quartile: Column, third_quartile: Column, spread: float)
     return first_quartile - margin, third_quartile + margin
 
 
+def _are_few(distinct_values: int | None) -> bool:
+    return distinct_values is not None and distinct_values <= MAX_VALUES_IN_TASK
+
+
 def _interpolated(column: str, fraction: float) -> Column:
     target = (F.col("group_size") - 1) * fraction
     below, above = (

@@ -18,19 +18,32 @@ FOLD = "fold"
 
 
 def attach_labels(
-    features: DataFrame, labels: DataFrame, label: str = LABEL, keep_leavers: bool = False
+    features: DataFrame, labels: DataFrame, label: str = LABEL, keep_leavers: bool = False, drop_nulls: bool = False
 ) -> DataFrame:
     """Join one label to each taxi's features.
 
     Taxis without a label are left out, unless ``keep_leavers`` is set: then they get a label of 0, and
-    ``has_label`` tells them from the others.
+    ``has_label`` tells them from the others. ``drop_nulls`` also leaves out the taxis with any null feature.
     """
+    if drop_nulls:
+        features = features.where(~_lacks_feature(features))
     known = labels.select(TAXI, label).where(F.col(label).isNotNull())
     if not keep_leavers:
         return features.join(known, TAXI)
     return features.join(known, TAXI, "left").withColumn("has_label", F.col(label).isNotNull()).fillna(0, label)
 
 
+def label_losses(features: DataFrame, labels: DataFrame, label: str = LABEL) -> DataFrame:
+    """Return one row: the ``taxis`` with features, how many have ``no_label``, and how many others a null feature."""
+    taxis = features.select(TAXI, _lacks_feature(features).alias("_incomplete"))
+    labelled = F.col("_labelled")
+    return mark_taxis(taxis, labels.where(F.col(label).isNotNull()), "_labelled").agg(
+        F.count("*").alias("taxis"),
+        F.count_if(~labelled).alias("no_label"),
+        F.count_if(labelled & F.col("_incomplete")).alias("null_feature"),
+    )
+
+
 def attrition(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Return one row: how many taxis the earlier table has, and how many of them the later one lacks."""
     leavers = F.count_if(~F.col("_stayed"))
@@ -69,6 +82,10 @@ def assign_folds(taxis: DataFrame, folds: int, seed: int = 0) -> DataFrame:
     return taxis.withColumn(FOLD, fold).where(F.lit(size > 0))
 
 
+def _lacks_feature(features: DataFrame) -> Column:
+    return F.expr(f"array_contains(array({', '.join(f'isnull(`{name}`)' for name in features.columns)}), true)")
+
+
 class _ShuffledOrder:
     """The order of taxis by a seeded hash, which maps distinct ids to distinct, evenly spread numbers.
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faremill.functions.periods import Every
 from faremill.models.autoregression import backtest_windows, forecast_chosen_lag, with_abs_error
 from faremill.models.evaluation import ACTUAL, PREDICTION, error_ratio, scorecard, with_step_error
 from faremill.models.trees import RandomForest, TreeRegressor
@@ -30,6 +31,7 @@ MONTHLY_FOREST = RandomForest(n_trees=10)
 
 def revenue_series(study: Study) -> DataFrame:
     """Return both yearly revenues and all 24 monthly ones of each taxi that drove in both years."""
+    _require_months(study.settings.label_period)
     earlier, later = (
         labels.select(TAXI, F.col(LABEL).alias(f"revenue_{year}"), label_series().alias(REVENUES))
         for labels, year in zip(study.per_year(study.labels), study.settings.years)
@@ -44,6 +46,7 @@ def revenue_windows(study: Study) -> DataFrame:
 
 def feature_windows(study: Study) -> DataFrame:
     """Return each taxi's twelve rolling windows of features, labelled with the following month's revenue."""
+    _require_months(study.settings.feature_period)
     return rolling_windows(concat_series(*map(matrix_to_series, study.per_year(study.features))))
 
 
@@ -98,6 +101,11 @@ def compare_backtests(study: Study) -> DataFrame:
     )
 
 
+def _require_months(period: Every) -> None:
+    if (period.count, period.unit) != (1, "month"):
+        raise ValueError(f"backtests step by single months, not by {period.count} {period.unit}")
+
+
 def _examples(windows: DataFrame) -> DataFrame:
     features = F.concat(*(F.col(family).cast("array<double>") for family in SERIES_COLUMNS))
     return windows.select(TAXI, "step", "label", features.alias("features"))

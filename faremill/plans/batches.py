@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.logic import all_of, look_up
+from faremill.models.evaluation import ACTUAL, PREDICTION
+from faremill.models.mllib import LeastSquares
 from faremill.operators.cleaning import CleaningRules
 from faremill.operators.joins import broadcast_if_small
 from faremill.operators.panel import PANEL_KEY, period_stats, with_month_start, with_period
-from faremill.plans.study import YEAR, clean_year, edition
+from faremill.operators.splits import SPLIT
+from faremill.plans.study import YEAR, Study, StudySettings, baseline_predictions, clean_year, edition
 from faremill.schema import BATCH_DATE, TAXI, TRIP_COLUMNS
 from faremill.session import concurrently
-from faremill.sources.tables import COMMIT, KeyedTable, Table
+from faremill.sources.tables import COMMIT, KeyedTable, Table, Workspace
 from faremill.sources.trip_store import TripStore
 
 
@@ -72,6 +75,24 @@ def refresh_cleaned_years(
     return reduce(DataFrame.union, concurrently(store.spark, (partial(refresh, *entry) for entry in cleaned.items())))
 
 
+def refresh_study(store: TripStore, workspace: Workspace, settings: StudySettings = StudySettings()) -> DataFrame:
+    """Bring a study's saved stages, up to the baseline's predictions, in line with the store and the settings.
+
+    Returns the predictions beside ``old_split``, ``old_actual`` and ``old_prediction`` of the last ones that a
+    refresh replaced; until one has, those are the current ones. They are set aside before anything is rebuilt, so
+    a refresh that is resumed or repeated gives the same rows.
+    """
+    study = Study.of_store(store, workspace, settings)
+    saved, replaced = workspace.table("linear_predictions"), workspace.table("replaced_linear_predictions")
+    if saved.commits() and saved.labels() not in ({study.split_edition(LeastSquares())}, replaced.labels()):
+        replaced.replace(saved.read(), saved.labels())
+    stages = [partial(baseline_predictions, study), partial(study.features, study.second_year)]
+    current, _ = concurrently(store.spark, stages)
+    old = (replaced if replaced.commits() else saved).read()
+    renamed = (F.col(name).alias(f"old_{name}") for name in (SPLIT, ACTUAL, PREDICTION))
+    return current.join(old.select(TAXI, *renamed), TAXI, "left")
+
+
 def maintain_monthly_stats(store: TripStore, table: Table, batches: DataFrame) -> DataFrame:
     """Append the batches to the store and keep a table of monthly statistics in step. Return that table.
 

@@ -19,7 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.functions.periods import periods_of_year
+from faremill.functions.periods import Every
 from faremill.models.base import Model, Regressor
 from faremill.models.evaluation import ACTUAL, PREDICTION, with_residual
 from faremill.models.mllib import LeastSquares
@@ -29,7 +29,7 @@ from faremill.operators.cleaning import STEPS, CleaningRules, cleaning_survivors
 from faremill.operators.matrix import LABEL, build_matrix, feature_names, period_labels
 from faremill.operators.splits import SPLIT, TEST, TRAIN, assign_split, attach_labels, attrition
 from faremill.plans.ingest import ExportLoader
-from faremill.schema import TAXI
+from faremill.schema import TAXI, TOTAL
 from faremill.session import concurrently
 from faremill.sources.tables import Table, Workspace
 from faremill.sources.trip_store import TripStore, slice_trips
@@ -42,12 +42,29 @@ FEATURES = tuple(feature_names(periods=12))
 
 @dataclass(frozen=True)
 class StudySettings:
-    """What a study's stages depend on, apart from the trips."""
+    """What a study's stages depend on, apart from the trips.
+
+    Periods count from the beginning of each year. ``label`` is the next year's total, or ``y_<n>`` for its n-th
+    ``label_period``.
+    """
 
     first_year: int = 2015
     cleaning: CleaningRules = CleaningRules()
     test_share: float = 0.2
     seed: int = 999
+    feature_period: Every = Every(1, "month")
+    label_period: Every = Every(1, "month")
+    label: str = LABEL
+
+    def __post_init__(self):
+        periods, _ = self.label_period.within(self.years[1])
+        if self.label not in (LABEL, *(f"y_{number}" for number in range(1, len(periods) + 1))):
+            raise ValueError(f"label must be {LABEL} or one of y_1 to y_{len(periods)}, not {self.label!r}")
+
+    @property
+    def feature_periods(self) -> int:
+        """The number of periods of which the first year has features."""
+        return len(self.feature_period.within(self.first_year)[0])
 
     @property
     def years(self) -> tuple[int, int]:
@@ -65,19 +82,54 @@ def clean_year(
 ) -> dict[str, tuple[int, int]]:
     """Clean one year of stored trips and save it in place of the output table's old content.
 
-    Returns the rows before and after each step. They are counted during the write, at no extra pass.
+    Returns the rows before and after each step. They are counted during the write, at no extra pass, as are the
+    distinct totals, which spare the features a scan.
     """
     counted = Observation()
-    screened = screen_trips(slice_trips(trips, year=year), rules).observe(counted, cleaning_survivors())
+    totals = F.approx_count_distinct(TOTAL).alias("totals")
+    screened = screen_trips(slice_trips(trips, year=year), rules).observe(counted, cleaning_survivors(), totals)
     with output.transaction(labels, replaces=True) as commit:
         output.write(commit, kept_trips(screened))
         left = counted.get.get("survivors") or [0] * (len(STEPS) + 1)
         commit.notes["rows"] = audit = {step: (left[index], left[index + 1]) for index, step in enumerate(STEPS)}
+        commit.notes["distinct_totals"] = counted.get.get("totals")
     for step, (before, after) in audit.items():
         log.info("cleaning %d, %s: %d rows before, %d after", year, step, before, after)
     return audit
 
 
+class SplitTables:
+    """The four tables that models read: train and test features, and train and test labels."""
+
+    def __init__(self, workspace: Workspace, label: str, prefix: str = ""):
+        self.spark, self.label = workspace.spark, label
+        self._tables = {
+            (side, part): workspace.table(f"{prefix}{side}_{part}")
+            for side in (TRAIN, TEST)
+            for part in ("features", "labels")
+        }
+
+    def save(self, assigned: Callable[[], DataFrame], current: str) -> None:
+        """Save whichever tables are not of the ``current`` edition, from taxis with their label and ``split``."""
+        missing = [key for key, table in self._tables.items() if current not in table.labels()]
+        taxis = assigned() if missing else None
+
+        def save(side: str, part: str) -> None:
+            rows = taxis.where(F.col(SPLIT) == side)
+            columns = rows.select(TAXI, self.label) if part == "labels" else rows.drop(self.label, SPLIT)
+            self._tables[side, part].replace(columns, [current])
+
+        concurrently(self.spark, (partial(save, *key) for key in missing))
+
+    def side(self, side: str) -> DataFrame:
+        """Return the features and the label of the train or the test taxis."""
+        return self._tables[side, "features"].read().join(self._tables[side, "labels"].read(), TAXI)
+
+    def both(self) -> DataFrame:
+        """Return the features, the label and the ``split`` of all taxis."""
+        return reduce(DataFrame.union, (self.side(side).withColumn(SPLIT, F.lit(side)) for side in (TRAIN, TEST)))
+
+
 class Study:
     """The stages of one study.
 
@@ -96,11 +148,7 @@ class Study:
         self.trips, self.workspace, self.settings = trips, workspace, settings
         self.first_year, self.second_year = settings.years
         self._versions = versions or {}
-        self._split_tables = {
-            (side, part): workspace.table(f"{side}_{part}")
-            for side in (TRAIN, TEST)
-            for part in ("features", "labels")
-        }
+        self.feature_names, self.label = tuple(feature_names(settings.feature_periods)), settings.label
         self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
@@ -111,29 +159,30 @@ class Study:
 
     def cleaned(self, year: int) -> DataFrame:
         """Return a year's cleaned trips."""
-        build = partial(clean_year, self.trips, year, rules=self.settings.cleaning)
-        return self._stage(f"clean_trips_{year}", self._year_edition(year), build).read()
+        return self._cleaned_table(year).read()
 
     def features(self, year: int) -> DataFrame:
-        """Return a year's matrix of 168 monthly features per taxi."""
+        """Return a year's matrix of fourteen features per taxi and period: 168 by month."""
 
         def build(table: Table, labels: list[str]) -> None:
-            matrix, counted = build_matrix(self.cleaned(year), periods_of_year(year, "month")), Observation()
-            incomplete = F.expr(f"count_if(size(array_compact(array({', '.join(FEATURES)}))) < {len(FEATURES)})")
+            cleaned, (periods, frequency) = self._cleaned_table(year), self.settings.feature_period.within(year)
+            matrix = build_matrix(cleaned.read(), periods, frequency, cleaned.latest().notes.get("distinct_totals"))
+            names, counted = feature_names(len(periods)), Observation()
+            incomplete = F.expr(f"count_if(size(array_compact(array({', '.join(names)}))) < {len(names)})")
             with table.transaction(labels, replaces=True) as commit:
                 table.write(commit, matrix.observe(counted, incomplete.alias("incomplete")))
-                if matrix.columns != [TAXI, *FEATURES] or counted.get.get("incomplete"):
+                if matrix.columns != [TAXI, *names] or counted.get.get("incomplete"):
                     raise ValueError(f"the features of {year} are incomplete")
 
-        return self._stage(f"features_{year}", self._year_edition(year), build).read()
+        return self._stage(f"features_{year}", self._year_edition(year, self.settings.feature_period), build).read()
 
     def labels(self, year: int) -> DataFrame:
-        """Return each taxi's cleaned revenue in a year and in each of its months."""
+        """Return each taxi's cleaned revenue in a year and in each of its label periods."""
 
         def build(table: Table, labels: list[str]) -> None:
-            table.replace(period_labels(self.cleaned(year), periods_of_year(year, "month")), labels)
+            table.replace(period_labels(self.cleaned(year), *self.settings.label_period.within(year)), labels)
 
-        return self._stage(f"labels_{year}", self._year_edition(year), build).read()
+        return self._stage(f"labels_{year}", self._year_edition(year, self.settings.label_period), build).read()
 
     def per_year(self, stage: Callable[[int], DataFrame]) -> list[DataFrame]:
         """Return a yearly stage for the first and the second year, building them side by side."""
@@ -151,28 +200,32 @@ class Study:
 
     def train(self) -> DataFrame:
         """Return the train taxis' features and label."""
-        return self._side(TRAIN)
+        return self._split_tables().side(TRAIN)
 
     def test(self) -> DataFrame:
         """Return the test taxis' features and label."""
-        return self._side(TEST)
+        return self._split_tables().side(TEST)
 
     def split(self) -> DataFrame:
         """Return the features, the label and the ``split`` of every taxi that has both years."""
-        return reduce(DataFrame.union, (self._side(side).withColumn(SPLIT, F.lit(side)) for side in (TRAIN, TEST)))
+        return self._split_tables().both()
+
+    def fit(self, regressor: Regressor) -> Model:
+        """Fit a regressor on the train taxis, without saving it."""
+        return regressor.fit(self.train(), self.feature_names, self.label)
 
     def model(self, name: str, regressor: Regressor) -> Model:
         """Return a regressor fitted on the train taxis, as loaded from the workspace."""
 
         def build(table: Table, labels: list[str]) -> None:
-            save_model(regressor.fit(self.train(), FEATURES, LABEL), table, labels)
+            save_model(self.fit(regressor), table, labels)
 
-        return load_model(self._stage(f"{name}_model", self._split_edition(regressor), build))
+        return load_model(self._stage(f"{name}_model", self.split_edition(regressor), build))
 
     def score(self, model: Model) -> DataFrame:
         """Return a model's prediction and residual for every train and test taxi."""
         predicted = model.transform(self.split())
-        return with_residual(predicted.select(TAXI, SPLIT, F.col(LABEL).alias(ACTUAL), PREDICTION))
+        return with_residual(predicted.select(TAXI, SPLIT, F.col(self.label).alias(ACTUAL), PREDICTION))
 
     def predictions(self, name: str, regressor: Regressor) -> DataFrame:
         """Return the saved scores of the saved model."""
@@ -180,47 +233,44 @@ class Study:
         def build(table: Table, labels: list[str]) -> None:
             table.replace(self.score(self.model(name, regressor)), labels)
 
-        return self._stage(f"{name}_predictions", self._split_edition(regressor), build).read()
+        return self._stage(f"{name}_predictions", self.split_edition(regressor), build).read()
 
     def tune(self, name: str, search: GridSearch) -> DataFrame:
         """Run a grid search, save the refitted best model under ``name`` and return all candidates' scores."""
 
         def build(table: Table, labels: list[str]) -> None:
-            result = search.run(self.train(), self.test(), FEATURES, LABEL)
+            result = search.run(self.train(), self.test(), self.feature_names, self.label)
             if result.best is not None:
-                fitted_on_split = self._split_edition(result.best.settings)
+                fitted_on_split = self.split_edition(result.best.settings)
                 save_model(result.best, self.workspace.table(f"{name}_model"), [fitted_on_split])
             for leader in search.leaders(result.candidates).collect():
                 log.info("%s candidate: %s", name, leader.asDict())
             table.replace(result.candidates, labels)
 
-        searched = self._split_edition(search.candidates(), search.folds, search.metric.__name__)
+        searched = self.split_edition(search.candidates(), search.folds, search.metric.__name__)
         return self._stage(f"{name}_search", searched, build).read()
 
-    def _side(self, side: str) -> DataFrame:
-        with self._lock(SPLIT):
-            self._save_split()
-        return self._split_tables[side, "features"].read().join(self._split_tables[side, "labels"].read(), TAXI)
-
-    def _save_split(self) -> None:
-        """Save whichever of the four modelling tables are missing. The split is the same every time."""
-        current = self._split_edition()
-        missing = [key for key, table in self._split_tables.items() if current not in table.labels()]
-        if not missing:
-            return
-        features, labels = self.features_and_labels()
-        assigned = assign_split(attach_labels(features, labels), self.settings.test_share, self.settings.seed)
-
-        def save(side: str, part: str) -> None:
-            rows = assigned.where(F.col(SPLIT) == side)
-            columns = rows.select(TAXI, LABEL) if part == "labels" else rows.drop(LABEL, SPLIT)
-            self._split_tables[side, part].replace(columns, [current])
+    def split_edition(self, *more: object) -> str:
+        """Return the edition of a result that rests on the split and on further inputs."""
+        return edition(*map(self._year_edition, self.settings.years), self.settings, *more)
 
-        def report() -> None:
-            lost = attrition(features, labels).first()
+    def _cleaned_table(self, year: int) -> Table:
+        build = partial(clean_year, self.trips, year, rules=self.settings.cleaning)
+        return self._stage(f"clean_trips_{year}", self._year_edition(year), build)
+
+    def _split_tables(self) -> SplitTables:
+        def assigned() -> DataFrame:
+            features, labels = self.features_and_labels()
+            taxis, settings = attach_labels(features, labels, self.label), self.settings
+            jobs = [partial(assign_split, taxis, settings.test_share, settings.seed), attrition(features, labels).first]
+            split, lost = concurrently(self.workspace.spark, jobs)
             log.info("%d of %d taxis have no label in %d", lost.leavers, lost.taxis, self.second_year)
+            return split
 
-        concurrently(self.workspace.spark, [report, *(partial(save, *key) for key in missing)])
+        tables = SplitTables(self.workspace, self.label)
+        with self._lock(SPLIT):
+            tables.save(assigned, self.split_edition())
+        return tables
 
     def _stage(self, name: str, current: str, build: Callable[..., object]) -> Table:
         """Return a stage's table, first calling ``build(table, labels=...)`` unless its edition is current."""
@@ -230,11 +280,8 @@ class Study:
                 build(table, labels=[current])
         return table
 
-    def _year_edition(self, year: int) -> str:
-        return edition(year, self._versions.get(year), self.settings.cleaning)
-
-    def _split_edition(self, *more: object) -> str:
-        return edition(*map(self._year_edition, self.settings.years), self.settings, *more)
+    def _year_edition(self, year: int, *more: object) -> str:
+        return edition(year, self._versions.get(year), self.settings.cleaning, *more)
 
     def _lock(self, name: str) -> threading.Lock:
         return self._locks.setdefault(name, threading.Lock())
@@ -254,8 +301,12 @@ def predict_from_exports(
     """
     loader = ExportLoader(spark, export_folder, dictionary_path, workspace_path)
     loader.load()
-    study = Study.of_store(loader.store, Workspace(spark, workspace_path), settings)
+    return baseline_predictions(Study.of_store(loader.store, Workspace(spark, workspace_path), settings))
+
+
+def baseline_predictions(study: Study) -> DataFrame:
+    """Return the linear baseline's saved predictions, each beside the taxi's revenue of the first year."""
     stages = [partial(study.predictions, "linear", LeastSquares()), partial(study.labels, study.first_year)]
-    predictions, earned = concurrently(spark, stages)
+    predictions, earned = concurrently(study.workspace.spark, stages)
     earlier = F.col(LABEL).alias(f"revenue_{study.first_year}")
     return predictions.join(earned, TAXI).select(TAXI, SPLIT, earlier, ACTUAL, PREDICTION, "residual")

@@ -55,9 +55,9 @@ def new_store(workspace: Workspace, data_dir: str) -> TripStore:
     return store
 
 
-def new_study(spark: SparkSession, data_dir: str) -> Study:
+def new_study(spark: SparkSession, data_dir: str, settings: StudySettings = StudySettings()) -> Study:
     """Return a study of the folder's trips in which no stage has been built yet."""
-    return Study(read_trips(spark, data_dir), new_workspace(spark))
+    return Study(read_trips(spark, data_dir), new_workspace(spark), settings)
 
 
 def for_every(report: DataFrame, **axes: Sequence) -> DataFrame:

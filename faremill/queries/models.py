@@ -6,13 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faremill.functions.periods import Every, periods_of_year
 from faremill.models.evaluation import ACTUAL, PREDICTION, with_actual_rank, with_residual
 from faremill.models.mllib import LeastSquares
 from faremill.models.tuning import cross_validate
+from faremill.operators.activity import AREA_FAMILIES, IDLE_FAMILIES, idle_times, working_areas
 from faremill.operators.joins import mark_taxis
-from faremill.operators.matrix import LABEL
+from faremill.operators.matrix import LABEL, SERIES_COLUMNS, matrix_to_series, panel_to_block
 from faremill.operators.profiling import histograms
 from faremill.operators.splits import SPLIT, TRAIN, assign_split, attach_labels
+from faremill.plans.added_features import try_features
+from faremill.plans.batches import merge_batches, refresh_study
 from faremill.plans.comparison import (
     REGRESSORS,
     SEARCHES,
@@ -22,18 +26,22 @@ from faremill.plans.comparison import (
     saved_tree_models,
     side_by_side,
 )
-from faremill.plans.study import FEATURES
-from faremill.queries.inputs import SECOND_YEAR, new_study
+from faremill.plans.study import FEATURES, StudySettings
+from faremill.queries.inputs import FIRST_YEAR, SECOND_YEAR, new_store, new_study, new_workspace, read_table
 from faremill.schema import TAXI
 from faremill.session import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
+FORTNIGHTS_TO_FIRST_QUARTER = StudySettings(
+    feature_period=Every(2, "week"), label_period=Every(1, "quarter"), label="y_1"
+)
+
 
 def linear_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear baseline on the train taxis; return predictions and residuals for all."""
     study = new_study(spark, data_dir)
-    return study.score(LeastSquares().fit(study.train(), FEATURES, LABEL))
+    return study.score(study.fit(LeastSquares()))
 
 
 def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +69,34 @@ def leaver_aware_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(TAXI, SPLIT, ACTUAL, PREDICTION, "residual", "has_label")
 
 
+def configured_revenue_study(
+    spark: SparkSession, data_dir: str, settings: StudySettings = FORTNIGHTS_TO_FIRST_QUARTER
+) -> DataFrame:
+    """Run and save the linear study with another feature period and label; return predictions and features."""
+    study = new_study(spark, data_dir, settings)
+    predictions = study.predictions("linear", LeastSquares())
+    series = matrix_to_series(study.features(study.first_year), settings.feature_periods)
+    return predictions.join(series.select(TAXI, *SERIES_COLUMNS), TAXI)
+
+
+def added_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict with and without monthly idle times and working areas, on the taxis that have all of them."""
+    study = new_study(spark, data_dir)
+    trips, months = study.per_year(study.cleaned)[0], periods_of_year(FIRST_YEAR, "month")
+    idle = panel_to_block(idle_times(trips), months, IDLE_FAMILIES)
+    areas = panel_to_block(working_areas(trips), months, AREA_FAMILIES)
+    return matrix_to_series(try_features(study, [idle, areas]).predictions, families=IDLE_FAMILIES + AREA_FAMILIES)
+
+
+def refresh_saved_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the linear study, merge the late batches and refresh it; return the new predictions beside the old."""
+    workspace = new_workspace(spark)
+    store = new_store(workspace, data_dir)
+    refresh_study(store, workspace)
+    merge_batches(store, read_table(spark, data_dir, "trip_batches"))
+    return refresh_study(store, workspace)
+
+
 def decision_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save one regression tree; return its predictions and settings."""
     return _scored(spark, data_dir, "decision_tree", "max_depth", "min_leaf")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.functions.logic import look_up
-from faremill.functions.periods import period_first_day, periods_of_year
+from faremill.functions.periods import Every, period_first_day, periods_of_year
 from faremill.operators.joins import with_cohorts
-from faremill.operators.matrix import LABEL, SERIES_COLUMNS, fleet_trend, matrix_to_series, period_labels, series_means
+from faremill.operators.matrix import LABEL, SERIES_COLUMNS, fleet_trend, matrix_to_series, series_means
 from faremill.operators.panel import FAMILIES, PERIOD, SHARE_FAMILIES, feature_panel, fill_idle_periods
 from faremill.operators.profiling import box_stats, histograms, line_aggregates
 from faremill.operators.splits import SPLIT, attach_labels, attrition
 from faremill.plans.backtests import feature_windows, revenue_series
-from faremill.plans.study import YEAR
+from faremill.plans.study import YEAR, StudySettings
 from faremill.queries.inputs import FIRST_YEAR, SECOND_YEAR, for_every, new_study, read_table
 from faremill.schema import TAXI
 
@@ -26,16 +26,16 @@ FEATURE_BINS = {
 }
 
 
-def revenue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_labels(spark: SparkSession, data_dir: str, period: Every = Every(1, "month")) -> DataFrame:
     """Build and save each taxi's yearly and monthly revenue in both years."""
-    study = new_study(spark, data_dir)
+    study = new_study(spark, data_dir, StudySettings(label_period=period))
     labels = study.both_years(study.labels)
     return labels.select(TAXI, YEAR, *labels.drop(TAXI, YEAR).columns)
 
 
-def quarterly_revenue_labels(spark: SparkSession, data_dir: str, year: int = SECOND_YEAR) -> DataFrame:
-    """Build each taxi's revenue in a year and in each of its quarters."""
-    return period_labels(new_study(spark, data_dir).cleaned(year), periods_of_year(year, "quarter"), "quarter")
+def quarterly_revenue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and save each taxi's yearly and quarterly revenue in both years."""
+    return revenue_labels(spark, data_dir, Every(1, "quarter"))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faremill.operators import profiling
 from faremill.operators.quantiles import exact_quantiles
 from faremill.operators.ranking import with_position
-from faremill.operators.splits import assign_folds, assign_split, attach_labels, attrition
+from faremill.operators.splits import assign_folds, assign_split, attach_labels, attrition, label_losses
 from faremill.schema import TAXI
 from faremill.session import literal_table
 from tests.builders import rows, trip, trip_frame, values
@@ -73,6 +73,13 @@ def test_taxis_without_a_label_are_dropped_or_earn_zero(spark):
     assert rows(attrition(features, labels)) == [(2, 1, 0.5)]
 
 
+def test_taxis_with_a_null_feature_can_be_dropped_and_are_counted(spark):
+    features = literal_table(spark, [(1, 0.0), (2, None), (3, None), (4, 1.0)], "taxi_id long, x double")
+    labels = literal_table(spark, [(1, 5.0), (2, 6.0), (4, None)], "taxi_id long, y_total double")
+    assert rows(attach_labels(features, labels, drop_nulls=True)) == [(1, 0.0, 5.0)]
+    assert rows(label_losses(features, labels)) == [(4, 2, 1)]
+
+
 def test_histograms_equal_numpys(spark):
     groups = {"spread": np.random.default_rng(4).lognormal(size=300), "constant": np.full(3, 7.0)}
     records = [(name, value) for name, sample in groups.items() for value in sample] + [("none", None)]

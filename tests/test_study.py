@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 
 from faremill import cli
+from faremill.models.trees import DecisionTree
 from faremill.plans import study as study_module
+from faremill.plans.batches import refresh_study
+from faremill.plans.comparison import saved_model
 from faremill.plans.study import FEATURES, Study, StudySettings, predict_from_exports
 from faremill.schema import START, TAXI, TOTAL
 from faremill.sources.trip_store import TripStore
@@ -63,6 +66,39 @@ def test_a_year_is_not_rebuilt_for_other_years_trips_or_a_new_seed(spark, worksp
     assert _commit_numbers(workspace) == {"trips": 2, "clean_trips_2015": 1}
 
 
+def _two_year_store(spark, workspace):
+    store = TripStore(spark, workspace.path)
+    earned = [trip(taxi, f"{year}-03-02", 10.0 + taxi) for taxi in range(10) for year in (2015, 2016)]
+    store.append(trip_frame(spark, earned))
+    return store
+
+
+def test_a_stopped_refresh_keeps_the_old_predictions_and_an_idle_one_writes_nothing(
+    spark, workspace, stop_before_commit
+):
+    store = _two_year_store(spark, workspace)
+    refresh_study(store, workspace)
+    store.append(trip_frame(spark, [trip(0, "2016-07-01", 15.0)]))
+    stop_before_commit("linear_model")
+    with pytest.raises(InterruptedError):
+        refresh_study(store, workspace)
+    refreshed, commits = rows(refresh_study(store, workspace), TAXI, "actual", "old_actual"), _commit_numbers(workspace)
+    assert refreshed[:2] == [(0, 25.0, 10.0), (1, 11.0, 11.0)]
+    assert (commits["features_2015"], commits["features_2016"]) == (1, 2)
+    assert rows(refresh_study(store, workspace), TAXI, "actual", "old_actual") == refreshed
+    assert _commit_numbers(workspace) == commits
+
+
+def test_a_saved_model_is_refitted_with_its_settings_after_a_new_seed(spark, workspace):
+    store, memorizing = _two_year_store(spark, workspace), DecisionTree(9, 1)
+    Study.of_store(store, workspace).model("decision_tree", memorizing)
+    reseeded = Study.of_store(store, workspace, StudySettings(seed=1))
+    model = saved_model(reseeded, "decision_tree")
+    assert model.settings == memorizing
+    exact = reseeded.score(model).selectExpr("split", "abs(residual) < 1e-9 AS exact").distinct()
+    assert rows(exact) == [("test", False), ("train", True)]
+
+
 def test_features_with_a_null_are_not_saved(spark, workspace, monkeypatch):
     build_matrix = study_module.build_matrix
     monkeypatch.setattr(study_module, "build_matrix", lambda *given: build_matrix(*given).replace(720, None))
