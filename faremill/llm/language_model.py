@@ -21,6 +21,7 @@ from faremill.llm.frames import stored
 from faremill.llm.suffix_tree import END, FIRST_WORD, RARE, START, SuffixTree
 from faremill.llm.text import split_words, whole_text
 from faremill.shipping import ship_package
+from faremill.sources.files import staged
 
 # The end of a text in the vocabulary. No word is empty.
 END_TOKEN = ""
@@ -82,12 +83,12 @@ def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings(
     tree = SuffixTree.of_root(counts, masses / masses[START], min_context_count)
 
     encode = partial(_encode_chunks, words=spark.sparkContext.broadcast(words))
-    encoded = stored(texts.mapInArrow(encode, "symbols binary"), "symbols")
-    while len(tree.levels) <= settings.depth and tree.can_grow():
-        count = partial(_count_sequences, tree=spark.sparkContext.broadcast(tree))
-        level = _add_up(encoded.mapInArrow(count, "key long, count long"), "key").where(frequent).toArrow()
-        keys, counts = (column.to_numpy() for column in level.sort_by("key").columns)
-        tree = tree.grown(keys, counts, settings.min_divergence)
+    with staged(texts.mapInArrow(encode, "symbols binary")) as encoded:
+        while len(tree.levels) <= settings.depth and tree.can_grow():
+            count = partial(_count_sequences, tree=spark.sparkContext.broadcast(tree))
+            level = _add_up(encoded.mapInArrow(count, "key long, count long"), "key").where(frequent).toArrow()
+            keys, counts = (column.to_numpy() for column in level.sort_by("key").columns)
+            tree = tree.grown(keys, counts, settings.min_divergence)
     return LanguageModel(vocabulary, words, tree, tokens, masses[RARE].item())
 
 
