@@ -8,7 +8,6 @@ The manifest is committed last, and readers see only the files it lists.
 import gzip
 import hashlib
 import io
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -18,7 +17,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,7 +29,7 @@ from faremill.operators.joins import broadcast_if_small
 from faremill.operators.ranking import with_position
 from faremill.session import materialize, spread
 from faremill.shipping import ship_package
-from faremill.sources.files import Folder
+from faremill.sources.files import Folder, open_in_task
 from faremill.sources.tables import Table
 
 MAX_SHARDS = 2**16
@@ -111,6 +109,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     A revisit has no ``payload``, and ``refers_to`` is the ``record_id`` of its response. Every record's digest
     and every file's record count are checked, and a mismatch fails the job.
+
+    Spark estimates the result's size from the manifest's, so give joins with it the hint ``merge``.
     """
     ship_package(spark)
     folder = Folder(spark, path)
@@ -150,12 +150,6 @@ def _shard_bounds(summaries: DataFrame, layout: ArchiveLayout) -> list[str]:
     return sorted(row.key for row in ends.agg(F.max("key").alias("key")).collect())[:-1]
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _write_shards(
     batches: Iterator[pa.RecordBatch], folder_uri: str, layout: ArchiveLayout
 ) -> Iterator[pa.RecordBatch]:
@@ -177,7 +171,7 @@ def _page_records(rows: Iterator[dict], date: str) -> Iterator[bytes]:
 
 def _write_file(records: Iterator[bytes], folder_uri: str, stem: str, layout: ArchiveLayout) -> dict:
     """Write records, a gzip member each, until the file is full, and return its manifest entry."""
-    system, folder = _open_folder(folder_uri)
+    system, folder = open_in_task(folder_uri)
     draft, checksum, size = f"{folder}/_{stem}-{uuid.uuid4().hex}.open", hashlib.sha256(), 0
     with system.open_output_stream(draft, compression=None) as stream:
         for pages, record in enumerate(chain([info_record(stem, layout.date)], records)):
@@ -204,7 +198,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[
 
 
 def _read_file(folder_uri: str, name: str, expected: int) -> Iterator[dict]:
-    system, folder = _open_folder(folder_uri)
+    system, folder = open_in_task(folder_uri)
     found = 0
     with system.open_input_stream(f"{folder}/{name}", compression=None) as stream:
         for headers, block in parse_records(io.BufferedReader(gzip.GzipFile(fileobj=stream), CHUNK_BYTES)):
