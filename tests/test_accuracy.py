@@ -1,10 +1,12 @@
 """Held-out accuracy on a fleet of some three thousand taxis, one of which dwarfs all others."""
 
+from dataclasses import replace
+
 import pytest
 
 from faremill.models.evaluation import ACTUAL, PREDICTION
 from faremill.operators.matrix import LABEL
-from faremill.plans.backtests import feature_windows, forward_backtest
+from faremill.plans.backtests import feature_windows, forward_backtest, holdout_backtest
 from faremill.plans.comparison import SEARCHES, saved_model
 from faremill.queries.inputs import new_study
 from faremill.schema import TAXI
@@ -31,9 +33,26 @@ def test_next_years_forecasts_follow_this_years_revenue(study):
     assert _rank_correlation(forecasts.join(study.labels(2016), TAXI).toPandas(), PREDICTION, LABEL) > 0.5
 
 
-def test_the_monthly_forest_ranks_taxis_at_least_half_as_well_as_last_months_revenue(study):
+@pytest.mark.parametrize(
+    ("name", "grid"),
+    [
+        ("decision_tree", {"max_depth": (5, 13)}),
+        ("adaboost", {"n_trees": (4, 8)}),
+        ("random_forest", {"max_depth": (3, 30)}),
+        ("gradient_boosting", {"n_trees": (15, 30)}),
+    ],
+)
+def test_a_searchs_winner_ranks_test_taxis_at_least_half_as_well_as_last_years_revenue(study, name, grid):
+    result = replace(SEARCHES[name], grid=grid).run(study.train(), study.test(), study.feature_names, LABEL)
+    tested = study.test().selectExpr(TAXI, f"{LABEL} AS {ACTUAL}").join(study.labels(2015), TAXI).toPandas()
+    assert result.candidates.toPandas().test_rank_corr.max() >= _rank_correlation(tested, LABEL, ACTUAL) / 2
+
+
+@pytest.mark.parametrize("held_out", ["months", "taxis"])
+def test_the_monthly_forest_ranks_taxis_at_least_half_as_well_as_last_months_revenue(study, held_out):
     windows = feature_windows(study)
     latest = windows.selectExpr(TAXI, "step", "total_sum[11] AS latest")
-    forecasts = forward_backtest(windows).join(latest, [TAXI, "step"])
+    tested = forward_backtest(windows) if held_out == "months" else holdout_backtest(study).where("split = 'test'")
+    forecasts = tested.join(latest, [TAXI, "step"])
     for _, step in forecasts.toPandas().groupby("step"):
         assert _rank_correlation(step, "forecast", ACTUAL) >= _rank_correlation(step, "latest", ACTUAL) / 2

@@ -1,6 +1,7 @@
 """The physical plans that efficiency at scale rests on."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,18 @@ def test_one_shuffle_of_five_columns_builds_all_features(spark, data_dir, final_
     assert re.search(r"ReadSchema: struct<([^>]*)>", plan)[1].count(":") == 5
 
 
+@pytest.mark.parametrize(
+    ("build", "scans"),
+    [(screen_trips, 2), (feature_panel, 2), (partial(feature_panel, distinct_totals=1000), 1)],
+    ids=["cleaning", "features", "features of counted totals"],
+)
+def test_records_read_while_the_plan_is_built_and_run(spark, data_dir, build, scans):
+    trips, read = read_trips(spark, data_dir), spark.sparkContext.accumulator(0)
+    counted = trips.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), trips.schema)
+    build(counted).collect()
+    assert read.value == scans * trips.count()
+
+
 def test_working_areas_scan_the_trips_once(spark, data_dir, final_plan):
     assert final_plan(working_areas(read_trips(spark, data_dir))).count("FileScan") == 1
 
