@@ -199,7 +199,8 @@ def histograms(
         cells = own + np.arange(limits.drawn) * limits.bins
         cells += place[:, None] * (limits.drawn * limits.bins)
         for layer, values in zip(sums, layers):
-            np.add.at(layer, cells.ravel(), values[first : first + step].repeat(limits.drawn))
+            # Unpickled arrays have a dtype object of their own, with which add.at is twenty times slower.
+            np.add.at(layer, cells.ravel(), values[first : first + step].repeat(limits.drawn).view(layer.dtype))
     return sums.reshape(len(layers), *drawn.shape, limits.bins)
 
 
