@@ -23,6 +23,7 @@ from faremill.llm.batches import as_lists, offsets_of
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 CACHED_SEGMENTS = 400_000
+LONGEST_CACHED_SEGMENT = 48
 CACHED_PAIRS = 400_000
 
 # Field numbers and enumerations of the model file, a protocol buffer.
@@ -62,13 +63,16 @@ class PieceModel:
         self._automaton.make_automaton()
         self._joinable = pd.Index({ord(a) << 21 | ord(b) for text in self._scores for a, b in pairwise(text)})
         self._compatible: dict[int, bool] = {}
-        self._encode_segment = lru_cache(CACHED_SEGMENTS)(self._encode_by_table)
+        self._encode_cached = lru_cache(CACHED_SEGMENTS)(self._encode_by_table)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """Return the ids of each text. Segments that repeat are encoded once."""
         segments, first_segments = self._segments([self._prefix + text if text else "" for text in texts])
         coded = segments.dictionary_encode()
-        packed = list(map(self._encode_segment, coded.dictionary.to_numpy(zero_copy_only=False)))
+        packed = [
+            self._encode_cached(segment) if len(segment) <= LONGEST_CACHED_SEGMENT else self._encode_by_table(segment)
+            for segment in coded.dictionary.to_numpy(zero_copy_only=False)
+        ]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         ids = as_lists(np.frombuffer(b"".join(packed), np.int32), sizes).take(coded.indices)
         ends = offsets_of(pc.list_value_length(ids).to_numpy())
