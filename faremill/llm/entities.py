@@ -12,6 +12,7 @@ EMAIL, SECRET, IBAN, CARD, SSN, IPV4, IPV6, PHONE, NAME = "email secret iban car
 NAME_ROLES = [FEMALE, MALE, FAMILY, GIVEN]
 
 _ALPHANUMERIC = r"\p{LC}\p{Nd}"
+_DOMAIN = rf"(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}"
 _CAPITALISED = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
@@ -33,7 +34,7 @@ def _full_name(lead: str, role: str, given: str) -> list[tuple[str | None, str]]
 
 # Each form is a sequence of labelled patterns, and the first form that matches wins. Unlabelled parts are context.
 _FORMS = [
-    [(EMAIL, rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+@(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,}}")],
+    [(EMAIL, rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+@{_DOMAIN}")],
     [
         (None, r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""),
         (SECRET, r"(?=[A-Za-z_+/-]*+\d)[A-Za-z0-9_+/-]{6,}+"),

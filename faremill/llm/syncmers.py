@@ -15,7 +15,7 @@ from faremill.llm.frames import let
 from faremill.llm.text import whole_text
 
 # Thai, Lao, and the Chinese and Japanese blocks.
-_UNSPACED = r"฀-໿　-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3000}-\x{9FFF}"
 SYMBOL = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
 
 

@@ -8,7 +8,7 @@ from faremill.llm.components import connected_components
 from faremill.llm.simhash import drop_near_duplicates, near_links, simhash_components
 from tests.llm.corpora import ODD_ROWS, documents, edited, lower, prose, words
 
-FAMILIES = [(100 * family + copy, edited(prose(family, 300), copy, copy % 4)) for family in range(6) for copy in range(12)]
+FAMILIES = [(100 * text + copy, edited(prose(text, 300), copy, copy % 4)) for text in range(6) for copy in range(12)]
 
 
 def simhash(text):

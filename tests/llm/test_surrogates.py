@@ -57,7 +57,8 @@ def test_the_key_decides(spark, surrogates):
 
 
 def test_spellings_of_one_entity_agree_across_documents(spark):
-    texts = ["+1 (212) 555-0171", "212.555.0171", "jo@example.com", "JO@EXAMPLE.COM", 'token = "0123abcd"', "+49 30 901820"]
+    texts = ["+1 (212) 555-0171", "212.555.0171", "jo@example.com", "JO@EXAMPLE.COM"]
+    texts += ['token = "0123abcd"', "+49 30 901820"]
     long, short, small, capital, secret, abroad = rewritten(spark, texts)
     assert long == "+1 ({}) {}-{}".format(*short.split(".")) != texts[0]
     assert small.upper() == capital != texts[3]
