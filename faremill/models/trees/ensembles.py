@@ -12,7 +12,6 @@ fitted on each of them. Growing takes the same two steps at every size:
 The nodes stay in a table. To predict, taxis are routed to their shards again and meet the nodes there.
 """
 
-import math
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Generator, Iterable, Iterator, Mapping, Sequence

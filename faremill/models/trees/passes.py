@@ -28,8 +28,7 @@ MAX_COLLECTED_CELLS = 2**22
 CELLS_PER_REDUCER = 2**22
 UPDATES_PER_CHECKPOINT = 16
 
-_PARTS = pa.schema({"reducer": pa.int32(), "fit": pa.int32(), "question": pa.int32(), "part": pa.int32()})
-_PARTS = _PARTS.append(pa.field("content", pa.binary()))
+_PARTS = pa.schema(dict.fromkeys(["reducer", "fit", "question", "part"], pa.int32()) | {"content": pa.binary()})
 _BYTES_PER_BATCH = 2**22
 
 
@@ -86,7 +85,8 @@ class Passes:
     def _checkpoint(self, ledgers: Mapping[int, Ledger]) -> None:
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for dataset, block, states in unpacked(batches):
-                yield _packed(dataset, block, {fit: own.state for fit, own in _as_seen(dataset, block, states, ledgers)})
+                seen = _as_seen(dataset, block, states, ledgers)
+                yield _packed(dataset, block, {fit: own.state for fit, own in seen})
 
         self._current = materialize(self._current.mapInArrow(advance, self.blocks.schema))
         for ledger in ledgers.values():
