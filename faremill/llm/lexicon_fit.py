@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from faremill.llm.batches import offsets_of, text_chunks
 from faremill.llm.text import shingle_hashes, text_bytes, whole_text
 from faremill.llm.toxicity import EXCEPTIONS, Lexicon, Matcher, folded_words, length_factor
-from faremill.session import spread
 from faremill.shipping import ship_package
 from faremill.sources.files import staged
 
@@ -66,7 +65,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     labelled = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
-    families = spread(labelled.withColumn("family", min_hash(text_bytes())), "family")
+    families = labelled.withColumn("family", min_hash(text_bytes()))
     copy = F.row_number().over(Window.partitionBy("family", "toxic").orderBy("doc_id"))
     return families.withColumn("copy", copy).where("copy = 1").select(F.col("doc_id").cast("long"), "toxic", "text")
 
