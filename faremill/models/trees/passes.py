@@ -73,7 +73,10 @@ class Passes:
         if sum(size * self._counts[ledgers[fit].dataset] for fit, size in cells.items()) <= MAX_COLLECTED_CELLS:
             merged = _merge(parts.collect())
         else:
-            merged = parts.repartitionById(reducers, "reducer").mapInArrow(_merge_batches, schema).collect()
+            reduced = parts.repartitionById(reducers, "reducer").mapInArrow(_merge_batches, schema)
+            merged = reduced.collect()
+            # Hundreds of passes would fill the disks before a garbage collection frees their shuffles.
+            reduced.rdd.cleanShuffleDependencies()
         found = defaultdict(list)
         for fit, question, _, content in sorted(row[1:] for row in merged):
             found[fit, question].append(pickle.loads(content))
