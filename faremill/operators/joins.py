@@ -1,4 +1,4 @@
-"""Joins between tables keyed by taxi, and the size check that every broadcast goes through."""
+"""Joins between tables keyed by taxi, the size check that every broadcast goes through, and joins on hot keys."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -11,6 +11,10 @@ from faremill.functions.logic import flag, sum_or_zero
 from faremill.schema import TAXI
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# A key is hot if it has more rows than the first, and more than one part in the second of all rows.
+ROWS_PER_SALT = 2**14
+MAX_HOT_KEYS = 2**16
+KEY_ROWS = "key_rows"
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -19,8 +23,36 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger table is joined by a shuffle, in which adaptive execution splits hot keys. Measuring runs the
     table's plan, so materialize a costly one first.
     """
-    size = table.agg(sum_or_zero(_bytes_of(F.struct("*"), table.schema))).first()[0]
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if table.agg(_total_bytes(table)).first()[0] <= MAX_BROADCAST_BYTES else table
+
+
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join, 'inner' or 'left', with a lookup whose ``key_rows`` says how many of ``rows`` have each key.
+
+    A small lookup is broadcast. Otherwise the rows of each hot key are dealt over several tasks by their columns
+    ``spread_by``, and its entry is repeated for each. That needs neither adaptive execution nor another pass over
+    ``rows``. The lookup is read more than once, so materialize a costly one first.
+    """
+    key, entries = list(key), lookup.drop(KEY_ROWS)
+    if rows.select(key).dtypes != lookup.select(key).dtypes:
+        raise TypeError(f"{key} must have the same types on both sides")
+    size, total = lookup.agg(_total_bytes(lookup), F.sum(KEY_ROWS)).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(entries), key, how)
+
+    per_salt, checksum = max(ROWS_PER_SALT, total / MAX_HOT_KEYS), F.xxhash64(*key).alias("_checksum")
+    hot = lookup.where(F.col(KEY_ROWS) > per_salt).groupBy(checksum)
+    # Two numbers each for fewer than MAX_HOT_KEYS keys.
+    salts = F.broadcast(hot.agg(F.ceil(F.max(KEY_ROWS) / per_salt).alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.select("*", checksum).join(salts, "_checksum", "left").fillna(1, ["_salts"])
+        return counted.withColumn("_salt", salt).drop("_checksum", "_salts")
+
+    one, every = F.pmod(F.xxhash64(*spread_by), "_salts"), F.expr("explode(sequence(0, _salts - 1))")
+    return salted(rows, one).join(salted(entries, every), [*key, "_salt"], how).drop("_salt")
 
 
 def keep_taxis(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -63,6 +95,10 @@ def merge_blocks(blocks: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     return merged.select(*key, *features, sum(flag(F.col(mark)) for mark in marks).alias("blocks_present"))
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    return sum_or_zero(_bytes_of(F.struct("*"), table.schema))
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType | BinaryType):
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
