@@ -3,6 +3,9 @@
 An archive is a folder of ``.warc.gz`` files and the table ``_manifest``. A task writes each file under a temporary
 name of its own, and renames it to a name that holds its checksum, so repeated and speculative attempts agree.
 The manifest is committed last, and readers see only the files it lists.
+
+Payloads are shuffled once, into their shards. Which pages are revisits is worked out from the digests alone, and
+reaches the writer as a *note*, a row that is sorted just ahead of its page.
 """
 
 import gzip
@@ -13,7 +16,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,7 +28,7 @@ from faremill.llm.batches import CHUNK_BYTES, text_chunks
 from faremill.llm.frames import range_of
 from faremill.llm.text import text_bytes, whole_text
 from faremill.llm.warc_format import BLANK_LINE, PAGE_ID, Capture, hex_digest, info_record, page_record, parse_records
-from faremill.operators.joins import broadcast_if_small
+from faremill.operators.joins import KEY_ROWS, join_counted
 from faremill.operators.ranking import with_position
 from faremill.session import materialize, spread
 from faremill.shipping import ship_package
@@ -36,6 +39,8 @@ MAX_SHARDS = 2**16
 # Shard bounds hold this much of a URL, which with MAX_SHARDS limits their size.
 SORTED_URL_CHARACTERS = 128
 HEADER_BYTES = 500
+# The copies of so many payloads, those that waste the most bytes, are emptied even before the shuffle.
+BULKIEST_PAYLOADS = 2**18
 MANIFEST = pa.schema(
     {"file": pa.string(), "shard": pa.int32(), "records": pa.int64(), "bytes": pa.int64(), "sha256": pa.string()}
 )
@@ -89,16 +94,14 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayou
     captures = pages.select("page_id", whole_text("url").alias("url"), text_bytes("html").alias("payload"))
     captures = captures.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")})
     summaries = materialize(captures.drop("payload"))
-    originals = broadcast_if_small(materialize(_originals(summaries, layout)))
-    bounds = _shard_bounds(_with_original(summaries, originals), layout)
-    records = _with_original(captures, originals).withColumns(
-        {
-            "payload": F.when(F.isnull("original"), F.col("payload")).otherwise(b""),
-            "shard": range_of(_sort_key(), bounds, "string"),
-        }
-    )
-    shards = records.repartitionById(len(bounds) + 1, "shard")
-    ordered = shards.sortWithinPartitions(_sort_key(), "url", "page_id", "digest")
+    large = F.col("size") >= layout.revisit_bytes
+    originals = materialize(_originals(summaries.where(large)))
+    resolved = _with_original(summaries.where(large), originals)
+    bounds = _shard_bounds(resolved.unionByName(summaries.where(~large), allowMissingColumns=True), layout)
+    notes = resolved.where(F.col("original").isNotNull()).withColumn("payload", F.lit(b""))
+    rows = _without_bulky_copies(captures, originals).unionByName(notes, allowMissingColumns=True)
+    shards = rows.withColumn("shard", range_of(_sort_key(), bounds, "string")).repartitionById(len(bounds) + 1, "shard")
+    ordered = shards.sortWithinPartitions(_sort_key(), "url", "page_id", "digest", F.isnull("original"))
     write = partial(_write_shards, folder_uri=folder.path, layout=layout)
     manifest.replace(ordered.mapInArrow(write, from_arrow_schema(MANIFEST)))
     return manifest.read()
@@ -122,16 +125,23 @@ def _manifest(folder: Folder) -> Table:
     return Table(folder.spark, folder.path_of("_manifest"))
 
 
-def _originals(summaries: DataFrame, layout: ArchiveLayout) -> DataFrame:
-    """Return the response of each payload that is worth revisiting and occurs more than once."""
-    large = summaries.where(F.col("size") >= layout.revisit_bytes)
-    groups = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    return groups.where("n > 1").drop("n")
+def _originals(summaries: DataFrame) -> DataFrame:
+    """Return the response of each payload that occurs more than once."""
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    return summaries.groupBy("digest", "size").agg(original, F.count("*").alias(KEY_ROWS)).where(F.col(KEY_ROWS) > 1)
 
 
-def _with_original(captures: DataFrame, originals: DataFrame) -> DataFrame:
+def _with_original(summaries: DataFrame, originals: DataFrame) -> DataFrame:
     revisits = ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
-    return captures.join(originals, "digest", "left").withColumn("original", F.when(revisits, F.col("original")))
+    joined = join_counted(summaries, originals, ["digest", "size"], spread_by=["page_id", "url"], how="left")
+    return joined.withColumn("original", F.when(revisits, F.col("original")))
+
+
+def _without_bulky_copies(captures: DataFrame, originals: DataFrame) -> DataFrame:
+    bulkiest = originals.orderBy(F.desc((F.col(KEY_ROWS) - 1) * F.col("size")), "digest").limit(BULKIEST_PAYLOADS)
+    responses = F.broadcast(bulkiest.select("digest", F.struct("original.page_id").alias("response")))
+    payload = F.when(F.col("response") != F.struct("page_id"), b"").otherwise(F.col("payload"))
+    return captures.join(responses, "digest", "left").withColumn("payload", payload).drop("response")
 
 
 def _sort_key() -> Column:
@@ -164,9 +174,12 @@ def _write_shards(
 
 def _page_records(rows: Iterator[dict], date: str) -> Iterator[bytes]:
     for key, copies in groupby(rows, itemgetter(*Capture._fields)):
-        for copy, row in enumerate(copies):
-            original = row["original"] and Capture(**row["original"], digest=row["digest"])
-            yield page_record(Capture(*key), copy, row["payload"], row["size"], original, date)
+        original, numbers = None, count()
+        for row in copies:
+            if row["original"]:
+                original = Capture(**row["original"], digest=row["digest"])
+            else:
+                yield page_record(Capture(*key), next(numbers), row["payload"], row["size"], original, date)
 
 
 def _write_file(records: Iterator[bytes], folder_uri: str, stem: str, layout: ArchiveLayout) -> dict:

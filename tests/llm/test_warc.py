@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.errors import PythonException
 
+from faremill.llm import warc
 from faremill.llm.warc import ArchiveLayout, read_warc, write_warc
 from faremill.llm.warc_format import parse_records
+from faremill.operators import joins
 from tests.llm.corpora import prose, with_clashing_columns
 
 SMALL_FILES = ArchiveLayout(shard_bytes=40_000, min_shards=2, file_bytes=5_000)
@@ -66,6 +68,18 @@ def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_pa
     assert all(zlib.decompressobj(31).decompress(data).count(b"WARC-Type") == 1 for data in files.values())
 
 
+def test_the_bytes_are_the_same_when_the_copies_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    copies = [(300 + number, f"https://example.com/{number % 7}", prose(number % 3, 300)) for number in range(30)]
+    table = pages(spark, ODD_PAGES + copies + copies[:2])
+    write_warc(table, str(tmp_path / "few"), SMALL_FILES)
+    monkeypatch.setattr(warc, "BULKIEST_PAYLOADS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    manifest = write_warc(table, str(tmp_path / "many"), SMALL_FILES)
+    assert contents(tmp_path / "many") == contents(tmp_path / "few")
+    assert sum(entry.records for entry in manifest.collect()) == table.count()
+
+
 def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, tmp_path, stop_before_commit):
     stop_before_commit("_manifest")
     with pytest.raises(InterruptedError):
