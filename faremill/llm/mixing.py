@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.llm.text import words_of
-from faremill.operators.joins import broadcast_if_small
+from faremill.operators.joins import KEY_ROWS, join_counted
 from faremill.operators.ranking import with_position
 from faremill.session import materialize
 from faremill.shipping import ship_package
@@ -124,9 +124,9 @@ def _plan(docs: DataFrame, weights: DataFrame, max_repeats: int, seed: int) -> D
     # Inside a struct, the null source equals itself in joins.
     origin = F.struct("source").alias("origin")
     sizes = materialize(docs.select(_identity().alias("doc"), origin, F.size(words_of()).cast("long").alias("size")))
-    histogram = materialize(sizes.groupBy("origin", "size").count())
+    histogram = materialize(sizes.groupBy("origin", "size").agg(F.count("*").alias(KEY_ROWS)))
     shares = weights.where("weight > 0").groupBy(origin).agg(F.max("weight").cast("double").alias("weight"))
-    sources = histogram.groupBy("origin").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    sources = histogram.groupBy("origin").agg(F.sum(F.col("size") * F.col(KEY_ROWS)).alias("source_size"))
     targets = _with_targets(materialize(sources.join(shares, "origin", "left").fillna(0.0, ["weight"])), max_repeats)
 
     # A source has one row here per distinct length, so no more than its longest document has words.
@@ -137,7 +137,7 @@ def _plan(docs: DataFrame, weights: DataFrame, max_repeats: int, seed: int) -> D
     drawn = sizes.withColumn("draw", F.xxhash64(F.lit(seed), "doc"))
     ranked = with_position(drawn, ["draw", "doc"], by=["origin", "size"])
     copies = F.col("passes") + (F.col("position") < F.col("quota")).cast("long")
-    return ranked.join(broadcast_if_small(quotas), ["origin", "size"]).withColumn("copies", copies)
+    return join_counted(ranked, quotas, ["origin", "size"], spread_by=["position"]).withColumn("copies", copies)
 
 
 def _with_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
@@ -156,7 +156,7 @@ def _with_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
 
 def _fit_source(histogram: pa.Table) -> pa.Table:
     histogram = histogram.sort_by("size")
-    lengths, counts = histogram["size"].to_numpy(), histogram["count"].to_numpy()
+    lengths, counts = histogram["size"].to_numpy(), histogram[KEY_ROWS].to_numpy()
     target, size, seed = (histogram[name][0].as_py() for name in ("target", "source_size", "seed"))
     passes, budget = divmod(round(target), max(size, 1))
     quotas, worded = np.zeros_like(counts), lengths > 0

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from faremill.llm.batches import ranges, run_starts, slabs, whole_groups
 from faremill.llm.components import connected_components, unite
 from faremill.llm.text import shingle_hashes, text_bytes
-from faremill.operators.joins import broadcast_if_small
+from faremill.operators.joins import KEY_ROWS, broadcast_if_small, join_counted
 from faremill.session import materialize
 from faremill.shipping import ship_package
 
@@ -39,8 +39,8 @@ def simhash_components(
     """Return ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
 
     Documents are linked when their fingerprints differ in ``max_distance`` bits or fewer, and ``component_id`` is
-    the smallest id that links lead to. Equal fingerprints are merged before the search, and an anchor with more
-    than ``tile_rows`` of them is cut into tiles.
+    the smallest id that links lead to. Equal fingerprints are merged before the search, an anchor with more than
+    ``tile_rows`` of them is cut into tiles, and large groups are salted when they are given their names.
 
     Null, empty and blank texts have fingerprint zero and link like any other. A bit set in exactly half of the
     shingles is 0. Repeated rows are returned repeatedly. A row without an id links too, and ``component_id`` is
@@ -48,11 +48,12 @@ def simhash_components(
     """
     ship_package(docs.sparkSession)
     prints = materialize(docs.select("doc_id", _simhash(text_bytes(), shingle_words).alias("bits")))
-    distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count("*").alias(KEY_ROWS)))
     roots = connected_components(near_links(distinct, max_distance, tile_rows)).withColumnRenamed("node", "bits")
-    members = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    names = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return prints.join(members.join(names, "root"), "bits").select(
+    members = materialize(distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits")))
+    names = members.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias(KEY_ROWS))
+    named = join_counted(members, materialize(names), ["root"], spread_by=["bits"]).drop("root", "first_id")
+    return join_counted(prints, materialize(named), ["bits"], spread_by=["doc_id"]).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -19,7 +19,7 @@ from faremill.llm.batches import as_lists, offsets_of, ranges, text_chunks, whol
 from faremill.llm.frames import let, stored
 from faremill.llm.lempel_ziv import ReferenceBlock, cut_pieces, unmatched
 from faremill.llm.text import hash_words, split_words, text_bytes, whole_text, words_of
-from faremill.operators.joins import broadcast_if_small
+from faremill.operators.joins import KEY_ROWS, broadcast_if_small, join_counted
 from faremill.session import materialize
 from faremill.shipping import ship_package
 
@@ -106,8 +106,9 @@ def _shared(pieces: DataFrame, block_pieces: int) -> DataFrame:
     """Keep the pieces whose seed occurs in several documents, with the number of ``blocks`` that the seed needs."""
     pieces = stored(pieces, "pieces")
     several = (F.min("doc_id") < F.max("doc_id")).alias("several")
-    seeds = pieces.groupBy("seed").agg(several, F.ceil(F.count("*") / block_pieces).alias("blocks"))
-    return pieces.join(broadcast_if_small(materialize(seeds.where("several").drop("several"))), "seed")
+    seeds = pieces.groupBy("seed").agg(several, F.count("*").alias(KEY_ROWS)).where("several").drop("several")
+    blocks = materialize(seeds).withColumn("blocks", F.ceil(F.col(KEY_ROWS) / block_pieces))
+    return join_counted(pieces, blocks, ["seed"], spread_by=[*DOCUMENT, "start"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, seed_words: int, with_text: bool) -> Iterator[pa.RecordBatch]:

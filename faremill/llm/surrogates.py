@@ -10,7 +10,7 @@ from faremill.llm.entities import CARD, EMAIL, IBAN, IPV4, IPV6, NAME, NAME_ROLE
 from faremill.llm.frames import let
 from faremill.llm.names import FAMILY, FEMALE_FAMILY, FEMININE_ENDING, NAMES
 from faremill.llm.text import text_bytes
-from faremill.operators.joins import broadcast_if_small
+from faremill.operators.joins import KEY_ROWS, broadcast_if_small, join_counted
 from faremill.session import materialize
 
 MAX_ATTEMPTS = 64
@@ -46,7 +46,7 @@ def pseudonymize(docs: DataFrame, key: str, count_as: str | None = None) -> Data
     mentions = materialize(entities.find_mentions(docs))
     mentions = mentions.withColumn("scope", F.struct(F.when(F.col("kind") == NAME, F.col("document")).alias("within")))
     edit = F.struct("start", "stop", _laid_out(F.col("surrogate"), F.col("written")).alias("surrogate"))
-    replaced = mentions.join(broadcast_if_small(assign_surrogates(mentions, key)), ENTITY)
+    replaced = join_counted(mentions, assign_surrogates(mentions, key), ENTITY, spread_by=["document"])
     edits = materialize(replaced.groupBy("document").agg(F.sort_array(F.collect_list(edit)).alias("edits")))
 
     rows = docs.select(entities.document_key().alias("document"), F.struct("*").alias("row"))
@@ -60,11 +60,11 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """Return a ``surrogate`` for every entity, that is for every ``scope``, ``kind`` and ``value``.
 
     Each entity draws a candidate. It gets it unless that is a real value, has been given away, or was also drawn
-    by a smaller value. The others draw again.
+    by a smaller value. The others draw again. ``key_rows`` is the number of its mentions.
     """
     role = F.min_by("role", F.array_position(F.lit(NAME_ROLES), F.col("role")))
-    pending = mentions.groupBy(ENTITY).agg(F.coalesce(role, F.lit(FAMILY)).alias("role"))
-    real, assigned = pending.select(*ENTITY, F.col("value").alias("surrogate")), []
+    pending = mentions.groupBy(ENTITY).agg(F.coalesce(role, F.lit(FAMILY)).alias("role"), F.count("*").alias(KEY_ROWS))
+    real, assigned = pending.select(*ENTITY, KEY_ROWS, F.col("value").alias("surrogate")), []
     rivals = Window.partitionBy("scope", "kind", "surrogate").orderBy("drawn", "value")
     for attempt in range(MAX_ATTEMPTS):
         seed = F.sha2(F.concat_ws("\0", "kind", "value", F.lit(attempt), F.lit(key)), 256)
@@ -72,8 +72,8 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
         taken = reduce(DataFrame.union, assigned, real).withColumn("drawn", F.lit(False))
         claims = drawn.drop("seed").withColumn("drawn", F.lit(True)).unionByName(taken, allowMissingColumns=True)
         outcome = materialize(claims.withColumn("won", F.row_number().over(rivals) == 1).where("drawn"))
-        assigned.append(outcome.where("won").select(*ENTITY, "surrogate"))
-        pending = outcome.where("NOT won").select(*ENTITY, "role")
+        assigned.append(outcome.where("won").select(*ENTITY, KEY_ROWS, "surrogate"))
+        pending = outcome.where("NOT won").select(*ENTITY, "role", KEY_ROWS)
         if pending.count() == 0:
             return reduce(DataFrame.union, assigned)
     raise RuntimeError(f"some entities found no free surrogate in {MAX_ATTEMPTS} attempts")
