@@ -8,6 +8,7 @@ from faremill.llm.names import FAMILY, FEMALE, FEMALE_TITLES, GIVEN, MALE, MALE_
 from faremill.llm.text import whole_text
 
 EMAIL, SECRET, IBAN, CARD, SSN, IPV4, IPV6, PHONE, NAME = "email secret iban card ssn ipv4 ipv6 phone name".split()
+MAC, BIRTHDAY, STREET, HOUSE = "mac birthday street house".split()
 # Where mentions of a name disagree about its role, the first of these holds.
 NAME_ROLES = [FEMALE, MALE, FAMILY, GIVEN]
 
@@ -16,6 +17,10 @@ _DOMAIN = rf"(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}"
 _CAPITALISED = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_HEX_BYTE = "[0-9A-Fa-f]{2}"
+_YEAR = r"(?:19|20)\d\d"
+_HOUSE = r"[1-9]\d{0,4}+(?![.:/-]\d)"
+_STREET = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}"
 _NOTHING = "(?!)"
 _CUT = "\0"
 
@@ -40,6 +45,7 @@ _FORMS = [
         (SECRET, r"(?=[A-Za-z_+/-]*+\d)[A-Za-z0-9_+/-]{6,}+"),
     ],
     [(None, "AKIA|ASIA"), (SECRET, "[A-Z0-9]{16}")],
+    [(None, "gh[pousr]_|sk_live_|xox[abp]-"), (SECRET, "[A-Za-z0-9-]{20,}+")],
     [(IBAN, r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?")],
     [(CARD, r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}")],
     [(SSN, r"\d{3}-\d{2}-\d{4}")],
@@ -47,6 +53,15 @@ _FORMS = [
     [(IPV6, rf"{_HEX_GROUP}(?:(?::{_HEX_GROUP}){{7}}|(?::{_HEX_GROUP}){{1,5}}:(?::{_HEX_GROUP}){{1,5}})")],
     [(None, r"(?:\+1[ .-]?)?"), (PHONE, r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}")],
     [(None, r"\+(?:\d{1,3}[ -]|[17]|\d{2})"), (PHONE, r"(?:\(\d{1,4}\) ?)?\d(?:[ -]?\d){5,11}(?!\.\d)")],
+    [(MAC, rf"{_HEX_BYTE}(?:(?::{_HEX_BYTE}){{5}}|(?:-{_HEX_BYTE}){{5}})")],
+    [
+        (None, "(?i:born(?: on)?|date of birth|dob|geboren am|née? le|nacid[oa] el):? "),
+        (BIRTHDAY, rf"{_YEAR}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]{_YEAR}"),
+    ],
+    [(HOUSE, _HOUSE), (None, "[A-Za-z]? "), (STREET, _STREET), (None, " (?:Street|St|Avenue|Ave|Road|Rd|Lane|Blvd)")],
+    [(HOUSE, _HOUSE), (None, ",? (?:rue|avenue|boulevard) (?:de la |des? |du )?"), (STREET, _STREET)],
+    [(None, "(?:Calle|Avenida) (?:de la |del? )?"), (STREET, _STREET), (None, ",? "), (HOUSE, _HOUSE)],
+    [(STREET, r"\p{Lu}\p{Ll}+"), (None, r"(?:s|[ -]S)tr(?:aße|asse|\.) "), (HOUSE, _HOUSE), (None, "[a-z]?")],
     _full_name(_titles(FEMALE_TITLES), FEMALE, _CAPITALISED),
     _full_name(_titles(MALE_TITLES), MALE, _CAPITALISED),
     _full_name(f"(?:{_titles(NEUTRAL_TITLES)})?", FEMALE, _known(FEMALE)),
@@ -68,7 +83,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     ``value`` is the same for all spellings of an entity. Cards and IBANs count only with valid check digits.
     A name is found by a title or by a common given name, in Latin, Cyrillic or Greek script, and then also wherever
-    one of its parts stands alone in that document. ``role`` is what a mention reveals about a part of a name.
+    one of its parts stands alone in that document, in capitals too. ``role`` is what a mention reveals about a part
+    of a name. A street counts only with a house number, and a date only after words that make it a date of birth.
     """
     label, written = F.col("label"), F.col("written")
     pieces = docs.select(document_key().alias("document"), F.posexplode(_pieces()).alias("number", "written"))
@@ -78,14 +94,20 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     placed = measured.repartition("document").distinct().withColumn("stop", stop).where(label.isNotNull())
 
     kind, value = F.col("kind"), F.col("value")
-    plain = F.when(label.isin(IBAN, CARD, SSN, PHONE), without_separators(written))
+    plain = (
+        F.when(label.isin(IBAN, CARD, SSN, PHONE), without_separators(written))
+        .when(label.isin(EMAIL, IPV6), F.lower(written))
+        .when(label == MAC, F.lower(F.translate(written, "-", ":")))
+        .when(label.isin(NAME, *NAME_ROLES), F.upper(written))
+        .otherwise(written)
+    )
     mentions = placed.select(
         "document",
         (F.col("stop") - F.col("bytes")).alias("start"),
         "stop",
         written,
         F.when(label.isin(NAME_ROLES), NAME).otherwise(label).alias("kind"),
-        plain.when(label.isin(EMAIL, IPV6), F.lower(written)).otherwise(written).alias("value"),
+        plain.alias("value"),
         F.when(label.isin(NAME_ROLES), label).alias("role"),
     )
     valid = F.when(kind == CARD, luhn_remainder(value) == 0).when(kind == IBAN, iban_remainder(value) == 1)
@@ -133,7 +155,8 @@ def _pieces() -> Column:
 
     def with_repeated_names(pieces: Column) -> Column:
         names = F.filter(pieces, lambda piece, number: (piece != "") & _label(number).isin(NAME_ROLES))
-        longest_first = F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|")
+        spellings = F.array_union(names, F.transform(names, lambda name: F.upper(name)))
+        longest_first = F.array_join(F.sort_array(spellings, asc=False), "|")
         return F.when(F.size(names) > 0, cut(longest_first)).otherwise(pieces)
 
     return let(cut(F.lit(_NOTHING)), with_repeated_names)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.llm import entities
-from faremill.llm.entities import CARD, EMAIL, IBAN, IPV4, IPV6, NAME, NAME_ROLES, PHONE, SSN
+from faremill.llm.entities import BIRTHDAY, CARD, EMAIL, HOUSE, IBAN, IPV4, IPV6, MAC, NAME, PHONE, SSN, STREET
 from faremill.llm.frames import let
 from faremill.llm.names import FAMILY, FEMALE_FAMILY, FEMININE_ENDING, NAMES
 from faremill.llm.text import text_bytes
@@ -17,6 +17,9 @@ MAX_ATTEMPTS = 64
 # After so many collisions an entity's format is taken to be crowded, and its surrogate may be one step longer.
 ATTEMPTS_PER_LENGTH = 6
 ENTITY = ["scope", "kind", "value"]
+# Many people share these, and a large corpus uses nearly all their values, so they are told apart per document.
+LOCAL_KINDS = [NAME, BIRTHDAY, STREET, HOUSE]
+MAX_AGE_SHIFT = 2
 
 # Classes of characters, each with the alphabet that its replacements come from. The first match holds.
 _DIGITS = {r"\d": "0123456789"}
@@ -36,15 +39,16 @@ def pseudonymize(docs: DataFrame, key: str, count_as: str | None = None) -> Data
     """Return ``docs`` with each mention that ``entities.find_mentions`` finds in ``text`` replaced.
 
     Surrogates are drawn by a hash of the secret ``key`` and the entity. They keep its layout, case and script,
-    valid check digits, and the gender of a name. All spellings of an entity get the same surrogate, and no
-    surrogate equals another or a real value. That holds across the corpus, and for names within each document.
-    ``count_as`` names a column for the number of replacements.
+    valid check digits, a card's network, a name's gender and roughly a person's age. All spellings of an entity get
+    the same surrogate, and no surrogate equals another or a real value. That holds across the corpus, and for
+    ``LOCAL_KINDS`` within each document. ``count_as`` names a column for the number of replacements.
 
     Texts without personal data, null and empty ones too, stay as they are. Repeated rows and rows without an id
     are rewritten like any other. All other columns pass through whatever their names, and no rows give no rows.
     """
     mentions = materialize(entities.find_mentions(docs))
-    mentions = mentions.withColumn("scope", F.struct(F.when(F.col("kind") == NAME, F.col("document")).alias("within")))
+    within = F.when(F.col("kind").isin(LOCAL_KINDS), F.col("document"))
+    mentions = mentions.withColumn("scope", F.struct(within.alias("within")))
     edit = F.struct("start", "stop", _laid_out(F.col("surrogate"), F.col("written")).alias("surrogate"))
     replaced = join_counted(mentions, assign_surrogates(mentions, key), ENTITY, spread_by=["document"])
     edits = materialize(replaced.groupBy("document").agg(F.sort_array(F.collect_list(edit)).alias("edits")))
@@ -62,10 +66,10 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     Each entity draws a candidate. It gets it unless that is a real value, has been given away, or was also drawn
     by a smaller value. The others draw again. ``key_rows`` is the number of its mentions.
     """
-    role = F.min_by("role", F.array_position(F.lit(NAME_ROLES), F.col("role")))
+    role = F.min_by("role", F.array_position(F.lit(entities.NAME_ROLES), F.col("role")))
     pending = mentions.groupBy(ENTITY).agg(F.coalesce(role, F.lit(FAMILY)).alias("role"), F.count("*").alias(KEY_ROWS))
     real, assigned = pending.select(*ENTITY, KEY_ROWS, F.col("value").alias("surrogate")), []
-    rivals = Window.partitionBy("scope", "kind", "surrogate").orderBy("drawn", "value")
+    rivals = Window.partitionBy("scope", "kind", F.upper("surrogate")).orderBy("drawn", "value")
     for attempt in range(MAX_ATTEMPTS):
         seed = F.sha2(F.concat_ws("\0", "kind", "value", F.lit(attempt), F.lit(key)), 256)
         drawn = pending.withColumn("seed", seed).withColumn("surrogate", _candidate(attempt // ATTEMPTS_PER_LENGTH))
@@ -94,8 +98,8 @@ def _scrambled(value: Column, alphabets: dict[str, str]) -> Column:
 def _candidate(extra: int) -> Column:
     """Return a value like the entity's, drawn from ``seed``, with ``extra`` more characters or name parts."""
     kind, value, padding = F.col("kind"), F.col("value"), F.lit("0" * extra)
-    number = F.concat(F.left(value, F.lit(1)), _scrambled(F.concat(F.substr(value, F.lit(2)), padding), _DIGITS))
-    stem = F.left(number, F.length(number) - 1)
+    later_digits = _scrambled(F.concat(F.substr(value, F.lit(2)), padding), _DIGITS)
+    stem = F.concat(F.left(value, F.lit(2)), F.substr(later_digits, F.lit(3)))
     card = F.concat(stem, F.pmod(-entities.luhn_remainder(F.concat(stem, F.lit("0"))), 10))
 
     country, account = F.left(value, F.lit(2)), _scrambled(F.substr(value, F.lit(5)), _CHARACTERS)
@@ -111,19 +115,37 @@ def _candidate(extra: int) -> Column:
         return (_draw(place, 256) if extra else alike).cast("string")
 
     return (
-        F.when(kind == NAME, _name(value, extra))
+        F.when(kind.isin(NAME, STREET), _name(value, extra))
         .when(kind == EMAIL, F.concat(_scrambled(before_ending, _CHARACTERS), ending))
         .when(kind == CARD, card)
         .when(kind == IBAN, iban)
         .when(kind == IPV4, F.array_join(F.transform(F.split(value, r"\."), octet), "."))
-        .when(kind == PHONE, number)
+        .when(kind == PHONE, F.concat(F.left(value, F.lit(1)), later_digits))
+        .when(kind == HOUSE, F.concat(_draw(F.lit(-1), 9) + 1, later_digits))
+        .when(kind == BIRTHDAY, _birthday(value, extra))
         .when(value.rlike("^[0-9a-fA-F:]+$"), _scrambled(F.concat(value, padding), _HEX_DIGITS))
         .otherwise(_scrambled(F.concat(value, padding), _CHARACTERS))
     )
 
 
+def _birthday(value: Column, extra: int) -> Column:
+    """Numbers that could be a month stay so and days end at 28, so the date is valid in whichever order it is read."""
+    years = MAX_AGE_SHIFT * (1 + extra) ** 2
+
+    def replace(written: Column, place: Column) -> Column:
+        number, digits = written.try_cast("int"), F.length(written)
+        drawn = (
+            F.when(digits == 4, number - years + _draw(place, 2 * years + 1))
+            .when(number > 12, 13 + _draw(place, 16))
+            .when(number.isNotNull(), 1 + _draw(place, F.when(digits == 1, 9).otherwise(12)))
+        )
+        return F.coalesce(F.lpad(drawn.cast("string"), digits, "0"), written)
+
+    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit(r"\d+|\D"), 0), replace), "")
+
+
 def _name(value: Column, extra: int) -> Column:
-    feminine = (F.col("role") == FAMILY) & value.rlike(FEMININE_ENDING)
+    feminine = (F.col("role") == FAMILY) & F.lower(value).rlike(FEMININE_ENDING)
     role = F.when(feminine, FEMALE_FAMILY).otherwise(F.col("role"))
 
     def pool_in(script: str) -> Column:
@@ -131,7 +153,7 @@ def _name(value: Column, extra: int) -> Column:
         return F.map_from_arrays(F.lit(list(pools)), F.lit([" ".join(names) for names in pools.values()]))[role]
 
     own_script = (F.when(value.rlike(rf"^\p{{Is{script}}}"), pool_in(script)) for script in NAMES)
-    places = F.sequence(F.lit(1), F.size(F.split(value, "-")) + extra)
+    places = F.sequence(F.lit(1), F.size(F.split(value, "[ -]")) + extra)
     return let(
         F.split(F.coalesce(*own_script, pool_in("Latin")), " "),
         lambda pool: F.array_join(F.transform(places, lambda place: pool[_draw(place, F.size(pool))]), "-"),
@@ -152,9 +174,13 @@ def _laid_out(surrogate: Column, written: Column) -> Column:
 
     overhang = F.substr(surrogate, filled(F.length(written)) + 1)
     number = F.concat(F.array_join(F.transform(F.split(written, ""), separated), ""), overhang)
+    kind, alike = F.col("kind"), F.when(written == F.upper(written), F.upper(surrogate)).otherwise(surrogate)
     return (
-        F.when(F.col("kind").isin(IBAN, CARD, SSN, PHONE), number)
-        .when(F.col("kind").isin(EMAIL, IPV6), F.array_join(F.transform(F.split(surrogate, ""), cased), ""))
+        F.when(kind.isin(IBAN, CARD, SSN, PHONE), number)
+        .when(kind.isin(EMAIL, IPV6), F.array_join(F.transform(F.split(surrogate, ""), cased), ""))
+        .when(kind == MAC, F.replace(alike, F.lit(":"), F.substring(written, 3, 1)))
+        .when(kind == NAME, alike)
+        .when((kind == STREET) & written.contains(" "), F.translate(surrogate, "-", " "))
         .otherwise(surrogate)
     )
 

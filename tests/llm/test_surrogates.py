@@ -1,5 +1,6 @@
 import ipaddress
 import re
+from datetime import date, datetime
 
 import pytest
 
@@ -20,6 +21,7 @@ MENTIONS = {
     "078-05-1120": "ssn",
     "192.0.2.44": "ipv4",
     "2001:db8:85a3::8a2e:370:7334": "ipv6",
+    "00-1B-44-11-3A-B7": "mac",
 }
 HARMLESS = "In 2015-03-08 at 12:30:45, version 1.2.3.4.5 of 999.1.1.1 cost 4111111111111112. The token: none. Anna ran."
 
@@ -77,6 +79,32 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert all(name in NAMES[script][role] for name, (script, role) in zip(names, roles, strict=True))
 
 
+def test_a_name_in_capitals_is_the_same_person(spark):
+    (text,) = rewritten(spark, ["OKAFOR AND WEISS: Mr. Okafor met Frau Weiß."])
+    he, she = re.fullmatch(r".*: Mr\. (\w+) met Frau (\w+)\.", text).groups()
+    assert text.startswith(f"{he.upper()} AND {she.upper()}:") and {he, she} <= set(NAMES["Latin"][FAMILY])
+
+
+def test_addresses_birthdays_and_tokens_keep_their_form(spark):
+    forms = {
+        "at 221B Baker Street, or 221 Baker St.": r"at (?!221)([1-9]\d\d)B (?!Baker)(\w+) Street, or \1 \2 St\.",
+        "12, rue Victor Hugo": r"(?!12)[1-9]\d, rue (?!Victor)\w+ \w+",
+        "Calle Mayor, 5": r"Calle (?!Mayor)\w+, [1-46-9]",
+        "Lindenstraße 7a": r"(?!Linden)[A-Z]\w+straße [1-689]a",
+        f"ghp_{'x7' * 18}": r"ghp_(?!x7x7x7)([a-z]\d){18}",
+        "Baker Street was built on 1984-02-29.": r"Baker Street was built on 1984-02-29\.",
+    }
+    *texts, dates = rewritten(spark, [*forms, "born on 1984-02-29, DOB: 31.1.1990"])
+    assert all(map(re.fullmatch, forms.values(), texts)), texts
+    first, second = re.fullmatch(r"born on (\S+), DOB: (\d\d\.\d\.\d{4})", dates).groups()
+    assert first != "1984-02-29" and abs(date.fromisoformat(first).year - 1984) <= 2
+    assert second != "31.1.1990" and abs(datetime.strptime(second, "%d.%m.%Y").year - 1990) <= 2
+
+
+def test_a_card_keeps_its_network(surrogates):
+    assert surrogates["378282246310005"].startswith("37")
+
+
 def test_crowded_formats_stay_distinct(spark):
     addresses = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
     women = NAMES["Greek"][FEMALE]
