@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faremill.llm.batches import offsets_of, text_chunks
 from faremill.llm.text import shingle_hashes, text_bytes, whole_text
-from faremill.llm.toxicity import EXCEPTIONS, Lexicon, Matcher, folded_words, length_factor
+from faremill.llm.toxicity import COMMON_INSULTS, Lexicon, Matcher, folded_words, length_factor
 from faremill.shipping import ship_package
 from faremill.sources.files import staged
 
@@ -31,23 +31,26 @@ def fit_lexicon(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
-    exceptions: Sequence[str] = EXCEPTIONS,
+    start: Lexicon = COMMON_INSULTS,
 ) -> Lexicon:
     """Learn a lexicon from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id, and a group of copies or near copies
-    counts about once. The terms are the ``max_terms`` words that most clearly occur mainly in toxic documents.
-    A logistic regression on their matches then sets the weights, the bias and how much length matters.
+    counts about once. The terms are those of ``start`` and the ``max_terms`` words that most clearly occur mainly in
+    toxic documents. A logistic regression on their matches then sets the weights, the bias and how much length
+    matters. A term of ``start`` that no example has keeps its weight, so languages without labels are covered too.
 
     Null labels and labels without a document are ignored, and a document labelled both ways is toxic. Without
-    examples of both kinds the lexicon is empty and finds nothing toxic.
+    examples of both kinds, or without any telling word in them, the result is ``start``.
     """
     ship_package(docs.sparkSession)
+    exceptions = start.exceptions
     with staged(_examples(docs, labels, max_examples)) as examples:
         toxic_share = examples.agg(F.avg("toxic")).first()[0]
         terms = _telling_words(examples, toxic_share, max_terms) if toxic_share not in (None, 0, 1) else {}
         if not terms:
-            return Lexicon({}, exceptions=exceptions)
+            return start
+        terms = {" ".join(folded_words(term)): weight for term, weight in start.weights.items()} | terms
         match = partial(_match_examples, terms=list(terms), exceptions=exceptions)
         matched = examples.mapInArrow(match, "doc_id long, toxic int, words int, terms array<int>, counts array<int>")
         table = matched.toArrow().sort_by("doc_id")

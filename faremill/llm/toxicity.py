@@ -38,6 +38,16 @@ EXCEPTIONS = (
     "trash bag",
     "trash can",
 )
+# Common insults in English, German, French and Spanish, by weight. In a short text, one of the heavier kind or two
+# of the lighter make it toxic.
+INSULTS = {
+    6.0: "asshole, bastard, bitch, cretin, dickhead, dumbass, fuck off, fuck you, go to hell, idiot, idiots, imbecile, "
+    "kill yourself, moron, morons, motherfucker, piece of shit, scumbag, "
+    "arschloch, dummkopf, halt die fresse, vollidiot, wichser, "
+    "abruti, connard, connasse, salope, ta gueule, "
+    "cabrón, gilipollas, hijo de puta, idiota, pendejo",
+    2.5: "dumb, fool, jerk, loser, pathetic, scum, shut up, stupid, worthless, trottel, débile, estúpido",
+}
 PIVOT_WORDS = 100
 THRESHOLD = 0.5
 
@@ -59,7 +69,10 @@ class Lexicon:
     exceptions: Sequence[str] = EXCEPTIONS
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+COMMON_INSULTS = Lexicon({term: weight for weight, terms in INSULTS.items() for term in terms.split(", ")})
+
+
+def score_toxicity(docs: DataFrame, lexicon: Lexicon = COMMON_INSULTS) -> DataFrame:
     """Return ``doc_id``, ``score`` between 0 and 1, and ``predicted``, which is 1 from a score of 0.5 on.
 
     The score depends on the whole text alone, and nothing is shuffled. Null and empty texts score as texts without
@@ -71,7 +84,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+def drop_toxic(docs: DataFrame, lexicon: Lexicon = COMMON_INSULTS) -> DataFrame:
     """Keep the rows, with all their columns, for which ``score_toxicity`` predicts 0."""
     ship_package(docs.sparkSession)
     return docs.where(_toxicity(lexicon) < THRESHOLD)

@@ -54,8 +54,17 @@ def test_a_learned_lexicon_is_right_on_held_out_documents(spark):
     assert sum(row.predicted != bool(insults[row.doc_id]) for row in scored) <= 2
 
 
+def test_labels_overrule_common_insults_and_leave_unseen_ones(spark):
+    rows = [(number, f"{prose(number, 30)} {'grumph' if number % 5 == 0 else 'bitch'}") for number in range(200)]
+    labels = spark.createDataFrame([(number, int(number % 5 == 0)) for number in range(200)], "doc_id long, toxic int")
+    lexicon = fit_lexicon(documents(spark, rows), labels)
+    docs = documents(spark, [(1, "the bitch had six puppies"), (2, "du Arschl0ch, du Vollidiot"), (3, "grumph")])
+    assert [row.doc_id for row in drop_toxic(docs, lexicon).collect()] == [1]
+    assert [row.doc_id for row in drop_toxic(docs).collect()] == [3]
+
+
 @pytest.mark.parametrize("labels", [[], [(9004, 1)], [(9004, 1), (9005, 0)]])
-def test_too_few_labels_find_nothing(spark, labels):
+def test_too_few_labels_flag_no_harmless_text(spark, labels):
     docs = documents(spark, ODD_ROWS)
     lexicon = fit_lexicon(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert drop_toxic(docs, lexicon).count() == len(ODD_ROWS)
