@@ -53,7 +53,8 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean one year of the trip store and save it as a named table."""
     source, output = TripStore(spark, options.workspace), Workspace(spark, options.workspace).table(options.name)
-    if output.folder.path in (own.folder.path for own in (source.trips, source.quarantine.table, source.dictionaries)):
+    reserved = source.trips, source.quarantine.table, source.dictionaries, source.merged
+    if output.folder.path in (own.folder.path for own in reserved):
         raise SystemExit(f"{options.name!r} is a table of the trip store; choose another name")
     clean_year(source.scan(), options.year, output)
 

@@ -4,14 +4,14 @@ A batch is all rows with one ``batch_date``. Each write is labelled with its bat
 again, or resumed after a stop, passes over what it has applied already.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.functions.logic import all_of, look_up
+from faremill.functions.logic import all_of
 from faremill.models.evaluation import ACTUAL, PREDICTION
 from faremill.models.mllib import LeastSquares
 from faremill.operators.cleaning import CleaningRules
@@ -37,19 +37,23 @@ def merge_batches(store: TripStore, batches: DataFrame) -> DataFrame:
     """Insert, batch by batch, only the trips that the store lacks. Return them with their ``batch_date``.
 
     Appending a re-sent trip would make it a repeat, and cleaning would then remove both copies. Only the
-    months in which a batch has trips are read, and no stored file is rewritten. Trips that an earlier run
-    inserted are listed as well, until the store is compacted.
+    months in which a batch has trips are read, and no stored file is rewritten. A batch's new trips are first
+    saved in ``store.merged``, so those of earlier runs are listed as well, even after the store is compacted.
     """
     applied, days = store.trips.labels(), _days_by_label(batches)
+    store.merged.create(batches.select(*TRIP_COLUMNS, BATCH_DATE).schema)
+
+    def saved(labels: Collection[str]) -> DataFrame:
+        # A run that stopped between the two writes is redone, and only a batch's last attempt counts.
+        last = {label: commit.number for commit in store.merged.commits() for label in commit.labels if label in labels}
+        return store.merged.read_with_commits().where(F.col(COMMIT).isin(list(last.values()))).drop(COMMIT)
+
     for label, day in days.items():
         if label not in applied:
             batch = _batch_of(batches, day)
-            store.append(_not_among(batch, store.months_of(batch)), [label])
-
-    merges = [commit for commit in store.trips.commits() if len(commit.labels) == 1 and not commit.replaces]
-    inserted_by = {commit.number: days[commit.labels[0]] for commit in merges if commit.labels[0] in days}
-    inserted = store.trips.read_with_commits().where(F.col(COMMIT).isin(list(inserted_by)))
-    return inserted.select(*TRIP_COLUMNS, look_up(inserted_by, F.col(COMMIT)).cast("date").alias(BATCH_DATE))
+            store.merged.append(_not_among(batch, store.months_of(batch)).withColumn(BATCH_DATE, F.lit(day)), [label])
+            store.append(saved([label]), [label])
+    return saved(days)
 
 
 def refresh_cleaned_years(

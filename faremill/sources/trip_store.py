@@ -23,6 +23,7 @@ class TripStore:
         self.trips = location.table("trips", partition_by=START_MONTH)
         self.quarantine = Quarantine(location.table("quarantine"), self.trips)
         self.dictionaries = location.table("dictionaries")
+        self.merged = location.table("merged")
 
     def create(self) -> None:
         """Make the store readable, as an empty one, if nothing has been written to it yet."""

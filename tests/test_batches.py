@@ -34,6 +34,8 @@ def test_merging_inserts_each_new_trip_once_despite_a_stop(spark, store_of, stop
     assert values(store.read(), TAXI) == [1, 1, 2, 3, 4, 5]
     assert stored_files < set(store.read().inputFiles())
     assert sum("201606" in path for path in store.read().inputFiles()) == 1
+    store.trips.compact()
+    assert rows(merge_batches(store, batches), TAXI, BATCH_DATE) == [(4, FIRST), (5, SECOND)]
 
 
 def test_statistics_catch_up_after_a_stop_between_the_two_writes(spark, workspace, store_of, stop_before_commit):
