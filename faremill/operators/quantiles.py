@@ -48,9 +48,12 @@ def aggregate_with_quantiles(
     """Group by non-null keys and return ``aggregates`` and the array ``quantiles``. Suits many small groups.
 
     Small groups get their quantiles within the one aggregation. The values of crowded groups bypass it.
-    A first scan finds those, unless ``distinct_values``, a known bound as in ``exact_quantiles``, rules them out.
+    There are none if all rows together have few ``distinct_values``, as amounts in cents do. Where that number is
+    not given, a narrow scan estimates it without a shuffle. Only if it is large are the groups sized.
     """
     by = list(by)
+    if distinct_values is None:
+        distinct_values = rows.agg(F.approx_count_distinct(column)).first()[0]
     sizes = rows.groupBy(*by).agg((F.count(column) > MAX_VALUES_IN_TASK).alias("_crowded"))
     if _are_few(distinct_values) or (crowded := materialize(sizes.where("_crowded"))).isEmpty():
         return rows.groupBy(*by).agg(*aggregates, F.percentile(column, fractions).alias("quantiles"))
