@@ -15,6 +15,13 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 2**14
 MAX_HOT_KEYS = 2**16
 KEY_ROWS = "key_rows"
+# Where nothing has counted the keys, one row in so many shows which are hot.
+SAMPLE_STRIDE = 64
+
+
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a table may be broadcast. That runs its plan, so materialize a costly one first."""
+    return table.agg(_total_bytes(table)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -23,7 +30,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger table is joined by a shuffle, in which adaptive execution splits hot keys. Measuring runs the
     table's plan, so materialize a costly one first.
     """
-    return F.broadcast(table) if table.agg(_total_bytes(table)).first()[0] <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def join_counted(
@@ -35,24 +42,32 @@ def join_counted(
     ``spread_by``, and its entry is repeated for each. That needs neither adaptive execution nor another pass over
     ``rows``. The lookup is read more than once, so materialize a costly one first.
     """
-    key, entries = list(key), lookup.drop(KEY_ROWS)
-    if rows.select(key).dtypes != lookup.select(key).dtypes:
-        raise TypeError(f"{key} must have the same types on both sides")
+    key, entries = _common_key(rows, lookup, key), lookup.drop(KEY_ROWS)
     size, total = lookup.agg(_total_bytes(lookup), F.sum(KEY_ROWS)).first()
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(entries), key, how)
 
-    per_salt, checksum = max(ROWS_PER_SALT, total / MAX_HOT_KEYS), F.xxhash64(*key).alias("_checksum")
-    hot = lookup.where(F.col(KEY_ROWS) > per_salt).groupBy(checksum)
-    # Two numbers each for fewer than MAX_HOT_KEYS keys.
-    salts = F.broadcast(hot.agg(F.ceil(F.max(KEY_ROWS) / per_salt).alias("_salts")))
+    per_salt = max(ROWS_PER_SALT, total / MAX_HOT_KEYS)
+    hot = lookup.where(F.col(KEY_ROWS) > per_salt).groupBy(_checksum(key))
+    salts = hot.agg(F.ceil(F.max(KEY_ROWS) / per_salt).alias("_salts"))
+    return _join_salted(rows, entries, salts, key, spread_by, how)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.select("*", checksum).join(salts, "_checksum", "left").fillna(1, ["_salts"])
-        return counted.withColumn("_salt", salt).drop("_checksum", "_salts")
 
-    one, every = F.pmod(F.xxhash64(*spread_by), "_salts"), F.expr("explode(sequence(0, _salts - 1))")
-    return salted(rows, one).join(salted(entries, every), [*key, "_salt"], how).drop("_salt")
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join, 'inner' or 'left', like ``join_counted``, but with a lookup that does not know which keys are hot.
+
+    They show in a sample of ``rows``, which is drawn by a hash of ``spread_by`` and so is the same after a lost
+    executor. The sample only steers the shuffle: every row is joined. A hot null key is dealt out like any other.
+    ``rows`` is read twice, so materialize it first if it is costly or not repeatable.
+    """
+    key = _common_key(rows, lookup, key)
+    sample = rows.where(F.hash(*spread_by) % SAMPLE_STRIDE == 0)
+    needed = F.least(F.ceil(F.count("*") * SAMPLE_STRIDE / ROWS_PER_SALT), F.lit(MAX_HOT_KEYS))
+    hot = sample.groupBy(_checksum(key)).agg(needed.alias("_salts")).where("_salts > 1")
+    hottest = hot.orderBy(F.desc("_salts"), "_checksum").limit(MAX_HOT_KEYS)
+    return _join_salted(rows, lookup, hottest, key, spread_by, how)
 
 
 def keep_taxis(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -95,6 +110,29 @@ def merge_blocks(blocks: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     return merged.select(*key, *features, sum(flag(F.col(mark)) for mark in marks).alias("blocks_present"))
 
 
+def _common_key(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> list[str]:
+    if rows.select(*key).dtypes != lookup.select(*key).dtypes:
+        raise TypeError(f"{key} must have the same types on both sides")
+    return list(key)
+
+
+def _checksum(key: Sequence[str]) -> Column:
+    return F.xxhash64(*key).alias("_checksum")
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, salts: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """``salts`` is broadcast. It has two numbers each for ``MAX_HOT_KEYS`` keys at most."""
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.select("*", _checksum(key)).join(F.broadcast(salts), "_checksum", "left").fillna(1, ["_salts"])
+        return counted.withColumn("_salt", salt).drop("_checksum", "_salts")
+
+    one, every = F.pmod(F.xxhash64(*spread_by), "_salts"), F.expr("explode(sequence(0, _salts - 1))")
+    return salted(rows, one).join(salted(lookup, every), [*key, "_salt"], how).drop("_salt")
+
+
 def _total_bytes(table: DataFrame) -> Column:
     return sum_or_zero(_bytes_of(F.struct("*"), table.schema))
 

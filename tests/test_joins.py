@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faremill.operators import joins
-from faremill.operators.joins import KEY_ROWS, join_counted
+from faremill.operators.joins import KEY_ROWS, join_counted, join_salted
 
 
 @pytest.fixture
@@ -29,6 +29,18 @@ def test_a_hot_key_is_spread_without_adaptive_execution(skewed, settings, monkey
     assert len(loads) == 8 and max(loads) < len(expected) / 5
 
 
+@pytest.mark.parametrize(("how", "key"), [("inner", "key"), ("left", "key.number")], ids=["hot value", "hot null"])
+def test_a_sample_finds_the_hot_key_and_every_row_is_joined(skewed, settings, monkeypatch, how, key):
+    rows, lookup = (side.withColumn("key", F.col(key)).drop(KEY_ROWS) for side in skewed)
+    expected = sorted(map(str, rows.join(lookup, "key", how).collect()))
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    joined = join_salted(rows, lookup, ["key"], ["id"], how)
+    assert sorted(map(str, joined.collect())) == expected
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 8 and max(loads) < len(expected) / 5
+
+
 def test_keys_that_would_hash_differently_are_refused(spark):
     lookup = spark.range(3).select(F.col("id").cast("int"), F.lit(1).alias(KEY_ROWS))
     with pytest.raises(TypeError, match="same types"):
