@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from faremill.functions.logic import any_of, first_match
 from faremill.functions.parsing import parse_dollars, parse_number, parse_time, split_fields, unquote
-from faremill.operators.joins import broadcast_if_small
+from faremill.operators.joins import broadcast_if_small, is_small, join_salted
 from faremill.schema import AMOUNTS, DROPOFF, END, MILES, PICKUP, SECONDS, START, TAXI, TRIP_COLUMNS
 from faremill.session import materialize
 from faremill.sources.dictionary import RAW_ID
@@ -168,17 +168,23 @@ def _check(lines: DataFrame, codes: DataFrame, place: str) -> DataFrame:
     )
     # Generators keep later filters out. Pushed in, they would repeat the parsing at every mention of a field.
     fields = F.explode(F.array(split_fields(F.col(TEXT))))
-    return (
+    parsed = (
         lines.withColumn("_fields", fields)
         .withColumns(texts)
         .select("*", F.inline(F.array(F.struct(*values))))
         .withColumn(REASON, reason)
         .drop("_fields", "_width", "_positions", *texts)
         .withColumn(RAW_ID, F.when(F.col(REASON).isNull(), F.col(RAW_ID)))
-        # Should the dictionary be shuffled, lines without an ID are spread out instead of sharing the null key.
-        .withColumn("_salt", F.when(F.col(RAW_ID).isNull(), F.hash(place)).otherwise(0))
-        .join(broadcast_if_small(codes.select(RAW_ID, TAXI, F.lit(0).alias("_salt"))), [RAW_ID, "_salt"], "left")
-        .drop("_salt")
+    )
+    return (
+        _with_codes(parsed, codes.select(RAW_ID, TAXI), place)
         .withColumn(REASON, F.coalesce(REASON, F.when(F.col(TAXI).isNull(), "unknown_taxi")))
         .withColumn(TEXT, F.when(F.col(REASON).isNotNull(), F.col(TEXT)))
     )
+
+
+def _with_codes(parsed: DataFrame, codes: DataFrame, place: str) -> DataFrame:
+    """Where the dictionary must be shuffled, the lines of a busy taxi and those without an ID are salted."""
+    if is_small(codes):
+        return parsed.join(F.broadcast(codes), RAW_ID, "left")
+    return join_salted(parsed, codes, [RAW_ID], spread_by=[place], how="left")

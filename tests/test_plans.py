@@ -85,3 +85,14 @@ def test_a_large_dictionary_is_shuffled_and_its_hot_taxi_is_split(spark, data_di
     lines = spark.range(1, 20_000, numPartitions=8).select(F.lit("a.csv"), "id", text)
     checked = check_lines(lines.toDF("file_name", "line_no", "line_text"), read_table(spark, data_dir, "taxi_codes"))
     assert "SortMergeJoin(skew=true)" in final_plan(checked)
+
+
+def test_the_hot_taxi_is_split_without_adaptive_execution(spark, data_dir, settings, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = F.when(F.col("id") == 1, HEADER).otherwise(export_line("odd-cab"))
+    lines = spark.range(1, 10_000, numPartitions=8).select(F.lit("a.csv"), "id", text)
+    checked = check_lines(lines.toDF("file_name", "line_no", "line_text"), read_table(spark, data_dir, "taxi_codes"))
+    loads = [coded for _, coded in checked.groupBy(F.spark_partition_id()).agg(F.count("taxi_id")).collect()]
+    assert sum(loads) >= 9_998 and max(loads) < sum(loads) / 4
