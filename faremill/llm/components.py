@@ -4,20 +4,23 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.session import materialize
+from faremill.llm.frames import stored
+from faremill.operators.joins import join_salted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``node`` and ``root``, the smallest node it can reach, for every linked node but the roots.
 
     ``links`` has the columns ``left`` and ``right``. Large-star and small-star steps alternate (Kiveris et al.,
-    2014), so even a chain takes few passes. Each step is a pre-aggregated minimum and a join that adaptive
-    execution can split, so the neighbours of a hub are never gathered.
+    2014), so even a chain takes few passes. Each step is a pre-aggregated minimum and a salted join, so the
+    neighbours of a hub are never gathered.
     """
     ordered = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
-    edges = materialize(ordered.where("node != root").distinct())
+    # A checkpoint would inherit the size estimate of its joins, whose digits then multiply with every pass.
+    edges = stored(ordered.where("node != root").distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = stored(_large_star(edges).distinct(), "edges")
+        edges = stored(_small_star(edges).distinct(), "edges")
     return edges
 
 
@@ -32,19 +35,17 @@ def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    # The cast hides the aggregate's partitioning. Only a join with a shuffle of its own on both sides can be split.
-    lowest = edges.groupBy(F.col("node").cast("decimal(20)").alias(key)).agg(F.min("root").alias("lowest"))
-    return lowest.withColumn(key, F.col(key).cast("long"))
+    return edges.groupBy("node").agg(F.min("root").alias("lowest")).toDF(key, "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    joined = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
+    joined = join_salted(edges, _lowest_neighbours(edges, "root"), ["root"], spread_by=["node"], how="left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_neighbours(edges, "node"), "node")
+    joined = join_salted(edges, _lowest_neighbours(edges, "node"), ["node"], spread_by=["root"])
     return joined.select(moved.alias("node"), F.col("lowest").alias("root"))
 
 

@@ -6,6 +6,7 @@ from xxhash import xxh64_intdigest
 
 from faremill.llm.components import connected_components
 from faremill.llm.simhash import drop_near_duplicates, near_links, simhash_components
+from faremill.operators import joins
 from tests.llm.corpora import ODD_ROWS, documents, edited, lower, prose, words
 
 FAMILIES = [(100 * text + copy, edited(prose(text, 300), copy, copy % 4)) for text in range(6) for copy in range(12)]
@@ -62,6 +63,15 @@ def test_long_chains_and_hubs_are_connected(spark):
     assert roots == dict.fromkeys(range(-199, 200), -200) | dict.fromkeys([*range(1001, 1300), 2**63 - 1], 1000)
 
 
+def test_salted_hubs_are_connected_and_size_estimates_do_not_compound(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_STRIDE", 2)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 16)
+    links = [(200, leaf) for leaf in range(400)] + [(399, 400), (400, 401)]
+    roots = connected_components(spark.createDataFrame(links, "left long, right long"))
+    assert sorted(roots.collect()) == [(node, 0) for node in range(1, 402)]
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, [(1, prose(1, 200)), (2, prose(1, 200).upper()), (3, prose(3, 200)), *ODD_ROWS])
     kept = drop_near_duplicates(docs)
