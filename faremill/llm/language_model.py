@@ -20,6 +20,7 @@ from faremill.llm.batches import as_lists, offsets_of, ranges, text_chunks
 from faremill.llm.frames import stored
 from faremill.llm.suffix_tree import END, FIRST_WORD, RARE, START, SuffixTree
 from faremill.llm.text import split_words, whole_text
+from faremill.operators.joins import join_salted
 from faremill.shipping import ship_package
 from faremill.sources.files import staged
 
@@ -97,6 +98,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text. ``base_score`` is that under the root alone, which gives
     a token ``(count + 1) / (tokens + distinct tokens + 1)``. All unknown words count as one word with count 0.
+    A word that was rare in training but is common in ``docs``, as one of another language is, is salted.
 
     Null and empty texts are one end token. Repeated rows and rows without an id are scored like any other, other
     columns are ignored, and no rows give no rows.
@@ -108,7 +110,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     by_symbols = texts.mapInArrow(score, f"{docs.select('doc_id').schema.toDDL()}, {_PARTIAL_SCORES}")
     scored = stored(by_symbols.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    rare = scored.select("row", F.explode("rare_words").alias("word")).join(model.vocabulary, "word")
+    uses = scored.select("row", F.explode("rare_words").alias("word"))
+    rare = join_salted(uses, model.vocabulary, ["word"], spread_by=["row"])
     known = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
     n_rare = F.size("rare_words")
     summaries = scored.withColumn("n_rare", n_rare).drop("rare_words")

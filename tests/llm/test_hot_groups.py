@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from faremill.llm.language_model import score_documents, train_language_model
 from faremill.llm.mixing import cycling_weights, plan_mix
 from faremill.llm.simhash import simhash_components
 from faremill.llm.substrings import remove_repeated_passages
@@ -17,7 +18,15 @@ COPIED = f"{prose('hot', 300)} jo@example.com"
 ROWS = [(number, prose(number, 20 + number), "news") for number in range(30)]
 ROWS += [(100 + number, edited(COPIED, number, number % 3 == 0), None) for number in range(45)]
 ROWS += [(None, COPIED, None), (101, COPIED, None), (200, None, "web")]
+
+
+def scores_under_a_model_of_news(docs):
+    scores = score_documents(docs, train_language_model(docs.where("source = 'news'")))
+    return scores.selectExpr("doc_id", "n_known", "round(score, 6)")
+
+
 OPERATORS = {
+    "scores": scores_under_a_model_of_news,
     "near copies": simhash_components,
     "mix": lambda docs: plan_mix(docs, cycling_weights(docs, (1, 2, 3))),
     "passages": remove_repeated_passages,
@@ -31,4 +40,5 @@ def test_salted_joins_give_the_same_rows(spark, monkeypatch, operator):
     expected = Counter(operator(docs).collect())
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(joins, "SAMPLE_STRIDE", 2)
     assert Counter(operator(docs).collect()) == expected and expected.total() == len(ROWS)
