@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.llm.frames import stored
 from faremill.llm.language_model import score_documents, train_language_model
 from faremill.llm.lexicon_fit import fit_lexicon
 from faremill.llm.mixing import cycling_weights, plan_mix
@@ -13,7 +12,7 @@ from faremill.llm.substrings import remove_repeated_passages
 from faremill.llm.surrogates import pseudonymize
 from faremill.llm.tokenizing import encode_documents
 from faremill.llm.toxicity import Lexicon, score_toxicity
-from faremill.llm.warc import read_warc, write_warc
+from faremill.llm.warc import read_warc, resolve_revisits, write_warc
 from faremill.session import scratch_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -53,11 +52,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "archive")
     write_warc(read_table(spark, data_dir, "pages"), path)
     measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    records = stored(read_warc(spark, path).withColumns(measures).drop("payload", "file", "url"), "records")
-    responses = records.where("record_type = 'response'")
-    referred = responses.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), *measures)
-    revisits = records.where("record_type = 'revisit'").drop(*measures).join(referred, "refers_to", "left")
-    resolved = responses.unionByName(revisits, allowMissingColumns=True)
+    records = read_warc(spark, path).withColumns(measures).drop("payload", "file", "url")
+    resolved = resolve_revisits(records, list(measures))
     return resolved.select("page_id", *measures, "record_type", F.col("original").alias("refers_to"))
 
 

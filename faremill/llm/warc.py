@@ -13,7 +13,8 @@ import hashlib
 import io
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, count, groupby
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremill.llm.batches import CHUNK_BYTES, text_chunks
-from faremill.llm.frames import range_of
+from faremill.llm.frames import range_of, stored
 from faremill.llm.text import text_bytes, whole_text
 from faremill.llm.warc_format import BLANK_LINE, PAGE_ID, Capture, hex_digest, info_record, page_record, parse_records
-from faremill.operators.joins import KEY_ROWS, join_counted
+from faremill.operators.joins import KEY_ROWS, join_counted, join_salted
 from faremill.operators.ranking import with_position
 from faremill.session import materialize, spread
 from faremill.shipping import ship_package
@@ -111,7 +112,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Return the response and revisit records of a finished archive, with the columns of ``RECORDS``.
 
     A revisit has no ``payload``, and ``refers_to`` is the ``record_id`` of its response. Every record's digest
-    and every file's record count are checked, and a mismatch fails the job.
+    and every file's checksum and record count are checked, and a mismatch fails the job.
 
     Spark estimates the result's size from the manifest's, so give joins with it the hint ``merge``.
     """
@@ -121,6 +122,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(partial(_read_files, folder_uri=folder.path), from_arrow_schema(RECORDS))
 
 
+def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
+    """Give each revisit among ``records`` the ``columns`` of its response, and that page's id as ``original``.
+
+    Where only measures of the payloads are needed, take them first and name them, and no payload is shuffled. The
+    revisits of a much-copied response are salted. A revisit whose response is missing gets nulls.
+    """
+    records = stored(records, "records")
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    referred = responses.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), *columns)
+    resolved = join_salted(revisits.drop(*columns), referred, ["refers_to"], spread_by=["record_id"], how="left")
+    return responses.unionByName(resolved, allowMissingColumns=True)
+
+
 def _manifest(folder: Folder) -> Table:
     return Table(folder.spark, folder.path_of("_manifest"))
 
@@ -186,22 +200,27 @@ def _write_file(records: Iterator[bytes], folder_uri: str, stem: str, layout: Ar
     """Write records, a gzip member each, until the file is full, and return its manifest entry."""
     system, folder = open_in_task(folder_uri)
     draft, checksum, size = f"{folder}/_{stem}-{uuid.uuid4().hex}.open", hashlib.sha256(), 0
-    with system.open_output_stream(draft, compression=None) as stream:
-        for pages, record in enumerate(chain([info_record(stem, layout.date)], records)):
-            member = zlib.compress(record, layout.compression_level, wbits=16 + zlib.MAX_WBITS)
-            size += stream.write(member)
-            checksum.update(member)
-            if pages and size >= layout.file_bytes:
-                break
-    name = f"{stem}-{checksum.hexdigest()[:16]}.warc.gz"
-    system.move(draft, f"{folder}/{name}")
+    try:
+        with system.open_output_stream(draft, compression=None) as stream:
+            for pages, record in enumerate(chain([info_record(stem, layout.date)], records)):
+                member = zlib.compress(record, layout.compression_level, wbits=16 + zlib.MAX_WBITS)
+                size += stream.write(member)
+                checksum.update(member)
+                if pages and size >= layout.file_bytes:
+                    break
+        name = f"{stem}-{checksum.hexdigest()[:16]}.warc.gz"
+        system.move(draft, f"{folder}/{name}")
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
     return {"file": name, "records": pages, "bytes": size, "sha256": checksum.hexdigest()}
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        for row in _read_file(folder_uri, entry["file"], entry["records"]):
+        for row in _read_file(folder_uri, entry["file"], entry["records"], entry["sha256"]):
             rows.append(row)
             held += HEADER_BYTES + len(row["payload"] or b"")
             if held >= CHUNK_BYTES:
@@ -210,11 +229,24 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[
     yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
 
-def _read_file(folder_uri: str, name: str, expected: int) -> Iterator[dict]:
+class _Checksummed:
+    """A stream that keeps the SHA-256 of what has been read from it."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self.checksum = stream, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        self.checksum.update(data)
+        return data
+
+
+def _read_file(folder_uri: str, name: str, expected: int, sha256: str) -> Iterator[dict]:
     system, folder = open_in_task(folder_uri)
     found = 0
     with system.open_input_stream(f"{folder}/{name}", compression=None) as stream:
-        for headers, block in parse_records(io.BufferedReader(gzip.GzipFile(fileobj=stream), CHUNK_BYTES)):
+        source = _Checksummed(stream)
+        for headers, block in parse_records(io.BufferedReader(gzip.GzipFile(fileobj=source), CHUNK_BYTES)):
             if headers["WARC-Type"] == "warcinfo":
                 continue
             found += 1
@@ -230,3 +262,5 @@ def _read_file(folder_uri: str, name: str, expected: int) -> Iterator[dict]:
             }
     if found != expected:
         raise ValueError(f"{name} has {found} records, but the manifest lists {expected}")
+    if source.checksum.hexdigest() != sha256:
+        raise ValueError(f"{name} does not have the checksum that the manifest lists")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from faremill.llm import warc
-from faremill.llm.warc import ArchiveLayout, read_warc, write_warc
+from faremill.llm.warc import ArchiveLayout, read_warc, resolve_revisits, write_warc
 from faremill.llm.warc_format import parse_records
 from faremill.operators import joins
 from tests.llm.corpora import prose, with_clashing_columns
@@ -101,6 +101,31 @@ def test_damage_is_noticed(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_an_altered_header_is_noticed(spark, tmp_path):
+    write_warc(pages(spark, [(1, "https://example.com/", "intact")]), str(tmp_path))
+    (path,) = tmp_path.glob("*.warc.gz")
+    # The address is changed on purpose. No digest inside the file covers it.
+    path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"example.com", b"example.org")))
+    with pytest.raises(PythonException, match="checksum that the manifest lists"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
+def test_a_failed_task_leaves_no_draft(spark, tmp_path):
+    with pytest.raises(PythonException, match="compression level"):
+        write_warc(pages(spark, PAGES[:1]), str(tmp_path), ArchiveLayout(compression_level=99))
+    assert not list(tmp_path.glob("*.open"))
+
+
+def test_revisits_of_a_hot_response_get_its_payload(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_STRIDE", 2)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    rows = [(number, "https://example.com/", COPIED) for number in range(40)] + [(50, None, "alone")]
+    write_warc(pages(spark, rows), str(tmp_path))
+    resolved = resolve_revisits(read_warc(spark, str(tmp_path))).orderBy("page_id").collect()
+    assert [bytes(record.payload).decode() for record in resolved] == [html for _, _, html in rows]
+    assert [record.original for record in resolved] == [39] * 39 + [None] * 2
+
+
 def test_no_pages(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path)).count() == 0
     assert read_warc(spark, str(tmp_path)).count() == 0
