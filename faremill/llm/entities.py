@@ -1,10 +1,25 @@
 """Finds personal data in texts, in Spark SQL functions alone."""
 
+from collections.abc import Iterable
+from itertools import filterfalse
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.llm.frames import let
-from faremill.llm.names import FAMILY, FEMALE, FEMALE_TITLES, GIVEN, MALE, MALE_TITLES, NAMES, NEUTRAL_TITLES
+from faremill.llm.names import (
+    FAMILY,
+    FEMALE,
+    FEMALE_TITLES,
+    GIVEN,
+    GIVEN_ENDINGS,
+    INTRODUCTIONS,
+    MALE,
+    MALE_TITLES,
+    NEUTRAL_TITLES,
+    PARTICLES,
+    all_names,
+)
 from faremill.llm.text import whole_text
 
 EMAIL, SECRET, IBAN, CARD, SSN, IPV4, IPV6, PHONE, NAME = "email secret iban card ssn ipv4 ipv6 phone name".split()
@@ -12,7 +27,9 @@ MAC, BIRTHDAY, STREET, HOUSE = "mac birthday street house".split()
 # Where mentions of a name disagree about its role, the first of these holds.
 NAME_ROLES = [FEMALE, MALE, FAMILY, GIVEN]
 
-_ALPHANUMERIC = r"\p{LC}\p{Nd}"
+# The letters and vowel signs of Arabic and Devanagari, which have spaces between words but no capitals.
+_CASELESS = r"\x{0621}-\x{065F}\x{066E}-\x{06D3}\x{0900}-\x{0963}"
+_ALPHANUMERIC = rf"\p{{LC}}\p{{Nd}}{_CASELESS}"
 _DOMAIN = rf"(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}"
@@ -29,12 +46,23 @@ def _titles(words: list[str]) -> str:
     return rf"(?:{'|'.join(words)})\.? "
 
 
-def _known(role: str) -> str:
-    return rf"(?=\p{{Lu}})(?:{'|'.join(name for pools in NAMES.values() for name in pools[role])})"
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
+_TITLE = _titles(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
+_DEGREES = f"(?:{_titles(NEUTRAL_TITLES)}){{0,2}}"
+_INTRODUCTION = _any_of(f"[{phrase[0]}{phrase[0].upper()}]{phrase[1:]} " for phrase in INTRODUCTIONS)
+_PARTICLE = f"(?:{_any_of(PARTICLES)} )?"
+_ANY_NAME = f"(?!{_TITLE})(?:{_CAPITALISED}|[{_CASELESS}]++)"
+_COMMON_GIVEN = rf"(?=[\p{{Lu}}{_CASELESS}]){_any_of(all_names(GIVEN))}"
+# Without a capital to go by, a family name must be a common one or have the Arabic form "al-...-i".
+_FAMILY_NAME = _any_of([_CAPITALISED, f"ال[{_CASELESS}]+ي", *filterfalse(str.istitle, all_names(FAMILY))])
 
 
 def _full_name(lead: str, role: str, given: str) -> list[tuple[str | None, str]]:
-    return [(None, lead), (role, given), (None, r" (?:\p{Lu}\. )?"), (FAMILY, _CAPITALISED)]
+    middle = [(None, " ?"), (GIVEN, f"(?:(?<= ){_COMMON_GIVEN})?")]
+    return [(None, lead), (role, given), *middle, (None, rf" (?:\p{{Lu}}\. )?{_PARTICLE}"), (FAMILY, _FAMILY_NAME)]
 
 
 # Each form is a sequence of labelled patterns, and the first form that matches wins. Unlabelled parts are context.
@@ -42,10 +70,11 @@ _FORMS = [
     [(EMAIL, rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+@{_DOMAIN}")],
     [
         (None, r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""),
-        (SECRET, r"(?=[A-Za-z_+/-]*+\d)[A-Za-z0-9_+/-]{6,}+"),
+        (SECRET, r"(?=[A-Za-z_+/-]*+\d)[A-Za-z0-9_+/-]{6,}+(?:\.[\w-]{8,}+){0,4}+"),
     ],
     [(None, "AKIA|ASIA"), (SECRET, "[A-Z0-9]{16}")],
     [(None, "gh[pousr]_|sk_live_|xox[abp]-"), (SECRET, "[A-Za-z0-9-]{20,}+")],
+    [(None, "eyJ"), (SECRET, r"[\w-]{8,}+(?:\.[\w-]{8,}+){2}")],
     [(IBAN, r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?")],
     [(CARD, r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}")],
     [(SSN, r"\d{3}-\d{2}-\d{4}")],
@@ -53,6 +82,10 @@ _FORMS = [
     [(IPV6, rf"{_HEX_GROUP}(?:(?::{_HEX_GROUP}){{7}}|(?::{_HEX_GROUP}){{1,5}}:(?::{_HEX_GROUP}){{1,5}})")],
     [(None, r"(?:\+1[ .-]?)?"), (PHONE, r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}")],
     [(None, r"\+(?:\d{1,3}[ -]|[17]|\d{2})"), (PHONE, r"(?:\(\d{1,4}\) ?)?\d(?:[ -]?\d){5,11}(?!\.\d)")],
+    [
+        (None, r"(?i:t[eé]l(?:[eé](?:fono?|phone))?|phone|fax|mobile?)\.?:? \(?0"),
+        (PHONE, r"[1-9](?:\d{0,4}\))?(?:[ ./-]?\d){5,10}"),
+    ],
     [(MAC, rf"{_HEX_BYTE}(?:(?::{_HEX_BYTE}){{5}}|(?:-{_HEX_BYTE}){{5}})")],
     [
         (None, "(?i:born(?: on)?|date of birth|dob|geboren am|née? le|nacid[oa] el):? "),
@@ -62,12 +95,12 @@ _FORMS = [
     [(HOUSE, _HOUSE), (None, ",? (?:rue|avenue|boulevard) (?:de la |des? |du )?"), (STREET, _STREET)],
     [(None, "(?:Calle|Avenida) (?:de la |del? )?"), (STREET, _STREET), (None, ",? "), (HOUSE, _HOUSE)],
     [(STREET, r"\p{Lu}\p{Ll}+"), (None, r"(?:s|[ -]S)tr(?:aße|asse|\.) "), (HOUSE, _HOUSE), (None, "[a-z]?")],
-    _full_name(_titles(FEMALE_TITLES), FEMALE, _CAPITALISED),
-    _full_name(_titles(MALE_TITLES), MALE, _CAPITALISED),
-    _full_name(f"(?:{_titles(NEUTRAL_TITLES)})?", FEMALE, _known(FEMALE)),
-    _full_name(f"(?:{_titles(NEUTRAL_TITLES)})?", MALE, _known(MALE)),
-    _full_name(_titles(NEUTRAL_TITLES), GIVEN, _CAPITALISED),
-    [(None, f"(?:{_titles(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)}){{1,3}}"), (FAMILY, _CAPITALISED)],
+    _full_name(_titles(FEMALE_TITLES) + _DEGREES, FEMALE, _ANY_NAME),
+    _full_name(_titles(MALE_TITLES) + _DEGREES, MALE, _ANY_NAME),
+    _full_name(f"{_titles(NEUTRAL_TITLES)}{_DEGREES}|{_INTRODUCTION}", GIVEN, _ANY_NAME),
+    _full_name("", GIVEN, _COMMON_GIVEN),
+    [(None, f"{_INTRODUCTION}|{_TITLE}(?=[{_CASELESS}])(?={_COMMON_GIVEN})"), (GIVEN, _ANY_NAME)],
+    [(None, rf"(?:{_TITLE}){{1,3}}(?:\p{{Lu}}\. ){{0,2}}{_PARTICLE}"), (FAMILY, _ANY_NAME)],
 ]
 # A text is cut into what lies before a match, one piece per pattern, and one for a name that is mentioned again.
 _LABELS = [None, *(label for form in _FORMS for label, _ in form), NAME]
@@ -82,9 +115,10 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """Return a row per mention: ``document``, byte offsets ``start`` and ``stop``, ``written``, ``kind``, ``value``.
 
     ``value`` is the same for all spellings of an entity. Cards and IBANs count only with valid check digits.
-    A name is found by a title or by a common given name, in Latin, Cyrillic or Greek script, and then also wherever
-    one of its parts stands alone in that document, in capitals too. ``role`` is what a mention reveals about a part
-    of a name. A street counts only with a house number, and a date only after words that make it a date of birth.
+    A name is found by a title, an introduction or a common given name, in Latin, Cyrillic, Greek, Arabic or
+    Devanagari script, and then also wherever one of its parts stands alone in that document, in capitals too.
+    ``role`` is what a mention reveals about a part of a name. A street counts only with a house number, and a date
+    of birth or a phone number with a leading zero only after words that say what it is.
     """
     label, written = F.col("label"), F.col("written")
     pieces = docs.select(document_key().alias("document"), F.posexplode(_pieces()).alias("number", "written"))
@@ -108,7 +142,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         written,
         F.when(label.isin(NAME_ROLES), NAME).otherwise(label).alias("kind"),
         plain.alias("value"),
-        F.when(label.isin(NAME_ROLES), label).alias("role"),
+        F.when(label == GIVEN, _gender(written)).when(label.isin(NAME_ROLES), label).alias("role"),
     )
     valid = F.when(kind == CARD, luhn_remainder(value) == 0).when(kind == IBAN, iban_remainder(value) == 1)
     return mentions.where(valid.otherwise(True))
@@ -139,6 +173,13 @@ def iban_remainder(account: Column) -> Column:
     return F.aggregate(F.split(F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4))), ""), F.lit(0), append)
 
 
+def _gender(given: Column) -> Column:
+    """Return the gender that a given name is listed with or ends in, and ``GIVEN`` if it shows none."""
+    listed = (F.when(given.isin(all_names(gender)), gender) for gender in (FEMALE, MALE))
+    by_ending = (F.when(given.rlike(ending), gender) for gender, ending in GIVEN_ENDINGS.items())
+    return F.coalesce(*listed, *by_ending, F.lit(GIVEN))
+
+
 def _label(number: Column) -> Column:
     return F.get(F.lit(_LABELS), number % len(_LABELS))
 

@@ -4,9 +4,15 @@ import re
 
 FEMALE, MALE, GIVEN, FAMILY, FEMALE_FAMILY = "female", "male", "given", "family", "female family"
 
-FEMALE_TITLES = "Mrs Ms Miss Frau Mme Madame Sra Señora госпожа κυρία".split()
-MALE_TITLES = "Mr Herr Monsieur Sr Señor господин κύριος".split()
-NEUTRAL_TITLES = "Dr Prof".split()
+FEMALE_TITLES = "Mrs Ms Miss Frau Mme Madame Sra Señora госпожа κυρία السيدة الآنسة श्रीमती सुश्री".split()
+MALE_TITLES = "Mr Herr Monsieur Sr Señor господин κύριος السيد श्री".split()
+NEUTRAL_TITLES = "Dr Prof डॉ".split()
+# What people say before their own name, and the small words that may stand before a family name.
+INTRODUCTIONS = ["my name is", "mein Name ist", "ich heiße", "je m'appelle", "me llamo", "меня зовут"]
+PARTICLES = ["van der", "van", "von", "de la", "del", "de", "da", "di"]
+
+# The endings by which Cyrillic and Greek given names usually show their gender.
+GIVEN_ENDINGS = {FEMALE: "[аяαάηή]$", MALE: "[бвгджзйклмнпрстфхς]$"}
 
 # The ending of a woman's family name, in the scripts whose languages mark it, and how it is formed from a man's.
 FEMININE_ENDING = "(ова|ева|ёва|ина|ская|ου|ού|η|ή|α|ά)$"
@@ -31,6 +37,16 @@ _COMMON = {
         MALE: "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
         FAMILY: "Βλάχος Γεωργιάδης Ιωαννίδης Καραγιάννης Νικολαΐδης Παπαδάκης Παππάς Σαμαράς",
     },
+    "Arabic": {
+        FEMALE: "خديجة زينب سارة سلمى عائشة فاطمة ليلى مريم",
+        MALE: "أحمد إبراهيم خالد طارق محمد محمود مصطفى يوسف",
+        FAMILY: "الحسيني الخطيب العتيبي النجار حداد خوري درويش منصور",
+    },
+    "Devanagari": {
+        FEMALE: "अंजलि अनीता दीपिका नेहा प्रिया मीना राधा सुनीता",
+        MALE: "अजय अनिल अमित रमेश राजेश राहुल संजय सुरेश",
+        FAMILY: "गुप्ता जोशी पटेल मिश्रा यादव वर्मा शर्मा सिंह",
+    },
 }
 
 
@@ -44,3 +60,8 @@ def _pools(common: dict[str, str]) -> dict[str, list[str]]:
 
 
 NAMES = {script: _pools(common) for script, common in _COMMON.items()}
+
+
+def all_names(role: str) -> list[str]:
+    """Return the names of all scripts that have a role."""
+    return [name for pools in NAMES.values() for name in pools[role]]

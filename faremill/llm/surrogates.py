@@ -30,6 +30,8 @@ _CHARACTERS = _DIGITS | {
     r"\p{IsLatin}": "bcdfghjklmnprstvwz",
     r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхя",
     r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχω",
+    r"\p{IsArabic}": "ابتجحدرزسشعفقكلمنهوي",
+    r"\p{IsDevanagari}": "कखगचजटडतदनपबमयरलवशसह",
 }
 # The smallest octet with one, two and three digits, and how many there are.
 _OCTET_STARTS, _OCTET_COUNTS = [1, 10, 100], [9, 90, 155]
@@ -71,8 +73,10 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     real, assigned = pending.select(*ENTITY, KEY_ROWS, F.col("value").alias("surrogate")), []
     rivals = Window.partitionBy("scope", "kind", F.upper("surrogate")).orderBy("drawn", "value")
     for attempt in range(MAX_ATTEMPTS):
+        if attempt % ATTEMPTS_PER_LENGTH == 0:
+            candidate = _candidate(attempt // ATTEMPTS_PER_LENGTH)
         seed = F.sha2(F.concat_ws("\0", "kind", "value", F.lit(attempt), F.lit(key)), 256)
-        drawn = pending.withColumn("seed", seed).withColumn("surrogate", _candidate(attempt // ATTEMPTS_PER_LENGTH))
+        drawn = pending.withColumn("seed", seed).withColumn("surrogate", candidate)
         taken = reduce(DataFrame.union, assigned, real).withColumn("drawn", F.lit(False))
         claims = drawn.drop("seed").withColumn("drawn", F.lit(True)).unionByName(taken, allowMissingColumns=True)
         outcome = materialize(claims.withColumn("won", F.row_number().over(rivals) == 1).where("drawn"))
@@ -106,6 +110,10 @@ def _candidate(extra: int) -> Column:
     check = 98 - entities.iban_remainder(F.concat(country, F.lit("00"), account))
     iban = F.concat(country, F.format_string("%02d", check), account)
 
+    # No part of a social security number is zero, and areas from 666 on have gaps.
+    parts = (1 + _draw(F.lit(-place), most) for place, most in enumerate([665, 99, 9999], 1))
+    ssn = F.concat(F.format_string("%03d%02d%04d", *parts), _scrambled(padding, _DIGITS))
+
     ending = F.substring_index(value, ".", -1)
     before_ending = F.concat(padding, F.left(value, F.length(value) - F.length(ending)))
 
@@ -119,6 +127,7 @@ def _candidate(extra: int) -> Column:
         .when(kind == EMAIL, F.concat(_scrambled(before_ending, _CHARACTERS), ending))
         .when(kind == CARD, card)
         .when(kind == IBAN, iban)
+        .when(kind == SSN, ssn)
         .when(kind == IPV4, F.array_join(F.transform(F.split(value, r"\."), octet), "."))
         .when(kind == PHONE, F.concat(F.left(value, F.lit(1)), later_digits))
         .when(kind == HOUSE, F.concat(_draw(F.lit(-1), 9) + 1, later_digits))

@@ -79,6 +79,36 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert all(name in NAMES[script][role] for name, (script, role) in zip(names, roles, strict=True))
 
 
+def test_titles_introductions_and_middle_names_leave_no_part_of_a_name(spark):
+    forms = {
+        "Prof. Dr. Anna Okafor": (r"Prof\. Dr\. (\S+) (\S+)", "Latin", [FEMALE, FAMILY]),
+        "Herr Dr Tunde von Okafor": (r"Herr Dr (\S+) von (\S+)", "Latin", [MALE, FAMILY]),
+        "Anna Maria Okafor": (r"(\S+) (\S+) (\S+)", "Latin", [FEMALE, FEMALE, FAMILY]),
+        "My name is Dr. T. Okafor": (r"My name is Dr\. T\. (\S+)", "Latin", [FAMILY]),
+        "ich heiße Klaus und": (r"ich heiße (\S+) und", "Latin", [MALE]),
+        "Меня зовут Зоя Белова": (r"Меня зовут (\S+) (\S+)", "Cyrillic", [FEMALE, FEMALE_FAMILY]),
+        "قالت السيدة هدى الزهراني ذلك": (r"قالت السيدة (\S+) (\S+) ذلك", "Arabic", [FEMALE, FAMILY]),
+        "السيد أحمد هنا": (r"السيد (\S+) هنا", "Arabic", [MALE]),
+        "राहुल शर्मा आए। श्री शर्मा गए।": (r"(\S+) (\S+) आए। श्री \2 गए।", "Devanagari", [MALE, FAMILY]),
+    }
+    for (before, (form, script, roles)), after in zip(forms.items(), rewritten(spark, forms), strict=True):
+        names = zip(re.fullmatch(form, after).groups(), roles, strict=True)
+        assert all(name in NAMES[script][role] and name not in before.split() for name, role in names), after
+
+
+def test_national_phone_numbers_and_signed_tokens(spark):
+    parts = ["eyJmade1upheader", "made2uppayload", "made3upsignature"]
+    texts = ["+49 30 901820", "Tel. (030) 901820", "lot 030 901820", f"Bearer {'.'.join(parts)}"]
+    abroad, home, lot, *tokens = rewritten(spark, [*texts, f"token={'.'.join(parts)}"])
+    assert home == "Tel. (0{}) {}".format(*abroad.split()[1:]) != texts[1] and lot == texts[2]
+    assert all(token.count(".") == 2 and not any(part in token for part in parts) for token in tokens)
+
+
+def test_social_security_numbers_stay_valid(spark):
+    (text,) = rewritten(spark, [" ".join(f"078-05-{serial}" for serial in range(1000, 1300))])
+    assert len(set(re.findall(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", text))) == 300
+
+
 def test_a_name_in_capitals_is_the_same_person(spark):
     (text,) = rewritten(spark, ["OKAFOR AND WEISS: Mr. Okafor met Frau Weiß."])
     he, she = re.fullmatch(r".*: Mr\. (\w+) met Frau (\w+)\.", text).groups()
