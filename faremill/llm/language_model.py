@@ -1,47 +1,46 @@
 """Trains a probabilistic suffix tree on the words of a corpus, and scores documents with it.
 
-Tokens are the words with A-Z in lower case, and one end per text. The whole vocabulary stays in a table. The
-tree's symbols are the frequent words and one symbol for all others, whose probability is divided among them by
-their counts in that table. So the frequent words, which would be the hot keys of a join, are never shuffled.
+Tokens are the words with A-Z in lower case, and one end per text. Every word of the vocabulary is a symbol of its
+own. The vocabulary and the tree's levels are tables that grow with the corpus, and are never collected.
+
+Texts go down the tree in blocks, a level per join. A block holds the ``keys`` of the sequences that may be listed in
+the next level, the ``steps`` between the positions at which they end, and the scores of its texts so far.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faremill.llm.batches import as_lists, offsets_of, ranges, text_chunks
+from faremill.llm.batches import as_lists, offsets_of, ranges, slabs
 from faremill.llm.frames import stored
-from faremill.llm.suffix_tree import END, FIRST_WORD, RARE, START, SuffixTree
+from faremill.llm.key_blocks import block_steps, bucket_count, count_keys, in_turns, join_keys, pack, unpack
+from faremill.llm.suffix_tree import NO_CONTEXT, Level
 from faremill.llm.text import split_words, whole_text
-from faremill.operators.joins import join_salted
 from faremill.shipping import ship_package
 from faremill.sources.files import staged
 
-# The end of a text in the vocabulary. No word is empty.
+# The end of a text in the vocabulary, and as a context its beginning. No word is empty.
 END_TOKEN = ""
-KEYS_AT_ONCE = 2**22
-_PARTIAL_SCORES = "n_tokens long, base_score double, score double, rare_words array<string>"
+BLOCK_BYTES = 2**23
+_TOTALS = "n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """What enters the tree.
+    """What enters the tree. No threshold depends on the size of the corpus.
 
-    A context has at most ``depth`` tokens and precedes at least ``context_share`` of all tokens. A next word has
-    its own probability in a context if the two together make up ``sequence_share`` of all tokens; for the others the
-    parent's is scaled. A level thus has at most ``1 / sequence_share`` entries, however large the corpus is.
+    A context has at most ``depth`` tokens and occurs at least ``min_context_count`` times. A next word has its own
+    probability in a context if it follows it ``min_sequence_count`` times; for the others the parent's is scaled.
     """
 
     depth: int = 3
-    context_share: float = 5e-5
-    sequence_share: float = 5e-7
     min_context_count: int = 20
     min_sequence_count: int = 4
     min_divergence: float = 2.0
@@ -49,14 +48,14 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the ``vocabulary`` (``word``, ``count``), its frequent ``words``, and the tree over those."""
+    """A trained model. The first of its ``levels`` is the vocabulary, whose sequences also have their ``word``."""
 
-    vocabulary: DataFrame
-    words: pa.Array
-    tree: SuffixTree
+    levels: tuple[Level, ...]
     train_tokens: int
-    # The add-one counts of all other words together, and of one unknown word.
-    rare_mass: int
+    # The add-one counts of all tokens together, and of one unknown word.
+    mass: int
+    # All symbols are smaller than this. The last stands for the unknown words.
+    width: int
 
 
 def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
@@ -67,30 +66,40 @@ def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(whole_text().alias("text"))
-    vocabulary = stored(_add_up(texts.mapInArrow(_count_words, "word string, count long"), "word"), "vocabulary")
-    ends = F.sum(F.when(F.col("word") == END_TOKEN, F.col("count")))
-    tokens, distinct, n_texts = (value or 0 for value in vocabulary.agg(F.sum("count"), F.count("*"), ends).first())
-
-    frequent = F.col("count") >= max(settings.min_sequence_count, settings.sequence_share * tokens)
-    alphabet = vocabulary.where(frequent & (F.col("word") != END_TOKEN)).toArrow()
-    alphabet = alphabet.sort_by([("count", "descending"), ("word", "ascending")])
-    words, word_counts = alphabet["word"].combine_chunks(), alphabet["count"].to_numpy()
-    counts = np.concatenate([[tokens - n_texts - word_counts.sum(), n_texts, n_texts], word_counts])
-    masses = counts + 1
-    masses[RARE] += distinct - len(words) - bool(n_texts)
-    masses[START] = tokens + distinct + 1
-    min_context_count = max(settings.min_context_count, settings.context_share * tokens)
-    tree = SuffixTree.of_root(counts, masses / masses[START], min_context_count)
-
-    encode = partial(_encode_chunks, words=spark.sparkContext.broadcast(words))
-    with staged(texts.mapInArrow(encode, "symbols binary")) as encoded:
-        while len(tree.levels) <= settings.depth and tree.can_grow():
-            count = partial(_count_sequences, tree=spark.sparkContext.broadcast(tree))
-            level = _add_up(encoded.mapInArrow(count, "key long, count long"), "key").where(frequent).toArrow()
-            keys, counts = (column.to_numpy() for column in level.sort_by("key").columns)
-            tree = tree.grown(keys, counts, settings.min_divergence)
-    return LanguageModel(vocabulary, words, tree, tokens, masses[RARE].item())
+    frequent = F.col("count") >= settings.min_context_count
+    with block_steps(spark) as step:
+        blocks = step(_split_blocks(docs.select(F.lit(0).alias("doc_id"), "text")))
+        counts = blocks.select(F.inline(F.arrays_zip("word", "count")))
+        with staged(counts.groupBy("word").agg(F.sum("count").alias("count"))) as vocabulary:
+            tokens, distinct = (value or 0 for value in vocabulary.agg(F.sum("count"), F.count("*")).first())
+            mass, buckets = tokens + distinct + 1, bucket_count(spark, tokens)
+            root = _numbered(vocabulary, buckets).withColumns(
+                {
+                    "id": F.when(frequent, F.col("key")).otherwise(NO_CONTEXT),
+                    "parent": F.lit(0).cast("long"),
+                    "chance": (F.col("count") + 1) / mass,
+                }
+            )
+            root = stored(root.withColumn("weight", F.log10("chance")), "vocabulary")
+
+        levels, width = [Level(root)], (root.agg(F.max("key")).first()[0] or 0) + 2
+        as_context = F.when(frequent & (F.col("key") % width != 0), F.col("id")).otherwise(NO_CONTEXT)
+        for depth in range(settings.depth):
+            sequences = levels[-1].sequences.withColumn("weight", F.lit(0.0))
+            contexts = sequences.where(F.col("id") != NO_CONTEXT)
+            (last,) = contexts.agg(F.max("id")).first()
+            if last is None:
+                break
+            if (last + 1) * width >= 2**63:
+                raise OverflowError(f"{last + 1} contexts times {width} symbols do not fit a 64-bit key")
+            if depth:
+                blocks = step(*(_descend(part, contexts, width, buckets) for part in in_turns(blocks, tokens)))
+            else:
+                blocks = step(*(_at_root(part, sequences, mass, width) for part in in_turns(blocks, tokens)))
+            counts = count_keys(blocks, buckets, settings.min_sequence_count)
+            with staged(counts.withColumn("id", as_context)) as counted:
+                levels.append(levels[-1].grown(counted, width, settings.min_divergence))
+    return LanguageModel(tuple(levels), tokens, mass, width)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -98,104 +107,109 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text. ``base_score`` is that under the root alone, which gives
     a token ``(count + 1) / (tokens + distinct tokens + 1)``. All unknown words count as one word with count 0.
-    A word that was rare in training but is common in ``docs``, as one of another language is, is salted.
+    A block looks each word and sequence up once, however common it is in ``docs``.
 
     Null and empty texts are one end token. Repeated rows and rows without an id are scored like any other, other
     columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    score = partial(_score_chunks, model=spark.sparkContext.broadcast((model.words, model.tree)))
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    by_symbols = texts.mapInArrow(score, f"{docs.select('doc_id').schema.toDDL()}, {_PARTIAL_SCORES}")
-    scored = stored(by_symbols.withColumn("row", F.monotonically_increasing_id()), "scores")
-
-    uses = scored.select("row", F.explode("rare_words").alias("word"))
-    rare = join_salted(uses, model.vocabulary, ["word"], spread_by=["row"])
-    known = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
-    n_rare = F.size("rare_words")
-    summaries = scored.withColumn("n_rare", n_rare).drop("rare_words")
-    within_rare = F.col("weight") - F.col("n_rare") * np.log10(model.rare_mass).item()
-    return (
-        summaries.join(known, "row", "left")
-        .fillna(0, ["known", "weight"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - F.col("n_rare") + F.col("known") - int(not model.train_tokens)).alias("n_known"),
-            F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-            (F.col("base_score") + within_rare).alias("base_score"),
-            (F.col("score") + within_rare).alias("score"),
-        )
-    )
-
-
-def _add_up(counts: DataFrame, key: str) -> DataFrame:
-    # The tasks have already added up their own counts, so Spark need not try again before the shuffle.
-    return counts.repartition(key).groupBy(key).agg(F.sum("count").alias("count"))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return totals.rename_columns({"count_sum": "count"}).to_batches()
-
-    held = []
-    for chunk in text_chunks(batches):
-        words, counts = split_words(pc.ascii_lower(chunk["text"]))[0].value_counts().flatten()
-        held.append(pa.table({"word": words, "count": counts}))
-        held.append(pa.table({"word": pa.array([END_TOKEN], words.type), "count": [len(chunk)]}))
-        if sum(map(len, held)) >= KEYS_AT_ONCE // 4:
-            yield from merged(held)
-            held = []
-    if held:
-        yield from merged(held)
-
-
-def _symbols(texts: pa.Array, alphabet: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Return the symbols of all texts in a row, where each text begins and the last ends, and the rare words."""
-    words, sizes = split_words(pc.ascii_lower(texts))
-    numbers = pc.index_in(words, alphabet)
-    bounds = offsets_of(sizes + 2)
-    symbols = np.full(bounds[-1], END, np.int32)
-    symbols[bounds[:-1]] = START
-    symbols[ranges(bounds[:-1] + 1, sizes)] = pc.add(numbers, FIRST_WORD).fill_null(RARE).to_numpy()
-    return symbols, bounds, words.filter(numbers.is_null())
-
-
-def _encode_chunks(batches: Iterator[pa.RecordBatch], words: Broadcast[pa.Array]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        symbols, bounds, _ = _symbols(chunk["text"], words.value)
-        yield pa.record_batch({"symbols": [text.tobytes() for text in np.split(symbols, bounds[1:-1])]})
-
-
-def _count_sequences(batches: Iterator[pa.RecordBatch], tree: Broadcast[SuffixTree]) -> Iterator[pa.RecordBatch]:
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(parts), return_counts=True)), ["key", "count"])
-
-    held = []
-    for chunk in text_chunks(batches, "symbols"):
-        held.append(tree.value.next_keys(np.frombuffer(b"".join(chunk["symbols"].to_pylist()), np.int32)))
-        if sum(map(len, held)) >= KEYS_AT_ONCE:
-            yield counted(held)
-            held = []
-    if held:
-        yield counted(held)
-
-
-def _score_chunks(
-    batches: Iterator[pa.RecordBatch], model: Broadcast[tuple[pa.Array, SuffixTree]]
-) -> Iterator[pa.RecordBatch]:
-    words, tree = model.value
-    for chunk in text_chunks(batches):
-        symbols, bounds, rare_words = _symbols(chunk["text"], words)
-        per_text = partial(np.add.reduceat, indices=bounds[:-1])
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": np.diff(bounds) - 1,
-                "base_score": per_text(np.log10(tree.levels[0].chances)[symbols]),
-                "score": per_text(np.log10(tree.chances(symbols))),
-                "rare_words": as_lists(rare_words, per_text(symbols == RARE)),
-            }
+    root, *deeper = (level.weights(below) for level, below in pairwise([*model.levels, None]))
+    with block_steps(spark) as step:
+        blocks = step(_split_blocks(docs))
+        tokens = blocks.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()[0] or 0
+        buckets = bucket_count(spark, max(tokens, model.train_tokens))
+        blocks = step(*(_at_root(part, root, model.mass, model.width) for part in in_turns(blocks, tokens)))
+        for weights in deeper:
+            blocks = step(*(_descend(part, weights, model.width, buckets) for part in in_turns(blocks, tokens)))
+        texts = F.inline(F.arrays_zip("doc_id", "n_tokens", "n_known", "base_score", "score"))
+        scores = stored(blocks.select(texts), "scores")
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def _split_blocks(docs: DataFrame) -> DataFrame:
+    """Return blocks of whole texts, with each distinct ``word``, its ``count``, and the tokens' ``codes``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slab in slabs(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
+                words, sizes = split_words(pc.ascii_lower(batch["text"][slab]))
+                coded, bounds = words.dictionary_encode(), offsets_of(sizes + 1)
+                codes = np.full(bounds[-1], len(coded.dictionary))
+                codes[ranges(bounds[:-1], sizes)] = coded.indices.to_numpy()
+                distinct = pa.concat_arrays([coded.dictionary, pa.array([END_TOKEN], words.type)])
+                texts = _one_row(doc_id=batch["doc_id"][slab], n_tokens=sizes + 1)
+                tokens = _one_row(word=distinct, count=np.bincount(codes)) | {"codes": [pack(codes)]}
+                yield pa.record_batch(texts | tokens)
+
+    schema = f"{_ids_field(docs)}, n_tokens array<long>, word array<string>, count array<long>, codes binary"
+    blocks = docs.select("doc_id", whole_text().alias("text")).mapInArrow(split, schema)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _numbered(vocabulary: DataFrame, buckets: int) -> DataFrame:
+    """Add each word's symbol as ``key``. The end is 0, and frequent words get the small ones, which pack well."""
+    is_word = F.col("word") != END_TOKEN
+    dealt = vocabulary.withColumn("bucket", F.when(is_word, F.pmod(F.xxhash64("word"), buckets)).otherwise(0))
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(is_word, F.desc("count"), "word")).cast("long")
+    return dealt.withColumn("key", (rank - 1) * buckets + F.col("bucket")).drop("bucket")
+
+
+def _at_root(blocks: DataFrame, vocabulary: DataFrame, mass: int, width: int) -> DataFrame:
+    """Turn the words of split blocks into symbols, and score them without a context."""
+
+    def encode(block: pa.Table, known: pa.Table) -> pa.Table:
+        codes, sizes = unpack(block["codes"][0]), block["n_tokens"][0].values.to_numpy()
+
+        def per_token(column: str, unknown: float) -> np.ndarray:
+            values = np.full(codes.max() + 1, unknown)
+            values[known["code"].to_numpy()] = known[column].to_numpy()
+            return values[codes]
+
+        per_text = partial(np.add.reduceat, indices=offsets_of(sizes)[:-1])
+        counts, contexts = per_token("count", 0), np.roll(per_token("id", NO_CONTEXT), 1)
+        positions = np.flatnonzero(contexts != NO_CONTEXT)
+        keys = (contexts * width + per_token("key", width - 1))[positions]
+        totals = _one_row(
+            n_tokens=sizes,
+            n_known=per_text(counts > 0),
+            base_score=per_text(np.log10((counts + 1) / mass)),
+            score=per_text(per_token("weight", np.log10(1 / mass))),
         )
+        return pa.table({"block": block["block"], "doc_id": block["doc_id"]} | totals | _pending(positions, keys))
+
+    # The compressed size of a vocabulary would tempt Spark to broadcast it.
+    known = blocks.select("block", F.posexplode("word").alias("code", "word")).join(vocabulary.hint("merge"), "word")
+    entries = known.select("block", "code", "key", "count", "id", "weight").groupBy("block")
+    # Renaming gives the columns new identities, which keeps the two uses of the blocks apart.
+    texts = blocks.select(*(F.col(name).alias(name) for name in ("block", "doc_id", "n_tokens", "codes")))
+    schema = f"{blocks.select('block', 'doc_id').schema.toDDL()}, {_TOTALS}, steps binary, keys binary"
+    return texts.groupBy("block").cogroup(entries).applyInArrow(encode, schema)
+
+
+def _descend(blocks: DataFrame, sequences: DataFrame, width: int, buckets: int) -> DataFrame:
+    """Add a level's weights to the scores, and extend the sequences that are contexts by their next symbol."""
+
+    def extend(block: pa.Table, keys: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> pa.Table:
+        sizes, scores = (block[name][0].values.to_numpy() for name in ("n_tokens", "score"))
+        positions = unpack(block["steps"][0]).cumsum()
+        scores = scores + np.bincount(np.repeat(np.arange(len(sizes)), sizes)[positions], weights, len(sizes))
+        # A context's suffix is a context too, so the position that follows it is always the next one held.
+        after = np.flatnonzero(ids != NO_CONTEXT) + 1
+        pending = _pending(positions[after], ids[after - 1] * width + keys[after] % width)
+        return pa.table(dict(zip(block.column_names, block.columns)) | _one_row(score=scores) | pending)
+
+    return join_keys(blocks, sequences, buckets, extend)
+
+
+def _ids_field(docs: DataFrame) -> str:
+    return docs.select(F.array("doc_id").alias("doc_id")).schema.toDDL()
+
+
+def _one_row(**columns: np.ndarray | pa.Array) -> dict[str, pa.ListArray]:
+    return {name: as_lists(values, np.array([len(values)])) for name, values in columns.items()}
+
+
+def _pending(positions: np.ndarray, keys: np.ndarray) -> dict[str, list[bytes]]:
+    return {"steps": [pack(np.diff(positions, prepend=0))], "keys": [pack(keys)]}

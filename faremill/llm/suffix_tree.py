@@ -1,120 +1,84 @@
 """A probabilistic suffix tree over numbered symbols (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
-The tree is stored by depth. Level ``k`` lists the frequent sequences of a context of ``k`` symbols and a next
-symbol. Those sequences are in turn the possible contexts of level ``k + 1``.
+The tree is stored by depth, in tables. Level ``k`` lists the frequent sequences of a context of ``k`` symbols and a
+next symbol. Those sequences are in turn the possible contexts of level ``k + 1``.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-RARE, END, START, FIRST_WORD = range(4)
+from faremill.llm.frames import stored
+from faremill.operators.joins import join_salted
+from faremill.sources.files import staged
+
+NO_CONTEXT = -1
 DISCOUNT = 0.75
 PARENT_WEIGHT = 5.0
 
 
 @dataclass(frozen=True)
 class Level:
-    """The sequences of one length, and what became of the contexts that they begin with.
+    """The ``sequences`` of one length, and the ``states``: those of their contexts that are retained.
 
-    Per sequence: ``keys``, sorted, is its context's number times the number of symbols plus its last symbol;
-    ``suffixes`` is the number of the sequence without its first symbol; ``chances`` is the probability of the last
-    symbol in the longest retained suffix of the context. Per context: whether it is ``retained`` as a state, and the
-    ``backoffs`` factor by which its parent's probability is scaled for all symbols that are not listed.
+    Per sequence: ``key`` is its context's id times the number of symbols plus its last symbol; ``id`` is its own
+    number as a context, or ``NO_CONTEXT``; ``parent`` is the id of the sequence without its first symbol; ``chance``
+    is the probability of the last symbol in the longest retained suffix of the context; ``weight`` is the log10 of
+    the factor by which that differs from backing off. Per state: its ``key`` in the level above, and the ``backoff``
+    factor by which its parent's probability is scaled for all symbols that are not listed. The root has no states.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    suffixes: np.ndarray
-    chances: np.ndarray
-    retained: np.ndarray
-    backoffs: np.ndarray
-
-    @cached_property
-    def index(self) -> pd.Index:
-        """A hash index on the keys."""
-        return pd.Index(self.keys)
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The root's distribution and the levels below it. A context needs ``min_context_count`` occurrences.
-
-    Texts are given in a row, each as ``START``, its symbols and ``END``.
-    """
-
-    levels: tuple[Level, ...]
-    min_context_count: float
-
-    @classmethod
-    def of_root(cls, counts: np.ndarray, chances: np.ndarray, min_context_count: float) -> "SuffixTree":
-        """Return the tree that knows no context."""
-        symbols = np.arange(len(counts))
-        root = Level(symbols, counts, np.zeros_like(symbols), chances, np.ones(1, bool), np.ones(1))
-        return cls((root,), min_context_count)
+    sequences: DataFrame
+    states: DataFrame | None = None
 
-    def can_grow(self) -> bool:
-        """Whether any of the longest sequences is frequent enough to be a context."""
-        return bool((self.levels[-1].counts >= self.min_context_count).any())
-
-    def next_keys(self, symbols: np.ndarray) -> np.ndarray:
-        """Return the keys of all occurrences of sequences that could enter the next level."""
-        *_, (sequences, _) = self._walk(symbols)
-        return self._extend(self.levels[-1], sequences, symbols)[1]
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray, min_divergence: float) -> "SuffixTree":
-        """Add a level from the counts of its sorted keys.
+    def grown(self, counted: DataFrame, width: int, min_divergence: float) -> "Level":
+        """Return the next level from a stored table of its sequences' ``key``, ``count`` and ``id``.
 
         A context's counts are discounted and drawn towards its parent, the context without its oldest symbol.
         It is retained if its count times its Kullback-Leibler divergence from that parent exceeds
         ``min_divergence`` for each probability it adds.
         """
-        above, width = self.levels[-1], len(self.levels[0].keys)
-        contexts, symbols = np.divmod(keys, width)
-        suffixes = np.searchsorted(above.keys, above.suffixes[contexts] * width + symbols)
-        inherited, seen = above.chances[suffixes], above.counts[contexts]
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(above.keys))
-
+        count, seen, inherited, backoff = map(F.col, ("count", "seen", "inherited", "backoff"))
+        smoothed = (count - DISCOUNT + PARENT_WEIGHT * inherited) / (seen + PARENT_WEIGHT)
         # The symbols that are not listed are tested as one.
-        others, others_inherited = above.counts - per_context(counts), np.maximum(1 - per_context(inherited), 1e-15)
-        divergence = per_context(counts * np.log(counts / seen / inherited))
-        divergence += others * np.log(np.maximum(others, 1) / np.maximum(above.counts, 1) / others_inherited)
-        retained = divergence > min_divergence * np.maximum(per_context(None), 1)
-
-        smoothed = (counts - DISCOUNT + PARENT_WEIGHT * inherited) / (seen + PARENT_WEIGHT)
-        # A context that lists every symbol has none to leave its discounts to.
-        smoothed /= np.where(per_context(None) == width - 1, per_context(smoothed), 1)[contexts]
-        backoffs = np.where(retained, np.maximum(1 - per_context(smoothed), 1e-15) / others_inherited, 1)
-        level = Level(keys, counts, suffixes, np.where(retained[contexts], smoothed, inherited), retained, backoffs)
-        return SuffixTree((*self.levels, level), self.min_context_count)
-
-    def chances(self, symbols: np.ndarray) -> np.ndarray:
-        """Return each symbol's probability in the state that is the longest retained suffix of what precedes it."""
-        chances = np.ones(len(symbols))
-        for level, (sequences, contexts) in zip(self.levels, self._walk(symbols)):
-            in_context, listed = contexts >= 0, sequences >= 0
-            chances[in_context] *= level.backoffs[contexts[in_context]]
-            chances[listed] = level.chances[sequences[listed]]
-        return chances
-
-    def _walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield for each level the sequence that ends at each position and its context, or -1."""
-        sequences = symbols.astype(np.int64)
-        yield sequences, np.full(len(symbols), -1)
-        for above, level in zip(self.levels, self.levels[1:]):
-            positions, keys = self._extend(above, sequences, symbols)
-            contexts, longer = np.full((2, len(symbols)), -1)
-            contexts[positions], longer[positions] = sequences[positions - 1], level.index.get_indexer(keys)
-            sequences = longer
-            yield sequences, contexts
-
-    def _extend(self, level: Level, sequences: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the positions that follow a frequent sequence within a text, and the keys of the extensions."""
-        before = np.flatnonzero((sequences[:-1] >= 0) & (symbols[1:] != START))
-        before = before[level.counts[sequences[before]] >= self.min_context_count]
-        return before + 1, sequences[before] * len(self.levels[0].keys) + symbols[before + 1]
+        others, others_inherited = seen - F.sum(count), F.greatest(1 - F.sum(inherited), F.lit(1e-15))
+        divergence = F.sum(count * F.log(count / seen / inherited))
+        divergence += others * F.log(F.greatest(others, F.lit(1)) / seen / others_inherited)
+        with staged(self._linked(counted, width)) as linked:
+            tested = linked.groupBy("context_key", "seen").agg(
+                (divergence > min_divergence * F.count("*")).alias("retained"),
+                (F.greatest(1 - F.sum(smoothed), F.lit(1e-15)) / others_inherited).alias("backoff"),
+            )
+            states = stored(tested.where("retained").select("context_key", "backoff"), "states")
+            sequences = join_salted(linked, states, ["context_key"], spread_by=["key"], how="left").select(
+                "key",
+                "count",
+                "id",
+                "parent",
+                F.when(backoff.isNull(), inherited).otherwise(smoothed).alias("chance"),
+                F.coalesce(F.log10(smoothed / inherited / backoff), F.lit(0.0)).alias("weight"),
+            )
+            return Level(stored(sequences, "sequences"), states.withColumnRenamed("context_key", "key"))
+
+    def weights(self, below: "Level | None") -> DataFrame:
+        """Return the sequences, with the backoff that each state passes to the next symbol added to its ``weight``.
+
+        Over all levels, the weights of the sequences in a text add up to its log10 probability, each symbol taken
+        in the state that is the longest retained suffix of what precedes it.
+        """
+        if below is None:
+            return self.sequences
+        weight = F.col("weight") + F.coalesce(F.log10("backoff"), F.lit(0.0))
+        return self.sequences.join(below.states, "key", "left").withColumn("weight", weight).drop("backoff")
+
+    def _linked(self, counted: DataFrame, width: int) -> DataFrame:
+        """Add how often each sequence's context was ``seen``, and the chance ``inherited`` from its ``parent``."""
+        contexts = self.sequences.where(F.col("id") != NO_CONTEXT).selectExpr(
+            "id AS context", "key AS context_key", "count AS seen", "parent AS shorter"
+        )
+        suffixes = self.sequences.selectExpr("key AS suffix", "id AS parent", "chance AS inherited")
+        rows = counted.withColumn("context", F.expr(f"key div {width}"))
+        rows = join_salted(rows, contexts, ["context"], spread_by=["key"])
+        rows = rows.withColumn("suffix", F.col("shorter") * width + F.col("key") % width)
+        return join_salted(rows, suffixes, ["suffix"], spread_by=["key"]).drop("context", "shorter", "suffix")

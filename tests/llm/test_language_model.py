@@ -2,11 +2,11 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
-from faremill.llm.language_model import score_documents, train_language_model
-from faremill.llm.suffix_tree import FIRST_WORD, START
+from faremill.llm import key_blocks
+from faremill.llm.language_model import END_TOKEN, score_documents, train_language_model
+from faremill.llm.suffix_tree import NO_CONTEXT
 from tests.llm.corpora import ODD_ROWS, documents, lower, prose, words
 
 
@@ -25,6 +25,28 @@ def model(spark):
     return train_language_model(documents(spark, TRAIN + ODD_ROWS[:5]))
 
 
+@pytest.fixture(scope="module")
+def tree(model):
+    """The chances of the listed sequences and the backoffs of the states, by their words."""
+    rows = model.levels[0].sequences.collect()
+    named = symbols = {row.key: (row.word,) for row in rows}
+    chances, backoffs = {named[row.key]: row.chance for row in rows}, {(): 1 / model.mass}
+    for level in model.levels[1:]:
+        backoffs |= {named[row.key]: row.backoff for row in level.states.collect()}
+        contexts = {row.id: named[row.key] for row in rows if row.id != NO_CONTEXT}
+        rows = level.sequences.collect()
+        named = {row.key: contexts[row.key // model.width] + symbols[row.key % model.width] for row in rows}
+        chances |= {named[row.key]: row.chance for row in rows}
+    return chances, backoffs
+
+
+def chance(tree, sequence):
+    chances, backoffs = tree
+    if not sequence:
+        return 1
+    return chances.get(sequence) or backoffs.get(sequence[:-1], 1) * chance(tree, sequence[1:])
+
+
 def tokens(text):
     return [*words(lower(text)), None]
 
@@ -50,23 +72,35 @@ def test_held_out_texts_beat_the_base_and_their_own_reversal(spark, model):
     assert all(scored[doc_id].score > scored[doc_id].base_score > scored[-doc_id].score for doc_id, _ in HELD_OUT)
 
 
-def test_only_contexts_that_diverge_from_their_suffix_are_retained(model):
-    symbol = {word: number for number, word in enumerate(model.words.to_pylist(), FIRST_WORD)}
-    root, pairs, triples, *_ = model.tree.levels
-
-    def retained(older, newer):
-        return triples.retained[pairs.index.get_loc(symbol[older] * len(root.keys) + symbol[newer])]
-
-    assert retained("red", "big") and retained("blue", "big")
-    assert not retained("big", "apple") and not retained("sea", "red")
+def test_only_contexts_that_diverge_from_their_suffix_are_retained(tree):
+    _, retained = tree
+    assert ("red", "big") in retained and ("blue", "big") in retained
+    assert ("big", "apple") not in retained and ("sea", "red") not in retained
 
 
-def test_every_state_has_a_proper_distribution(model):
-    symbol = {word: number for number, word in enumerate(model.words.to_pylist(), FIRST_WORD)}
-    following = [number for number in range(len(symbol) + FIRST_WORD) if number != START]
+def test_every_state_has_a_proper_distribution(tree):
+    following = [*(sequence[0] for sequence in tree[0] if len(sequence) == 1), "unknown"]
     for context in ["", "big", "red big", "sea blue big", "apple apple", "big sea"]:
-        texts = np.array([[START, *map(symbol.get, context.split()), last] for last in following])
-        assert model.tree.chances(texts.ravel()).reshape(texts.shape)[:, -1].sum() == pytest.approx(1)
+        assert sum(chance(tree, (END_TOKEN, *context.split(), last)) for last in following) == pytest.approx(1)
+
+
+def test_every_token_is_scored_in_its_longest_retained_suffix(spark, model, tree, monkeypatch):
+    monkeypatch.setattr(key_blocks, "KEYS_PER_TURN", 100)
+    texts = [row[1] for row in TRAIN + HELD_OUT + ODD_ROWS]
+    scored = score_documents(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    for text, row in zip(texts, scored, strict=True):
+        own = (END_TOKEN, *words(lower(text)), END_TOKEN)
+        expected = sum(math.log10(chance(tree, own[max(at - 3, 0) : at + 1])) for at in range(1, len(own)))
+        assert row.score == pytest.approx(expected, rel=1e-9)
+
+
+def test_the_minimum_counts_suffice_among_millions_of_tokens(spark):
+    rare = [(0, "red big apple")] * 16 + [(0, "red big plum")] * 4 + [(0, "blue big sea")] * 20
+    filler = spark.range(900).selectExpr("repeat('a ', 10000) AS text")
+    model = train_language_model(documents(spark, rare).select("text").union(filler))
+    probes = documents(spark, list(enumerate(["red big plum", "red big sea", "blue big sea", "blue big plum"])))
+    red_plum, red_sea, blue_sea, blue_plum = (row.score for row in sorted(score_documents(probes, model).collect()))
+    assert red_plum > blue_plum + 0.5 and blue_sea > red_sea + 0.5
 
 
 def test_no_rows(spark, model):
