@@ -44,9 +44,9 @@ class RandomForest(TreeRegressor):
 
     A split needs ``min_split`` taxis and leaves at least ``min_leaf`` on each side.
 
-    The taxis are shuffled once for each distinct top of a deep tree. So the trees take turns at ``crowns`` tops, and
-    each grows its own splits below (Gieseke and Igel, "Training big random forests with little resources", 2018).
-    With as many crowns as trees, and up to ``SHALLOW_DEPTH``, the trees share nothing.
+    Every tree has a top of its own, and the taxis are shuffled once for each top of a deep tree. Setting ``crowns``
+    trades independence for fewer shuffles: trees deeper than ``SHALLOW_DEPTH`` then take turns at so many tops, which
+    deepen with the training set (Gieseke and Igel, "Training big random forests with little resources", 2018).
     """
 
     n_trees: int = 300
@@ -56,7 +56,7 @@ class RandomForest(TreeRegressor):
     min_leaf: int = 3
     bootstrap: bool = False
     seed: int = 0
-    crowns: int = 30
+    crowns: int | None = None
 
     @classmethod
     def plan(cls, candidates: Sequence[Self], sizes: Mapping[int, int], features: int) -> list[Fit]:
@@ -74,7 +74,7 @@ class RandomForest(TreeRegressor):
 
     def distinct_crowns(self) -> int:
         """Return the number of crowns. A tree's crown is its number modulo that."""
-        return self.n_trees if self.max_depth <= SHALLOW_DEPTH else min(self.crowns, self.n_trees)
+        return self.n_trees if self.max_depth <= SHALLOW_DEPTH else min(self.crowns or self.n_trees, self.n_trees)
 
     def trees_under(self, crown: Column) -> Column:
         return F.sequence(crown, F.lit(self.n_trees - 1), F.lit(self.distinct_crowns()))

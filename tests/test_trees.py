@@ -264,6 +264,15 @@ def test_overlapping_trees_keep_the_mean_and_come_close_to_consecutive_ones(spar
     assert dict(rows(model.importances(), "feature", "importance"))["x0"] > 0.8
 
 
+def test_every_tree_of_a_deep_forest_has_its_own_top(spark):
+    frame, names = taxi_frame(spark, X, Y)
+    model = RandomForest(n_trees=40, max_features=2, bootstrap=True).fit(frame, names, "y")
+    crowns = model.ensembles.nodes.where(F.col("shard") == ensembles.CROWN)
+    roots = crowns.select(F.inline(F.arrays_zip("tree", "path", "gain"))).where("path = 1").collect()
+    assert sorted(root.tree for root in roots) == list(range(40)) and len({root.gain for root in roots}) == 40
+    assert RandomForest().distinct_crowns() == RandomForest().n_trees
+
+
 def test_trees_under_shared_crowns_differ_and_keep_the_mean(spark):
     frame, names = taxi_frame(spark, X, Y)
     model = RandomForest(n_trees=11, max_features=2, crowns=3).fit(frame, names, "y")
