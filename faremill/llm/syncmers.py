@@ -3,7 +3,8 @@
 A k-mer is a closed syncmer if its smallest s-mer by hash is its first or its last (Edgar, "Syncmers are more
 sensitive than minimizers", 2021). That depends on the k-mer alone, so a passage yields the same anchors wherever it
 stands, and any shared passage of ``2k - s - 1`` symbols holds at least one. The symbols are words, and single
-characters in the scripts that are written without spaces.
+characters in the scripts that are written without spaces and in runs too long to be a word, such as base64. A text
+of few symbols also gets the syncmers of its characters.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,9 @@ from faremill.llm.text import whole_text
 
 # Thai, Lao, and the Chinese and Japanese blocks.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3000}-\x{9FFF}"
-SYMBOL = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
+_IN_WORD = rf"[^\x20\x09-\x0D{_UNSPACED}]"
+LONGEST_WORD = 32
+SYMBOL = rf"(?<!{_IN_WORD}){_IN_WORD}{{1,{LONGEST_WORD}}}+(?!{_IN_WORD})|[^\x20\x09-\x0D]"
 
 
 @dataclass(frozen=True)
@@ -33,18 +36,36 @@ class Syncmers:
     def anchors(self, text: Column | str) -> Column:
         """Return the syncmers of a whole text in order, each as its ``offset`` in symbols and its ``hash``.
 
-        A text without any, as one shorter than ``k`` is, is its own single anchor.
+        If the text is so short that a quarter of it need not hold one, those of its characters are added, each at
+        the offset of the symbol in which it begins. A text without any is its own single anchor.
         """
 
         def of_symbols(symbols: Column) -> Column:
-            starts = F.sequence(F.lit(0), F.size(symbols) - self.s)
-            smers = F.transform(starts, lambda start: F.hash(*_run(symbols, start, self.s)))
-            found = F.when(F.size(symbols) >= self.k, let(smers, self._closed))
+            def completed(anchors: Column) -> Column:
+                both = F.sort_array(F.array_union(anchors, self._of_characters(symbols)))
+                return F.when(F.size(symbols) < 4 * (2 * self.k - self.s - 1), both).otherwise(anchors)
+
+            found = let(self._of(symbols), completed)
             whole = F.array(_anchor(F.lit(0), F.hash(symbols)))
             return let(found, lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole))
 
         return let(F.regexp_extract_all(whole_text(text), F.lit(SYMBOL), 0), of_symbols)
 
+    def _of(self, symbols: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(symbols) - self.s)
+        smers = F.transform(starts, lambda start: F.hash(*_run(symbols, start, self.s)))
+        return F.when(F.size(symbols) >= self.k, let(smers, self._closed)).otherwise(F.array())
+
+    def _of_characters(self, symbols: Column) -> Column:
+        """Each symbol counts with one space ahead of it."""
+        characters = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), symbols), F.lit("(?s)."), 0)
+        owners = F.flatten(F.transform(symbols, lambda symbol, at: F.array_repeat(at, F.length(symbol) + 1)))
+
+        def placed(owner: Column) -> Column:
+            return F.transform(self._of(characters), lambda anchor: _anchor(owner[anchor["offset"]], anchor["hash"]))
+
+        return let(owners, placed)
+
     def _closed(self, smers: Column) -> Column:
         per_kmer = self.k - self.s + 1
 

@@ -1,3 +1,5 @@
+import base64
+import random
 from itertools import pairwise
 
 from pyspark.sql import functions as F
@@ -36,6 +38,19 @@ def test_likeness_spans_zero_to_one(spark):
     assert compare(spark, unspaced, unspaced[11:])[0] > 0.8
 
 
+def test_short_texts_are_alike_by_their_characters(spark):
+    near, matches = compare(spark, "quarterly revenue rose sharply", "our quarterly revenue fell")
+    assert 0.2 < near < 1 and {match.right - match.left for match in matches} == {1}
+    assert compare(spark, "quarterly revenue rose sharply", "nobody walks home tonight") == (0, [])
+
+
+def test_long_runs_without_whitespace_are_alike_by_their_characters(spark):
+    # Random bytes, made up for the test.
+    one, other = (base64.b64encode(random.Random(seed).randbytes(900)).decode() for seed in (1, 2))
+    near, matches = compare(spark, one, other[:600] + one[:600])
+    assert 0.25 < near < 0.45 and {match.right - match.left for match in matches} == {600}
+
+
 def test_odd_rows_get_a_fingerprint_without_python_or_a_shuffle(spark):
     result = fingerprint_documents(documents(spark, ODD_ROWS))
     rows = result.collect()
