@@ -37,8 +37,6 @@ from faremill.sources.files import Folder, open_in_task
 from faremill.sources.tables import Table
 
 MAX_SHARDS = 2**16
-# Shard bounds hold this much of a URL, which with MAX_SHARDS limits their size.
-SORTED_URL_CHARACTERS = 128
 HEADER_BYTES = 500
 # The copies of so many payloads, those that waste the most bytes, are emptied even before the shuffle.
 BULKIEST_PAYLOADS = 2**18
@@ -101,8 +99,9 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayou
     bounds = _shard_bounds(resolved.unionByName(summaries.where(~large), allowMissingColumns=True), layout)
     notes = resolved.where(F.col("original").isNotNull()).withColumn("payload", F.lit(b""))
     rows = _without_bulky_copies(captures, originals).unionByName(notes, allowMissingColumns=True)
-    shards = rows.withColumn("shard", range_of(_sort_key(), bounds, "string")).repartitionById(len(bounds) + 1, "shard")
-    ordered = shards.sortWithinPartitions(_sort_key(), "url", "page_id", "digest", F.isnull("original"))
+    shard = range_of(_sort_key(), bounds, "struct<url: string, checksum: long>")
+    shards = rows.withColumn("shard", shard).repartitionById(len(bounds) + 1, "shard")
+    ordered = shards.sortWithinPartitions("url", _sort_key()["checksum"], "page_id", "digest", F.isnull("original"))
     write = partial(_write_shards, folder_uri=folder.path, layout=layout)
     manifest.replace(ordered.mapInArrow(write, from_arrow_schema(MANIFEST)))
     return manifest.read()
@@ -160,18 +159,17 @@ def _without_bulky_copies(captures: DataFrame, originals: DataFrame) -> DataFram
 
 def _sort_key() -> Column:
     # The checksum spreads the captures of one very common URL over several shards.
-    checksum = F.hex(F.xxhash64("page_id", "url", "digest"))
-    return F.concat_ws(" ", F.substring("url", 1, SORTED_URL_CHARACTERS), checksum)
+    return F.struct("url", F.xxhash64("page_id", "url", "digest").alias("checksum"))
 
 
-def _shard_bounds(summaries: DataFrame, layout: ArchiveLayout) -> list[str]:
+def _shard_bounds(summaries: DataFrame, layout: ArchiveLayout) -> list[dict]:
     """Return the last key of each shard but the last. They come from exact running totals, not from a sample."""
     stored_bytes = F.when(F.isnull("original"), F.col("size")).otherwise(0) + HEADER_BYTES
     keys = summaries.groupBy(_sort_key().alias("key")).agg(F.sum(stored_bytes).alias("bytes"))
     total = F.col("group_size")
     shards = F.least(F.greatest(F.ceil(total / layout.shard_bytes), F.lit(layout.min_shards)), F.lit(MAX_SHARDS))
     ends = with_position(keys, ["key"], weight="bytes").groupBy(F.floor(F.col("position") / total * shards))
-    return sorted(row.key for row in ends.agg(F.max("key").alias("key")).collect())[:-1]
+    return [row.key.asDict() for row in sorted(ends.agg(F.max("key").alias("key")).select("key").collect())[:-1]]
 
 
 def _write_shards(

@@ -68,6 +68,18 @@ def test_files_are_sorted_rolled_and_the_same_for_any_partitioning(spark, tmp_pa
     assert all(zlib.decompressobj(31).decompress(data).count(b"WARC-Type") == 1 for data in files.values())
 
 
+def test_urls_with_a_long_common_prefix_are_in_order_and_a_common_one_is_spread(spark, tmp_path):
+    prefix = f"https://example.com/{'folder/' * 40}"
+    rows = [(number, f"{prefix}{number * 37 % 100}", html) for number, _, html in PAGES]
+    rows += [(100 + number, f"{prefix}5", prose(100 + number, 150)) for number in range(60)]
+    write_warc(pages(spark, rows), str(tmp_path), SMALL_FILES)
+    records = parse_records(io.BytesIO(gzip.decompress(b"".join(contents(tmp_path).values()))))
+    urls = [headers["WARC-Target-URI"] for headers, _ in records if headers["WARC-Type"] == "response"]
+    assert urls == sorted(url for _, url, _ in rows)
+    common = [record for record in read_warc(spark, str(tmp_path)).collect() if record.url == f"{prefix}5"]
+    assert len({record.file.split("-")[1] for record in common}) > 1
+
+
 def test_the_bytes_are_the_same_when_the_copies_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
     copies = [(300 + number, f"https://example.com/{number % 7}", prose(number % 3, 300)) for number in range(30)]
     table = pages(spark, ODD_PAGES + copies + copies[:2])
