@@ -6,35 +6,37 @@ fitted on each of them. Growing takes the same two steps at every size:
 
 1. All fits advance together by a tree level per pass, from histograms that are summed across the partitions.
    This completes boosted models and shallow forests, and gives deep forests their *crowns*.
-2. What lies below a crown falls into *shards*, each a bounded fraction of its training set. Taxis are shuffled to
-   the shards that need them, and each shard is finished by one task.
+2. What lies below a crown falls into *shards*, and runs of shards into *bundles*, each a bounded fraction of its
+   training set. A taxi is shuffled once to each bundle that needs it, where one task finishes the shards in turn.
 
-The nodes stay in a table. To predict, taxis are routed to their shards again and meet the nodes there.
+The nodes stay in a table. To predict, taxis are routed to bundles again and meet the nodes there. Bundles are taken in
+*turns* of bounded size, and each turn's shuffle is freed before the next.
 """
 
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Generator, Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Generator, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import accumulate
 from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremill.models.evaluation import PREDICTION
 from faremill.models.trees.binning import DATASET, Binning
 from faremill.models.trees.nodes import NO_NODES, NODE
-from faremill.models.trees.passes import Ledger, Passes, in_batches, unpacked
-from faremill.models.trees.taxis import Block, Question
-from faremill.operators.joins import broadcast_if_small
+from faremill.models.trees.passes import Ledger, Passes, in_batches, in_blocks, unpacked
+from faremill.models.trees.taxis import Block, Parcel, Question
 from faremill.schema import TAXI
-from faremill.session import materialize
+from faremill.session import literal_table, materialize
 from faremill.shipping import ship_package
 
 CANDIDATE = "candidate"
@@ -42,20 +44,26 @@ CROWN = -1
 # The most nodes, of 60 bytes each, that are held for writing or sent to all tasks at a time.
 MAX_NODES_AT_ONCE = 1_000_000
 TAXIS_PER_SCORING_TASK = 50_000
+# A task takes that many for each shard of its bundle, up to this many times, because its nodes cost more to repeat.
+MAX_SCORING_FACTOR = 12
 TASKS_PER_CORE = 2
-MAX_SHARDS_PER_TASK = 50
+TAXIS_PER_TASK = 2**18
+TAXIS_PER_TURN = 2**25
 
 _NODES_PER_ROW = 10_000
 _NODES = pa.schema(
     {"fit": pa.int32(), "shard": pa.int32()} | {name: pa.list_(pa.from_numpy_dtype(NODE[name])) for name in NODE.names}
 )
-_ROUTED = pa.schema({"fit": pa.int32(), "shard": pa.int32(), "taxis": pa.int64(), "content": pa.binary()})
+_BUNDLE = ["fit", "bundle"]
+_ROUTED = pa.schema({"fit": pa.int32(), "bundle": pa.int32(), "taxis": pa.int64(), "content": pa.binary()})
 _OPINIONS = pa.schema(
     {DATASET: pa.int32(), TAXI: pa.int64(), CANDIDATE: pa.int32(), "total": pa.float64(), "opinions": pa.int64()}
 )
 
 # Yields the questions for each pass, and is sent their answers.
 type Steps = Generator[Sequence[Question], Sequence[np.ndarray], None]
+# A number for each pair of a fit and one of its bundles.
+type PerBundle = Mapping[tuple[int, int], int]
 
 
 class Fit(ABC):
@@ -78,14 +86,24 @@ class Fit(ABC):
         """Return a bound on the size of the crown."""
         return 0
 
-    def shards(self) -> int:
-        """Return the number of shards."""
+    @cached_property
+    def shard_of(self) -> np.ndarray:
+        """The shard of each tip of the crown. Without a crown, there is one of each."""
+        return np.zeros(1, np.int32)
+
+    @cached_property
+    def bundle_of(self) -> np.ndarray:
+        """The bundle of each shard."""
+        return np.arange(self.shard_of.max() + 1, dtype=np.int32) // self.bundle_width()
+
+    def bundle_width(self) -> int:
+        """Return the most shards that a bundle has."""
         return 1
 
-    def route(self, block: Block, growing: bool) -> Iterator[tuple[int, Block]]:
-        """Yield each shard that needs some of the taxis, for growing or for predicting, with those taxis."""
+    def route(self, block: Block, growing: bool) -> Iterator[tuple[int, Parcel]]:
+        """Yield each bundle that needs some of the taxis, for growing or for predicting, with those taxis."""
         if not growing:
-            yield 0, block
+            yield 0, Parcel.of_walks(block, np.arange(len(block)), np.zeros(len(block)))
 
     def finish(self, shard: int, block: Block) -> np.ndarray:
         """Grow a shard from its taxis and return its nodes."""
@@ -136,37 +154,16 @@ class Ensembles:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Return each example's ``prediction`` by every ``candidate`` fitted on its dataset."""
-        spark = examples.sparkSession
+        spark, opinions = examples.sparkSession, []
         ship_package(spark)
-        opinions = (self._opinions(examples.select(DATASET, TAXI, "features"), fits) for fits in _waves(self.fits))
-        return (
-            reduce(DataFrame.union, opinions, spark.createDataFrame(_OPINIONS.empty_table()))
-            .groupBy(DATASET, TAXI, CANDIDATE)
-            .agg(F.try_divide(F.sum("total"), F.sum("opinions")).alias(PREDICTION))
-        )
-
-    def _opinions(self, examples: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
-        nodes, binning = self.nodes.where(F.col("fit").between(min(fits), max(fits))), self.binning
-        crowns = nodes.where(F.col("shard") == CROWN).toArrow()
-        for number, fit in fits.items():
-            fit.crown = _node_array(crowns.filter(pc.equal(crowns["fit"], number)))
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _route((part for batch in batches for part in binning.blocks(batch)), fits, growing=False)
-
-        def score(taxis: pa.Table, nodes: pa.Table) -> pa.Table:
-            parts = [_OPINIONS.empty_table()]
-            if len(taxis):
-                fit, block = fits[taxis["fit"][0].as_py()], Block.joined(list(unpacked([taxis])))
-                for candidate, total, opinions in fit.predict(taxis["shard"][0].as_py(), _node_array(nodes), block):
-                    keys = [np.full(len(block), fit.dataset), block.ids, np.full(len(block), candidate)]
-                    parts.append(pa.table([*keys, total, opinions], schema=_OPINIONS))
-            return pa.concat_tables(parts).combine_chunks()
-
-        routed = materialize(examples.mapInArrow(route, from_arrow_schema(_ROUTED)))
-        routed, nodes, groups = _slice_busy_shards(routed, nodes)
-        grouped = _by_shard(routed, groups, "slice").cogroup(_by_shard(nodes, groups, "slice"))
-        return grouped.applyInArrow(score, from_arrow_schema(_OPINIONS))
+        blocks = in_blocks(examples.select(DATASET, TAXI, "features"), self.binning)
+        for fits in _waves(self.fits):
+            nodes = self.nodes.where(F.col("fit").between(min(fits), max(fits)))
+            crowns = nodes.where(F.col("shard") == CROWN).toArrow()
+            for number, fit in fits.items():
+                fit.crown = _node_array(crowns.filter(pc.equal(crowns["fit"], number)))
+            opinions += _opinions_of_nodes(blocks, fits, nodes)
+        return _predictions(spark, opinions)
 
 
 def _plan(candidates: Sequence[Candidate], sizes: Mapping[int, int], binning: Binning) -> list[Fit]:
@@ -207,20 +204,90 @@ def _grow_wave(passes: Passes, fits: Mapping[int, Fit]) -> Iterator[DataFrame]:
         answers = questions and passes.answer(questions, ledgers)
     if any(len(fit.crown) for fit in fits.values()):
         yield _written(spark, {number: fit.crown for number, fit in fits.items()}, CROWN)
-        yield _finish_shards(passes.blocks, fits)
+        yield from _finish_shards(passes.blocks, fits)
 
 
-def _finish_shards(blocks: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _route(((dataset, block) for dataset, block, _ in unpacked(batches)), fits, growing=True)
+def _finish_shards(blocks: DataFrame, fits: Mapping[int, Fit]) -> Iterator[DataFrame]:
+    def finish(key: tuple[pa.Scalar, ...], taxis: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = key[0].as_py()
+        for shard, nodes in _finished(fits[number], taxis):
+            yield from _node_rows(number, shard, nodes).to_batches()
+
+    for turn in _turns(_loads(blocks, fits, growing=True)):
+        bundles = _by_bundle(_routed(blocks, fits, turn, growing=True), turn, dict.fromkeys(turn, 1))
+        yield _without_shuffles(bundles.applyInArrow(finish, from_arrow_schema(_NODES)))
+
+
+def _finished(fit: Fit, taxis: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Grow the shards of a bundle from its routed taxis, and yield their nodes in turn."""
+    for shard, _, block in _parcel(taxis).by_shard(fit.shard_of):
+        yield shard, fit.finish(shard, block)
+
+
+def _opinions_of_nodes(blocks: DataFrame, fits: Mapping[int, Fit], nodes: DataFrame) -> Iterator[DataFrame]:
+    def stored(_: Fit, rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        for shard in sorted(set(rows["shard"].to_pylist())):
+            yield shard, _node_array(rows.filter(pc.equal(rows["shard"], shard)))
+
+    widths = ((number, fit.bundle_width()) for number, fit in fits.items())
+    bundled = (
+        nodes.where(F.col("shard") != CROWN)
+        .join(F.broadcast(literal_table(nodes.sparkSession, widths, "fit int, width int")), "fit")
+        .withColumn("bundle", F.expr("int(shard div width)"))
+    )
+    for turn in _turns(_loads(blocks, fits, growing=False)):
+        yield _opinions(blocks, fits, turn, bundled, stored)
+
+
+def _opinions(
+    blocks: DataFrame,
+    fits: Mapping[int, Fit],
+    turn: PerBundle,
+    sources: DataFrame,
+    shards: Callable[[Fit, pa.Table], Iterator[tuple[int, np.ndarray]]],
+) -> DataFrame:
+    """Sum some bundles' opinions on the taxis. ``shards`` turns a bundle's ``sources`` into nodes, shard by shard."""
+
+    def score(taxis: pa.Table, source: pa.Table) -> pa.Table:
+        if not len(taxis):
+            return _OPINIONS.empty_table()
+        fit = fits[taxis["fit"][0].as_py()]
+        return _scored(fit, _parcel(taxis.to_batches()), shards(fit, source) if len(source) else iter(()))
+
+    most = {fit: TAXIS_PER_SCORING_TASK * min(fits[fit].bundle_width(), MAX_SCORING_FACTOR) for fit in fits}
+    slices = {bundle: -(-taxis // most[bundle[0]]) for bundle, taxis in turn.items()}
+    routed = _by_bundle(_routed(blocks, fits, turn, growing=False), turn, slices, salt=F.xxhash64("content"))
+    opinions = routed.cogroup(_by_bundle(sources, turn, slices)).applyInArrow(score, from_arrow_schema(_OPINIONS))
+    sums = (F.sum(name).alias(name) for name in ("total", "opinions"))
+    return _without_shuffles(opinions.groupBy(DATASET, TAXI, CANDIDATE).agg(*sums))
+
+
+def _scored(fit: Fit, parcel: Parcel, shards: Iterator[tuple[int, np.ndarray]]) -> pa.Table:
+    """Add up the opinions of a bundle's shards, which come in ascending order. Those without branches are missing."""
+    sums, held, nodes = defaultdict(lambda: np.zeros((2, len(parcel)))), CROWN, NO_NODES
+    for shard, row, block in parcel.by_shard(fit.shard_of):
+        while held < shard:
+            held, nodes = next(shards, (shard, NO_NODES))
+        for candidate, *found in fit.predict(shard, nodes if held == shard else NO_NODES, block):
+            sums[candidate] += [np.bincount(row, values, len(parcel)) for values in found]
+    keys = [np.full(len(parcel), fit.dataset), parcel.taxis.ids]
+    parts = (pa.table([*keys, np.full(len(parcel), number), *own], schema=_OPINIONS) for number, own in sums.items())
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _predictions(spark: SparkSession, opinions: Iterable[DataFrame]) -> DataFrame:
+    return (
+        reduce(DataFrame.union, opinions, spark.createDataFrame(_OPINIONS.empty_table()))
+        .groupBy(DATASET, TAXI, CANDIDATE)
+        .agg(F.try_divide(F.sum("total"), F.sum("opinions")).alias(PREDICTION))
+    )
 
-    def finish(taxis: pa.Table) -> pa.Table:
-        number, shard = taxis["fit"][0].as_py(), taxis["shard"][0].as_py()
-        return _node_rows(number, shard, fits[number].finish(shard, Block.joined(list(unpacked([taxis])))))
 
-    routed = blocks.mapInArrow(route, from_arrow_schema(_ROUTED))
-    shards = _by_shard(routed, sum(fit.shards() for fit in fits.values()))
-    return materialize(shards.applyInArrow(finish, from_arrow_schema(_NODES)))
+def _without_shuffles(rows: DataFrame) -> DataFrame:
+    """Materialize rows, and free their shuffles without waiting for a garbage collection."""
+    kept = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
 
 
 def _written(spark: SparkSession, nodes: Mapping[int, np.ndarray], shard: int) -> DataFrame:
@@ -242,33 +309,68 @@ def _node_array(rows: pa.Table) -> np.ndarray:
     return nodes
 
 
-def _route(blocks: Iterable[tuple[int, Block]], fits: Mapping[int, Fit], growing: bool) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (number, shard, len(taxis), pickle.dumps(taxis))
-        for dataset, block in blocks
-        for number, fit in fits.items()
-        if fit.dataset == dataset
-        for shard, taxis in fit.route(block, growing)
-    )
-    return in_batches(rows, _ROUTED)
+def _routed(
+    blocks: DataFrame, fits: Mapping[int, Fit], bundles: Container[tuple[int, int]], growing: bool
+) -> DataFrame:
+    """Return a row for each block and bundle that needs some of its taxis. Only those of ``bundles`` have content."""
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (number, bundle, len(parcel), _compressed(parcel) if (number, bundle) in bundles else b"")
+            for dataset, block, _ in unpacked(batches)
+            for number, fit in fits.items()
+            if fit.dataset == dataset
+            for bundle, parcel in fit.route(block, growing)
+        )
+        return in_batches(rows, _ROUTED)
 
-def _slice_busy_shards(routed: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Salt the taxis of shards that get too many for one task, repeat their nodes to match, and count the slices."""
-    key = ["fit", "shard"]
-    loads = materialize(routed.groupBy(key).agg(F.ceil(F.sum("taxis") / TAXIS_PER_SCORING_TASK).alias("slices")))
-    lookup = broadcast_if_small(loads)
-    return (
-        routed.join(lookup, key).withColumn("slice", F.pmod(F.xxhash64("content"), "slices")).drop("slices"),
-        nodes.join(lookup, key).withColumn("slice", F.expr("explode(sequence(0, slices - 1))")).drop("slices"),
-        loads.agg(F.sum("slices")).first()[0] or 0,
-    )
+    return blocks.mapInArrow(route, from_arrow_schema(_ROUTED))
+
+
+def _compressed(parcel: Parcel) -> bytes:
+    """Bins use only a few bits of their bytes, which the shuffle's own compression cannot exploit."""
+    plain = pickle.dumps(parcel)
+    return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _parcel(routed: Iterable[pa.RecordBatch]) -> Parcel:
+    contents = (content.as_py() for batch in routed for content in batch["content"])
+    return Parcel.joined([pickle.loads(pa.decompress(own[8:], int.from_bytes(own[:8]), "zstd")) for own in contents])
 
 
-def _by_shard(rows: DataFrame, groups: int, *more_keys: str) -> GroupedData:
-    """Group rows by shard. Shards take much time for their size, so Spark must not merge them into a few tasks."""
-    key, cores = ["fit", "shard", *more_keys], rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(TASKS_PER_CORE * min(cores, groups), groups // MAX_SHARDS_PER_TASK, 2)
-    # Consecutive shards, which cover one crown between them, go to different tasks.
-    task = F.pmod(F.hash("fit", *more_keys).cast("long") + F.col("shard"), tasks).cast("int")
-    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *key)
+def _loads(blocks: DataFrame, fits: Mapping[int, Fit], growing: bool) -> PerBundle:
+    """Count the taxis that each bundle needs. There are no more bundles than the crowns have tips."""
+    counted = _routed(blocks, fits, (), growing).groupBy(_BUNDLE).agg(F.sum("taxis"))
+    return {(fit, bundle): taxis for fit, bundle, taxis in sorted(counted.collect())}
+
+
+def _turns(loads: PerBundle) -> Iterator[PerBundle]:
+    """Yield the bundles in groups whose taxis may be on disk at the same time."""
+    turn, total = {}, 0
+    for bundle, taxis in loads.items():
+        if turn and total + taxis > TAXIS_PER_TURN:
+            yield turn
+            turn, total = {}, 0
+        turn[bundle], total = taxis, total + taxis
+    if turn:
+        yield turn
+
+
+def _by_bundle(rows: DataFrame, turn: PerBundle, slices: PerBundle, salt: Column | None = None) -> GroupedData:
+    """Group the rows of a turn by bundle and slice. A row goes to the slice that ``salt`` picks, or else to all.
+
+    Bundles take much time for their size, so Spark must not merge them into a few tasks.
+    """
+    spark, groups = rows.sparkSession, sum(slices.values())
+    wanted = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, sum(turn.values()) // TAXIS_PER_TASK)
+    tasks, firsts = max(min(wanted, groups), 2), accumulate(slices.values(), initial=0)
+    numbered = ((*bundle, count, first) for (bundle, count), first in zip(slices.items(), firsts))
+    lookup = literal_table(spark, numbered, "fit int, bundle int, slices long, first long")
+    own = F.expr("explode(sequence(0, slices - 1))") if salt is None else F.pmod(salt, "slices")
+    return (
+        rows.join(F.broadcast(lookup), _BUNDLE)
+        .withColumn("slice", own)
+        .withColumn("task", F.pmod(F.col("first") + F.col("slice"), tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy(*_BUNDLE, "slice", "task")
+    )

@@ -28,10 +28,20 @@ from faremill.models.trees.nodes import (
     uniform,
 )
 from faremill.models.trees.passes import MIN_BLOCKS, Ledger
-from faremill.models.trees.taxis import BestSplits, Block
+from faremill.models.trees.taxis import BestSplits, Block, Parcel, Totals, positions_by_key
 
 # A shard holds at most this many taxis, and never more than a block's share of its training set.
 SHARD_TAXIS = 65_536
+# The same for the distinct taxis of a bundle of shards.
+BUNDLE_TAXIS = 2**19
+MAX_SHARDS_PER_BUNDLE = 64
+# Shards are bundled only as far as that leaves so many bundles over all datasets.
+MIN_BUNDLES = 16
+# Crowns cut a large training set this finely, because only narrow branches of different trees hold much the same taxis.
+BRANCHES_PER_CROWN = 16
+SMALL_BRANCH = 2_048
+# A task takes a block down so many crowns at a time.
+CROWNS_AT_ONCE = 16
 # Trees up to this depth are grown from histograms alone, so that no taxi is shuffled for them.
 SHALLOW_DEPTH = 5
 # Bootstrapping draws each taxi a Poisson(1) number of times, which needs no coordination between tasks.
@@ -44,7 +54,7 @@ class RandomForest(TreeRegressor):
 
     A split needs ``min_split`` taxis and leaves at least ``min_leaf`` on each side.
 
-    Every tree has a top of its own, and the taxis are shuffled once for each top of a deep tree. Setting ``crowns``
+    Every tree has a top of its own, and a taxi is shuffled at most once per top of a deep tree. Setting ``crowns``
     trades independence for fewer shuffles: trees deeper than ``SHALLOW_DEPTH`` then take turns at so many tops, which
     deepen with the training set (Gieseke and Igel, "Training big random forests with little resources", 2018).
     """
@@ -65,11 +75,12 @@ class RandomForest(TreeRegressor):
         for number, candidate in enumerate(candidates):
             family = replace(candidate, max_depth=0, min_split=0, crowns=candidate.distinct_crowns())
             families.setdefault(family, {})[number] = candidate
+        bundles = math.ceil(MIN_BUNDLES / len(sizes))
         return [
             fit
             for family, members in families.items()
             for dataset, size in sizes.items()
-            for fit in ForestFit(dataset, size, members, features, range(family.crowns)).in_bounded_parts()
+            for fit in ForestFit(dataset, size, members, features, range(family.crowns), bundles).in_bounded_parts()
         ]
 
     def distinct_crowns(self) -> int:
@@ -100,13 +111,22 @@ class DecisionTree(TreeRegressor):
 
 
 class ForestFit(Fit):
-    """Some crowns of a forest. Their tips are leaves or *branches*, and a shard is a run of tips."""
+    """Some crowns of a forest. Their tips are leaves or *branches*, and a shard is a run of tips.
+
+    Tips are ordered by their mean label. The shards of a bundle thus tend to need the same taxis for many trees.
+    """
 
     def __init__(
-        self, dataset: int, size: int, members: Mapping[int, RandomForest], features: int, crowns: Sequence[int]
+        self,
+        dataset: int,
+        size: int,
+        members: Mapping[int, RandomForest],
+        features: int,
+        crowns: Sequence[int],
+        min_bundles: int,
     ):
         super().__init__(dataset)
-        self.size, self.members, self.crowns = size, members, np.array(crowns)
+        self.size, self.members, self.crowns, self.min_bundles = size, members, np.array(crowns), min_bundles
         deepest = max(members.values(), key=lambda member: member.max_depth)
         self.forest = replace(deepest, min_split=min(member.min_split for member in members.values()))
         self.limits = self.forest.limits(features)
@@ -114,41 +134,53 @@ class ForestFit(Fit):
         counted = 1 - _DRAW_THRESHOLDS[0] * self.forest.bootstrap
         is_deep = self.forest.max_depth > SHALLOW_DEPTH
         self.shard_taxis = int(min(SHARD_TAXIS, size // MIN_BLOCKS) * counted) * is_deep
+        self.branch_taxis = min(self.shard_taxis, int(max(SMALL_BRANCH, size // BRANCHES_PER_CROWN) * counted))
+        self.max_width = MAX_SHARDS_PER_BUNDLE
 
     def in_bounded_parts(self) -> list["ForestFit"]:
         """Divide the crowns among fits that can each be sent to every task."""
         at_once = ensembles.MAX_NODES_AT_ONCE * len(self.crowns) // self.max_crown_nodes()
         if not at_once:
             raise ValueError(f"the top of one tree on {self.size} taxis may be too large; lower max_depth")
-        parts = batched(self.crowns, at_once)
-        return [ForestFit(self.dataset, self.size, self.members, self.limits.features, part) for part in parts]
+        shared = self.dataset, self.size, self.members, self.limits.features
+        return [ForestFit(*shared, part, self.min_bundles) for part in batched(self.crowns, at_once)]
 
     def max_crown_nodes(self) -> int:
-        splits = sum(min(2**depth, self.size // (self.shard_taxis + 1)) for depth in range(self.forest.max_depth))
+        splits = sum(min(2**depth, self.size // (self.branch_taxis + 1)) for depth in range(self.forest.max_depth))
         return len(self.crowns) * (2 * splits + 1)
 
     def steps(self, ledger: Ledger, finished: list[np.ndarray]) -> Steps:
-        growth = Growth(new_roots(self.crowns), self.limits, self.shard_taxis)
+        growth = Growth(new_roots(self.crowns), self.limits, self.branch_taxis)
         while len(growth.open_ids):
             (splits,) = yield [BestSplits(growth, partial(_at_roots, self.forest, self.crowns))]
             growth.split(splits)
         self.crown = growth.nodes
+        if (width := self.bundle_width()) > 1:
+            (taxis,) = yield [Totals(self._taxis_per_run, (int(self.bundle_of[-1]) + 1) * width)]
+            self.bundle_of = self._bounded_bundles(taxis.reshape(-1, width))
+
+    @cached_property
+    def shard_of(self) -> np.ndarray:
+        tips = np.flatnonzero(self.crown["feature"] == NO_SPLIT)
+        tips = tips[np.argsort(self.crown["value"][tips], kind="stable")]
+        shards, shard, load = np.full(len(self.crown), -1, np.int32), 0, 0
+        for tip, taxis in zip(tips, (self.crown["taxis"] * self._is_branch)[tips].tolist()):
+            if load + taxis > self.shard_taxis:
+                shard, load = shard + 1, 0
+            shards[tip], load = shard, load + taxis
+        return shards
 
-    def shards(self) -> int:
-        return int(self._shard_of.max()) + 1
+    def bundle_width(self) -> int:
+        most = min(self.max_width, max(1, (int(self.shard_of.max()) + 1) // self.min_bundles))
+        return 2 ** (most.bit_length() - 1)
 
-    def route(self, block: Block, growing: bool) -> Iterator[tuple[int, Block]]:
-        row, _, tip = self._to_tips(block, np.arange(len(self.crowns)))
-        needed = self._is_branch[tip] | (not growing)
-        shard, row = np.divmod(np.unique(self._shard_of[tip[needed]] * len(block) + row[needed]), len(block))
-        shards, firsts = np.unique(shard, return_index=True)
-        return zip(shards.tolist(), map(block.take, np.split(row, firsts[1:])))
+    def route(self, block: Block, growing: bool) -> Iterator[tuple[int, Parcel]]:
+        return ((bundle, Parcel.of_walks(block, row, tip)) for bundle, row, tip in self._walks(block, growing))
 
     def finish(self, shard: int, block: Block) -> np.ndarray:
         roots = self._roots(shard)
-        row, _, tip = self._in_shard(shard, block)
-        pair, root = self._under_tips(roots, tip)
-        samples = _drawn(self.forest, block, row[pair], root, roots["tree"][root])
+        row, root = self._under_tips(roots, block.state)
+        samples = _drawn(self.forest, block, row, root, roots["tree"][root])
         roots["id"] = np.arange(len(roots))
         growth = Growth(roots, self.limits)
         while len(open_ids := growth.open_ids):
@@ -159,43 +191,41 @@ class ForestFit(Fit):
         return growth.nodes
 
     def predict(self, shard: int, nodes: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        row, top, tip = self._in_shard(shard, block)
-        pair, root = self._under_tips(self._roots(shard), tip)
+        row, root = self._under_tips(self._roots(shard), block.state)
         for candidate, member in self.members.items():
             limits = member.limits(self.limits.features)
-            end = self.crown[descend(self.crown, block.bins, row, top, limits)]
+            end = self.crown.take(self._ends[candidate][block.state])
             goes_on = self._is_branch[end["id"]] & limits.allow_split(end)
             # A tree whose bootstrap drew no taxi there has no opinion.
             in_crown = self._trees_per_crown(end["tree"]) * (~goes_on & (end["taxis"] > 0))
-            below = goes_on[pair] & (nodes["taxis"][root] > 0)
-            leaf = descend(nodes, block.bins, row[pair[below]], root[below], limits)
-            rows, votes = np.concatenate([row, row[pair[below]]]), np.concatenate([in_crown, np.ones(len(leaf))])
-            values = np.concatenate([end["value"], nodes["value"][leaf]])
-            yield candidate, np.bincount(rows, votes * values, len(block)), np.bincount(rows, votes, len(block))
+            below = goes_on[row] & (nodes["taxis"][root] > 0)
+            leaf = descend(nodes, block.bins, row[below], root[below], limits)
+            total = in_crown * end["value"] + np.bincount(row[below], nodes["value"][leaf], len(block))
+            yield candidate, total, in_crown + np.bincount(row[below], minlength=len(block))
 
     @cached_property
     def _is_branch(self) -> np.ndarray:
         """Larger tips of the crown are leaves already: they could not be split."""
         crown = self.crown
-        return (crown["feature"] == NO_SPLIT) & (crown["taxis"] <= self.shard_taxis) & self.limits.allow_split(crown)
+        return (crown["feature"] == NO_SPLIT) & (crown["taxis"] <= self.branch_taxis) & self.limits.allow_split(crown)
 
     @cached_property
-    def _shard_of(self) -> np.ndarray:
-        tips = np.flatnonzero(self.crown["feature"] == NO_SPLIT)
-        tips = tips[np.argsort(self.crown["tree"][tips], kind="stable")]
-        shards, shard, load = np.full(len(self.crown), -1), 0, 0
-        for tip, taxis in zip(tips, (self.crown["taxis"] * self._is_branch)[tips].tolist()):
-            if load + taxis > self.shard_taxis:
-                shard, load = shard + 1, 0
-            shards[tip], load = shard, load + taxis
-        return shards
+    def _ends(self) -> dict[int, np.ndarray]:
+        """Per candidate and node of the crown, the node at which that candidate's limits end the walk towards it."""
+        inner, ends = self.crown[self.crown["feature"] != NO_SPLIT], {}
+        for candidate, member in self.members.items():
+            end = ends[candidate] = np.arange(len(self.crown))
+            pruned = inner[~member.limits(self.limits.features).allow_split(inner)]
+            for _ in range(self.forest.max_depth):
+                end[pruned["left"]] = end[pruned["left"] + 1] = end[pruned["id"]]
+        return ends
 
     def _trees_per_crown(self, crowns: np.ndarray) -> np.ndarray:
         return -((crowns - self.forest.n_trees) // self.forest.distinct_crowns())
 
     def _roots(self, shard: int) -> np.ndarray:
         """Return the shard's branches, each repeated for all the trees under its crown."""
-        branches = self.crown[(self._shard_of == shard) & self._is_branch]
+        branches = self.crown[(self.shard_of == shard) & self._is_branch]
         copies = self._trees_per_crown(branches["tree"])
         roots = np.repeat(branches, copies)
         roots["tree"] += _count_within(copies) * self.forest.distinct_crowns()
@@ -208,16 +238,35 @@ class ForestFit(Fit):
         pair = np.repeat(np.arange(len(tips)), stop - first)
         return pair, first[pair] + _count_within(stop - first)
 
-    def _to_tips(self, block: Block, tops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        row, top = start_at(tops, len(block))
-        return row, top, descend(self.crown, block.bins, row, top)
-
-    def _in_shard(self, shard: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the row, the crown's root and the tip of every walk that ends in the shard."""
-        tops = np.flatnonzero(np.isin(self.crowns, self.crown["tree"][self._shard_of == shard]))
-        row, top, tip = self._to_tips(block, tops)
-        own = self._shard_of[tip] == shard
-        return row[own], top[own], tip[own]
+    def _walks(self, block: Block, growing: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Take every taxi down every crown, and yield each bundle with the rows and tips of the walks to it."""
+        starts = (start_at(np.array(tops), len(block)) for tops in batched(range(len(self.crowns)), CROWNS_AT_ONCE))
+        tip = np.concatenate([descend(self.crown, block.bins, *start).astype(np.int32) for start in starts])
+        for bundle, walks in positions_by_key(self.bundle_of[self.shard_of][tip]):
+            walks = walks[self._is_branch[tip[walks]] | (not growing)]
+            if len(walks):
+                yield bundle, walks % len(block), tip[walks]
+
+    def _taxis_per_run(self, block: Block) -> np.ndarray:
+        """Count the distinct taxis of each bundle. Its entry 1 is for all of it, and 2p and 2p + 1 for p's halves."""
+        width = self.bundle_width()
+        taxis = np.zeros((self.bundle_of[-1] + 1, width), int)
+        for bundle, row, tip in self._walks(block, growing=True):
+            needed = np.zeros((width, len(block)), bool)
+            needed[self.shard_of[tip] % width, row] = True
+            while len(needed) > 1:
+                needed = needed[::2] | needed[1::2]
+                taxis[bundle, len(needed) : 2 * len(needed)] = np.count_nonzero(needed, axis=1)
+        return taxis.ravel()
+
+    def _bounded_bundles(self, taxis: np.ndarray) -> np.ndarray:
+        """Halve the bundles until their taxis are few enough for one task, and return each shard's."""
+        width = self.bundle_width()
+        bundle, place = np.divmod(np.arange(len(self.bundle_of)), width)
+        first, fits_task = place, taxis <= min(BUNDLE_TAXIS, self.size // MIN_BLOCKS)
+        for level in range(1, width.bit_length()):
+            first = np.where(fits_task[bundle, (width + place) >> level], place >> level << level, first)
+        return (bundle * width + first).astype(np.int32)
 
 
 def _count_within(sizes: np.ndarray) -> np.ndarray:

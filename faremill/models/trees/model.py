@@ -17,6 +17,8 @@ from faremill.schema import TAXI
 from faremill.sources.tables import Commit, Table
 
 _ONLY_DATASET = 0
+# Numbers the ways in which crowns have been divided into shards.
+_LAYOUT = 2
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -92,6 +94,7 @@ class TreeModel:
         """Write the nodes as the table's rows, and the bin edges and the number of train taxis in its notes."""
         commit.notes["edges"] = self.ensembles.binning.edges.get(_ONLY_DATASET)
         commit.notes["taxis"] = self.ensembles.sizes.get(_ONLY_DATASET)
+        commit.notes["layout"] = _LAYOUT
         table.write(commit, self.ensembles.nodes)
 
     @classmethod
@@ -99,6 +102,8 @@ class TreeModel:
         """Load the model that was saved last. Its nodes stay in the table."""
         notes = table.latest().notes
         sizes, edges = ({_ONLY_DATASET: notes[name]} if notes["taxis"] else {} for name in ("taxis", "edges"))
+        if notes.get("layout") != _LAYOUT and not table.read().where(F.col("shard") > 0).isEmpty():
+            raise ValueError(f"the trees at {table.folder.path} have an earlier layout; fit and save them again")
         return cls(settings, features, Ensembles([settings], sizes, Binning(edges), table.read()))
 
 

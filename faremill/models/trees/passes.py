@@ -96,6 +96,15 @@ class Passes:
             ledger.updates.clear()
 
 
+def in_blocks(examples: DataFrame, binning: Binning) -> DataFrame:
+    """Bin examples where they are, and keep them as a block per batch and dataset."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packed(dataset, block, {}) for batch in batches for dataset, block in binning.blocks(batch))
+
+    return materialize(examples.mapInArrow(pack, "content binary"))
+
+
 def unpacked(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator:
     """Yield the objects in the column ``content``."""
     return (pickle.loads(content.as_buffer()) for batch in batches for content in batch["content"])

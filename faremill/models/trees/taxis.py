@@ -5,7 +5,7 @@ depend on the number of taxis.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,7 +16,10 @@ CELLS_PER_PART = 2**17
 
 @dataclass(frozen=True)
 class Block:
-    """Some taxis as arrays. ``state`` is what boosting remembers about them, one line per chain."""
+    """Some taxis as arrays.
+
+    ``state`` is what boosting remembers about them, one line per chain, or the tips at which they enter a shard.
+    """
 
     ids: np.ndarray
     bins: np.ndarray
@@ -37,6 +40,50 @@ class Block:
         return len(self.ids)
 
 
+@dataclass(frozen=True)
+class Parcel:
+    """The taxis that a bundle of shards needs, each once, and the ``row`` and ``tip`` of every walk that ends there."""
+
+    taxis: Block
+    row: np.ndarray
+    tip: np.ndarray
+
+    @classmethod
+    def of_walks(cls, block: Block, row: np.ndarray, tip: np.ndarray) -> "Parcel":
+        """Return some walks of a block with just the taxis that take them."""
+        needed = np.bincount(row, minlength=len(block)) > 0
+        place = (np.cumsum(needed) - needed).astype(np.min_scalar_type(len(block)))
+        return cls(block.take(np.flatnonzero(needed)), place[row], tip.astype(np.int32))
+
+    @classmethod
+    def joined(cls, parcels: Sequence["Parcel"]) -> "Parcel":
+        """Return the parcels of different blocks as one."""
+        firsts = np.cumsum([0, *map(len, parcels)], dtype=np.int32)
+        parts = (
+            (own.taxis.ids, own.taxis.bins, own.taxis.labels, own.row + first, own.tip)
+            for own, first in zip(parcels, firsts)
+        )
+        *taxis, row, tip = map(np.concatenate, zip(*parts))
+        return cls(Block(*taxis), row, tip)
+
+    def by_shard(self, shard_of: np.ndarray) -> Iterator[tuple[int, np.ndarray, Block]]:
+        """Yield each shard in turn with the rows and the taxis of its walks, in the order of their tips and ids."""
+        for shard, walks in positions_by_key(shard_of[self.tip]):
+            walks = walks[np.lexsort([self.taxis.ids[self.row[walks]], self.tip[walks]])]
+            yield shard, self.row[walks], replace(self.taxis.take(self.row[walks]), state=self.tip[walks])
+
+    def __len__(self) -> int:
+        return len(self.taxis)
+
+
+def positions_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield each of some small natural numbers in ascending order, with the positions at which it stands."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    counts = np.bincount(keys)
+    present = np.flatnonzero(counts)
+    return zip(present.tolist(), np.split(order, np.cumsum(counts[present])))
+
+
 @dataclass(frozen=True)
 class Histograms:
     """One block's histograms of some nodes. Beside the ``counts``, only the filled cells have ``sums``."""
