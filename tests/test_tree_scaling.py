@@ -4,11 +4,13 @@ from contextlib import suppress
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from faremill.models.base import feature_array
 from faremill.models.store import load_model, save_model
 from faremill.models.trees import RandomForest, ensembles, forest, model, passes
 from faremill.models.trees.taxis import Block
-from tests.builders import taxi_frame, values
+from tests.builders import rows, taxi_frame, values
 
 
 def fleet(taxis, features=12):
@@ -58,3 +60,17 @@ def test_deep_trees_of_an_earlier_layout_are_refused(spark, workspace, monkeypat
         save_model(RandomForest(n_trees=2).fit(frame, names, "y"), workspace.table("model"))
     with pytest.raises(ValueError, match="earlier layout"):
         load_model(workspace.table("model"))
+
+
+def test_held_out_taxis_are_scored_without_storing_a_node(spark, monkeypatch):
+    block = fleet(200)
+    frame, names = taxi_frame(spark, block.bins, block.labels)
+    examples = frame.withColumns({"dataset": F.lit(0), "features": feature_array(names), "label": F.col("y")})
+    train, held_out = examples.where("taxi_id < 150"), examples.where("taxi_id >= 150")
+    shapes = (2, 2, False), (30, 2, True), (30, 90, True), (30, 2, False)
+    candidates = [RandomForest(20, depth, 3, size, bootstrap=bootstrap) for depth, size, bootstrap in shapes]
+    columns = "candidate", "taxi_id", "prediction"
+    expected = np.array(rows(ensembles.Ensembles.grow(train, candidates).predict(held_out), *columns))
+    monkeypatch.setattr(ensembles, "TAXIS_PER_TURN", 5_000)
+    monkeypatch.setattr(ensembles, "_node_rows", lambda *_: pytest.fail("nodes were stored"))
+    assert np.array(rows(ensembles.predict_held_out(train, held_out, candidates), *columns)) == pytest.approx(expected)
