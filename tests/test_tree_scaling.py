@@ -1,6 +1,7 @@
 """What tree models shuffle, hold and collect. None of it may change their predictions."""
 
 from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -74,3 +75,18 @@ def test_held_out_taxis_are_scored_without_storing_a_node(spark, monkeypatch):
     monkeypatch.setattr(ensembles, "TAXIS_PER_TURN", 5_000)
     monkeypatch.setattr(ensembles, "_node_rows", lambda *_: pytest.fail("nodes were stored"))
     assert np.array(rows(ensembles.predict_held_out(train, held_out, candidates), *columns)) == pytest.approx(expected)
+
+
+def test_fitting_and_scoring_leave_no_shuffled_taxis_on_disk(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    block, earlier, left = fleet(1_000), shuffle_files(), 0
+    frame, names = taxi_frame(spark, block.bins, block.labels)
+    scored = RandomForest(n_trees=100, max_features=3).fit(frame, names, "y").transform(frame)
+    assert len(scored.collect()) == len(block)
+    for file in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            left += file.stat().st_size
+    assert left < 500_000
