@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faremill.models.base import feature_array
 from faremill.models.store import load_model, save_model
-from faremill.models.trees import RandomForest, ensembles, forest, model, passes
+from faremill.models.trees import RandomForest, ensembles, forest, model, nodes, passes
 from faremill.models.trees.taxis import Block
 from tests.builders import rows, taxi_frame, values
 
@@ -90,3 +90,13 @@ def test_fitting_and_scoring_leave_no_shuffled_taxis_on_disk(spark):
         with suppress(FileNotFoundError):
             left += file.stat().st_size
     assert left < 500_000
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_chains_with_similar_trees_share_their_histograms_exactly(weighted):
+    block, open_ids, limits = fleet(2_000), np.arange(8), nodes.Limits(12, 32, 12, 1)
+    row, chain = nodes.start_at(np.arange(4), len(block))
+    node, weight = 2 * chain + (block.bins[row, 0] > 10 + chain), 1 / (1 + row + chain) if weighted else None
+    samples = nodes.Samples(row, node, block.labels[row] - chain, weight).where((chain > 0) | (row > 50))
+    expected = nodes.histograms(open_ids, np.tile(np.arange(12), (8, 1)), limits, samples, block.bins)
+    assert nodes.shared_histograms(open_ids, open_ids // 2, limits, samples, block.bins) == pytest.approx(expected)
