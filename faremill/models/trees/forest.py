@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import batched
@@ -152,8 +153,7 @@ class ForestFit(Fit):
     def steps(self, ledger: Ledger, finished: list[np.ndarray]) -> Steps:
         growth = Growth(new_roots(self.crowns), self.limits, self.branch_taxis)
         while len(growth.open_ids):
-            (splits,) = yield [BestSplits(growth, partial(_at_roots, self.forest, self.crowns))]
-            growth.split(splits)
+            growth.split(np.concatenate((yield list(self._questions(growth)))))
         self.crown = growth.nodes
         if (width := self.bundle_width()) > 1:
             (taxis,) = yield [Totals(self._taxis_per_run, (int(self.bundle_of[-1]) + 1) * width)]
@@ -238,6 +238,14 @@ class ForestFit(Fit):
         pair = np.repeat(np.arange(len(tips)), stop - first)
         return pair, first[pair] + _count_within(stop - first)
 
+    def _questions(self, growth: Growth) -> Iterator[BestSplits]:
+        """Ask about the open nodes of a few crowns at a time, so that a task never holds the walks through all."""
+        top = np.searchsorted(self.crowns, growth.nodes["tree"][growth.open_ids])
+        for tops in map(np.array, batched(np.unique(top), CROWNS_AT_ONCE)):
+            some = copy(growth)
+            some.open_ids = growth.open_ids[np.isin(top, tops)]
+            yield BestSplits(some, partial(_at_roots, self.forest, self.crowns, tops))
+
     def _walks(self, block: Block, growing: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Take every taxi down every crown, and yield each bundle with the rows and tips of the walks to it."""
         starts = (start_at(np.array(tops), len(block)) for tops in batched(range(len(self.crowns)), CROWNS_AT_ONCE))
@@ -274,8 +282,8 @@ def _count_within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _at_roots(forest: RandomForest, trees: np.ndarray, block: Block) -> Samples:
-    row, root = start_at(np.arange(len(trees)), len(block))
+def _at_roots(forest: RandomForest, trees: np.ndarray, tops: np.ndarray, block: Block) -> Samples:
+    row, root = start_at(tops, len(block))
     return _drawn(forest, block, row, root, trees[root])
 
 

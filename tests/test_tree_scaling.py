@@ -1,5 +1,6 @@
 """What tree models shuffle, hold and collect. None of it may change their predictions."""
 
+import tracemalloc
 from contextlib import suppress
 from pathlib import Path
 
@@ -100,3 +101,14 @@ def test_chains_with_similar_trees_share_their_histograms_exactly(weighted):
     samples = nodes.Samples(row, node, block.labels[row] - chain, weight).where((chain > 0) | (row > 50))
     expected = nodes.histograms(open_ids, np.tile(np.arange(12), (8, 1)), limits, samples, block.bins)
     assert nodes.shared_histograms(open_ids, open_ids // 2, limits, samples, block.bins) == pytest.approx(expected)
+
+
+def test_a_pass_over_a_full_block_holds_few_of_its_walks():
+    block = fleet(passes.TAXIS_PER_BLOCK)
+    tracemalloc.start()
+    try:
+        advanced(RandomForest(max_depth=2, max_features=1), block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 50e6
