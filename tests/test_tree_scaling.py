@@ -112,3 +112,12 @@ def test_a_pass_over_a_full_block_holds_few_of_its_walks():
     finally:
         tracemalloc.stop()
     assert peak < 50e6
+
+
+@pytest.mark.parametrize(("passes_per_tree", "trees"), [(1, 16), (5, 4)])
+def test_trees_of_many_passes_are_checkpointed_sooner(passes_per_tree, trees):
+    ledger = passes.Ledger(0)
+    while not ledger.needs_checkpoint():
+        ledger.updates.append(lambda block: block.state)
+        ledger.replays += [len(ledger.updates)] * passes_per_tree
+    assert len(ledger.updates) == trees
