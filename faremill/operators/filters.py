@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.logic import all_of, first_match, sum_or_zero
+from faremill.operators.fingerprints import SUSPECT, fingerprint, mark_suspects
 from faremill.schema import TRIP_COLUMNS
 
 COPIES = "copies"
@@ -19,6 +20,19 @@ def count_copies(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> Data
     return rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
 
 
+def count_rare_copies(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """Return what ``count_copies`` does, shuffling only hashes and the rows whose hash may be repeated.
+
+    ``rows`` is read several times, so this suits stored tables.
+    """
+    repeated = rows.groupBy(fingerprint(columns)).agg(F.count("*").alias(COPIES)).where(F.col(COPIES) > 1)
+    marked = mark_suspects(rows.select(*columns), columns, repeated)
+    # Grouping turns -0.0 into 0.0, and so does adding zero.
+    zeros = {name: F.col(name) + F.lit(0).cast(kind) for name, kind in marked.dtypes if kind in ("float", "double")}
+    single = marked.where(~F.col(SUSPECT)).withColumns(zeros).select(*columns, F.lit(1).cast("long").alias(COPIES))
+    return single.union(count_copies(marked.where(SUSPECT), columns))
+
+
 def drop_repeated(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
     """Return the rows that occur exactly once: unlike ``dropDuplicates``, no copy of a repeat survives."""
     return count_copies(rows, columns).where(F.col(COPIES) == 1).drop(COPIES)

@@ -11,10 +11,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.functions.logic import all_of
 from faremill.models.evaluation import ACTUAL, PREDICTION
 from faremill.models.mllib import LeastSquares
 from faremill.operators.cleaning import CleaningRules
+from faremill.operators.fingerprints import fingerprint, suspects
 from faremill.operators.joins import broadcast_if_small
 from faremill.operators.panel import PANEL_KEY, period_stats, with_month_start, with_period
 from faremill.operators.splits import SPLIT
@@ -131,8 +131,5 @@ def _batch_of(batches: DataFrame, day: date) -> DataFrame:
 
 
 def _not_among(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Return the batch's distinct trips that are not stored. A small batch spares the store a shuffle."""
-    offered = batch.distinct()
-    probe = broadcast_if_small(offered.toDF(*(f"_offered_{name}" for name in TRIP_COLUMNS)))
-    same = all_of(F.col(name).eqNullSafe(F.col(f"_offered_{name}")) for name in TRIP_COLUMNS)
-    return offered.subtract(stored.join(probe, same, "left_semi").distinct())
+    """Return the batch's distinct trips that are not stored. Only stored trips that may be in it are shuffled."""
+    return batch.subtract(suspects(stored, TRIP_COLUMNS, batch.select(fingerprint(TRIP_COLUMNS))).distinct())

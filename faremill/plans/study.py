@@ -87,9 +87,9 @@ def clean_year(
     """
     counted = Observation()
     totals = F.approx_count_distinct(TOTAL).alias("totals")
-    screened = screen_trips(slice_trips(trips, year=year), rules).observe(counted, cleaning_survivors(), totals)
+    screened = screen_trips(slice_trips(trips, year=year), rules, reread=True)
     with output.transaction(labels, replaces=True) as commit:
-        output.write(commit, kept_trips(screened))
+        output.write(commit, kept_trips(screened.observe(counted, cleaning_survivors(), totals)))
         left = counted.get.get("survivors") or [0] * (len(STEPS) + 1)
         commit.notes["rows"] = audit = {step: (left[index], left[index + 1]) for index, step in enumerate(STEPS)}
         commit.notes["distinct_totals"] = counted.get.get("totals")
