@@ -6,16 +6,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.models.trees.taxis import Block
 from faremill.operators.ranking import with_position
 from faremill.schema import TAXI
+from faremill.session import materialize
 
 DATASET = "dataset"
 BINS = 32
 
+_CELLS_PER_UNIT = 64
+_LINEAR_BELOW = 0.01
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -32,12 +36,12 @@ class Binning:
         """
         key = [DATASET, "feature"]
         values = examples.select(DATASET, F.posexplode("features").alias("feature", "value"))
-        ranked = with_position(values.groupBy(*key, "value").count(), ["value"], key, weight="count")
+        ranked = with_position(_runs(values, key, bins), ["low"], key, weight="count")
         # One row per dataset and feature.
         few = F.broadcast(ranked.groupBy(key).agg((F.count("*") <= bins).alias("few")))
         quantile = (F.col("position") + F.col("count") / 2) / F.col("group_size")
-        own_bin = F.when(F.col("few"), F.col("position")).otherwise(F.floor(F.acos(1 - 2 * quantile) / math.pi * bins))
-        edge = (F.max("value") + F.lead(F.min("value")).over(Window.partitionBy(key).orderBy("bin"))) / 2
+        own_bin = F.when(F.col("few"), F.col("position")).otherwise(_bin_at(quantile, bins))
+        edge = (F.max("high") + F.lead(F.min("low")).over(Window.partitionBy(key).orderBy("bin"))) / 2
         per_feature = (
             ranked.join(few, key)
             .withColumn("bin", own_bin)
@@ -61,6 +65,29 @@ class Binning:
             yield dataset, Block(examples[TAXI].to_numpy()[rows], bins, labels[rows])
 
 
+def _bin_at(quantile: Column, bins: int) -> Column:
+    return F.floor(F.acos(1 - 2 * quantile) / math.pi * bins)
+
+
+def _runs(values: DataFrame, key: list[str], bins: int) -> DataFrame:
+    """Return the ``count``, ``low`` and ``high`` of runs of neighbouring values that no edge divides.
+
+    Values are first counted in cells of a logarithmic scale, of which doubles have a bounded number. Only the cells in
+    which an edge may lie, at most ``bins`` per feature, are then taken apart into their distinct values.
+    """
+    cell = F.signum("value") * F.rint(F.log1p(F.abs("value") / _LINEAR_BELOW) * _CELLS_PER_UNIT)
+    values, count = values.withColumn("cell", cell), F.col("count")
+    run = [F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")]
+    feature = Window.partitionBy(key)
+    through, size = F.sum(count).over(feature.orderBy("cell")), F.sum(count).over(feature)
+    spans_bins = _bin_at((through - count) / size, bins) != _bin_at(through / size, bins)
+    divided = (F.col("low") != F.col("high")) & (spans_bins | (F.count("*").over(feature) <= bins))
+    cells = materialize(values.groupBy(*key, "cell").agg(*run).withColumn("divided", divided))
+    near_edges = values.join(F.broadcast(cells.where("divided").select(*key, "cell")), [*key, "cell"])
+    whole = cells.where("NOT divided").drop("cell", "divided")
+    return whole.union(near_edges.groupBy(*key, "value").agg(*run).drop("value"))
+
+
 def _matrix(arrays: pa.ListArray) -> np.ndarray:
     values = arrays.flatten()
     if values.null_count:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faremill.models.base import feature_array
 from faremill.models.store import load_model, save_model
-from faremill.models.trees import RandomForest, ensembles, forest, model, nodes, passes
+from faremill.models.trees import RandomForest, binning, ensembles, forest, model, nodes, passes
 from faremill.models.trees.taxis import Block
 from tests.builders import rows, taxi_frame, values
 
@@ -121,3 +121,22 @@ def test_trees_of_many_passes_are_checkpointed_sooner(passes_per_tree, trees):
         ledger.updates.append(lambda block: block.state)
         ledger.replays += [len(ledger.updates)] * passes_per_tree
     assert len(ledger.updates) == trees
+
+
+def test_edges_are_exact_although_few_values_are_ranked(spark, monkeypatch):
+    random, ranked, rank = np.random.default_rng(5), [], binning.with_position
+    signed = random.lognormal(3, 1, 30_000) * random.choice([-1, 0, 1], 30_000, p=[0.2, 0.1, 0.7])
+    close = 41.8 + random.integers(0, 5, 30_000) / 1e6
+    frame, names = taxi_frame(spark, np.column_stack([signed, close]), signed)
+
+    def counting(runs, *args, **options):
+        ranked.append(runs.count())
+        return rank(runs, *args, **options)
+
+    monkeypatch.setattr(binning, "with_position", counting)
+    found = binning.Binning.learn(frame.withColumns({"dataset": F.lit(0), "features": feature_array(names)}))
+    (distinct, counts), few = np.unique(signed, return_counts=True), np.unique(close)
+    bins = np.floor(np.arccos(1 - 2 * (counts.cumsum() - counts / 2) / 30_000) / np.pi * binning.BINS)
+    edges = ((distinct[:-1] + distinct[1:]) / 2)[np.diff(bins) > 0]
+    assert found.edges[0] == [edges.tolist(), ((few[:-1] + few[1:]) / 2).tolist()]
+    assert sum(ranked) < len(distinct) / 5
