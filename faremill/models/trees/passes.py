@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremill.functions.logic import look_up
 from faremill.models.trees.binning import DATASET, Binning
-from faremill.models.trees.taxis import Block, Question
+from faremill.models.trees.taxis import Block, Question, positions_by_key
 from faremill.schema import TAXI
 from faremill.session import materialize
 
@@ -31,6 +31,7 @@ UPDATES_PER_CHECKPOINT = 16
 REPLAYS_PER_CHECKPOINT = 30
 
 _PARTS = pa.schema(dict.fromkeys(["reducer", "fit", "question", "part"], pa.int32()) | {"content": pa.binary()})
+_DEALT = pa.schema({"block": pa.int32(), "content": pa.binary()})
 _BYTES_PER_BATCH = 2**22
 
 
@@ -60,12 +61,22 @@ class Passes:
         firsts = dict(zip(sizes, accumulate(self._counts.values(), initial=0)))
         number = look_up(firsts, F.col(DATASET)) + F.pmod(F.hash(TAXI), look_up(self._counts, F.col(DATASET)))
 
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in batches:
+                datasets, numbers = batch[DATASET].to_numpy(), batch["block"].to_numpy()
+                for dataset, block in binning.blocks(batch):
+                    for own, rows in positions_by_key(numbers[datasets == dataset]):
+                        yield own, pickle.dumps((dataset, block.take(rows)))
+
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parts := [part for batch in batches for part in binning.blocks(batch)]:
+            if parts := list(unpacked(batches)):
                 datasets, blocks = zip(*parts)
                 yield _packed(datasets[0], Block.joined(blocks), {})
 
-        dealt = examples.repartitionById(sum(self._counts.values()), number.cast("int"))
+        # Binning comes before the shuffle, which then carries a byte per feature instead of eight.
+        numbered = examples.withColumn("block", number)
+        binned = numbered.mapInArrow(lambda batches: in_batches(deal(batches), _DEALT), from_arrow_schema(_DEALT))
+        dealt = binned.repartitionById(sum(self._counts.values()), "block")
         self.blocks = self._current = materialize(dealt.mapInArrow(pack, "content binary"))
 
     def answer(

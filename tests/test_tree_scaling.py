@@ -140,3 +140,15 @@ def test_edges_are_exact_although_few_values_are_ranked(spark, monkeypatch):
     edges = ((distinct[:-1] + distinct[1:]) / 2)[np.diff(bins) > 0]
     assert found.edges[0] == [edges.tolist(), ((few[:-1] + few[1:]) / 2).tolist()]
     assert sum(ranked) < len(distinct) / 5
+
+
+def test_features_are_binned_before_they_are_dealt_to_blocks(spark, monkeypatch, capsys):
+    block = fleet(50)
+    frame, names = taxi_frame(spark, block.bins, block.labels)
+    examples = frame.withColumns({"dataset": F.lit(0), "features": feature_array(names), "label": F.col("y")})
+    monkeypatch.setattr(passes, "materialize", lambda blocks: blocks)
+    blocks = passes.Passes(examples, binning.Binning({0: [np.arange(0.5, 31)] * 12}), {0: 50}).blocks
+    blocks.explain()
+    assert "features" not in capsys.readouterr().out.partition("Exchange")[0]
+    dealt = [own for _, own, _ in passes.unpacked([blocks.toArrow()])]
+    assert len(dealt) == 2 and np.array_equal(Block.joined(dealt).bins, block.bins)
