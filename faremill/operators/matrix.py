@@ -120,16 +120,21 @@ def concat_series(earlier: DataFrame, later: DataFrame, columns: Sequence[str] =
 
 
 def rolling_windows(
-    series: DataFrame, columns: Sequence[str] = SERIES_COLUMNS, target: str = "total_sum", length: int = 12
+    series: DataFrame,
+    columns: Sequence[str] = SERIES_COLUMNS,
+    target: str = "total_sum",
+    length: int = 12,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Cut series into every window of ``length`` periods that has a following one.
 
-    ``step`` numbers the windows from 1, and ``label`` is the following period's value of ``target``.
+    ``step`` numbers the windows from 1, and ``label`` is the following period's value of ``target``. The columns
+    in ``keep`` are repeated for every window.
     """
     following = F.slice(target, length + 1, F.array_size(target))
     step = F.col("_index") + 1
     return series.select("*", F.posexplode(following).alias("_index", "label")).select(
-        TAXI, step.alias("step"), "label", *(F.slice(name, step, length).alias(name) for name in columns)
+        TAXI, step.alias("step"), "label", *(F.slice(name, step, length).alias(name) for name in columns), *keep
     )
 
 

@@ -46,8 +46,7 @@ def revenue_windows(study: Study) -> DataFrame:
 
 def feature_windows(study: Study) -> DataFrame:
     """Return each taxi's twelve rolling windows of features, labelled with the following month's revenue."""
-    _require_months(study.settings.feature_period)
-    return rolling_windows(concat_series(*map(matrix_to_series, study.per_year(study.features))))
+    return rolling_windows(_feature_series(study))
 
 
 def autoregressive_backtest(study: Study) -> DataFrame:
@@ -67,8 +66,10 @@ def holdout_backtest(study: Study, regressor: TreeRegressor = MONTHLY_FOREST) ->
     This holds out taxis, not time: a fit sees what other taxis earned in the month that it forecasts.
     ``step_error`` is taken over the test taxis.
     """
-    windows, split = concurrently(study.workspace.spark, [partial(feature_windows, study), study.split])
-    examples = materialize(_examples(windows).join(split.select(TAXI, SPLIT), TAXI))
+    series, split = concurrently(study.workspace.spark, [partial(_feature_series, study), study.split])
+    # The windows overlap and are six times the size of the series, so they are cut last.
+    taxis = materialize(series.join(split.select(TAXI, SPLIT), TAXI))
+    examples = _examples(rolling_windows(taxis, keep=[SPLIT]), SPLIT)
     train = examples.where(F.col(SPLIT) == TRAIN).withColumn(DATASET, F.col("step"))
     forecasts = _forecast(Ensembles.grow(train, [regressor]), examples)
     return with_step_error(forecasts.select(TAXI, "step", SPLIT, ACTUAL, "forecast"), F.col(SPLIT) == TEST)
@@ -106,9 +107,14 @@ def _require_months(period: Every) -> None:
         raise ValueError(f"backtests step by single months, not by {period.count} {period.unit}")
 
 
-def _examples(windows: DataFrame) -> DataFrame:
+def _feature_series(study: Study) -> DataFrame:
+    _require_months(study.settings.feature_period)
+    return concat_series(*map(matrix_to_series, study.per_year(study.features)))
+
+
+def _examples(windows: DataFrame, *more: str) -> DataFrame:
     features = F.concat(*(F.col(family).cast("array<double>") for family in SERIES_COLUMNS))
-    return windows.select(TAXI, "step", "label", features.alias("features"))
+    return windows.select(TAXI, "step", "label", features.alias("features"), *more)
 
 
 def _forecast(fitted: Ensembles, examples: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from faremill.models.base import feature_array
 from faremill.models.store import load_model, save_model
 from faremill.models.trees import RandomForest, binning, ensembles, forest, model, nodes, passes
 from faremill.models.trees.taxis import Block
+from faremill.operators.matrix import rolling_windows
 from tests.builders import rows, taxi_frame, values
 
 
@@ -152,3 +153,9 @@ def test_features_are_binned_before_they_are_dealt_to_blocks(spark, monkeypatch,
     assert "features" not in capsys.readouterr().out.partition("Exchange")[0]
     dealt = [own for _, own, _ in passes.unpacked([blocks.toArrow()])]
     assert len(dealt) == 2 and np.array_equal(Block.joined(dealt).bins, block.bins)
+
+
+def test_windows_carry_the_split_without_a_join(spark):
+    series = spark.createDataFrame([(1, "test", [1.0, 2.0, 3.0, 4.0])], ["taxi_id", "split", "total_sum"])
+    windows = rolling_windows(series, ["total_sum"], length=2, keep=["split"])
+    assert sorted(map(tuple, windows.collect())) == [(1, 1, 3.0, [1.0, 2.0], "test"), (1, 2, 4.0, [2.0, 3.0], "test")]
