@@ -25,6 +25,8 @@ MIN_BLOCKS = 2
 TAXIS_PER_BLOCK = 16_384
 # The blocks' answers are collected if they have this many cells in all. Otherwise reducers merge them.
 MAX_COLLECTED_CELLS = 2**22
+# Of those, only so many may come from blocks beyond the first few, or the collected total would grow with the taxis.
+MAX_FURTHER_CELLS = 2**14
 CELLS_PER_REDUCER = 2**22
 UPDATES_PER_CHECKPOINT = 16
 # Where a tree takes several passes, each update is replayed so often that an earlier checkpoint pays.
@@ -92,7 +94,8 @@ class Passes:
         cores = self.blocks.sparkSession.sparkContext.defaultParallelism
         reducers, schema = max(cores, math.ceil(sum(cells.values()) / CELLS_PER_REDUCER)), from_arrow_schema(_PARTS)
         parts = self._current.mapInArrow(partial(_ask, questions=questions, ledgers=ledgers), schema)
-        if sum(size * self._counts[ledgers[fit].dataset] for fit, size in cells.items()) <= MAX_COLLECTED_CELLS:
+        answered = sum(size * self._counts[ledgers[fit].dataset] for fit, size in cells.items())
+        if answered <= min(MAX_COLLECTED_CELLS, MIN_BLOCKS * sum(cells.values()) + MAX_FURTHER_CELLS):
             merged = _merge(parts.collect())
         else:
             reduced = parts.repartitionById(reducers, "reducer").mapInArrow(_merge_batches, schema)

@@ -159,3 +159,16 @@ def test_windows_carry_the_split_without_a_join(spark):
     series = spark.createDataFrame([(1, "test", [1.0, 2.0, 3.0, 4.0])], ["taxi_id", "split", "total_sum"])
     windows = rolling_windows(series, ["total_sum"], length=2, keep=["split"])
     assert sorted(map(tuple, windows.collect())) == [(1, 1, 3.0, [1.0, 2.0], "test"), (1, 2, 4.0, [2.0, 3.0], "test")]
+
+
+def test_the_histograms_of_many_blocks_are_merged_before_they_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(passes, "TAXIS_PER_BLOCK", 50)
+    block, collected = fleet(400), []
+    frame, names = taxi_frame(spark, block.bins, block.labels)
+    examples = frame.withColumns({"dataset": F.lit(0), "features": feature_array(names), "label": F.col("y")})
+    blocks = passes.Passes(examples, binning.Binning({0: [np.arange(0.5, 31)] * 12}), {0: 400})
+    (fit,), ledger, collect = RandomForest.plan([RandomForest(30)], {0: 400}, 12), passes.Ledger(0), type(frame).collect
+    monkeypatch.setattr(type(frame), "collect", lambda parts: collected.extend(collect(parts)) or collected)
+    answers = blocks.answer({0: next(fit.steps(ledger, []))}, {0: ledger})
+    assert np.concatenate(answers[0])["taxis"][:, 2].tolist() == [400] * 30
+    assert sum(len(row.content) for row in collected) < 10_000
