@@ -172,3 +172,10 @@ def test_the_histograms_of_many_blocks_are_merged_before_they_are_collected(spar
     answers = blocks.answer({0: next(fit.steps(ledger, []))}, {0: ledger})
     assert np.concatenate(answers[0])["taxis"][:, 2].tolist() == [400] * 30
     assert sum(len(row.content) for row in collected) < 10_000
+
+
+def test_tasks_multiply_with_the_taxis_that_bundles_need(spark):
+    turn = {(0, bundle): forest.BUNDLE_TAXIS for bundle in range(60)}
+    routed = spark.createDataFrame(list(turn), "fit int, bundle int")
+    grouped = ensembles._by_bundle(routed, turn, dict.fromkeys(turn, 1))
+    assert len({row.task for row in grouped.count().collect()}) == len(turn)
