@@ -72,9 +72,9 @@ def refresh_cleaned_years(
         if stale:
             clean_year(store.scan(), year, table, rules, [current])
         signed = old.withColumn("_sign", F.lit(-1)).union(table.read().withColumn("_sign", F.lit(1)))
-        balance = signed.where(F.lit(stale)).groupBy(*TRIP_COLUMNS).agg(F.sum("_sign").alias("_sign"))
+        changes = _unbalanced(signed.where(F.lit(stale)))
         kind = F.when(F.col("_sign") > 0, "added").otherwise("removed")
-        return balance.where("_sign <> 0").select(*TRIP_COLUMNS, F.lit(year).alias(YEAR), kind.alias("change_kind"))
+        return changes.select(*TRIP_COLUMNS, F.lit(year).alias(YEAR), kind.alias("change_kind"))
 
     return reduce(DataFrame.union, concurrently(store.spark, (partial(refresh, *entry) for entry in cleaned.items())))
 
@@ -130,6 +130,13 @@ def _batch_of(batches: DataFrame, day: date) -> DataFrame:
     return batches.where(F.col(BATCH_DATE) == day).select(*TRIP_COLUMNS)
 
 
+def _unbalanced(signed: DataFrame) -> DataFrame:
+    """Return the trips whose signs do not cancel. Of all others, only the taxi and a 64-bit hash are shuffled."""
+    balance = F.sum("_sign").alias("_sign")
+    changed = signed.groupBy(TAXI, fingerprint(TRIP_COLUMNS)).agg(balance).where("_sign <> 0")
+    return suspects(signed, TRIP_COLUMNS, changed).groupBy(*TRIP_COLUMNS).agg(balance).where("_sign <> 0")
+
+
 def _not_among(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Return the batch's distinct trips that are not stored. Only stored trips that may be in it are shuffled."""
     return batch.subtract(suspects(stored, TRIP_COLUMNS, batch.select(fingerprint(TRIP_COLUMNS))).distinct())

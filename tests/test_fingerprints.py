@@ -3,9 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from faremill.operators import fingerprints
 from faremill.operators.filters import count_copies, count_rare_copies
+from faremill.plans import batches
 from faremill.schema import START, TRIP_COLUMNS, TRIP_SCHEMA
 
 
@@ -28,3 +30,11 @@ def test_hardly_any_row_is_a_suspect_without_cause(spark):
     wanted = spark.range(100).select(fingerprints.fingerprint(["id"]))
     found = {number for (number,) in fingerprints.suspects(spark.range(100_000), ["id"], wanted).collect()}
     assert found >= set(range(100)) and len(found) < 105
+
+
+def test_a_value_that_moves_to_a_null_column_is_a_change(spark):
+    unchanged = [{"taxi_id": number} for number in range(50)]
+    old = trips_of(spark, [*unchanged, {"tips": 1.0}]).withColumn("_sign", F.lit(-1))
+    new = trips_of(spark, [*unchanged, {"tolls": 1.0}]).withColumn("_sign", F.lit(1))
+    changes = batches._unbalanced(old.union(new)).select("_sign", "tips", "tolls").collect()
+    assert sorted(map(tuple, changes)) == [(-1, 1.0, None), (1, None, 1.0)]
