@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A trip takes over ten times the room in an aggregation or a sort that it takes in a file.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 SETTINGS = {
+    **TASK_SIZES,
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs repeat their plans for every year and batch. Cached code stays compiled by the JVM.
@@ -30,6 +36,13 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("faremill").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def bound_tasks(spark: SparkSession) -> None:
+    """Fill in the ``TASK_SIZES`` that the session leaves open, so that more trips mean more tasks, not larger ones."""
+    for name, size in TASK_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
