@@ -2,12 +2,13 @@
 
 import pytest
 
-from faremill.queries import periods
+from faremill.queries import cleaning, periods
 from faremill.queries.inputs import SCHEMAS
 from faremill.session import TASK_SIZES, bound_tasks
 
 ANALYSES = [
     periods.idle_time_between_trips,
+    cleaning.clean_with_rule_sets,
 ]
 
 
