@@ -9,6 +9,7 @@ from faremill.session import TASK_SIZES, bound_tasks
 ANALYSES = [
     periods.idle_time_between_trips,
     cleaning.clean_with_rule_sets,
+    cleaning.cleaning_audit,
 ]
 
 
