@@ -10,6 +10,7 @@ ANALYSES = [
     periods.idle_time_between_trips,
     cleaning.clean_with_rule_sets,
     cleaning.cleaning_audit,
+    periods.revenue_by_frequency,
 ]
 
 
