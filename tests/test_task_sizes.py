@@ -11,6 +11,7 @@ ANALYSES = [
     cleaning.clean_with_rule_sets,
     cleaning.cleaning_audit,
     periods.revenue_by_frequency,
+    cleaning.outlier_flag_agreement,
 ]
 
 
