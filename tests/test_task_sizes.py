@@ -12,6 +12,7 @@ ANALYSES = [
     cleaning.cleaning_audit,
     periods.revenue_by_frequency,
     cleaning.outlier_flag_agreement,
+    cleaning.drop_repeated_trips,
 ]
 
 
