@@ -2,7 +2,7 @@
 
 import pytest
 
-from faremill.queries import cleaning, periods
+from faremill.queries import cleaning, periods, store
 from faremill.queries.inputs import SCHEMAS
 from faremill.session import TASK_SIZES, bound_tasks
 
@@ -13,6 +13,7 @@ ANALYSES = [
     periods.revenue_by_frequency,
     cleaning.outlier_flag_agreement,
     cleaning.drop_repeated_trips,
+    store.repeated_trip_report,
 ]
 
 
