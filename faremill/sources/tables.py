@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from faremill.sources.files import Folder
 
+COMPRESSION = "zstd"
 COMMIT = "commit"
 WITHDRAWN = "withdrawn"
 MAX_VERSIONS = 100
@@ -126,10 +127,10 @@ class Table:
         commit.schema = rows.schema.toNullable().jsonValue()
         path = self.path_of(commit)
         if self.partition_by is None:
-            rows.write.parquet(path, "append")
+            rows.write.parquet(path, "append", compression=COMPRESSION)
         else:
             # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-            rows.hint("rebalance", self.partition_by).write.parquet(path, "append", self.partition_by)
+            rows.hint("rebalance", self.partition_by).write.parquet(path, "append", self.partition_by, COMPRESSION)
             commit.partitions = _folder_values(Folder(self.spark, path), self.partition_by)
 
     def path_of(self, commit: Commit) -> str:

@@ -107,3 +107,10 @@ def test_the_shared_folder_defaults_to_a_warehouse_that_all_executors_reach(mast
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
     spark = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
     assert session.shared_folder(spark) == f"{warehouse}/_scratch"
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_tables_are_written_with_zstd(spark, workspace, partition_by):
+    table = workspace.table("numbers", partition_by)
+    table.append(spark.range(4).selectExpr("id", "int(id % 2) AS part"))
+    assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
