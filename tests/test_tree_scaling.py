@@ -94,6 +94,22 @@ def test_fitting_and_scoring_leave_no_shuffled_taxis_on_disk(spark):
     assert left < 500_000
 
 
+def test_a_fit_keeps_no_copy_of_the_unbinned_features(spark, tmp_path_factory):
+    def part_files():
+        return set(tmp_path_factory.getbasetemp().glob("shared*/**/part-*"))
+
+    random = np.random.default_rng(1)
+    features = random.choice(random.random(100), (20_000, 40))
+    frame, names = taxi_frame(spark, features, features[:, 0])
+    earlier, left = part_files(), 0
+    fitted = RandomForest(n_trees=1, max_depth=1).fit(frame, names, "y")
+    for file in part_files() - earlier:
+        with suppress(FileNotFoundError):
+            left += file.stat().st_size
+    assert 0 < left < features.nbytes / 3
+    assert fitted.transform(frame).count() == len(features)
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_chains_with_similar_trees_share_their_histograms_exactly(weighted):
     block, open_ids, limits = fleet(2_000), np.arange(8), nodes.Limits(12, 32, 12, 1)
