@@ -27,6 +27,7 @@ TAXIS_PER_BLOCK = 16_384
 MAX_COLLECTED_CELLS = 2**22
 # Of those, only so many may come from blocks beyond the first few, or the collected total would grow with the taxis.
 MAX_FURTHER_CELLS = 2**14
+# A reducer reads about so many cells from all blocks together.
 CELLS_PER_REDUCER = 2**22
 UPDATES_PER_CHECKPOINT = 16
 # Where a tree takes several passes, each update is replayed so often that an earlier checkpoint pays.
@@ -91,10 +92,10 @@ class Passes:
         for ledger in ledgers.values():
             ledger.replays.append(len(ledger.updates))
         cells = {fit: sum(question.cells() for question in asked) for fit, asked in questions.items()}
+        answered = sum(size * self._counts[ledgers[fit].dataset] for fit, size in cells.items())
         cores = self.blocks.sparkSession.sparkContext.defaultParallelism
-        reducers, schema = max(cores, math.ceil(sum(cells.values()) / CELLS_PER_REDUCER)), from_arrow_schema(_PARTS)
+        reducers, schema = max(cores, math.ceil(answered / CELLS_PER_REDUCER)), from_arrow_schema(_PARTS)
         parts = self._current.mapInArrow(partial(_ask, questions=questions, ledgers=ledgers), schema)
-        answered = sum(size * self._counts[ledgers[fit].dataset] for fit, size in cells.items())
         if answered <= min(MAX_COLLECTED_CELLS, MIN_BLOCKS * sum(cells.values()) + MAX_FURTHER_CELLS):
             merged = _merge(parts.collect())
         else:

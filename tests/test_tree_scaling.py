@@ -195,3 +195,18 @@ def test_tasks_multiply_with_the_taxis_that_bundles_need(spark):
     routed = spark.createDataFrame(list(turn), "fit int, bundle int")
     grouped = ensembles._by_bundle(routed, turn, dict.fromkeys(turn, 1))
     assert len({row.task for row in grouped.count().collect()}) == len(turn)
+
+
+def test_reducers_multiply_with_the_blocks_whose_histograms_they_merge(spark, monkeypatch):
+    block, reducers, cores = fleet(400), [], spark.sparkContext.defaultParallelism
+    frame, names = taxi_frame(spark, block.bins, block.labels)
+    examples = frame.withColumns({"dataset": F.lit(0), "features": feature_array(names), "label": F.col("y")})
+    monkeypatch.setattr(passes, "TAXIS_PER_BLOCK", 100)
+    blocks = passes.Passes(examples, binning.Binning({0: [np.arange(0.5, 31)] * 12}), {0: 400})
+    (fit,), ledger = RandomForest.plan([RandomForest(32 * cores)], {0: 400}, 12), passes.Ledger(0)
+    questions, deal = next(fit.steps(ledger, [])), type(frame).repartitionById
+    monkeypatch.setattr(passes, "CELLS_PER_REDUCER", 4 * questions[0].cells())
+    monkeypatch.setattr(type(frame), "repartitionById", lambda *args: reducers.append(args[1]) or deal(*args))
+    answers = blocks.answer({0: questions}, {0: ledger})
+    assert reducers == [len(questions)] == [2 * cores]
+    assert np.concatenate(answers[0])["taxis"][:, 2].tolist() == [400] * 32 * cores
