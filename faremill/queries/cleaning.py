@@ -154,4 +154,4 @@ def approx_duration_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screen_trips(read_study_years(spark, data_dir), by=[YEAR])
+    return screen_trips(read_study_years(spark, data_dir), by=[YEAR], reread=True)

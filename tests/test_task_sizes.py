@@ -1,10 +1,14 @@
 """Analyses bound their tasks in any session that has not chosen sizes of its own."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from faremill.operators import cleaning as screening
+from faremill.operators import filters
 from faremill.queries import cleaning, periods, store
 from faremill.queries.inputs import SCHEMAS
 from faremill.session import TASK_SIZES, bound_tasks
+from tests.builders import rows, trip, trip_table
 
 ANALYSES = [
     periods.idle_time_between_trips,
@@ -33,6 +37,30 @@ def tables(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def one_repeat(spark, tmp_path_factory):
+    """A made-up trip for each of 200 taxis, that of taxi 7 stored twice, and a fare rule."""
+    folder = tmp_path_factory.mktemp("one_repeat")
+    pq.write_table(trip_table([trip(taxi) for taxi in (*range(200), 7)]), folder / "trips.parquet")
+    rules = spark.createDataFrame([(1, "strict", 50.0, "abs_fare_diff", 5.0)], SCHEMAS["fare_rules"])
+    rules.write.parquet(f"{folder}/fare_rules.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def compared_in_full(monkeypatch):
+    """The taxis whose trips are grouped by all their columns."""
+    taxis, count_copies = [], filters.count_copies
+
+    def recording(trips, *columns):
+        taxis.extend(row.taxi_id for row in trips.collect())
+        return count_copies(trips, *columns)
+
+    for module in (filters, screening):
+        monkeypatch.setattr(module, "count_copies", recording)
+    return taxis
+
+
 @pytest.mark.parametrize("analysis", ANALYSES, ids=lambda analysis: analysis.__name__)
 def test_an_analysis_runs_in_bounded_tasks(plain_session, tables, analysis):
     conf = analysis(plain_session, tables).sparkSession.conf
@@ -43,3 +71,9 @@ def test_sizes_that_the_session_chose_are_kept(plain_session):
     plain_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     bound_tasks(plain_session)
     assert plain_session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_rule_sets_are_tried_without_grouping_all_trips(spark, one_repeat, compared_in_full):
+    effects = cleaning.clean_with_rule_sets(spark, one_repeat)
+    assert rows(effects, "trip_year", "rows_checked") == [(2015, 199), (2016, 0)]
+    assert compared_in_full == [7, 7]
