@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faremill.functions.logic import any_of
 from faremill.plans.study import YEAR, Study, StudySettings
 from faremill.schema import BATCH_SCHEMA, START, TRIP_SCHEMA
-from faremill.session import bound_tasks, literal_table, scratch_path
+from faremill.session import bound_tasks, literal_table, scratch_path, widen_shuffles
 from faremill.sources.tables import Workspace
 from faremill.sources.trip_store import TripStore, starts_between
 
@@ -30,7 +30,7 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the folder's tables with its declared schema, in tasks of bounded size."""
     bound_tasks(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return widen_shuffles(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:

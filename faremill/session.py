@@ -29,6 +29,7 @@ SETTINGS = {
 }
 # Each action frees its shuffles when it ends, which suits plans that run only once.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 MAX_CONCURRENT_JOBS = 16
 
 _folder_lock = threading.Lock()
@@ -46,6 +47,17 @@ def bound_tasks(spark: SparkSession) -> None:
             spark.conf.set(name, size)
 
 
+def widen_shuffles(table: DataFrame) -> DataFrame:
+    """Return a stored table, after giving the session's shuffles at least a partition for each task that scans it.
+
+    Adaptive execution merges partitions that are too small, but never splits those of an aggregation or a window.
+    """
+    conf, tasks = table.sparkSession.conf, table.rdd.getNumPartitions()
+    if tasks > int(conf.get(FIRST_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")):
+        conf.set(FIRST_PARTITIONS, tasks)
+    return table
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
     """Change a setting of the session until the block ends."""

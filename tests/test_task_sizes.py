@@ -6,7 +6,7 @@ import pytest
 from faremill.operators import cleaning as screening
 from faremill.operators import filters
 from faremill.queries import cleaning, periods, store
-from faremill.queries.inputs import SCHEMAS
+from faremill.queries.inputs import SCHEMAS, read_trips
 from faremill.session import TASK_SIZES, bound_tasks
 from tests.builders import rows, trip, trip_table
 
@@ -77,3 +77,21 @@ def test_rule_sets_are_tried_without_grouping_all_trips(spark, one_repeat, compa
     effects = cleaning.clean_with_rule_sets(spark, one_repeat)
     assert rows(effects, "trip_year", "rows_checked") == [(2015, 199), (2016, 0)]
     assert compared_in_full == [7, 7]
+
+
+def test_the_audit_does_not_group_all_trips(spark, one_repeat, compared_in_full):
+    audit = cleaning.cleaning_audit(spark, one_repeat).where("step_no = 1")
+    assert rows(audit, "trip_year", "rows_before", "rows_after") == [(2015, 201, 199), (2016, 0, 0)]
+    assert compared_in_full == [7, 7]
+
+
+def test_more_trips_are_counted_by_more_reducers(plain_session, tmp_path):
+    plain_session.conf.set("spark.sql.shuffle.partitions", 2)
+    for name in (*TASK_SIZES, "spark.sql.adaptive.coalescePartitions.minPartitionSize"):
+        plain_session.conf.set(name, "2k")
+    reducers = []
+    for taxis in (1_000, 6_000):
+        (folder := tmp_path / str(taxis)).mkdir()
+        pq.write_table(trip_table([trip(taxi) for taxi in range(taxis)]), folder / "trips.parquet")
+        reducers.append(filters.count_copies(read_trips(plain_session, str(folder))).rdd.getNumPartitions())
+    assert reducers[1] > 2 * reducers[0]
