@@ -6,6 +6,7 @@ with a large share of the trips is reduced before it reaches a single task.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,23 +150,26 @@ def resample_revenue(trips: DataFrame, frequencies: Sequence[str] = FREQUENCIES)
     ``period_no`` counts calendar periods, empty ones too, from the one that holds the earliest start.
     """
     origins = trips.agg(*(period_index(F.min(START), frequency) for frequency in frequencies)).first()
-    periods = []
-    for frequency, origin in zip(frequencies, origins):
-        index = period_index("_hour_start", frequency)
-        periods.append(
-            F.struct(
-                F.lit(frequency).alias("frequency"),
-                period_start(index, frequency).alias("period_start"),
-                (index - F.lit(origin).cast("long") + 1).alias("period_no"),
-            )
+    hours = period_revenue(trips, "hour")
+    # The calendar bounds a taxi's hours. Once they are together, no frequency needs a shuffle of its own.
+    by_taxi = hours.repartition(TAXI)
+
+    def rolled_up(frequency: str, origin: int | None) -> DataFrame:
+        periods = hours
+        if frequency != "hour":
+            index = period_index(period_start(F.col(PERIOD), "hour"), frequency)
+            sums = (F.sum(name).alias(name) for name in ("trip_count", "total_sum"))
+            periods = by_taxi.groupBy(TAXI, index.alias(PERIOD)).agg(*sums)
+        return periods.select(
+            F.lit(frequency).alias("frequency"),
+            TAXI,
+            period_start(F.col(PERIOD), frequency).alias("period_start"),
+            (F.col(PERIOD) - F.lit(origin).cast("long") + 1).alias("period_no"),
+            "trip_count",
+            F.col("total_sum").alias("revenue"),
         )
-    return (
-        period_revenue(trips, "hour")
-        .withColumn("_hour_start", period_start(F.col(PERIOD), "hour"))
-        .select(TAXI, "trip_count", "total_sum", F.inline(F.array(*periods)))
-        .groupBy("frequency", TAXI, "period_start", "period_no")
-        .agg(F.sum("trip_count").alias("trip_count"), F.sum("total_sum").alias("revenue"))
-    )
+
+    return reduce(DataFrame.union, map(rolled_up, frequencies, origins))
 
 
 def _with_stats(trips: DataFrame, more: Sequence[Column], distinct_totals: int | None = None) -> DataFrame:

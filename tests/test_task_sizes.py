@@ -95,3 +95,12 @@ def test_more_trips_are_counted_by_more_reducers(plain_session, tmp_path):
         pq.write_table(trip_table([trip(taxi) for taxi in range(taxis)]), folder / "trips.parquet")
         reducers.append(filters.count_copies(read_trips(plain_session, str(folder))).rdd.getNumPartitions())
     assert reducers[1] > 2 * reducers[0]
+
+
+def test_hours_are_rolled_up_without_a_copy_for_each_frequency(spark, one_repeat, capsys):
+    resampled = periods.revenue_by_frequency(spark, one_repeat)
+    found = resampled.collect()
+    resampled.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "Generate" not in plan and (plan.count("FileScan"), plan.count("- Exchange")) == (1, 2)
+    assert len(found) == 6 * 200 and [row[3:] for row in found if row.taxi_id == 7] == [(1, 2, 27.5)] * 6
