@@ -11,6 +11,8 @@ FINGERPRINT = "_fingerprint"
 SUSPECT = "_suspect"
 # The bitmap is broadcast. It has at most so many words of 64 bits, however many fingerprints it stands for.
 BITMAP_WORDS = 2**20
+# A fingerprint sets several bits of its word, so that few other rows match even where every word is in use.
+_BIT_SHIFTS = (40, 46, 52, 58)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
@@ -20,12 +22,13 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
 def mark_suspects(rows: DataFrame, columns: Sequence[str], wanted: DataFrame) -> DataFrame:
     """Add ``SUSPECT``, true for all rows whose fingerprint is in ``wanted`` and for a few others, without a shuffle."""
-    word, bit = F.pmod(F.shiftright(FINGERPRINT, 6), BITMAP_WORDS), F.expr(f"shiftleft(1L, int({FINGERPRINT} & 63))")
-    bitmap = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word = F.pmod(FINGERPRINT, BITMAP_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({FINGERPRINT}, {shift}) & 63))" for shift in _BIT_SHIFTS))
+    bitmap = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     return (
         rows.select("*", fingerprint(columns))
         .join(F.broadcast(bitmap), word == F.col("_word"), "left")
-        .withColumn(SUSPECT, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
+        .withColumn(SUSPECT, F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits)
         .drop(FINGERPRINT, "_word", "_bits")
     )
 

@@ -32,6 +32,13 @@ def test_hardly_any_row_is_a_suspect_without_cause(spark):
     assert found >= set(range(100)) and len(found) < 105
 
 
+def test_a_bitmap_with_more_fingerprints_than_words_picks_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BITMAP_WORDS", 64)
+    wanted = spark.range(128).select(fingerprints.fingerprint(["id"]))
+    found = {number for (number,) in fingerprints.suspects(spark.range(100_000), ["id"], wanted).collect()}
+    assert found >= set(range(128)) and len(found) < 500
+
+
 def test_a_value_that_moves_to_a_null_column_is_a_change(spark):
     unchanged = [{"taxi_id": number} for number in range(50)]
     old = trips_of(spark, [*unchanged, {"tips": 1.0}]).withColumn("_sign", F.lit(-1))

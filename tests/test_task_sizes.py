@@ -104,3 +104,8 @@ def test_hours_are_rolled_up_without_a_copy_for_each_frequency(spark, one_repeat
     plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
     assert "Generate" not in plan and (plan.count("FileScan"), plan.count("- Exchange")) == (1, 2)
     assert len(found) == 6 * 200 and [row[3:] for row in found if row.taxi_id == 7] == [(1, 2, 27.5)] * 6
+
+
+def test_flags_are_compared_without_grouping_all_trips(spark, one_repeat, compared_in_full):
+    assert sum(row.row_count for row in cleaning.outlier_flag_agreement(spark, one_repeat).collect()) == 199
+    assert compared_in_full == [7, 7]
