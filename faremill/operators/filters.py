@@ -33,9 +33,13 @@ def count_rare_copies(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) ->
     return single.union(count_copies(marked.where(SUSPECT), columns))
 
 
-def drop_repeated(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-    """Return the rows that occur exactly once: unlike ``dropDuplicates``, no copy of a repeat survives."""
-    return count_copies(rows, columns).where(F.col(COPIES) == 1).drop(COPIES)
+def drop_repeated(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS, reread: bool = False) -> DataFrame:
+    """Return the rows that occur exactly once: unlike ``dropDuplicates``, no copy of a repeat survives.
+
+    With ``reread``, which suits stored tables, they are read several times and only the possible repeats are shuffled.
+    """
+    count = count_rare_copies if reread else count_copies
+    return count(rows, columns).where(F.col(COPIES) == 1).drop(COPIES)
 
 
 def drop_where(rows: DataFrame, condition: Column) -> DataFrame:

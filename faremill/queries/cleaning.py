@@ -97,7 +97,7 @@ def drop_zero_values(spark: SparkSession, data_dir: str, column: str = MILES) ->
 
 def drop_repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every copy of each trip that is stored more than once, whatever its date."""
-    return filters.drop_repeated(read_trips(spark, data_dir))
+    return filters.drop_repeated(read_trips(spark, data_dir), reread=True)
 
 
 def drop_impossible_trips(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:

@@ -109,3 +109,9 @@ def test_hours_are_rolled_up_without_a_copy_for_each_frequency(spark, one_repeat
 def test_flags_are_compared_without_grouping_all_trips(spark, one_repeat, compared_in_full):
     assert sum(row.row_count for row in cleaning.outlier_flag_agreement(spark, one_repeat).collect()) == 199
     assert compared_in_full == [7, 7]
+
+
+def test_repeats_are_dropped_without_grouping_all_trips(spark, one_repeat, compared_in_full):
+    kept = cleaning.drop_repeated_trips(spark, one_repeat)
+    assert rows(kept, "taxi_id") == [(taxi,) for taxi in range(200) if taxi != 7]
+    assert compared_in_full == [7, 7]
