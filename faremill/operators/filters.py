@@ -25,14 +25,21 @@ def count_rare_copies(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) ->
 
     ``rows`` is read several times, so this suits stored tables.
     """
-    repeated = rows.groupBy(fingerprint(columns)).agg(F.count("*").alias(COPIES)).where(F.col(COPIES) > 1)
-    marked = mark_suspects(rows.select(*columns), columns, repeated)
+    marked = _mark_possible_repeats(rows, columns)
     # Grouping turns -0.0 into 0.0, and so does adding zero.
     zeros = {name: F.col(name) + F.lit(0).cast(kind) for name, kind in marked.dtypes if kind in ("float", "double")}
     single = marked.where(~F.col(SUSPECT)).withColumns(zeros).select(*columns, F.lit(1).cast("long").alias(COPIES))
     return single.union(count_copies(marked.where(SUSPECT), columns))
 
 
+def count_repeats(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """Return each row that occurs more than once, with its ``copies``. Only hashes and possible repeats are shuffled.
+
+    ``rows`` is read twice, so this suits stored tables.
+    """
+    return count_copies(_mark_possible_repeats(rows, columns).where(SUSPECT), columns).where(F.col(COPIES) > 1)
+
+
 def drop_repeated(rows: DataFrame, columns: Sequence[str] = TRIP_COLUMNS, reread: bool = False) -> DataFrame:
     """Return the rows that occur exactly once: unlike ``dropDuplicates``, no copy of a repeat survives.
 
@@ -108,3 +115,8 @@ def drop_report(counts: DataFrame, steps: Sequence[str]) -> DataFrame:
         after.alias("rows_after"),
         F.try_divide(before - after, before).alias("drop_ratio"),
     )
+
+
+def _mark_possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    repeated = rows.groupBy(fingerprint(columns)).agg(F.count("*").alias(COPIES)).where(F.col(COPIES) > 1)
+    return mark_suspects(rows.select(*columns), columns, repeated)

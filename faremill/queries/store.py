@@ -3,10 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faremill.operators.activity import active_fleet
-from faremill.operators.filters import COPIES, count_copies
+from faremill.operators.filters import count_repeats
 from faremill.operators.profiling import column_profile, preview_trips
 from faremill.plans.batches import append_batches, maintain_monthly_stats, merge_batches, refresh_cleaned_years
 from faremill.plans.study import clean_year
@@ -39,7 +38,7 @@ def preview_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that are stored more than once, all of whose copies cleaning removes."""
-    return count_copies(read_trips(spark, data_dir)).where(F.col(COPIES) > 1)
+    return count_repeats(read_trips(spark, data_dir))
 
 
 def approx_active_taxis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,3 +115,8 @@ def test_repeats_are_dropped_without_grouping_all_trips(spark, one_repeat, compa
     kept = cleaning.drop_repeated_trips(spark, one_repeat)
     assert rows(kept, "taxi_id") == [(taxi,) for taxi in range(200) if taxi != 7]
     assert compared_in_full == [7, 7]
+
+
+def test_repeats_are_reported_without_grouping_all_trips(spark, one_repeat, compared_in_full):
+    assert rows(store.repeated_trip_report(spark, one_repeat), "taxi_id", "copies") == [(7, 2)]
+    assert compared_in_full == [7, 7]
