@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from faremill.session import bound_tasks
 from faremill.sources.tables import KeyedTable, Table
 
 # Late trips always count, so streaming state never expires and must be able to outgrow the heap.
@@ -35,7 +36,8 @@ class Inbox:
     files_per_batch: int = 1000
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """Return a reader that takes a bounded number of files at a time, however old they are."""
+        """Return a reader that takes a bounded number of files at a time, however old, in tasks of bounded size."""
+        bound_tasks(spark)
         return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
     def trips(self, spark: SparkSession, schema: StructType) -> DataFrame:

@@ -7,7 +7,9 @@ from faremill.operators import cleaning as screening
 from faremill.operators import filters
 from faremill.queries import cleaning, periods, store
 from faremill.queries.inputs import SCHEMAS, read_trips
+from faremill.schema import TRIP_SCHEMA
 from faremill.session import TASK_SIZES, bound_tasks
+from faremill.streaming.inbox import Inbox
 from tests.builders import rows, trip, trip_table
 
 ANALYSES = [
@@ -120,3 +122,8 @@ def test_repeats_are_dropped_without_grouping_all_trips(spark, one_repeat, compa
 def test_repeats_are_reported_without_grouping_all_trips(spark, one_repeat, compared_in_full):
     assert rows(store.repeated_trip_report(spark, one_repeat), "taxi_id", "copies") == [(7, 2)]
     assert compared_in_full == [7, 7]
+
+
+def test_a_stream_bounds_its_own_tasks(plain_session, tmp_path):
+    conf = Inbox(str(tmp_path)).trips(plain_session, TRIP_SCHEMA).sparkSession.conf
+    assert {name: conf.get(name) for name in TASK_SIZES} == TASK_SIZES
