@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faremill.llm.batches import run_starts
+from faremill.session import FREE_SHUFFLES, setting
 from faremill.sources.files import scratch_folder
 
 KEYS_PER_BUCKET = 2**21
@@ -23,25 +24,31 @@ KEYS_PER_BUCKET = 2**21
 KEYS_PER_TURN = 2**23
 MAX_TURNS = 3
 _PRIME, _MULTIPLIER = 2**31 - 1, 1_583_458_089
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row has megabytes, so Parquet must look at the size of its row group after every one.
 _ROW_GROUPS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+# Packed numbers are compressed already, and never repeat.
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": False}
 _REQUESTS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "steps": pa.binary(), "counts": pa.binary()})
 _ANSWERS = pa.schema({"block": pa.int64(), "steps": pa.binary(), "ids": pa.binary(), "weights": pa.binary()})
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, with the bytes of equal significance side by side."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
-    return len(values).to_bytes(8) + pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
+    """Compress 64-bit numbers, with the bytes of equal significance side by side and without those that none uses."""
+    bits = np.ascontiguousarray(values).view(np.uint64)
+    used = (int(bits.max(initial=0)).bit_length() + 7) // 8
+    planes = np.ascontiguousarray(bits.view(np.uint8).reshape(-1, 8).T[:used])
+    return len(values).to_bytes(7) + used.to_bytes() + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def unpack(packed: pa.BinaryScalar, dtype: type = np.int64) -> np.ndarray:
     """Return the numbers that were packed."""
     content = packed.as_buffer()
-    size = int.from_bytes(content[:8].to_pybytes())
-    planes = np.frombuffer(pa.decompress(content[8:], 8 * size, "zstd"), np.uint8).reshape(8, size)
-    return np.stack(planes, axis=1).view(dtype).ravel()
+    size, used = divmod(int.from_bytes(content[:8].to_pybytes()), 256)
+    planes = np.frombuffer(pa.decompress(content[8:], used * size, "zstd"), np.uint8).reshape(used, size)
+    numbers = np.zeros((size, 8), np.uint8)
+    for place, plane in enumerate(planes):
+        numbers[:, place] = plane
+    return numbers.view(dtype).ravel()
 
 
 def bucket_count(spark: SparkSession, keys: int) -> int:
@@ -64,16 +71,11 @@ def block_steps(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
         with held.pop_all():
             path = held.enter_context(scratch_folder(spark, "blocks")).path
             for part in parts:
-                part.write.options(**_ROW_GROUPS).parquet(path, "append", compression="zstd")
+                part.write.options(**_ROW_GROUPS, **_AS_THEY_ARE).parquet(path, "append")
         return spark.read.schema(parts[0].schema).parquet(path)
 
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with ExitStack() as held:
-            yield replace
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with setting(spark, FREE_SHUFFLES, True), ExitStack() as held:
+        yield replace
 
 
 def count_keys(blocks: DataFrame, buckets: int, min_count: int) -> DataFrame:

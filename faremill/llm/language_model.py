@@ -7,7 +7,7 @@ Texts go down the tree in blocks, a level per join. A block holds the ``keys`` o
 the next level, the ``steps`` between the positions at which they end, and the scores of its texts so far.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.llm.batches import as_lists, offsets_of, ranges, slabs
@@ -23,6 +23,7 @@ from faremill.llm.frames import stored
 from faremill.llm.key_blocks import block_steps, bucket_count, count_keys, in_turns, join_keys, pack, unpack
 from faremill.llm.suffix_tree import NO_CONTEXT, Level
 from faremill.llm.text import split_words, whole_text
+from faremill.llm.word_blocks import count_words, join_words, pack_words
 from faremill.shipping import ship_package
 from faremill.sources.files import staged
 
@@ -69,20 +70,22 @@ def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings(
     frequent = F.col("count") >= settings.min_context_count
     with block_steps(spark) as step:
         blocks = step(_split_blocks(docs.select(F.lit(0).alias("doc_id"), "text")))
-        counts = blocks.select(F.inline(F.arrays_zip("word", "count")))
-        with staged(counts.groupBy("word").agg(F.sum("count").alias("count"))) as vocabulary:
-            tokens, distinct = (value or 0 for value in vocabulary.agg(F.sum("count"), F.count("*")).first())
-            mass, buckets = tokens + distinct + 1, bucket_count(spark, tokens)
-            root = _numbered(vocabulary, buckets).withColumns(
-                {
-                    "id": F.when(frequent, F.col("key")).otherwise(NO_CONTEXT),
-                    "parent": F.lit(0).cast("long"),
-                    "chance": (F.col("count") + 1) / mass,
-                }
-            )
-            root = stored(root.withColumn("weight", F.log10("chance")), "vocabulary")
-
-        levels, width = [Level(root)], (root.agg(F.max("key")).first()[0] or 0) + 2
+        tokens = _token_count(blocks)
+        buckets = bucket_count(spark, tokens)
+        vocabulary = stored(count_words(blocks, buckets), "vocabulary")
+        distinct, last_symbol = vocabulary.agg(F.count("*"), F.max("key")).first()
+        mass = tokens + distinct + 1
+        chance = (F.col("count") + 1) / mass
+        root = vocabulary.withColumns(
+            {
+                "id": F.when(frequent, F.col("key")).otherwise(NO_CONTEXT),
+                "parent": F.lit(0).cast("long"),
+                "chance": chance,
+                "weight": F.log10(chance),
+            }
+        )
+
+        levels, width = [Level(root)], (last_symbol or 0) + 2
         as_context = F.when(frequent & (F.col("key") % width != 0), F.col("id")).otherwise(NO_CONTEXT)
         for depth in range(settings.depth):
             sequences = levels[-1].sequences.withColumn("weight", F.lit(0.0))
@@ -95,7 +98,7 @@ def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings(
             if depth:
                 blocks = step(*(_descend(part, contexts, width, buckets) for part in in_turns(blocks, tokens)))
             else:
-                blocks = step(*(_at_root(part, sequences, mass, width) for part in in_turns(blocks, tokens)))
+                blocks = step(_at_root(blocks, sequences, mass, width, buckets))
             counts = count_keys(blocks, buckets, settings.min_sequence_count)
             with staged(counts.withColumn("id", as_context)) as counted:
                 levels.append(levels[-1].grown(counted, width, settings.min_divergence))
@@ -117,9 +120,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     root, *deeper = (level.weights(below) for level, below in pairwise([*model.levels, None]))
     with block_steps(spark) as step:
         blocks = step(_split_blocks(docs))
-        tokens = blocks.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()[0] or 0
+        tokens = _token_count(blocks)
         buckets = bucket_count(spark, max(tokens, model.train_tokens))
-        blocks = step(*(_at_root(part, root, model.mass, model.width) for part in in_turns(blocks, tokens)))
+        blocks = step(_at_root(blocks, root, model.mass, model.width, buckets))
         for weights in deeper:
             blocks = step(*(_descend(part, weights, model.width, buckets) for part in in_turns(blocks, tokens)))
         texts = F.inline(F.arrays_zip("doc_id", "n_tokens", "n_known", "base_score", "score"))
@@ -129,7 +132,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _split_blocks(docs: DataFrame) -> DataFrame:
-    """Return blocks of whole texts, with each distinct ``word``, its ``count``, and the tokens' ``codes``."""
+    """Return blocks of whole texts, with the distinct ``words``, their ``counts``, and the tokens' ``codes``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,31 +143,27 @@ def _split_blocks(docs: DataFrame) -> DataFrame:
                 codes[ranges(bounds[:-1], sizes)] = coded.indices.to_numpy()
                 distinct = pa.concat_arrays([coded.dictionary, pa.array([END_TOKEN], words.type)])
                 texts = _one_row(doc_id=batch["doc_id"][slab], n_tokens=sizes + 1)
-                tokens = _one_row(word=distinct, count=np.bincount(codes)) | {"codes": [pack(codes)]}
+                tokens = {"words": [pack_words(distinct)], "counts": [pack(np.bincount(codes))], "codes": [pack(codes)]}
                 yield pa.record_batch(texts | tokens)
 
-    schema = f"{_ids_field(docs)}, n_tokens array<long>, word array<string>, count array<long>, codes binary"
+    schema = f"{_ids_field(docs)}, n_tokens array<long>, words binary, counts binary, codes binary"
     blocks = docs.select("doc_id", whole_text().alias("text")).mapInArrow(split, schema)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _numbered(vocabulary: DataFrame, buckets: int) -> DataFrame:
-    """Add each word's symbol as ``key``. The end is 0, and frequent words get the small ones, which pack well."""
-    is_word = F.col("word") != END_TOKEN
-    dealt = vocabulary.withColumn("bucket", F.when(is_word, F.pmod(F.xxhash64("word"), buckets)).otherwise(0))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(is_word, F.desc("count"), "word")).cast("long")
-    return dealt.withColumn("key", (rank - 1) * buckets + F.col("bucket")).drop("bucket")
+def _token_count(blocks: DataFrame) -> int:
+    return blocks.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
-def _at_root(blocks: DataFrame, vocabulary: DataFrame, mass: int, width: int) -> DataFrame:
+def _at_root(blocks: DataFrame, vocabulary: DataFrame, mass: int, width: int, buckets: int) -> DataFrame:
     """Turn the words of split blocks into symbols, and score them without a context."""
 
-    def encode(block: pa.Table, known: pa.Table) -> pa.Table:
+    def encode(block: pa.Table, places: np.ndarray, known: Mapping[str, np.ndarray]) -> pa.Table:
         codes, sizes = unpack(block["codes"][0]), block["n_tokens"][0].values.to_numpy()
 
         def per_token(column: str, unknown: float) -> np.ndarray:
             values = np.full(codes.max() + 1, unknown)
-            values[known["code"].to_numpy()] = known[column].to_numpy()
+            values[places] = known[column]
             return values[codes]
 
         per_text = partial(np.add.reduceat, indices=offsets_of(sizes)[:-1])
@@ -179,13 +178,8 @@ def _at_root(blocks: DataFrame, vocabulary: DataFrame, mass: int, width: int) ->
         )
         return pa.table({"block": block["block"], "doc_id": block["doc_id"]} | totals | _pending(positions, keys))
 
-    # The compressed size of a vocabulary would tempt Spark to broadcast it.
-    known = blocks.select("block", F.posexplode("word").alias("code", "word")).join(vocabulary.hint("merge"), "word")
-    entries = known.select("block", "code", "key", "count", "id", "weight").groupBy("block")
-    # Renaming gives the columns new identities, which keeps the two uses of the blocks apart.
-    texts = blocks.select(*(F.col(name).alias(name) for name in ("block", "doc_id", "n_tokens", "codes")))
     schema = f"{blocks.select('block', 'doc_id').schema.toDDL()}, {_TOTALS}, steps binary, keys binary"
-    return texts.groupBy("block").cogroup(entries).applyInArrow(encode, schema)
+    return join_words(blocks, vocabulary.select("word", "key", "count", "id", "weight"), buckets, encode, schema)
 
 
 def _descend(blocks: DataFrame, sequences: DataFrame, width: int, buckets: int) -> DataFrame:
