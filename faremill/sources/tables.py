@@ -7,6 +7,7 @@ overlap in time, the one that ends later fails with ``ConcurrentWriteError`` and
 """
 
 import json
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
@@ -22,6 +23,8 @@ COMPRESSION = "zstd"
 COMMIT = "commit"
 WITHDRAWN = "withdrawn"
 MAX_VERSIONS = 100
+# A version can take a few bytes in a file and a hundred in a sort, so tasks are sized by rows.
+VERSIONS_PER_TASK = 2**18
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -179,12 +182,16 @@ class KeyedTable:
             self.compact()
 
     def read(self) -> DataFrame:
-        """Return the current entries."""
+        """Return the current entries. The versions are counted first, so that no task sorts too many of them."""
         rows = self.versions.read_with_commits()
         if len(self.versions.commits()) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(COMMIT))
+            tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / VERSIONS_PER_TASK))
+            # Left to place the shuffle itself, Spark would also sort everything that a task scans before it.
+            # Dealt by the key instead of its hash, rows with floating-point keys would be shuffled twice.
+            rows = rows.withColumn("_hash", F.xxhash64(*self.key)).repartition(tasks, "_hash")
+            newest_first = Window.partitionBy("_hash", *self.key).orderBy(F.desc(COMMIT))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(~F.col(WITHDRAWN)).drop("_age", COMMIT, WITHDRAWN)
+        return rows.where(~F.col(WITHDRAWN)).drop("_hash", "_age", COMMIT, WITHDRAWN)
 
     def compact(self) -> None:
         """Fold all versions into one commit, after which reading needs no shuffle."""

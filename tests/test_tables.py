@@ -71,6 +71,26 @@ def test_piled_up_versions_are_folded_by_the_next_upsert(spark, workspace, monke
     assert (rows(table.read()), len(table.versions.commits()), table.labels()) == ([("a", "3")], 1, set("123"))
 
 
+@pytest.mark.parametrize("key_type", ["long", "double"])
+def test_versions_are_sorted_once_in_tasks_that_multiply_with_them(spark, workspace, monkeypatch, capsys, key_type):
+    monkeypatch.setattr(tables, "VERSIONS_PER_TASK", 200, raising=False)
+    table, tasks = KeyedTable(workspace.table("entries"), ["key"]), 3 * spark.sparkContext.defaultParallelism
+    for version in (1, 2):
+        table.upsert(spark.range(100 * tasks).selectExpr(f"CAST(id AS {key_type}) AS key", f"{version} AS version"))
+    current = table.read()
+    current.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("- Sort"), plan.count("- Exchange"), current.rdd.getNumPartitions()) == (1, 1, tasks)
+    assert sorted(current.collect()) == [(key, 2) for key in range(100 * tasks)]
+
+
+def test_zeros_of_either_sign_are_one_key_and_so_are_nans(spark, workspace):
+    table = KeyedTable(workspace.table("entries"), ["key"])
+    for version, keys in enumerate([(0.0, float("nan"), None), (-0.0, -float("nan"), None)]):
+        table.upsert(literal_table(spark, [(key, version) for key in keys], "key double, version int"))
+    assert rows(table.read(), "version") == [(1,)] * 3
+
+
 def test_slices_end_at_midnight(spark, workspace):
     starts = ("2014-12-31 23:59:59", "2015-01-01", "2015-12-31", "2015-12-31 00:15", "2016-01-01", None)
     store = TripStore(spark, workspace.path)
