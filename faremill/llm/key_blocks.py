@@ -1,19 +1,24 @@
-"""Counts and joins for integer keys that stand packed in the column ``keys`` of numbered blocks.
+"""Counts and joins for integer keys that stand packed in numbered blocks.
 
 A block sends each of its distinct keys once, to the bucket that the key's hash names. A hot key is thus no heavier
 than any other that all blocks have, and with one bucket per ``KEYS_PER_BUCKET`` keys no task grows with the input.
+
+Keys are dealt once, when their block is made. It holds the distinct ones as ``requests``, ready to be sent, and in
+``codes`` the place of every key among them. Answers name those places, so the block need not search for its keys.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from faremill.llm.batches import run_starts
 from faremill.session import FREE_SHUFFLES, setting
@@ -28,8 +33,11 @@ _PRIME, _MULTIPLIER = 2**31 - 1, 1_583_458_089
 _ROW_GROUPS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 # Packed numbers are compressed already, and never repeat.
 _AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": False}
-_REQUESTS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "steps": pa.binary(), "counts": pa.binary()})
-_ANSWERS = pa.schema({"block": pa.int64(), "steps": pa.binary(), "ids": pa.binary(), "weights": pa.binary()})
+_REQUEST = pa.struct({"bucket": pa.int64(), "first": pa.int64(), "steps": pa.binary(), "counts": pa.binary()})
+KEY_COLUMNS = "codes binary, requests array<struct<bucket long, first long, steps binary, counts binary>>"
+
+# Writes parts of blocks one after the other, and returns them as one table.
+type Step = Callable[..., DataFrame]
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -51,6 +59,11 @@ def unpack(packed: pa.BinaryScalar, dtype: type = np.int64) -> np.ndarray:
     return numbers.view(dtype).ravel()
 
 
+def unpack_all(packs: pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
+    """Return the numbers of any number of packs in a row."""
+    return np.concatenate([np.zeros(0, dtype), *(unpack(packed, dtype) for packed in packs)])
+
+
 def bucket_count(spark: SparkSession, keys: int) -> int:
     """Return the number of buckets for so many keys."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,13 +71,13 @@ def bucket_count(spark: SparkSession, keys: int) -> int:
 
 
 def in_turns(blocks: DataFrame, keys: int) -> list[DataFrame]:
-    """Divide blocks with so many keys into the parts that are joined one after the other."""
+    """Divide stored blocks with so many keys into parts to join one after the other. Each reads only its own files."""
     turns = min(keys // KEYS_PER_TURN + 1, MAX_TURNS)
-    return [blocks.where(F.pmod(F.hash("block"), turns) == turn) for turn in range(turns)]
+    return [blocks.where(F.pmod(F.hash("_metadata.file_name"), turns) == turn) for turn in range(turns)]
 
 
 @contextmanager
-def block_steps(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+def block_steps(spark: SparkSession) -> Iterator[Step]:
     """Give a function that writes blocks to a scratch table in place of the last. Shuffles are freed meanwhile."""
 
     def replace(*parts: DataFrame) -> DataFrame:
@@ -78,6 +91,30 @@ def block_steps(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
         yield replace
 
 
+def deal_keys(keys: np.ndarray, buckets: int, counted: bool) -> dict[str, pa.Array]:
+    """Return the ``KEY_COLUMNS`` of one block. Only keys that are ``counted`` here can go to ``count_keys``.
+
+    A request has the ``steps`` between a bucket's sorted distinct keys, and the place of the ``first`` of them.
+    """
+    ranking = np.argsort(keys)
+    ranked = keys[ranking]
+    starts = run_starts(ranked)
+    distinct, counts = ranked[starts], np.diff(starts, append=len(keys))
+    bucket = _bucket_of(distinct, buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    places, codes = np.empty_like(order), np.empty_like(ranking)
+    places[order] = np.arange(len(order))
+    codes[ranking] = np.repeat(places, counts)
+    distinct, bucket = distinct[order], bucket[order]
+    firsts, steps = run_starts(bucket), np.diff(distinct, prepend=0)
+    steps[firsts] = distinct[firsts]
+    requests = [
+        (int(bucket[first]), first, pack(steps[first:stop]), pack(counts[order[first:stop]]) if counted else None)
+        for first, stop in pairwise([*firsts.tolist(), len(distinct)])
+    ]
+    return {"codes": pa.array([pack(codes)]), "requests": pa.array([requests], pa.list_(_REQUEST))}
+
+
 def count_keys(blocks: DataFrame, buckets: int, min_count: int) -> DataFrame:
     """Return each ``key`` that occurs ``min_count`` times or more, its ``count`` and a small distinct ``id``."""
 
@@ -89,60 +126,81 @@ def count_keys(blocks: DataFrame, buckets: int, min_count: int) -> DataFrame:
         ids = np.arange(len(kept)) * buckets + requests["bucket"][0].as_py()
         return pa.table({"key": keys[kept], "count": counts[kept], "id": ids})
 
-    return _requests(blocks, buckets).groupBy("bucket").applyInArrow(add_up, "key long, count long, id long")
+    return blocks.select(F.inline("requests")).groupBy("bucket").applyInArrow(add_up, "key long, count long, id long")
 
 
-def join_keys(blocks: DataFrame, table: DataFrame, buckets: int, update: Callable[..., pa.Table]) -> DataFrame:
-    """Look every key up in a table of ``key``, ``id`` and ``weight``. A missing one has id -1 and weight 0.
+def join_keys(
+    parts: list[DataFrame], table: DataFrame, buckets: int, update: Callable[..., pa.Table], step: Step
+) -> DataFrame:
+    """Look every key up in a table of ``key`` and some columns of 64-bit numbers, and write the new blocks by ``step``.
 
-    Each block is replaced by ``update(block, keys, ids, weights)``.
+    Each block, without its requests, is updated as in ``apply_answers``. The table is packed once for all ``parts``
+    of the blocks, so Spark does not shuffle and sort its single rows again for each.
     """
+    numbers = number_types(table.drop("key"))
+    layout = answer_layout(numbers)
 
     def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
-        listed, ids, weights = (entries[name].to_numpy() for name in ("key", "id", "weight"))
-        index, rows = pd.Index(listed), []
-        for block, steps in zip(requests["block"].to_pylist(), requests["steps"]):
-            keys = unpack(steps).cumsum()
-            at = index.get_indexer(keys)
-            keys, at = keys[at >= 0], at[at >= 0]
-            if len(at):
-                rows.append((block, pack(np.diff(keys, prepend=0)), pack(ids[at]), pack(weights[at])))
-        return pa.table(list(zip(*rows)), schema=_ANSWERS) if rows else _ANSWERS.empty_table()
+        if not len(requests) or not len(entries):
+            return layout.empty_table()
+        index, rows = pd.Index(unpack_all(entries["key"])), []
+        columns = [unpack_all(entries[name], dtype) for name, dtype in numbers.items()]
+        for block, first, steps in zip(requests["block"].to_pylist(), requests["first"].to_pylist(), requests["steps"]):
+            at = index.get_indexer(unpack(steps).cumsum())
+            found = np.flatnonzero(at >= 0)
+            if len(found):
+                at = at[found]
+                rows.append((block, pack(np.diff(found, prepend=-first)), *(pack(column[at]) for column in columns)))
+        return pa.table(list(zip(*rows)), schema=layout) if rows else layout.empty_table()
 
-    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        # The last entry stands for the missing keys.
-        found = np.concatenate([*(unpack(steps).cumsum() for steps in answers["steps"]), [-1]])
-        ids = np.concatenate([*map(unpack, answers["ids"]), [-1]])
-        weights = np.concatenate([*(unpack(packed, np.float64) for packed in answers["weights"]), [0.0]])
-        keys = unpack(block["keys"][0])
-        at = pd.Index(found).get_indexer(keys)
-        return update(block, keys, ids[at], weights[at])
+    def joined(blocks: DataFrame, entries: DataFrame) -> DataFrame:
+        met = blocks.select("block", F.inline("requests")).drop("counts").groupBy("bucket")
+        answers = met.cogroup(entries.groupBy("bucket")).applyInArrow(answer, from_arrow_schema(layout))
+        return apply_answers(blocks.drop("requests"), answers, numbers, update, blocks.schema)
 
-    entries = table.select(_bucket_of(F.col("key"), buckets).alias("bucket"), "key", "id", "weight")
-    met = _requests(blocks, buckets).drop("counts").groupBy("bucket").cogroup(entries.groupBy("bucket"))
-    answers = met.applyInArrow(answer, from_arrow_schema(_ANSWERS))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, blocks.schema)
+    with block_steps(table.sparkSession) as store:
+        entries = store(pack_table(table, _bucket_of(F.col("key"), buckets), lambda values: pack(values.to_numpy())))
+        return step(*(joined(blocks, entries) for blocks in parts))
 
 
-def _bucket_of[T](keys: T, buckets: int) -> T:
-    """Gives the same for an array and a column, and overflows in neither."""
-    return keys % _PRIME * _MULTIPLIER % _PRIME % buckets
+def pack_table(table: DataFrame, bucket: Column, pack_column: Callable[[pa.Array], bytes]) -> DataFrame:
+    """Return one row for each ``bucket`` of a table, with every column packed."""
+    names = table.columns
+    layout = pa.schema({"bucket": pa.int64()} | dict.fromkeys(names, pa.binary()))
 
+    def pack_bucket(entries: pa.Table) -> pa.Table:
+        packed = {name: [pack_column(entries[name].combine_chunks())] for name in names}
+        return pa.table({"bucket": entries["bucket"][:1]} | packed)
 
-def _requests(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Return per block and bucket the ``steps`` between its sorted distinct keys, and their ``counts``."""
+    return table.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(pack_bucket, from_arrow_schema(layout))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, packed in zip(batch["block"].to_pylist(), batch["keys"]):
-                keys, counts = np.unique(unpack(packed), return_counts=True)
-                bucket = _bucket_of(keys, buckets).astype(np.min_scalar_type(buckets))
-                order = np.argsort(bucket, kind="stable")
-                rows = [
-                    (int(bucket[own[0]]), block, pack(np.diff(keys[own], prepend=0)), pack(counts[own]))
-                    for own in np.split(order, run_starts(bucket[order]))[1:]
-                ]
-                if rows:
-                    yield pa.record_batch(list(zip(*rows)), schema=_REQUESTS)
 
-    return blocks.select("block", "keys").mapInArrow(deal, from_arrow_schema(_REQUESTS))
+def number_types(table: DataFrame) -> dict[str, type]:
+    """Return the NumPy type of each column."""
+    return {field.name: field.type.to_pandas_dtype() for field in to_arrow_schema(table.schema)}
+
+
+def answer_layout(numbers: Mapping[str, type]) -> pa.Schema:
+    """Return what a bucket answers to a ``block``: the ``steps`` between the places it found, and their numbers."""
+    return pa.schema({"block": pa.int64()} | dict.fromkeys(["steps", *numbers], pa.binary()))
+
+
+def apply_answers(
+    blocks: DataFrame,
+    answers: DataFrame,
+    numbers: Mapping[str, type],
+    update: Callable[..., pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Replace each block by ``update(block, places, found)``, with the places found and their numbers by column."""
+
+    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
+        places = np.concatenate([np.zeros(0, np.int64), *(unpack(steps).cumsum() for steps in answers["steps"])])
+        return update(block, places, {name: unpack_all(answers[name], dtype) for name, dtype in numbers.items()})
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
+
+
+def _bucket_of[T](keys: T, buckets: int) -> T:
+    """Gives the same for an array and a column, and overflows in neither."""
+    return keys % _PRIME * _MULTIPLIER % _PRIME % buckets

@@ -3,11 +3,13 @@
 Tokens are the words with A-Z in lower case, and one end per text. Every word of the vocabulary is a symbol of its
 own. The vocabulary and the tree's levels are tables that grow with the corpus, and are never collected.
 
-Texts go down the tree in blocks, a level per join. A block holds the ``keys`` of the sequences that may be listed in
-the next level, the ``steps`` between the positions at which they end, and the scores of its texts so far.
+Texts go down the tree in blocks, a level per join. A block holds the keys of the sequences that may be listed in the
+next level, a bit for each position at which one ``ends``, and when it is scored the totals of its texts so far. Only a
+sequence whose suffix is listed can be listed itself, so no other is counted or looked up.
 """
 
 from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -15,15 +17,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.llm.batches import as_lists, offsets_of, ranges, slabs
 from faremill.llm.frames import stored
-from faremill.llm.key_blocks import block_steps, bucket_count, count_keys, in_turns, join_keys, pack, unpack
+from faremill.llm.key_blocks import (
+    KEY_COLUMNS,
+    Step,
+    block_steps,
+    bucket_count,
+    count_keys,
+    deal_keys,
+    in_turns,
+    join_keys,
+    pack,
+    unpack,
+)
 from faremill.llm.suffix_tree import NO_CONTEXT, Level
 from faremill.llm.text import split_words, whole_text
 from faremill.llm.word_blocks import count_words, join_words, pack_words
+from faremill.session import setting
 from faremill.shipping import ship_package
 from faremill.sources.files import staged
 
@@ -31,6 +45,7 @@ from faremill.sources.files import staged
 END_TOKEN = ""
 BLOCK_BYTES = 2**23
 _TOTALS = "n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>"
+_PENDING = f"ends binary, {KEY_COLUMNS}"
 
 
 @dataclass(frozen=True)
@@ -68,7 +83,7 @@ def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings(
     spark = docs.sparkSession
     ship_package(spark)
     frequent = F.col("count") >= settings.min_context_count
-    with block_steps(spark) as step:
+    with _hash_joins(spark), block_steps(spark) as step:
         blocks = step(_split_blocks(docs.select(F.lit(0).alias("doc_id"), "text")))
         tokens = _token_count(blocks)
         buckets = bucket_count(spark, tokens)
@@ -86,19 +101,19 @@ def train_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings(
         )
 
         levels, width = [Level(root)], (last_symbol or 0) + 2
+        walk = _Walk(width, buckets, scored=False)
         as_context = F.when(frequent & (F.col("key") % width != 0), F.col("id")).otherwise(NO_CONTEXT)
         for depth in range(settings.depth):
-            sequences = levels[-1].sequences.withColumn("weight", F.lit(0.0))
-            contexts = sequences.where(F.col("id") != NO_CONTEXT)
-            (last,) = contexts.agg(F.max("id")).first()
+            sequences = levels[-1].sequences.where(frequent | (F.col("count") >= settings.min_sequence_count))
+            (last,) = sequences.where(F.col("id") != NO_CONTEXT).agg(F.max("id")).first()
             if last is None:
                 break
             if (last + 1) * width >= 2**63:
                 raise OverflowError(f"{last + 1} contexts times {width} symbols do not fit a 64-bit key")
             if depth:
-                blocks = step(*(_descend(part, contexts, width, buckets) for part in in_turns(blocks, tokens)))
+                blocks = walk.descend(in_turns(blocks, tokens), sequences, step)
             else:
-                blocks = step(_at_root(blocks, sequences, mass, width, buckets))
+                blocks = walk.at_root([blocks], sequences, mass, step)
             counts = count_keys(blocks, buckets, settings.min_sequence_count)
             with staged(counts.withColumn("id", as_context)) as counted:
                 levels.append(levels[-1].grown(counted, width, settings.min_divergence))
@@ -118,19 +133,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     root, *deeper = (level.weights(below) for level, below in pairwise([*model.levels, None]))
-    with block_steps(spark) as step:
+    with _hash_joins(spark), block_steps(spark) as step:
         blocks = step(_split_blocks(docs))
         tokens = _token_count(blocks)
-        buckets = bucket_count(spark, max(tokens, model.train_tokens))
-        blocks = step(_at_root(blocks, root, model.mass, model.width, buckets))
+        walk = _Walk(model.width, bucket_count(spark, max(tokens, model.train_tokens)), scored=True)
+        blocks = walk.at_root(in_turns(blocks, tokens), root, model.mass, step)
         for weights in deeper:
-            blocks = step(*(_descend(part, weights, model.width, buckets) for part in in_turns(blocks, tokens)))
+            blocks = walk.descend(in_turns(blocks, tokens), weights, step)
         texts = F.inline(F.arrays_zip("doc_id", "n_tokens", "n_known", "base_score", "score"))
         scores = stored(blocks.select(texts), "scores")
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def _hash_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark join levels without sorting them, where it has measured that every partition of one side is small."""
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", small)
+
+
 def _split_blocks(docs: DataFrame) -> DataFrame:
     """Return blocks of whole texts, with the distinct ``words``, their ``counts``, and the tokens' ``codes``."""
 
@@ -155,46 +176,79 @@ def _token_count(blocks: DataFrame) -> int:
     return blocks.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
-def _at_root(blocks: DataFrame, vocabulary: DataFrame, mass: int, width: int, buckets: int) -> DataFrame:
-    """Turn the words of split blocks into symbols, and score them without a context."""
-
-    def encode(block: pa.Table, places: np.ndarray, known: Mapping[str, np.ndarray]) -> pa.Table:
-        codes, sizes = unpack(block["codes"][0]), block["n_tokens"][0].values.to_numpy()
-
-        def per_token(column: str, unknown: float) -> np.ndarray:
-            values = np.full(codes.max() + 1, unknown)
-            values[places] = known[column]
-            return values[codes]
-
-        per_text = partial(np.add.reduceat, indices=offsets_of(sizes)[:-1])
-        counts, contexts = per_token("count", 0), np.roll(per_token("id", NO_CONTEXT), 1)
-        positions = np.flatnonzero(contexts != NO_CONTEXT)
-        keys = (contexts * width + per_token("key", width - 1))[positions]
-        totals = _one_row(
-            n_tokens=sizes,
-            n_known=per_text(counts > 0),
-            base_score=per_text(np.log10((counts + 1) / mass)),
-            score=per_text(per_token("weight", np.log10(1 / mass))),
-        )
-        return pa.table({"block": block["block"], "doc_id": block["doc_id"]} | totals | _pending(positions, keys))
-
-    schema = f"{blocks.select('block', 'doc_id').schema.toDDL()}, {_TOTALS}, steps binary, keys binary"
-    return join_words(blocks, vocabulary.select("word", "key", "count", "id", "weight"), buckets, encode, schema)
-
-
-def _descend(blocks: DataFrame, sequences: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Add a level's weights to the scores, and extend the sequences that are contexts by their next symbol."""
-
-    def extend(block: pa.Table, keys: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> pa.Table:
-        sizes, scores = (block[name][0].values.to_numpy() for name in ("n_tokens", "score"))
-        positions = unpack(block["steps"][0]).cumsum()
-        scores = scores + np.bincount(np.repeat(np.arange(len(sizes)), sizes)[positions], weights, len(sizes))
-        # A context's suffix is a context too, so the position that follows it is always the next one held.
-        after = np.flatnonzero(ids != NO_CONTEXT) + 1
-        pending = _pending(positions[after], ids[after - 1] * width + keys[after] % width)
-        return pa.table(dict(zip(block.column_names, block.columns)) | _one_row(score=scores) | pending)
+@dataclass(frozen=True)
+class _Walk:
+    """Takes blocks down the tree. Either their texts are ``scored`` on the way, or their sequences are counted."""
 
-    return join_keys(blocks, sequences, buckets, extend)
+    width: int
+    buckets: int
+    scored: bool
+
+    def at_root(self, parts: list[DataFrame], vocabulary: DataFrame, mass: int, step: Step) -> DataFrame:
+        """Turn the words of split blocks into symbols, and score them without a context."""
+
+        def encode(block: pa.Table, places: np.ndarray, known: Mapping[str, np.ndarray]) -> pa.Table:
+            entries, columns = _entries(block, places), {"block": block["block"]}
+
+            def per_token(values: np.ndarray, unknown: float) -> np.ndarray:
+                return np.append(values, unknown)[entries]
+
+            if self.scored:
+                sizes, unknown = block["n_tokens"][0].values.to_numpy(), np.log10(1 / mass)
+                per_text = partial(np.add.reduceat, indices=offsets_of(sizes)[:-1])
+                columns |= {"doc_id": block["doc_id"]} | _one_row(
+                    n_tokens=sizes,
+                    n_known=per_text(entries >= 0),
+                    base_score=per_text(per_token(np.log10((known["count"] + 1) / mass), unknown)),
+                    score=per_text(per_token(known["weight"], unknown)),
+                )
+            # The end of the last text stands for the beginning of the first.
+            ends = np.flatnonzero(np.roll(per_token(known["frequent"] > 0, False), 1) & (entries >= 0))
+            symbols = per_token(known["key"], self.width - 1)
+            return pa.table(columns | self._pending(ends, symbols[ends - 1] * self.width + symbols[ends]))
+
+        # As a context, a word has its key for its id.
+        wanted = ["word", "key", (F.col("id") != NO_CONTEXT).cast("long").alias("frequent")]
+        schema = "block long"
+        if self.scored:
+            wanted += ["count", "weight"]
+            schema += f", {parts[0].select('doc_id').schema.toDDL()}, {_TOTALS}"
+        return join_words(parts, vocabulary.select(*wanted), self.buckets, encode, f"{schema}, {_PENDING}", step)
+
+    def descend(self, parts: list[DataFrame], sequences: DataFrame, step: Step) -> DataFrame:
+        """Add a level's weights to the scores, and extend the sequences that are contexts by their next symbol."""
+
+        def extend(block: pa.Table, places: np.ndarray, listed: Mapping[str, np.ndarray]) -> pa.Table:
+            entries, columns = _entries(block, places), dict(zip(block.column_names, block.columns))
+            marks = np.unpackbits(np.frombuffer(block["ends"][0].as_buffer(), np.uint8)).view(bool)
+            found = np.flatnonzero(entries >= 0)
+            ends, entries = np.flatnonzero(marks)[found], entries[found]
+            if self.scored:
+                sizes, scores = (block[name][0].values.to_numpy() for name in ("n_tokens", "score"))
+                texts = np.repeat(np.arange(len(sizes)), np.diff(np.searchsorted(ends, offsets_of(sizes))))
+                columns |= _one_row(score=scores + np.bincount(texts, listed["weight"][entries], len(sizes)))
+            contexts = (listed["context"] + NO_CONTEXT)[entries]
+            before = np.flatnonzero((contexts[:-1] != NO_CONTEXT) & (np.diff(ends) == 1))
+            keys = contexts[before] * self.width + listed["symbol"][entries[before + 1]]
+            return pa.table(columns | self._pending(ends[before] + 1, keys))
+
+        # A negative number would take all eight bytes in a pack.
+        context, symbol = (F.col("id") - NO_CONTEXT).alias("context"), (F.col("key") % self.width).alias("symbol")
+        table = sequences.select("key", context, symbol, *(["weight"] if self.scored else []))
+        return join_keys(parts, table, self.buckets, extend, step)
+
+    def _pending(self, ends: np.ndarray, keys: np.ndarray) -> dict[str, pa.Array]:
+        marks = np.zeros(ends.max(initial=0) + 1, bool)
+        marks[ends] = True
+        return {"ends": pa.array([np.packbits(marks).tobytes()])} | deal_keys(keys, self.buckets, not self.scored)
+
+
+def _entries(block: pa.Table, places: np.ndarray) -> np.ndarray:
+    """Return where each of a block's ``codes`` stands among the places that were found, or -1."""
+    codes = unpack(block["codes"][0])
+    entries = np.full(codes.max(initial=0) + 1, -1)
+    entries[places] = np.arange(len(places))
+    return entries[codes]
 
 
 def _ids_field(docs: DataFrame) -> str:
@@ -203,7 +257,3 @@ def _ids_field(docs: DataFrame) -> str:
 
 def _one_row(**columns: np.ndarray | pa.Array) -> dict[str, pa.ListArray]:
     return {name: as_lists(values, np.array([len(values)])) for name, values in columns.items()}
-
-
-def _pending(positions: np.ndarray, keys: np.ndarray) -> dict[str, list[bytes]]:
-    return {"steps": [pack(np.diff(positions, prepend=0))], "keys": [pack(keys)]}

@@ -11,11 +11,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
 from faremill.llm.batches import as_lists, offsets_of, run_starts
-from faremill.llm.key_blocks import pack, unpack
+from faremill.llm.key_blocks import (
+    Step,
+    answer_layout,
+    apply_answers,
+    block_steps,
+    number_types,
+    pack,
+    pack_table,
+    unpack,
+    unpack_all,
+)
 from faremill.llm.text import HASH_SEED
 
 _REQUESTS = pa.schema(
@@ -53,39 +63,39 @@ def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
 
 
 def join_words(
-    blocks: DataFrame, table: DataFrame, buckets: int, update: Callable[..., pa.Table], schema: str
+    parts: list[DataFrame], table: DataFrame, buckets: int, update: Callable[..., pa.Table], schema: str, step: Step
 ) -> DataFrame:
-    """Look every word up in a table of ``word`` and some columns of 64-bit numbers.
+    """Look every word up in a table of ``word`` and some columns of 64-bit numbers, as ``join_keys`` does with keys.
 
-    Each block, without its words and counts, is replaced by ``update(block, places, found)``. That gets the places of
-    the listed words among the block's, and their numbers by column.
+    The blocks reach ``update`` without their words and counts, and leave it with the given ``schema``.
     """
-    numbers = {field.name: field.type.to_pandas_dtype() for field in to_arrow_schema(table.drop("word").schema)}
-    layout = pa.schema({"block": pa.int64()} | dict.fromkeys(["steps", *numbers], pa.binary()))
+    numbers = number_types(table.drop("word"))
+    layout = answer_layout(numbers)
+
+    def pack_column(values: pa.Array) -> bytes:
+        return pack(values.to_numpy()) if pa.types.is_primitive(values.type) else pack_words(values)
 
     def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
         if not len(requests) or not len(entries):
             return layout.empty_table()
-        asked, columns, rows = [*map(unpack_words, requests["words"])], [entries[n].to_numpy() for n in numbers], []
-        listed = pc.index_in(pa.concat_arrays(asked), entries["word"]).fill_null(-1).to_numpy()
+        asked, rows = [*map(unpack_words, requests["words"])], []
+        columns = [unpack_all(entries[name], dtype) for name, dtype in numbers.items()]
+        listed = pc.index_in(pa.concat_arrays(asked), unpack_words(entries["word"][0])).fill_null(-1).to_numpy()
         per_block = np.split(listed, offsets_of(np.array([*map(len, asked)]))[1:-1])
         for block, steps, at in zip(requests["block"].to_pylist(), requests["steps"], per_block):
             places, at = unpack(steps).cumsum()[at >= 0], at[at >= 0]
             rows.append((block, pack(np.diff(places, prepend=0)), *(pack(column[at]) for column in columns)))
         return pa.table(list(zip(*rows)), schema=layout)
 
-    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        def column(name: str, dtype: type) -> np.ndarray:
-            return np.concatenate([np.zeros(0, dtype), *(unpack(packed, dtype) for packed in answers[name])])
-
-        places = np.concatenate([np.zeros(0, np.int64), *(unpack(steps).cumsum() for steps in answers["steps"])])
-        return update(block, places, {name: column(name, dtype) for name, dtype in numbers.items()})
+    def joined(blocks: DataFrame, entries: DataFrame) -> DataFrame:
+        met = _requests(blocks, buckets).drop("counts").groupBy("bucket").cogroup(entries.groupBy("bucket"))
+        answers = met.applyInArrow(answer, from_arrow_schema(layout))
+        return apply_answers(blocks.drop("words", "counts"), answers, numbers, update, schema)
 
     bucket = F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), buckets)).otherwise(0)
-    entries = table.withColumn("bucket", bucket).groupBy("bucket")
-    met = _requests(blocks, buckets).drop("counts").groupBy("bucket").cogroup(entries)
-    answers = met.applyInArrow(answer, from_arrow_schema(layout)).groupBy("block")
-    return blocks.drop("words", "counts").groupBy("block").cogroup(answers).applyInArrow(receive, schema)
+    with block_steps(table.sparkSession) as store:
+        entries = store(pack_table(table, bucket, pack_column))
+        return step(*(joined(blocks, entries) for blocks in parts))
 
 
 def _requests(blocks: DataFrame, buckets: int) -> DataFrame:

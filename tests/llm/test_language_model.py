@@ -1,11 +1,12 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from faremill.llm import key_blocks
-from faremill.llm.language_model import END_TOKEN, score_documents, train_language_model
+from faremill.llm import key_blocks, language_model
+from faremill.llm.language_model import END_TOKEN, TreeSettings, score_documents, train_language_model
 from faremill.llm.suffix_tree import NO_CONTEXT
 from tests.llm.corpora import ODD_ROWS, documents, lower, prose, words
 
@@ -103,6 +104,35 @@ def test_the_minimum_counts_suffice_among_millions_of_tokens(spark):
     assert red_plum > blue_plum + 0.5 and blue_sea > red_sea + 0.5
 
 
+def test_a_sequence_is_counted_only_if_its_suffix_is_listed(spark, monkeypatch):
+    def recording(blocks, buckets, min_count):
+        candidates.append(key_blocks.count_keys(blocks, buckets, 1).count())
+        return key_blocks.count_keys(blocks, buckets, min_count)
+
+    candidates = []
+    monkeypatch.setattr(language_model, "count_keys", recording)
+    texts = [*(f"red big once{number}" for number in range(30)), *["red big plum"] * 4, "red big red"]
+    model = train_language_model(documents(spark, list(enumerate(texts))), TreeSettings(depth=2))
+    # Two rare pairs, "big red" and "red" before the end, are counted in vain, but no triple that ends in either.
+    assert candidates == [5, 2]
+    counts = [sorted(row["count"] for row in level.sequences.collect()) for level in model.levels[1:]]
+    assert counts == [[4, 35, 35], [4, 35]]
+
+
+def test_each_level_is_read_once_for_all_turns(spark, model, monkeypatch):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs, rows_read = documents(spark, HELD_OUT), spark.sparkContext.accumulator(0)
+    expected = sorted(score_documents(docs, model).collect())
+    monkeypatch.setattr(key_blocks, "KEYS_PER_TURN", 100)
+    levels = [replace(own, sequences=own.sequences.mapInArrow(counting, own.sequences.schema)) for own in model.levels]
+    assert sorted(score_documents(docs, replace(model, levels=tuple(levels))).collect()) == expected
+    assert rows_read.value == sum(level.sequences.count() for level in model.levels)
+
+
 def test_no_rows(spark, model):
     assert score_documents(documents(spark, []), model).count() == 0
     untrained = train_language_model(documents(spark, []))
